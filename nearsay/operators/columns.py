@@ -1,0 +1,40 @@
+"""Projections shared by the operators."""
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def select_as(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Pick and rename columns, whatever characters their present names hold."""
+    return frame.selectExpr(*(f"{_quoted(old)} AS {_quoted(new)}" for old, new in names.items()))
+
+
+def prefixed(frame: DataFrame, prefix: str) -> DataFrame:
+    """Put ``prefix`` before every column name."""
+    return frame.toDF(*(prefix + name for name in frame.columns))
+
+
+def other_columns(frame: DataFrame, *excluded: str) -> list[str]:
+    """The names of all columns but the excluded ones."""
+    return [name for name in frame.columns if name not in excluded]
+
+
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is evaluated once per row.
+
+    Catalyst copies the definition of an ordinary column into every filter that mentions it. It
+    does not look through a generator.
+    """
+    return frame.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -1,0 +1,60 @@
+"""The proximity queries against all-pairs SQL."""
+
+import math
+
+import pytest
+
+from nearsay.plans import proximity, proximity_sql
+from tests.helpers import assert_matches_sql, plan_of, rows, sql_rows
+
+QUERIES = {
+    proximity.proximity_pairs_job: proximity_sql.PROXIMITY_PAIRS,
+    proximity.near_connected_job: proximity_sql.NEAR_CONNECTED,
+    proximity.handshake_counts_job: proximity_sql.HANDSHAKE_COUNTS,
+    proximity.people_file_load: proximity_sql.PEOPLE_FILE_LOAD,
+    proximity.people_files_consistency: proximity_sql.PEOPLE_FILES_CONSISTENCY,
+    proximity.flag_connected_people: proximity_sql.FLAG_CONNECTED_PEOPLE,
+    proximity.nearest_connected: proximity_sql.NEAREST_CONNECTED,
+    proximity.people_out_of_reach: proximity_sql.PEOPLE_OUT_OF_REACH,
+    proximity.neighbor_counts_by_radius: proximity_sql.NEIGHBOR_COUNTS_BY_RADIUS,
+    proximity.top_connected_by_reach: proximity_sql.TOP_CONNECTED_BY_REACH,
+    proximity.exposure_by_age: proximity_sql.EXPOSURE_BY_AGE,
+    proximity.contact_clusters: proximity_sql.CONTACT_CLUSTERS,
+    proximity.contact_hops: proximity_sql.CONTACT_HOPS,
+    proximity.dense_crowds: proximity_sql.DENSE_CROWDS,
+}
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_matches_sql(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), QUERIES[query], data_dir)
+
+
+def test_wide_counts_lie_between_the_exact_counts_at_nearby_radii(spark, data_dir):
+    bounds = sql_rows(proximity_sql.WIDE_NEIGHBOR_BOUNDS, data_dir)
+    estimates = dict(rows(proximity.approx_wide_neighbor_counts(spark, data_dir)))
+    assert estimates.keys() == {anchor for anchor, _, _ in bounds}
+    assert all(low <= estimates[anchor] <= high for anchor, low, high in bounds)
+
+
+def test_a_tenth_of_the_ids_is_drawn_and_each_has_one_flag(spark, data_dir):
+    drawn = proximity.people_files_job(spark, data_dir)
+    assert_matches_sql(drawn.drop("handshake"), "FROM people", data_dir)
+    flags = rows(drawn.select("person_id", "handshake").distinct())
+    assert len(flags) == len(dict(flags))
+    share = sum(flag == "yes" for _, flag in flags) / len(flags)
+    assert abs(share - 0.1) <= 1.5 / math.sqrt(len(flags))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        proximity.nearest_connected,
+        proximity.people_out_of_reach,
+        proximity.neighbor_counts_by_radius,
+        proximity.approx_wide_neighbor_counts,
+    ],
+)
+def test_distance_joins_are_equi_joins_on_pruned_scans(spark, small_data_dir, capsys, query):
+    plan = plan_of(query(spark, small_data_dir), capsys)
+    assert not any(word in plan for word in ("NestedLoop", "Cartesian", "Python", "email"))
