@@ -1,4 +1,4 @@
-"""Strict conversion of text to numbers. Text that does not fit gives null, never an error."""
+"""Conversions to numbers. Text is read strictly: what does not fit gives null, never an error."""
 
 import math
 
@@ -14,6 +14,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
+def fixed_point(number: Column) -> Column:
+    """A model weight in millionths. Sums of such integers do not depend on their order."""
+    return F.rint(number * 1_000_000).cast("bigint")
+
+
 def decimal_number(text: Column) -> Column:
     """A finite double from digits with optional sign, fraction, exponent and surrounding spaces."""
     number = text.try_cast("double")

@@ -1,26 +1,19 @@
 """Jobs on the people files. Inputs named ``*_lines`` have one raw ``line`` per row."""
 
-import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.geometry import CONTACT_RADIUS
-from nearsay.operators.columns import stacked
+from nearsay.operators.columns import stacked, stacked_by
 from nearsay.operators.people import FLAG, anchors_of, file_disagreements, flag_listed, flag_random
 from nearsay.operators.proximity.neighbors import near_any, neighbor_counts, proximity_pairs
 from nearsay.sources.people_files import FIELDS, FLAGGED_FIELDS, parse_people, with_numeric_age, write_people
-from nearsay.sources.sinks import write_result
+from nearsay.sources.sinks import quarantine, write_result
 
 KINDS = ("people", "connected", "handshake")
 
-_log = logging.getLogger(__name__)
-
-
-class BadLinesError(ValueError):
-    """A strict job met lines that it cannot read."""
-
 
 def list_pairs(
     people_lines: DataFrame,
@@ -96,18 +89,11 @@ def _parse_all(*files: DataFrame) -> DataFrame:
 
 
 def _parse(files: Mapping[str, DataFrame]) -> DataFrame:
-    lines = stacked(lines.withColumn("kind", F.lit(kind)) for kind, lines in files.items())
-    return parse_people(lines, flagged=F.expr("kind = 'handshake'"))
+    return parse_people(stacked_by("kind", files), flagged=F.expr("kind = 'handshake'"))
 
 
 def _good_records(files: Mapping[str, DataFrame], output: str, strict: bool) -> list[DataFrame]:
     """The good records of each file. Bad lines go to ``bad_lines``, and stop a strict run."""
-    parsed, seen = _parse(files), Observation()
-    bad = parsed.where("problem IS NOT NULL").drop(*FLAGGED_FIELDS)
-    write_result(bad.observe(seen, F.expr("count(*) AS lines")), f"{output}/bad_lines")
-    if count := seen.get.get("lines"):
-        message = f"{count} unreadable lines are listed in {output}/bad_lines"
-        if strict:
-            raise BadLinesError(message)
-        _log.warning(message)
+    parsed = _parse(files)
+    quarantine(parsed.where("problem IS NOT NULL").drop(*FLAGGED_FIELDS), f"{output}/bad_lines", strict)
     return [parsed.where(f"kind = '{kind}' AND problem IS NULL").select(*FLAGGED_FIELDS) for kind in files]

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,11 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def stacked_by(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`stacked`, with the name of each row's frame as the first ``column``."""
+    return stacked(frame.drop(column).select(F.lit(name).alias(column), "*") for name, frame in frames.items())
+
+
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row.
 
@@ -36,5 +41,10 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.select("*", F.explode(F.array(value)).alias(name))
 
 
+def share_of_total(count: str) -> Column:
+    """Each row's part of the column's sum, or null if that is 0. Only for reports of a few rows."""
+    return F.try_divide(F.col(count), F.sum(count).over(Window.partitionBy()))
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

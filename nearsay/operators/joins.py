@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from nearsay.operators.columns import stacked
 from nearsay.scratch import materialize
 from nearsay.settings import BROADCAST_BYTES, ROWS_PER_TASK, SHUFFLE_PARTITIONS
 
@@ -17,19 +18,19 @@ _MAX_HOT_KEYS = 10_000
 # What a hash table spends on a row besides its values.
 _ROW_OVERHEAD_BYTES = 32
 
+_NARROW_BYTES = {"boolean": 1, "integer": 4, "float": 4}
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure ``frame`` against the broadcast limit. File sizes would understate repetitive data."""
-    row = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
-    total = frame.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {row})").first()[0]
-    return (total or 0) <= BROADCAST_BYTES.of(frame)
 
+def fits_broadcast(*frames: DataFrame) -> bool:
+    """Measure the frames together against the broadcast limit. File sizes would understate repetitive data."""
+    sizes = stacked(frame.selectExpr(f"{_row_bytes(frame.schema)} AS bytes") for frame in frames)
+    ((total,),) = sizes.selectExpr("coalesce(sum(bytes), 0)").collect()
+    return total <= BROADCAST_BYTES.of(sizes)
 
-def collect_if_small(frame: DataFrame) -> pa.Table | None:
-    """``frame`` as an Arrow table if it is within the broadcast limit, and otherwise None."""
-    limit = BROADCAST_BYTES.of(frame)
-    table = frame.limit(limit // _ROW_OVERHEAD_BYTES + 1).toArrow()
-    return table if table.nbytes + _ROW_OVERHEAD_BYTES * table.num_rows <= limit else None
+
+def collect_if_small(*frames: DataFrame) -> list[pa.Table] | None:
+    """The frames as Arrow tables if together they are within the broadcast limit, and otherwise None."""
+    return [frame.toArrow() for frame in frames] if fits_broadcast(*frames) else None
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -88,8 +89,12 @@ def _deal(rows: DataFrame, hot: DataFrame, on: Sequence[str], side: str, other:
     )
 
 
+def _row_bytes(schema: StructType) -> str:
+    return " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *(_bytes_of(f"`{field.name}`", field.dataType) for field in schema)])
+
+
 def _bytes_of(value: str, data_type: DataType) -> str:
-    """SQL for the memory that ``value`` takes: one word, plus any content of varying length."""
+    """SQL for the memory that ``value`` takes, including any content of varying length."""
     if isinstance(data_type, (StringType, BinaryType)):
         return f"8 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
@@ -99,4 +104,4 @@ def _bytes_of(value: str, data_type: DataType) -> str:
         if item.isdigit():
             return f"8 + {item} * coalesce(array_size({value}), 0)"
         return f"8 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
-    return "8"
+    return str(_NARROW_BYTES.get(data_type.typeName(), 8))

@@ -1,5 +1,6 @@
 """Top-k reports and row caps that never sort a whole table or a whole group in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -23,6 +24,21 @@ def top_k(frame: DataFrame, by: str, ties: str, k: int = 20, per: Sequence[str]
     return frame.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def frequent_values(frame: DataFrame, column: str, min_share: float, per: Sequence[str] = ()) -> DataFrame:
+    """The values that make up ``min_share`` of their group, with ``n``, an estimate of their count.
+
+    Each task keeps a frequent-items sketch per group instead of a count per value. An estimate is
+    off by at most a quarter of ``min_share`` of the group's rows.
+    """
+    # The sketch errs by at most 3.5 / tracked of the rows, and 2 / min_share values include all that can pass.
+    tracked, candidates = math.ceil(14 / min_share), math.ceil(2 / min_share)
+    sketched = frame.groupBy(*per).agg(
+        F.expr(f"approx_top_k({column}, {candidates}, {tracked}) AS found"), F.count(column).alias("total")
+    )
+    values = sketched.select(*per, "total", F.inline("found").alias(column, "n"))
+    return values.where(F.isnotnull(column) & (F.col("n") >= min_share * F.col("total"))).drop("total")
+
+
 def cap_rows(frame: DataFrame, n: int = 50_000, order_by: str | None = None) -> DataFrame:
     """Any ``n`` rows, or repeatably the ``n`` with the smallest values of a unique numeric column."""
     if order_by is None:

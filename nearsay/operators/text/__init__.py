@@ -1,5 +1,7 @@
 """Text annotation with models that are ordinary tables.
 
-Documents are rows of ``doc_id`` and ``text``. Sentence tables add ``sent_idx`` and token tables
-``tok_idx``, both counted from 0.
+Documents are rows of a unique ``doc_id`` and a ``text``; any other columns are carried along. Each
+``with_*`` operator adds a *layer*: a column with one list per sentence and one value per token. A
+document thus stays in one row, and annotating it needs no shuffle. The ``*_table`` operators turn
+layers into one row per sentence, token or mention, numbered from 0 by ``sent_idx`` and ``tok_idx``.
 """

@@ -8,6 +8,7 @@ from nearsay.operators.proximity import contacts, neighbors
 from nearsay.operators.proximity.grid import as_points
 from nearsay.operators.ranking import top_k
 from nearsay.scratch import scratch_folder
+from nearsay.sources.people_files import FLAGGED_FIELDS
 from nearsay.sources.tables import read_table
 
 COMPARED_RADII = (0, 3, 6, 12, 24)
@@ -36,7 +37,8 @@ def people_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def people_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the three people files, typed or with the reason why it was set aside."""
-    return jobs.load_people_files(*_files(spark, data_dir, *jobs.KINDS), scratch_folder(spark, "people-load"))
+    loaded = jobs.load_people_files(*_files(spark, data_dir, *jobs.KINDS), scratch_folder(spark, "people-load"))
+    return loaded.select("line_id", "kind", *FLAGGED_FIELDS, "problem")
 
 
 def people_files_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

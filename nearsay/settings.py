@@ -17,7 +17,7 @@ class Setting:
 
 
 # Largest table or model that is copied to every executor.
-BROADCAST_BYTES = Setting("spark.nearsay.broadcastBytes", 64 << 20)
+BROADCAST_BYTES = Setting("spark.nearsay.broadcastBytes", 128 << 20)
 
 # Rows that one task should handle for a single join key, or for one piece of a graph.
 ROWS_PER_TASK = Setting("spark.nearsay.rowsPerTask", 500_000)

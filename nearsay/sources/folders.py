@@ -17,6 +17,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
         self._files.create(self._new_path(self._path, name), False).close()

@@ -1,8 +1,10 @@
 """Distributed writers. None replaces an existing folder; ``versioned`` has tables that change."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Options under which each format reads back exactly what was written. CSV with line breaks in
@@ -22,6 +24,12 @@ FORMAT_OPTIONS = {
     },
 }
 
+_log = logging.getLogger(__name__)
+
+
+class BadLinesError(ValueError):
+    """A strict job met lines that it cannot read."""
+
 
 def read_result(
     spark: SparkSession, paths: str | list[str], schema: StructType | str, file_format: str = "parquet"
@@ -39,6 +47,24 @@ def write_result(
     return stored.select(*frame.columns) if partition_by else stored
 
 
+def quarantine(bad_lines: DataFrame, path: str, strict: bool = False) -> None:
+    """Write the lines that a job cannot read. If there are any, warn, or stop a ``strict`` run."""
+    seen = Observation()
+    bad_lines.observe(seen, F.expr("count(*) AS lines")).write.parquet(path)
+    if count := seen.get.get("lines"):
+        message = f"{count} unreadable lines are listed in {path}"
+        if strict:
+            raise BadLinesError(message)
+        _log.warning(message)
+
+
+def publish(reports: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    """Write each report to a folder of its name under ``output``, print it, and return the stored tables."""
+    stored = {name: write_result(report, f"{output}/{name}") for name, report in reports.items()}
+    preview(stored)
+    return stored
+
+
 def preview(tables: Mapping[str, DataFrame], rows: int = 20) -> None:
     """Print the first rows of each table under its name."""
     for name, table in tables.items():

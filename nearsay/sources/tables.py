@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearsay.sources.folders import Folder
+
+# The usual size of a Parquet row group, which is the least that one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 _PERSON = "person_id bigint, x double, y double, name string, age int, email string"
 
 SCHEMAS = {
@@ -25,14 +30,19 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a folder of tables keeps the table ``name``, as a file or as a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the files at ``path`` with the schema of the table ``name``."""
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
+    """Read the table ``name`` from a folder of tables."""
+    return read_parquet(spark, table_path(data_dir, name), name)
 
 
 def read_arrivals(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -45,7 +55,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_arrivals(spark, f"{data_dir}/{{{name}.parquet}}", name)
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores ahead of costly work; a larger one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+def read_for_all_cores(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """Read a table ahead of costly work. Only one too small to give each core a share is shuffled, by ``key``."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = Folder(spark, table_path(data_dir, name)).size() < cores * _ROW_GROUP_BYTES
+    return table.repartition(cores, key) if is_small else table

@@ -13,7 +13,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from nearsay.sources.folders import Folder
 from nearsay.sources.sinks import read_result, write_result
@@ -89,8 +89,8 @@ class KeyedTable(ABC):
     ``fold_after`` changes are pending, the merge stores the folded table instead.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_after: int = 16):
-        self._table = VersionedTable(spark, path, f"{schema}, _version int")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], fold_after: int = 16):
+        self._table = VersionedTable(spark, path, StructType([*schema, StructField("_version", IntegerType())]))
         self._keys = list(keys)
         self._fold_after = fold_after
 
