@@ -21,19 +21,9 @@ def tokens_of(text: Column, pattern: str = TOKEN) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def words_of(text: Column) -> Column:
-    """The runs of letters, as written."""
-    return tokens_of(text, WORD)
-
-
-def distinct_lowercase(words: Column) -> Column:
-    """Each word once, in lower case."""
-    return F.array_distinct(F.transform(words, F.lower))
-
-
 def distinct_words(text: Column) -> Column:
     """Each run of letters once, in lower case."""
-    return distinct_lowercase(words_of(text))
+    return F.array_distinct(F.transform(tokens_of(text, WORD), F.lower))
 
 
 def is_word(token: Column) -> Column:

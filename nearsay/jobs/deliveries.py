@@ -22,10 +22,19 @@ from nearsay.sources.tables import SCHEMAS
 from nearsay.sources.versioned import VersionedTable
 
 
+def screen_records(lines: DataFrame, output: str, layout: Layout, multiline: bool, strict: bool = False) -> DataFrame:
+    """The records below the headers, after listing those that cannot be parsed in ``quarantine``."""
+    candidates, rejected = body_of(lines), []
+    if multiline:
+        candidates, *rejected = records.join_lines(candidates, len(layout.header))
+    quarantine(stacked([bad_records(candidates, layout), *rejected]), f"{output}/quarantine", strict)
+    return candidates
+
+
 def load_reviews(lines: DataFrame, output: str, layout: Layout = REVIEWS, strict: bool = False) -> DataFrame:
     """Load one review per line into the typed table ``reviews``, and set the rest aside in ``quarantine``."""
-    quarantine(bad_records(body_of(lines), layout), f"{output}/quarantine", strict)
-    return write_result(parse_reviews(lines, layout).select("line_id", *layout.columns.values()), f"{output}/reviews")
+    reviews = parse_reviews(screen_records(lines, output, layout, multiline=False, strict=strict), layout)
+    return write_result(reviews.select("line_id", *layout.columns.values()), f"{output}/reviews")
 
 
 def load_multiline_reviews(lines: DataFrame, output: str, layout: Layout = REVIEWS, strict: bool = False) -> DataFrame:
@@ -33,9 +42,8 @@ def load_multiline_reviews(lines: DataFrame, output: str, layout: Layout = REVIE
 
     Records that are unfinished or not well-formed go to ``quarantine``.
     """
-    joined, rejected = records.join_lines(body_of(lines), len(layout.header))
-    quarantine(stacked([bad_records(joined, layout).drop("n_lines"), rejected]), f"{output}/quarantine", strict)
-    return write_result(parse_records(joined, layout), f"{output}/reviews")
+    reviews = parse_records(screen_records(lines, output, layout, multiline=True, strict=strict), layout)
+    return write_result(reviews, f"{output}/reviews")
 
 
 def validate_files(review_lines: DataFrame, book_lines: DataFrame, output: str) -> DataFrame:

@@ -7,7 +7,8 @@ folder can be given to the annotation jobs as their folder of models.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearsay.operators.text.features import ENTITIES, POS, Tagger
+from nearsay.operators.columns import stacked
+from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS, POS, Tagger
 from nearsay.operators.text.segments import token_table
 from nearsay.operators.text.tagging import with_tags
 from nearsay.operators.text.vectors import DIMENSIONS
@@ -43,6 +44,14 @@ def fit_entity_transitions(tagged_sentences: DataFrame, output: str) -> DataFram
     return write_result(taggers.fit_transitions(documents), table_path(output, "transitions"))
 
 
+def fit_taggers(tagged_sentences: DataFrame, output: str) -> DataFrame:
+    """Write all three taggers, fitted to every usable sentence, as the table ``tag_weights``."""
+    word_classes = taggers.labelled_documents(tagged_sentences, label="pos_tags")
+    entities = taggers.labelled_documents(tagged_sentences, label="entity_tags", pos="pos_tags")
+    lessons = [(word_classes, POS), (entities, ENTITIES), (entities, ENTITIES_WITHOUT_POS)]
+    return write_result(stacked(taggers.fit_tagger(*lesson) for lesson in lessons), table_path(output, "tag_weights"))
+
+
 def train_sentiment(examples: DataFrame, output: str, min_chi2: float = sentiment.SIGNIFICANT) -> DataFrame:
     """Train the table ``sentiment_terms``, and return its ``predicted`` label for each held-out example."""
     training, held_out = _split(examples)
@@ -62,11 +71,9 @@ def train_entity_tagger(tagged_sentences: DataFrame, output: str) -> DataFrame:
 
 
 def _train_tagger(documents: DataFrame, tagger: Tagger, output: str) -> DataFrame:
-    """Each model is a partition of the table ``tag_weights``, so several can be trained into one folder."""
     training, held_out = _split(documents)
-    partition = f"{table_path(output, 'tag_weights')}/model={tagger.model}"
-    weights = write_result(taggers.fit_tagger(training, tagger).drop("model"), partition)
-    tagged = with_tags(held_out, [tagger._replace(layer="predicted")], weights.withColumn("model", F.lit(tagger.model)))
+    weights = write_result(taggers.fit_tagger(training, tagger), table_path(output, "tag_weights"))
+    tagged = with_tags(held_out, [tagger._replace(layer="predicted")], weights)
     return token_table(tagged, "label", "predicted").drop("sent_idx")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nearsay.operators.ranking import cap_rows
 from nearsay.operators.text import reports
 from nearsay.operators.text.annotate import Models, annotate, annotate_sentences, finish
-from nearsay.operators.text.features import ENTITIES_WITHOUT_POS, POS
+from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS, MENTIONS, POS
 from nearsay.operators.text.reports import by_falling_count
 from nearsay.operators.text.segments import with_tokens
 from nearsay.operators.text.sentiment import with_sentiment
@@ -63,13 +63,13 @@ def store_annotations(documents: DataFrame, models: Models, output: str) -> Data
     Beside the results, the table holds the layers of sentences, tokens, tags and mentions as
     columns, which cost nothing to a reader who does not select them.
     """
-    annotated = annotate(documents, models).withColumn("n_sentences", F.size("sentences"))
-    return write_result(annotated.drop("text", "entities"), f"{output}/annotated")
+    annotated = annotate(documents, models, [POS, ENTITIES, MENTIONS]).withColumn("n_sentences", F.size("sentences"))
+    return write_result(annotated.drop("text", "ner_result"), f"{output}/annotated")
 
 
 def count_entities(documents: DataFrame, models: Models, output: str) -> DataFrame:
     """Write the mentions of each entity under each ``sentiment`` to ``entities``, most frequent first."""
-    labelled = annotate(documents, models, pos=False).withColumn("sentiment_result", F.get("sentiment_result", 0))
+    labelled = annotate(documents, models, [MENTIONS]).withColumn("sentiment_result", F.get("sentiment_result", 0))
     report = reports.entity_sentiment_frequency(labelled).withColumnRenamed("sentiment_result", "sentiment")
     return write_result(by_falling_count(report, "n_mentions"), f"{output}/entities")
 
@@ -79,14 +79,14 @@ def count_word_classes(
 ) -> DataFrame:
     """Write the tokens per word class to ``word_classes``, with a folder per polarity, most frequent first."""
     tagged = with_tags(with_sentiment(with_tokens(documents), sentiment_weights), [POS], tag_weights)
-    report = reports.pos_frequency(finish(tagged, ["pos"])).orderBy("sentiment", F.desc("n_tokens"), "pos")
+    report = reports.pos_frequency(finish(tagged)).orderBy("sentiment", F.desc("n_tokens"), "pos")
     return write_result(report, f"{output}/word_classes", partition_by=["sentiment"])
 
 
 def count_entity_tags(documents: DataFrame, tag_weights: DataFrame, word_vectors: DataFrame, output: str) -> DataFrame:
     """Write the tokens and documents per entity tag to ``entity_tags``, most frequent first."""
     tagged = with_tags(with_tokens(documents), [ENTITIES_WITHOUT_POS], tag_weights, word_vectors)
-    report = reports.entity_tag_frequency(finish(tagged, ["ner"]))
+    report = reports.entity_tag_frequency(finish(tagged))
     return write_result(by_falling_count(report, "n_tokens"), f"{output}/entity_tags")
 
 

@@ -67,7 +67,7 @@ def _roots(edges: DataFrame) -> DataFrame:
 
 
 def _contract_batches(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Contract a task's edges, holding about ``limit`` of them in memory at a time."""
+    """Shrink the components of a task's edges, holding about ``limit`` of them in memory at a time."""
     held, rows = [], 0
     for batch in batches:
         held.append(batch)

@@ -54,7 +54,9 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     hot = materialize(_hot_keys(left, right, on, split_right=how == "inner"))
     keys = [*on, "_left_part", "_right_part"]
     dealt = _deal(left, hot, on, "_left", "_right").repartition(SHUFFLE_PARTITIONS.of(left), *keys)
-    return dealt.join(_deal(right, hot, on, "_right", "_left"), keys, how).drop("_left_part", "_right_part")
+    # Without the hint, adaptive execution may broadcast a side and gather the parts in one task again.
+    copied = _deal(right, hot, on, "_right", "_left").hint("merge")
+    return dealt.join(copied, keys, how).drop("_left_part", "_right_part")
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], split_right: bool) -> DataFrame:

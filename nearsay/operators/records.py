@@ -13,6 +13,8 @@ from nearsay.scratch import materialize
 # Lines of one file that a task numbers together.
 STRETCH_LINES = 16_384
 
+_LINE = ["line_id", "file_name", "line_no", "line"]
+
 # From the narrowest to the widest; each can hold every value of those before it.
 _TYPES = ["int", "bigint", "double", "string"]
 
@@ -20,28 +22,29 @@ _TYPES = ["int", "bigint", "double", "string"]
 def join_lines(lines: DataFrame, width: int, stretch_lines: int = STRETCH_LINES) -> tuple[DataFrame, DataFrame]:
     """Join the lines of each file into records, which end where their number of quotes turns even.
 
-    Returns the records as ``file_name``, first ``line_no``, ``n_lines`` and ``line``, and apart from
-    them the lines, with their ``problem``, of records that never end or cannot have ``width``
-    fields. Those are never joined, since one stray quote may swallow the rest of a file.
+    Returns the records, numbered by their first line and with ``n_lines``, and apart from them the
+    lines, with their ``problem``, of records that never end or cannot have ``width`` fields. Those
+    are never joined, since one stray quote may swallow the rest of a file.
     """
     placed = materialize(_with_span(lines, stretch_lines))
     spanning, span = placed.where("span IS NOT NULL"), ["file_name", "span"]
     # Apart from the first and the last line, each one that leaves its field adds a field to the record.
     too_wide = F.count_if(~F.col("odd") & leaves_its_field(F.col("line"))) >= width
     problem = F.when(F.count_if("odd") < 2, "unfinished").when(too_wide, "stray_quote")
-    judged = lookup_join(spanning, spanning.groupBy(*span).agg(problem.alias("problem")), span)
+    checked = lookup_join(spanning, spanning.groupBy(*span).agg(problem.alias("problem")), span)
 
     joined = (
-        judged.where("problem IS NULL")
+        checked.where("problem IS NULL")
         .groupBy(*span)
         .agg(
+            F.expr("min_by(line_id, line_no) AS line_id"),
             F.expr("min(line_no) AS line_no"),
             F.expr("int(count(*)) AS n_lines"),
             F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line"),
         )
     )
-    single = placed.where("span IS NULL").selectExpr("file_name", "line_no", "1 AS n_lines", "line")
-    rejected = judged.where("problem IS NOT NULL").select("file_name", "line_no", "line", "problem")
+    single = placed.where("span IS NULL").selectExpr(*_LINE, "1 AS n_lines")
+    rejected = checked.where("problem IS NOT NULL").select(*_LINE, "problem")
     return single.unionByName(joined.drop("span")), rejected
 
 
@@ -73,7 +76,7 @@ def column_types(records: DataFrame, header: Sequence[str]) -> DataFrame:
         .groupBy("position")
         .agg(
             F.lit(list(header))[F.col("position")].alias("column_name"),
-            F.coalesce(F.lit(_TYPES)[F.max(narrowest)], F.lit("string")).alias("inferred_type"),
+            F.lit(_TYPES)[F.coalesce(F.max(narrowest), F.lit(len(_TYPES) - 1))].alias("inferred_type"),
             F.count(value).alias("n_values"),
             F.count_if(value.isNull()).alias("n_null"),
         )
@@ -87,18 +90,13 @@ def _with_span(lines: DataFrame, stretch_lines: int) -> DataFrame:
     file of any size is spread over many tasks.
     """
     stretch = ["file_name", "stretch"]
-    marked = lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.expr(f"line_no div {stretch_lines} AS stretch"),
-        has_odd_quotes(F.col("line")).alias("odd"),
-    )
+    odd = has_odd_quotes(F.col("line"))
+    marked = lines.select(*_LINE, F.expr(f"line_no div {stretch_lines} AS stretch"), odd.alias("odd"))
     totals = marked.groupBy(*stretch).agg(F.expr("count_if(odd) AS n"))
     offsets = totals.selectExpr(*stretch, "sum(n) OVER (PARTITION BY file_name ORDER BY stretch) - n AS earlier")
     so_far = Window.partitionBy(*stretch).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     return (
         lookup_join(marked, materialize(offsets), stretch)
         .withColumn("seen", F.col("earlier") + F.count_if("odd").over(so_far))
-        .selectExpr("file_name", "line_no", "line", "odd", "if(odd OR seen % 2 = 1, (seen - 1) div 2, NULL) AS span")
+        .selectExpr(*_LINE, "odd", "if(odd OR seen % 2 = 1, (seen - 1) div 2, NULL) AS span")
     )

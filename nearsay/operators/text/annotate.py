@@ -1,4 +1,4 @@
-"""Whole annotation runs, from documents to one ``*_result`` list per layer."""
+"""Whole annotation runs, from documents to one ``*_result`` list per kind of annotation."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,8 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.operators.text.entities import with_entities
-from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS, POS
+from nearsay.operators.text.features import ENTITIES_WITHOUT_POS, MENTIONS, POS, Tagger
 from nearsay.operators.text.segments import with_normalized_tokens, with_tokens
 from nearsay.operators.text.sentiment import with_sentiment
 from nearsay.operators.text.spelling import with_corrections
@@ -22,14 +21,10 @@ class Models(NamedTuple):
     word_vectors: DataFrame
 
 
-def annotate(documents: DataFrame, models: Models, pos: bool = True) -> DataFrame:
-    """Add the document's ``sentiment_result``, its ``entities_result`` and, unless turned off, ``pos_result``.
-
-    The layers behind them are kept.
-    """
+def annotate(documents: DataFrame, models: Models, taggers: Sequence[Tagger] = (POS, MENTIONS)) -> DataFrame:
+    """Add each document's ``sentiment_result`` and, with the usual taggers, ``entities_result`` and ``pos_result``."""
     labelled = with_sentiment(with_tokens(documents), models.sentiment_weights)
-    tagged = with_tags(labelled, [POS, ENTITIES] if pos else [ENTITIES], models.tag_weights, models.word_vectors)
-    return finish(with_entities(tagged), ["entities", "pos"] if pos else ["entities"])
+    return finish(with_tags(labelled, taggers, models.tag_weights, models.word_vectors))
 
 
 def annotate_sentences(documents: DataFrame, models: Models, dictionary: DataFrame | None = None) -> DataFrame:
@@ -37,18 +32,22 @@ def annotate_sentences(documents: DataFrame, models: Models, dictionary: DataFra
 
     Given a spelling ``dictionary``, the tokens are first corrected and reduced to their letters.
     """
-    documents, unit = with_tokens(documents), "sentence"
+    documents = with_tokens(documents)
     if dictionary is not None:
-        documents, unit = with_normalized_tokens(with_corrections(documents, dictionary), "corrected"), "tokens"
-    labelled = with_sentiment(documents, models.sentiment_weights, unit)
-    tagged = with_tags(labelled, [POS, ENTITIES_WITHOUT_POS], models.tag_weights, models.word_vectors)
-    return finish(tagged, ["ner", "pos"])
-
-
-def finish(documents: DataFrame, layers: Sequence[str], keep_layers: bool = True) -> DataFrame:
-    """Add each layer's values in reading order as the single list ``<layer>_result``."""
-    finished = documents.withColumns({f"{layer}_result": F.flatten(layer) for layer in layers})
-    return finished if keep_layers else finished.drop("tokens", *layers)
+        documents = with_normalized_tokens(with_corrections(documents, dictionary))
+    labelled = with_sentiment(documents, models.sentiment_weights, per_sentence=True)
+    return finish(with_tags(labelled, [POS, ENTITIES_WITHOUT_POS], models.tag_weights, models.word_vectors))
+
+
+def finish(documents: DataFrame, keep_layers: bool = True) -> DataFrame:
+    """For each layer of mentions or tags that is present, add its values in reading order as a single list."""
+    results = {
+        "mentions": F.flatten("mentions")["entity"].alias("entities_result"),
+        "ner": F.flatten("ner").alias("ner_result"),
+        "pos": F.flatten("pos").alias("pos_result"),
+    }
+    finished = documents.select("*", *(result for layer, result in results.items() if layer in documents.columns))
+    return finished if keep_layers else finished.drop("sentences", "tokens", *results)
 
 
 def results_as_strings(annotated: DataFrame, separator: str = ";") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Merging the tokens that the layer ``ner`` marks into whole mentions."""
+"""Whole entity mentions. A layer of mentions holds, for each sentence, a list of :data:`MENTION`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from nearsay.functions.text import mentions_of
 from nearsay.operators.text.segments import SENTENCE_KEY, by_sentence
 
+# The first and the last token's position, the entity's type, and its tokens joined by spaces.
+MENTION = "struct<begin_idx int, end_idx int, label string, entity string>"
 
-def with_entities(documents: DataFrame) -> DataFrame:
-    """Add, for each sentence, the list of its ``mentions`` and the list of their texts, ``entities``."""
-    chunked = documents.withColumn("mentions", F.zip_with("tokens", "ner", mentions_of))
-    return chunked.withColumn("entities", F.transform("mentions", lambda mentions: mentions["entity"]))
 
+def with_mentions(documents: DataFrame, tags: str = "ner", layer: str = "mentions") -> DataFrame:
+    """Merge the tokens that the layer ``tags`` marks into a ``layer`` of mentions."""
+    return documents.withColumn(layer, F.zip_with("tokens", tags, mentions_of))
 
-def mention_table(documents: DataFrame, layer: str = "ner", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per mention: ``begin_idx`` and ``end_idx`` (included), its type as ``label``, and its ``entity`` text."""
-    sentences = by_sentence(documents, "tokens", layer, keep=keep)
-    return sentences.select(*SENTENCE_KEY, F.inline(mentions_of(F.col("tokens"), F.col(layer))), *keep)
+
+def mention_table(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row for each of the ``mentions``, with the columns to ``keep`` from its document."""
+    return by_sentence(documents, "mentions", keep=keep).select(*SENTENCE_KEY, F.inline("mentions"), *keep)

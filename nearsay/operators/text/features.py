@@ -14,12 +14,14 @@ class Tagger(NamedTuple):
     """A ``model`` of the tag weight table, and the ``layer`` that it fills.
 
     A ``sequence`` tagger also sees capitals inside the sentence, word vectors and the previous tag.
+    A ``chunked`` one fills its layer with whole mentions instead of tags.
     """
 
     model: str
     layer: str
     sequence: bool = False
     uses_pos: bool = False
+    chunked: bool = False
 
     @property
     def feature_kinds(self) -> list[str]:
@@ -31,6 +33,7 @@ class Tagger(NamedTuple):
 POS = Tagger("pos", "pos")
 ENTITIES = Tagger("ner", "ner", sequence=True, uses_pos=True)
 ENTITIES_WITHOUT_POS = Tagger("ner_nopos", "ner", sequence=True)
+MENTIONS = ENTITIES._replace(layer="mentions", chunked=True)
 
 
 def with_features(sentences: DataFrame, tagger: Tagger) -> DataFrame:

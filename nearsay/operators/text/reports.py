@@ -49,7 +49,8 @@ def by_falling_count(report: DataFrame, count: str) -> DataFrame:
 def polarity_counts(annotated: DataFrame, values: Column, name: str, per: Sequence[str] = ()) -> DataFrame:
     """For each element of ``values``, as ``name``: ``n`` occurrences in all, ``pos_count`` and ``neg_count``."""
     polarities = [has_polarity(annotated, label).alias(label) for label in POLARITY_COUNTS]
-    occurrences = annotated.select(*per, *polarities, values.alias("values")).withColumn(name, F.explode_outer("values"))
+    documents = annotated.select(*per, *polarities, values.alias("values"))
+    occurrences = documents.withColumn(name, F.explode_outer("values"))
     counts = [F.count_if(label).alias(count) for label, count in POLARITY_COUNTS.items()]
     return occurrences.dropna(subset=name).groupBy(*per, name).agg(F.expr("count(*) AS n"), *counts)
 
@@ -62,9 +63,9 @@ def item_counts(annotated: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
 
 
 def entity_frequency(annotated: DataFrame, label: str) -> DataFrame:
-    """``n_mentions`` per ``entity`` in the documents of one polarity."""
+    """``n_mentions`` per ``entity`` in the documents of one polarity, the most mentioned first."""
     mentions = with_polarity(annotated, label).select(F.explode(reportable_entities()).alias("entity"))
-    return mentions.groupBy("entity").agg(F.expr("count(*) AS n_mentions"))
+    return by_falling_count(mentions.groupBy("entity").agg(F.expr("count(*) AS n_mentions")), "n_mentions")
 
 
 def entity_sentiment_frequency(annotated: DataFrame) -> DataFrame:
@@ -82,7 +83,8 @@ def top_entities_by_polarity(annotated: DataFrame, k: int = 20) -> DataFrame:
     """The first ``k`` of :func:`entity_comparison` in each ``ranking``; a count of 0 is eligible."""
     rankings = F.create_map(*(part for label, count in POLARITY_COUNTS.items() for part in (F.lit(label), count)))
     entered = entity_comparison(annotated).select("*", F.explode(rankings).alias("ranking", "n"))
-    return top_k(entered, "n", "entity", k, per=["ranking"]).select("ranking", "rank", "entity", "pos_count", "neg_count")
+    ranked = top_k(entered, "n", "entity", k, per=["ranking"])
+    return ranked.select("ranking", "rank", "entity", "pos_count", "neg_count")
 
 
 def top_entities_per_group(annotated: DataFrame, group: str, k: int = 5) -> DataFrame:
@@ -95,7 +97,8 @@ def pos_frequency(annotated: DataFrame) -> DataFrame:
     """``n_tokens`` per polarity, as ``sentiment``, and per tag ``pos`` that occurs under it."""
     counts = polarity_counts(annotated, F.col("pos_result"), "pos")
     sides = [F.col(count).alias(label) for label, count in POLARITY_COUNTS.items()]
-    return counts.unpivot("pos", sides, "sentiment", "n_tokens").where("n_tokens > 0").select("sentiment", "pos", "n_tokens")
+    by_side = counts.unpivot("pos", sides, "sentiment", "n_tokens")
+    return by_side.where("n_tokens > 0").select("sentiment", "pos", "n_tokens")
 
 
 def entity_tag_frequency(annotated: DataFrame) -> DataFrame:

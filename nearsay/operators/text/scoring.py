@@ -1,7 +1,7 @@
 """Arithmetic on the Arrow batches of one task, for models small enough to broadcast.
 
 Spark has no best-path search, and its generated code for a sum per tag grows too large for the JVM
-to compile. Weights are 64-bit integers, so no score depends on the order of its terms.
+to compile. Weights are integers, so no score depends on the order of its terms.
 """
 
 import unicodedata
@@ -30,64 +30,96 @@ def dense_model(weights: pa.Table, tags: list[str], signs: pa.Table | None = Non
     ``signs`` says per ``word`` which components of its vector are ``positive``. Their weights depend
     on the word alone, so they are added to the word's own.
     """
-    words = [] if signs is None else [f"word={word}" for word in signs["word"].to_pylist()]
-    features = weights["feature"].to_pylist()
+    words = [] if signs is None else [f"word={word}" for word in _strings(signs["word"])]
+    features = _strings(weights["feature"])
     rows = {feature: row for row, feature in enumerate(dict.fromkeys(words + features))}
-    model = {"tags": tags, "rows": rows, "matrix": np.zeros((len(rows) + 1, len(tags)), np.int64)}
-    columns = pc.index_in(weights["tag"], pa.array(tags)).to_numpy()
-    model["matrix"][[rows[feature] for feature in features], columns] = weights["weight"].to_numpy()
+    matrix = np.zeros((len(rows) + 1, len(tags)), np.int64)
+    matrix[[rows[feature] for feature in features], pc.index_in(weights["tag"], pa.array(tags))] = weights["weight"]
     if words:
         positive = pc.list_flatten(signs["positive"]).to_numpy().reshape(len(words), -1)
-        for component, weight in enumerate(_weights(model, "vec=", range(positive.shape[1]))):
-            model["matrix"][: len(words)] += positive[:, [component]] * weight
-    return model
+        matrix[: len(words)] += positive @ matrix[[rows.get(f"vec={i}", -1) for i in range(positive.shape[1])]]
+    # A token's score has fewer than 16 terms, so small weights can be added at half the width.
+    return {"tags": tags, "rows": rows, "matrix": matrix.astype(np.int32) if abs(matrix).max() < 2**27 else matrix}
 
 
 class TokenBatch:
-    """A layer of tokens. Whatever depends on a token's text is looked up once per distinct token."""
+    """A layer of tokens. Whatever depends on a token's text is worked out once per distinct token."""
 
     def __init__(self, layer: pa.ListArray):
-        self._layer = layer
-        self._lengths = layer.flatten().value_lengths().to_numpy()
-        distinct = layer.flatten().flatten().dictionary_encode()
-        self._codes = distinct.indices.to_numpy()
-        tokens = distinct.dictionary.to_numpy(zero_copy_only=False)
-        self._words = [token.lower() for token in tokens]
-        self._shapes = [_SHAPES.get(token and unicodedata.category(token[0]), "punct") for token in tokens]
-
-        # Neighbours by code, where -1 stands for the start or the end of the sentence.
-        lengths = self._lengths[self._lengths > 0]
-        self._previous, self._next = np.roll(self._codes, 1), np.roll(self._codes, -1)
-        self._previous[np.cumsum(lengths) - lengths] = self._next[np.cumsum(lengths) - 1] = -1
-        is_cap = np.array([shape == "cap" for shape in self._shapes], bool)
-        self._midcap = (is_cap[self._codes] & (self._previous >= 0)).astype(np.int8)
-
-    def tag(self, model: dict, sequence: bool, pos: pa.ListArray | None = None) -> pa.ListArray:
-        """The layer of each token's best tag, or of each sentence's best ``sequence`` of tags."""
+        self._layer, self._sentences = layer, layer.flatten()
+        self._lengths = self._sentences.value_lengths().to_numpy()
+        self._sentence, self._position = _owners(self._lengths), _ranges(np.zeros_like(self._lengths), self._lengths)
+        encoded = self._sentences.flatten().dictionary_encode()
+        self._distinct, self._codes = encoded.dictionary, encoded.indices.to_numpy()
+
+    def tag(self, model: dict, sequence: bool, pos: pa.DictionaryArray | None = None) -> pa.DictionaryArray:
+        """Each token's best tag, on its own or within its sentence's best ``sequence`` of tags."""
         terms = self._terms(model, sequence, pos)
         transitions = _weights(model, "from=", [*model["tags"], START])
-        best = np.empty(len(self._codes), np.int64)
+        best = np.empty(len(self._codes), np.int32)
         for places, lengths in _runs(self._lengths):
-            scores = sum(table.take(index[places], axis=0) for table, index in terms)
+            scores = np.zeros((len(places), len(model["tags"])), model["matrix"].dtype)
+            for table, rows in terms:
+                scores += table.take(rows[places], axis=0)
             best[places] = best_paths(scores, lengths, transitions) if sequence else scores.argmax(axis=1)
-        return _like(self._layer, _like(self._layer.flatten(), pa.array(model["tags"]).take(best)))
-
-    def _terms(self, model: dict, sequence: bool, pos: pa.ListArray | None) -> list[tuple[np.ndarray, np.ndarray]]:
+        return pa.DictionaryArray.from_arrays(best, model["tags"])
+
+    def as_layer(self, tags: pa.DictionaryArray) -> pa.ListArray:
+        """One tag per token, nested by sentence and document."""
+        return _like(self._layer, _like(self._sentences, tags.dictionary_decode()))
+
+    def as_mentions(self, tags: pa.DictionaryArray) -> pa.ListArray:
+        """What ``functions.text.mentions_of`` makes of these tags, without sending all of them back for it."""
+        names, chosen = _strings(tags.dictionary), tags.indices.to_numpy()
+        follows = np.array([[tag == f"I-{before[2:]}" for tag in names] for before in names])
+        inside = np.flatnonzero(np.array([name[:2] in ("B-", "I-") for name in names])[chosen])
+        adjacent = (np.diff(inside, prepend=-2) == 1) & (self._position[inside] > 0)
+        cuts = np.append(np.flatnonzero(~(adjacent & follows[chosen[inside - 1], chosen[inside]])), len(inside))
+        first, last = inside[cuts[:-1]], inside[cuts[1:] - 1]
+        fields = {
+            "begin_idx": pa.array(self._position[first], pa.int32()),
+            "end_idx": pa.array(self._position[last], pa.int32()),
+            "label": pa.array([name[2:] for name in names]).take(chosen[first]),
+            "entity": pc.binary_join(pa.ListArray.from_arrays(cuts, self._distinct.take(self._codes[inside])), " "),
+        }
+        offsets = np.searchsorted(self._sentence[first], np.arange(len(self._lengths) + 1))
+        return _like(self._layer, pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array()))
+
+    def evidence(self, weights: dict[str, int], per_sentence: bool) -> pa.ListArray:
+        """The total weight of the distinct words of each sentence or whole document; null if there are none."""
+        runs = pc.split_pattern_regex(self._distinct, r"\PL+")
+        words = pa.array([run.lower() or None for run in _strings(runs.flatten())], pa.string()).dictionary_encode()
+        # The last weight, of 0, is for the empty runs around whatever is no letter.
+        weight = np.array([*(weights.get(word, 0) for word in _strings(words.dictionary)), 0], np.int64)
+        found = _like(runs, words.indices.fill_null(-1)).take(self._codes)
+        codes, passage = found.flatten().to_numpy(), np.repeat(self._sentence, found.value_lengths())
+        if not per_sentence:
+            passage = _owners(self._layer.value_lengths().to_numpy())[passage]
+        totals = np.zeros(len(self._sentences if per_sentence else self._layer), np.int64)
+        holder, held = np.divmod(pc.unique((passage * len(weight) + codes)[weight[codes] != 0]).to_numpy(), len(weight))
+        np.add.at(totals, holder, weight[held])
+        sums = pa.array(totals, mask=np.bincount(passage[codes >= 0], minlength=len(totals)) == 0)
+        return _like(self._layer, sums) if per_sentence else pa.ListArray.from_arrays(np.arange(len(sums) + 1), sums)
+
+    def _terms(self, model: dict, sequence: bool, pos: pa.DictionaryArray | None) -> list[tuple[np.ndarray, ...]]:
         """Tables of weights, each with the row that every token takes from it."""
-        own = _weights(model, "", ["bias"]) + _weights(model, "word=", self._words)
-        own += _weights(model, "shape=", self._shapes)
+        tokens = _strings(self._distinct)
+        words = [token.lower() for token in tokens]
+        shapes = [_SHAPES.get(token and unicodedata.category(token[0]), "punct") for token in tokens]
+        own = _weights(model, "", ["bias"]) + _weights(model, "word=", words) + _weights(model, "shape=", shapes)
         for size in (2, 3):
-            own += _weights(model, f"suf{size}=", (word[-size:] for word in self._words))
+            own += _weights(model, f"suf{size}=", [word[-size:] for word in words])
+        first = self._position == 0
         terms = [
             (own, self._codes),
-            (_weights(model, "prev=", [*self._words, START]), self._previous),
-            (_weights(model, "next=", [*self._words, END]), self._next),
+            (_weights(model, "prev=", [*words, START]), np.where(first, -1, np.roll(self._codes, 1))),
+            (_weights(model, "next=", [*words, END]), np.where(np.roll(first, -1), -1, np.roll(self._codes, -1))),
         ]
         if sequence:
-            terms.append((_weights(model, "", ["midcap"]) * [[0], [1]], self._midcap))
+            midcap = np.array([shape == "cap" for shape in shapes], np.int8)[self._codes] * ~first
+            terms.append((_weights(model, "", ["midcap"]) * np.int8([[0], [1]]), midcap))
         if pos is not None:
-            distinct = pos.flatten().flatten().dictionary_encode()
-            terms.append((_weights(model, "pos=", distinct.dictionary.to_pylist()), distinct.indices.to_numpy()))
+            terms.append((_weights(model, "pos=", _strings(pos.dictionary)), pos.indices.to_numpy()))
         return terms
 
 
@@ -100,43 +132,27 @@ def best_paths(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray)
     starts = np.cumsum(lengths) - lengths
     unfinished = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     steps = [starts[:count] + position for position, count in enumerate(unfinished)]
-    onward = scores.T.copy()
-    for places in reversed(steps[1:]):
-        onward[:, places - 1] += (transitions[:-1, :, None] + onward.take(places, axis=1)).max(axis=1)
-    path, previous = np.empty(len(scores), np.int64), np.full(len(lengths), -1)
-    for places in steps:
-        previous = path[places] = (onward[:, places].T + transitions[previous[: len(places)]]).argmax(axis=1)
+    onward = [scores.take(places, axis=0).T.astype(np.int64, order="C") for places in steps]
+    for earlier, later in zip(onward[-2::-1], onward[::-1]):
+        earlier[:, : later.shape[1]] += (transitions[:-1, :, None] + later).max(axis=1)
+    path, previous = np.empty(len(scores), np.int32), np.full(len(lengths), -1)
+    for places, totals in zip(steps, onward):
+        previous = path[places] = (transitions.take(previous[: len(places)], axis=0) + totals.T).argmax(axis=1)
     return path
 
 
 def decode_sentences(sentences: pa.ListArray, tags: list[str], transitions: np.ndarray) -> pa.ListArray:
     """The best tags for sentences that hold, for each token, its score for each of the ``tags``."""
     scores = sentences.flatten().flatten().to_numpy().reshape(-1, len(tags))
-    best = np.empty(len(scores), np.int64)
+    best = np.empty(len(scores), np.int32)
     for places, lengths in _runs(sentences.value_lengths().to_numpy()):
         best[places] = best_paths(scores[places], lengths, transitions)
     return _like(sentences, pa.array(tags).take(best))
 
 
-def sum_weights(layer: pa.ListArray, weights: dict[str, int]) -> pa.ListArray:
-    """For each list of a layer, the total weight of its distinct lower-cased words; null for an empty list."""
-    passages = layer.flatten()
-    distinct = passages.flatten().dictionary_encode()
-    lowered = [word.lower() for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
-    words = pa.array(lowered, pa.string()).dictionary_encode()
-    weight = np.array([weights.get(word, 0) for word in words.dictionary.to_pylist()], np.int64)
-    codes = words.indices.to_numpy()[distinct.indices.to_numpy()]
-    lengths = passages.value_lengths().to_numpy()
-    pairs = np.repeat(np.arange(len(lengths)), lengths) * len(weight) + codes
-    passage, code = np.divmod(pc.unique(pairs[weight[codes] != 0]).to_numpy(), max(len(weight), 1))
-    totals = np.zeros(len(lengths), np.int64)
-    np.add.at(totals, passage, weight[code])
-    return _like(layer, pa.array(totals, mask=lengths == 0))
-
-
-def _weights(model: dict, prefix: str, values: Iterable) -> np.ndarray:
+def _weights(model: dict, prefix: str, values: list[str]) -> np.ndarray:
     row_of = model["rows"].get
-    return model["matrix"][[row_of(f"{prefix}{value}", -1) for value in values]]
+    return model["matrix"].take(np.array([row_of(prefix + value, -1) for value in values], np.intp), axis=0)
 
 
 def _runs(lengths: np.ndarray) -> Iterable[tuple[np.ndarray, np.ndarray]]:
@@ -144,10 +160,23 @@ def _runs(lengths: np.ndarray) -> Iterable[tuple[np.ndarray, np.ndarray]]:
     order = np.argsort(-lengths, kind="stable")
     starts = np.cumsum(lengths) - lengths
     for run in np.split(order, np.flatnonzero(np.diff(np.cumsum(lengths[order]) // _RUN_TOKENS)) + 1):
-        sizes = lengths[run]
-        yield np.repeat(starts[run] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
+        yield _ranges(starts[run], lengths[run]), lengths[run]
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges of the given starts and lengths, one after another."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def _owners(lengths: np.ndarray) -> np.ndarray:
+    """For each element of lists with these lengths, the number of its list."""
+    return np.repeat(np.arange(len(lengths)), lengths)
 
 
 def _like(lists: pa.ListArray, values: pa.Array) -> pa.ListArray:
     """Cut ``values`` into lists as long as the given ones."""
     return pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), values)
+
+
+def _strings(values: pa.Array) -> list[str]:
+    return values.to_numpy(zero_copy_only=False).tolist()

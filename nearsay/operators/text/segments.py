@@ -26,13 +26,13 @@ def with_tokens(documents: DataFrame, pattern: str = TOKEN) -> DataFrame:
     return documents.withColumn("tokens", F.transform("sentences", lambda sentence: tokens_of(sentence, pattern)))
 
 
-def with_normalized_tokens(documents: DataFrame, source: str = "tokens", lowercase: bool = False) -> DataFrame:
-    """Make ``tokens`` the letters of the layer ``source``, without the tokens and sentences left empty."""
+def with_normalized_tokens(documents: DataFrame, lowercase: bool = False) -> DataFrame:
+    """Reduce the layer ``tokens`` to letters, and drop the tokens and sentences left empty."""
 
     def clean(sentence: Column) -> Column:
         return F.array_remove(F.transform(sentence, lambda token: normalized(token, lowercase)), "")
 
-    return documents.withColumn("tokens", F.filter(F.transform(source, clean), lambda tokens: F.size(tokens) > 0))
+    return documents.withColumn("tokens", F.filter(F.transform("tokens", clean), lambda tokens: F.size(tokens) > 0))
 
 
 def sentence_table(documents: DataFrame) -> DataFrame:

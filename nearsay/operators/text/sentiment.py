@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.functions.text import distinct_lowercase, distinct_words, list_in_order, sentences_of, words_of
+from nearsay.functions.text import distinct_words, list_in_order
 from nearsay.operators.columns import other_columns
 from nearsay.operators.joins import collect_if_small, lookup_join
-from nearsay.operators.text.scoring import sum_weights
+from nearsay.operators.text.scoring import TokenBatch
 from nearsay.operators.text.segments import SENTENCE_KEY, sentence_table, with_sentences
 
 POSITIVE, NEGATIVE = "positive", "negative"
@@ -48,39 +48,34 @@ def sentence_sentiment(documents: DataFrame, weights: DataFrame) -> DataFrame:
     return weigh(sentences, SENTENCE_KEY, distinct_words(F.col("sentence")), weights).drop("n_words")
 
 
-def with_sentiment(documents: DataFrame, weights: DataFrame, unit: str = "document") -> DataFrame:
-    """Add ``sentiment_result``, the labels of the document's passages that have words, in order.
+def with_sentiment(documents: DataFrame, weights: DataFrame, per_sentence: bool = False) -> DataFrame:
+    """From the layer ``tokens``, add ``sentiment_result``: the label of the document, or those of its sentences.
 
-    A passage is the whole ``document``, each ``sentence``, or each list of the layer ``tokens``,
-    whose values are then taken as the words. A small model is applied in the tasks, so that the
-    documents and their other layers need not be shuffled to meet their labels.
+    A small model is applied in the tasks, so that the documents and their layers need not be
+    shuffled to meet their labels.
     """
-    passages = {
-        "document": F.array(words_of(F.col("text"))),
-        "sentence": F.transform(sentences_of(F.col("text")), words_of),
-        "tokens": F.col("tokens"),
-    }[unit]
     collected = collect_if_small(weights.select("word", "weight"))
     if collected is None:
-        weighed = _evidence_by_joins(documents, passages, weights)
+        weighed = _evidence_by_joins(documents, weights, per_sentence)
     else:
-        weighed = _evidence_in_tasks(documents, passages, *collected)
+        weighed = _evidence_in_tasks(documents, *collected, per_sentence)
     labels = F.array_compact(F.transform("_evidence", label_of))
     return weighed.withColumn("sentiment_result", F.coalesce(labels, F.array())).drop("_evidence")
 
 
-def _evidence_in_tasks(documents: DataFrame, passages: Column, weights: pa.Table) -> DataFrame:
+def _evidence_in_tasks(documents: DataFrame, weights: pa.Table, per_sentence: bool) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(dict(zip(*weights.to_pydict().values())))
 
     @F.arrow_udf("array<bigint>")
-    def evidence(words: pa.Array) -> pa.Array:
-        return sum_weights(words, shared.value)
+    def evidence(tokens: pa.Array) -> pa.Array:
+        return TokenBatch(tokens).evidence(shared.value, per_sentence)
 
-    return documents.withColumn("_evidence", evidence(passages))
+    return documents.withColumn("_evidence", evidence("tokens"))
 
 
-def _evidence_by_joins(documents: DataFrame, passages: Column, weights: DataFrame) -> DataFrame:
-    rows = documents.select("doc_id", F.posexplode(passages).alias("position", "words"))
-    weighed = weigh(rows, ["doc_id", "position"], distinct_lowercase(F.col("words")), weights)
+def _evidence_by_joins(documents: DataFrame, weights: DataFrame, per_sentence: bool) -> DataFrame:
+    lists = F.col("tokens") if per_sentence else F.array(F.flatten("tokens"))
+    passages = documents.select("doc_id", F.posexplode_outer(lists).alias("position", "passage"))
+    weighed = weigh(passages, ["doc_id", "position"], distinct_words(F.array_join("passage", " ")), weights)
     evidence = weighed.groupBy("doc_id").agg(list_in_order("position", F.col("evidence")).alias("_evidence"))
     return documents.join(evidence, "doc_id", "left")

@@ -1,4 +1,7 @@
-"""Spelling correction against a dictionary of lower-case ``word`` and ``freq``."""
+"""Spelling correction against a dictionary of unique, lower-case ``word`` and ``freq``.
+
+A token is *unknown* if it consists of letters and its lower-cased form is not in the dictionary.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,36 +11,41 @@ from nearsay.operators.joins import lookup_join
 from nearsay.scratch import materialize
 
 
-def closest_words(words: DataFrame, dictionary: DataFrame, max_edits: int = 1) -> DataFrame:
-    """For each distinct ``word`` with dictionary words within ``max_edits``, the best as its ``correction``.
+def corrections_for(tokens: DataFrame, dictionary: DataFrame, max_edits: int = 1) -> DataFrame:
+    """Each distinct unknown ``token`` that is within ``max_edits`` of a dictionary word, with its ``correction``.
 
     An edit inserts, deletes or substitutes a character. Fewer edits win, then the greater ``freq``,
     then the smaller word. Two words within n edits become equal by deleting up to n characters from
-    each, so an equi-join on such variants finds every candidate.
+    each, so an equi-join on such variants finds every candidate. Both of its sides are distinct
+    words, so however often a word is used, no key of that join is heavy.
     """
     longest = dictionary.agg(F.max(F.length("word"))).scalar()
-    unknown = _with_variants(words.where(F.length("word") <= longest + max_edits), "word", max_edits)
-    known = _with_variants(dictionary.selectExpr("word AS correction", "freq"), "correction", max_edits)
-    return (
-        lookup_join(unknown, known, ["variant"])
+    # Tested as an aggregate, the pattern runs once per distinct token and not once per occurrence.
+    word = F.when((F.count("*") > 0) & is_word(F.col("token")), F.lower("token"))
+    words = tokens.groupBy("token").agg(word.alias("word"))
+    unknown = words.where(F.length("word") <= longest + max_edits).join(dictionary, "word", "left_anti")
+    known = dictionary.selectExpr("word AS correction", "freq")
+    return materialize(
+        _with_variants(unknown, "word", max_edits)
+        .join(_with_variants(known, "correction", max_edits), "variant")
         .withColumn("edits", F.levenshtein("word", "correction"))
         .where(F.col("edits") <= max_edits)
-        .groupBy("word")
+        .groupBy("token")
         .agg(F.expr("min(struct(edits, -freq, correction)).correction AS correction"))
     )
 
 
-def with_corrections(documents: DataFrame, dictionary: DataFrame, max_edits: int = 1) -> DataFrame:
-    """Add the layer ``corrected``: ``tokens``, with each unknown word replaced by its closest one, if any.
+def correct_spelling(tokens: DataFrame, dictionary: DataFrame, max_edits: int = 1) -> DataFrame:
+    """Add ``corrected`` to a token table: the token's correction if it has one, and otherwise the token."""
+    joined = lookup_join(tokens, corrections_for(tokens, dictionary, max_edits), ["token"], "left")
+    return joined.select(*tokens.columns, F.coalesce("correction", "token").alias("corrected"))
 
-    Each distinct word is searched once, and only the unknown words of a document are shuffled by word.
-    """
-    tokens = documents.select("doc_id", F.explode(F.flatten("tokens")).alias("token"))
-    strange = lookup_join(tokens.withColumn("word", F.lower("token")), dictionary.select("word"), ["word"], "left_anti")
-    unknown = materialize(strange.where(is_word(F.col("token"))).distinct())
-    corrections = materialize(closest_words(unknown.select("word").distinct(), dictionary, max_edits))
+
+def with_corrections(documents: DataFrame, dictionary: DataFrame, max_edits: int = 1) -> DataFrame:
+    """Correct the layer ``tokens``. Only the few tokens that change are gathered again by document."""
+    tokens = documents.select("doc_id", F.explode(F.array_distinct(F.flatten("tokens"))).alias("token"))
     fixes = (
-        lookup_join(unknown, corrections, ["word"])
+        lookup_join(tokens, corrections_for(tokens, dictionary, max_edits), ["token"])
         .groupBy("doc_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("token", "correction"))).alias("_fixes"))
     )
@@ -45,7 +53,7 @@ def with_corrections(documents: DataFrame, dictionary: DataFrame, max_edits: int
     def corrected(sentence: Column) -> Column:
         return F.transform(sentence, lambda token: F.coalesce(F.try_element_at("_fixes", token), token))
 
-    return documents.join(fixes, "doc_id", "left").withColumn("corrected", F.transform("tokens", corrected)).drop("_fixes")
+    return documents.join(fixes, "doc_id", "left").withColumn("tokens", F.transform("tokens", corrected)).drop("_fixes")
 
 
 def _with_variants(words: DataFrame, column: str, deletions: int) -> DataFrame:

@@ -12,8 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.functions.text import list_in_order
+from nearsay.functions.text import list_in_order, mentions_of
 from nearsay.operators.joins import collect_if_small, lookup_join
+from nearsay.operators.text.entities import MENTION
 from nearsay.operators.text.features import POS, Tagger, vector_weights, with_features
 from nearsay.operators.text.scoring import START, TokenBatch, decode_sentences, dense_model
 from nearsay.operators.text.segments import SENTENCE_KEY, TOKEN_KEY, by_sentence
@@ -28,66 +29,74 @@ def with_tags(
     A tagger that uses parts of speech takes them from the documents' layer ``pos`` if they have
     one, and otherwise from the model ``pos``.
     """
-    layers = [tagger.layer for tagger in taggers]
-    documents = documents.drop(*layers)
-    steps = sorted(taggers, key=lambda tagger: tagger.uses_pos)
-    if steps[-1].uses_pos and POS.layer not in [*documents.columns, *layers]:
-        steps.insert(0, POS)
+    documents = documents.drop(*(tagger.layer for tagger in taggers))
+    lacks_pos = any(tagger.uses_pos for tagger in taggers) and "pos" not in documents.columns
+    steps = list({tagger.model: tagger for tagger in [POS] * lacks_pos + list(taggers)}.values())
 
     models = _small_models(steps, tag_weights, word_vectors)
     if models is not None:
-        return _tag_in_tasks(documents, steps, models, layers)
+        return _tag_in_tasks(documents, taggers, steps, models)
     tagged = documents
-    for tagger in steps:
-        tagged = _tag_by_joins(store(tagged), tagger, tag_weights, word_vectors)
-    return tagged.select(*documents.columns, *layers)
+    for step in steps:
+        tagged = _tag_by_joins(store(tagged), step, tag_weights, word_vectors)
+    return tagged.select(*documents.columns, *map(_layer_from_joins, taggers))
 
 
-def _small_models(steps: Sequence[Tagger], tag_weights: DataFrame, word_vectors: DataFrame | None) -> list[dict] | None:
-    """The dense form of each tagger's model, unless together they exceed the broadcast limit."""
-    tables = [tag_weights.where(F.col("model").isin([tagger.model for tagger in steps]))]
-    if word_vectors is not None and any(tagger.sequence for tagger in steps):
+def _small_models(steps: Sequence[Tagger], tag_weights: DataFrame, word_vectors: DataFrame | None) -> dict | None:
+    """The dense form of each model, unless together they exceed the broadcast limit."""
+    tables = [tag_weights.where(F.col("model").isin([step.model for step in steps]))]
+    if word_vectors is not None and any(step.sequence for step in steps):
         tables.append(word_vectors.selectExpr("word", "transform(vector, value -> value > 0) AS positive"))
     collected = collect_if_small(*tables)
     if collected is None:
         return None
     weights, *signs = collected
-    models = []
-    for tagger in steps:
-        own = weights.filter(pc.equal(weights["model"], tagger.model))
-        tags = _sorted_tags(tagger, own["tag"].unique().to_pylist())
-        models.append(dense_model(own, tags, signs[0] if signs and tagger.sequence else None))
+    models = {}
+    for step in steps:
+        own = weights.filter(pc.equal(weights["model"], step.model))
+        tags = _sorted_tags(step, own["tag"].unique().to_pylist())
+        models[step.model] = dense_model(own, tags, signs[0] if signs and step.sequence else None)
     return models
 
 
-def _tag_in_tasks(documents: DataFrame, steps: Sequence[Tagger], models: list[dict], layers: list[str]) -> DataFrame:
+def _tag_in_tasks(documents: DataFrame, taggers: Sequence[Tagger], steps: Sequence[Tagger], models: dict) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(models)
-    plan = [(tagger.layer, tagger.sequence, tagger.uses_pos) for tagger in steps]
-    given = ["pos"] if steps[-1].uses_pos and "pos" in documents.columns else []
-
-    @F.arrow_udf(", ".join(f"{layer} array<array<string>>" for layer in layers))
-    def tag(tokens: pa.Array, *known: pa.Array) -> pa.Array:
-        batch, found = TokenBatch(tokens), dict(zip(given, known))
-        for (layer, sequence, uses_pos), model in zip(plan, shared.value):
-            found[layer] = batch.tag(model, sequence, found["pos"] if uses_pos else None)
-        return pa.StructArray.from_arrays([found[layer] for layer in layers], layers)
+    given = ["pos"] if "pos" in documents.columns and any(step.uses_pos for step in steps) else []
+    # The tasks get plain tuples, since executors need not have this package to import a class from.
+    work = [(step.model, step.sequence, step.uses_pos) for step in steps]
+    wanted = [(tagger.layer, tagger.model, tagger.chunked) for tagger in taggers]
+    fields = [f"{tagger.layer} array<array<{MENTION if tagger.chunked else 'string'}>>" for tagger in taggers]
+
+    @F.arrow_udf(", ".join(fields))
+    def tag(tokens: pa.Array, *pos: pa.Array) -> pa.Array:
+        batch = TokenBatch(tokens)
+        tags = {"pos": layer.flatten().flatten().dictionary_encode() for layer in pos}
+        for model, sequence, uses_pos in work:
+            tags[model] = batch.tag(shared.value[model], sequence, tags["pos"] if uses_pos else None)
+        layers = {
+            layer: batch.as_mentions(tags[model]) if chunked else batch.as_layer(tags[model])
+            for layer, model, chunked in wanted
+        }
+        return pa.record_batch(layers).to_struct_array()
 
     # Declared non-deterministic only so that the optimizer never copies the call into a filter.
-    tagged = documents.withColumn("_tags", tag.asNondeterministic()("tokens", *given))
-    return tagged.select(*documents.columns, "_tags.*")
+    tagged = documents.withColumn("_layers", tag.asNondeterministic()("tokens", *given))
+    return tagged.select(*documents.columns, "_layers.*")
 
 
 def _tag_by_joins(
-    documents: DataFrame, tagger: Tagger, tag_weights: DataFrame, word_vectors: DataFrame | None
+    documents: DataFrame, step: Tagger, tag_weights: DataFrame, word_vectors: DataFrame | None
 ) -> DataFrame:
-    weights = tag_weights.where(F.col("model") == tagger.model).select("feature", "tag", "weight")
-    tags = _sorted_tags(tagger, weights.agg(F.collect_set("tag")).first()[0])
-    best_tags = _best_sequence(weights, tags) if tagger.sequence else _best_each(tags)
-    if tagger.sequence and word_vectors is not None:
+    """Add the layer ``_<model>`` by joining each token's features to the weights."""
+    weights = tag_weights.where(F.col("model") == step.model).select("feature", "tag", "weight")
+    tags = _sorted_tags(step, weights.agg(F.collect_set("tag")).first()[0])
+    best_tags = _best_sequence(weights, tags) if step.sequence else _best_each(tags)
+    if step.sequence and word_vectors is not None:
         weights = materialize(weights.unionByName(vector_weights(weights, word_vectors)))
 
-    sentences = by_sentence(documents, "tokens", *(["pos"] if tagger.uses_pos else []))
-    features = with_features(sentences, tagger).select(*TOKEN_KEY, F.explode("features").alias("feature"))
+    layers = ["tokens", "pos"] if step.uses_pos else ["tokens"]
+    sentences = by_sentence(documents.withColumnRenamed(f"_{POS.model}", "pos"), *layers)
+    features = with_features(sentences, step).select(*TOKEN_KEY, F.explode_outer("features").alias("feature"))
     scores = F.array(*(F.sum(F.when(F.col("tag") == tag, F.col("weight")).otherwise(0)) for tag in tags))
     scored = lookup_join(features, weights, ["feature"], "left").groupBy(*TOKEN_KEY).agg(scores.alias("scores"))
     layer = (
@@ -96,9 +105,15 @@ def _tag_by_joins(
         .agg(list_in_order("tok_idx", F.col("scores")).alias("scores"))
         .select(*SENTENCE_KEY, best_tags.alias("tags"))
         .groupBy("doc_id")
-        .agg(list_in_order("sent_idx", F.col("tags")).alias(tagger.layer))
+        .agg(list_in_order("sent_idx", F.col("tags")).alias("_tags"))
     )
-    return documents.join(layer, "doc_id", "left").withColumn(tagger.layer, F.coalesce(tagger.layer, F.array()))
+    tagged = documents.join(layer, "doc_id", "left")
+    return tagged.withColumn(f"_{step.model}", F.coalesce("_tags", F.array())).drop("_tags")
+
+
+def _layer_from_joins(tagger: Tagger) -> Column:
+    tags = F.col(f"_{tagger.model}")
+    return (F.zip_with("tokens", tags, mentions_of) if tagger.chunked else tags).alias(tagger.layer)
 
 
 def _best_each(tags: list[str]) -> Column:

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearsay.operators.text.annotate import Models
 from nearsay.operators.text.segments import to_documents
-from nearsay.sources.tables import read_for_all_cores, read_table
+from nearsay.sources.tables import read_table, table_path, use_all_cores
 
 
 def review_documents(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """Every review as a document, with the columns to ``keep``."""
-    return to_documents(read_for_all_cores(spark, data_dir, "book_reviews", "review_id"), "review_id", keep=keep)
+    return to_documents(_spread(spark, data_dir, "book_reviews", "review_id"), "review_id", keep=keep)
 
 
 def tagged_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-labelled sentences."""
-    return read_for_all_cores(spark, data_dir, "tagged_sentences", "sentence_id")
+    return _spread(spark, data_dir, "tagged_sentences", "sentence_id")
 
 
 def read_models(spark: SparkSession, data_dir: str) -> Models:
@@ -25,3 +25,7 @@ def read_models(spark: SparkSession, data_dir: str) -> Models:
 def by_review(result: DataFrame) -> DataFrame:
     """Call the documents of a result reviews again."""
     return result.withColumnsRenamed({"doc_id": "review_id", "n_documents": "n_reviews"})
+
+
+def _spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    return use_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name), key)

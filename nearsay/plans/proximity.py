@@ -52,6 +52,11 @@ def flag_connected_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.flag_connected(people, connected, scratch_folder(spark, "flagged"))
 
 
+def neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each connected person, the number of people within distance 6, from the typed tables."""
+    return neighbors.neighbor_counts(*_populations(spark, data_dir))
+
+
 def nearest_connected(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each person in range of connected people, the closest one and how many there are."""
     return _by_person(neighbors.nearest_anchor(*_populations(spark, data_dir)))

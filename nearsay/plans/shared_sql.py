@@ -69,7 +69,8 @@ def entity_tags(model: str) -> str:
 {model}_scores AS MATERIALIZED (
     SELECT {PLACE}, tag, sum(weight)::BIGINT AS score
     FROM (
-        SELECT {PLACE}, unnest(features || [if(shape = 'cap' AND tok_idx > 0, 'midcap', NULL), 'pos=' || {pos}]) AS feature
+        SELECT {PLACE},
+               unnest(features || [if(shape = 'cap' AND tok_idx > 0, 'midcap', NULL), 'pos=' || {pos}]) AS feature
         FROM {source})
     JOIN {model}_weights USING (feature) GROUP BY ALL),
 {model}_paths({PLACE}, tag, total, path) AS (

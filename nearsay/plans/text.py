@@ -7,11 +7,11 @@ from nearsay.jobs.text import store_annotations
 from nearsay.operators.ranking import cap_rows
 from nearsay.operators.text import segments, sentiment
 from nearsay.operators.text.annotate import annotate, annotate_sentences, results_as_strings
-from nearsay.operators.text.entities import mention_table
-from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS, POS, Tagger
+from nearsay.operators.text.entities import mention_table, with_mentions
+from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS, MENTIONS, POS, Tagger
 from nearsay.operators.text.reports import is_reportable
 from nearsay.operators.text.segments import token_table
-from nearsay.operators.text.spelling import with_corrections
+from nearsay.operators.text.spelling import correct_spelling
 from nearsay.operators.text.tagging import with_tags
 from nearsay.operators.text.vectors import embed_tokens, missing_words
 from nearsay.plans.inputs import by_review, read_models, review_documents, tagged_sentences
@@ -45,8 +45,8 @@ def normalized_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token, with unknown words replaced by the most frequent dictionary word one edit away."""
-    corrected = with_corrections(_tokenized(spark, data_dir), read_table(spark, data_dir, "spelling_words"))
-    return by_review(token_table(corrected, "corrected"))
+    dictionary = read_table(spark, data_dir, "spelling_words")
+    return by_review(correct_spelling(token_table(_tokenized(spark, data_dir)), dictionary))
 
 
 def token_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +90,13 @@ def entity_tags_without_pos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole mentions that the entity tags of the hand-labelled sentences mark."""
-    mentions = mention_table(labelled_documents(tagged_sentences(spark, data_dir), ner="entity_tags"))
-    return mentions.drop("sent_idx").withColumnRenamed("doc_id", "sentence_id")
+    documents = labelled_documents(tagged_sentences(spark, data_dir), ner="entity_tags")
+    return mention_table(with_mentions(documents)).drop("sent_idx").withColumnRenamed("doc_id", "sentence_id")
 
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named entity in the reviews, with its place, its type and the review's sentiment."""
-    annotated = annotate(review_documents(spark, data_dir), read_models(spark, data_dir), pos=False)
+    annotated = annotate(review_documents(spark, data_dir), read_models(spark, data_dir), [MENTIONS])
     mentions = mention_table(annotated.withColumn("sentiment", F.get("sentiment_result", 0)), keep=("sentiment",))
     return by_review(mentions.where(is_reportable(F.col("entity"))))
 

@@ -9,9 +9,9 @@ from nearsay.operators.ranking import frequent_values
 from nearsay.operators.reviews import HIGH_SCORE, LOW_SCORE
 from nearsay.operators.text import reports
 from nearsay.operators.text.annotate import annotate, finish
-from nearsay.operators.text.features import POS
+from nearsay.operators.text.features import MENTIONS, POS
 from nearsay.operators.text.segments import with_tokens
-from nearsay.operators.text.sentiment import document_sentiment
+from nearsay.operators.text.sentiment import NEGATIVE, POSITIVE, document_sentiment
 from nearsay.operators.text.tagging import with_tags
 from nearsay.plans.inputs import by_review, read_models, review_documents
 from nearsay.scratch import scratch_folder
@@ -53,6 +53,16 @@ def entity_sentiment_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.count_entities(documents, models, scratch_folder(spark, "entities"))
 
 
+def positive_entity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every named entity of the positive reviews, the most mentioned first."""
+    return reports.entity_frequency(_with_entities(spark, data_dir), POSITIVE)
+
+
+def negative_entity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every named entity of the negative reviews, the most mentioned first."""
+    return reports.entity_frequency(_with_entities(spark, data_dir), NEGATIVE)
+
+
 def entity_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named entity's mentions in positive reviews beside those in negative ones."""
     return reports.entity_comparison(_with_entities(spark, data_dir))
@@ -66,7 +76,7 @@ def top_entities_by_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_entities_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each book, the five entities that its reviews mention most, with the sentiment of those reviews."""
     titled = review_documents(spark, data_dir, "title").where("title != ''")
-    return reports.top_entities_per_group(annotate(titled, read_models(spark, data_dir), pos=False), "title")
+    return reports.top_entities_per_group(annotate(titled, read_models(spark, data_dir), [MENTIONS]), "title")
 
 
 def approx_frequent_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +98,7 @@ def pos_share_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word classes of reviews with 4 stars or more, beside those of reviews with 2 or fewer."""
     rated = review_documents(spark, data_dir, "score").where(f"score >= {HIGH_SCORE} OR score <= {LOW_SCORE}")
     tagged = with_tags(with_tokens(rated), [POS], read_table(spark, data_dir, "tag_weights"))
-    return reports.pos_share_by_rating(finish(tagged, ["pos"]))
+    return reports.pos_share_by_rating(finish(tagged))
 
 
 def entity_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +114,4 @@ def _labelled(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
 
 
 def _with_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return annotate(review_documents(spark, data_dir), read_models(spark, data_dir), pos=False)
+    return annotate(review_documents(spark, data_dir), read_models(spark, data_dir), [MENTIONS])

@@ -59,13 +59,20 @@ FROM book_reviews JOIN sentiments USING (review_id) GROUP BY score
 CATEGORY_SENTIMENT = f"""
 WITH {sentiments()}
 SELECT categories, {BY_SENTIMENT}, n_positive / count(*) AS share_positive, avg(score) AS avg_score
-FROM book_reviews JOIN sentiments USING (review_id) JOIN (SELECT DISTINCT title, categories FROM book_details) USING (title)
+FROM book_reviews JOIN sentiments USING (review_id)
+JOIN (SELECT DISTINCT title, categories FROM book_details) USING (title)
 WHERE sentiment IS NOT NULL AND title <> '' GROUP BY categories
 """
 
 ENTITY_SENTIMENT_FREQUENCY = f"SELECT sentiment, entity, count(*) AS n_mentions FROM ({ENTITY_MENTIONS}) GROUP BY ALL"
 
-ENTITY_COMPARISON = f"SELECT entity, {_BY_POLARITY} FROM ({ENTITY_MENTIONS}) WHERE sentiment IS NOT NULL GROUP BY entity"
+ENTITY_COMPARISON = f"""
+SELECT entity, {_BY_POLARITY} FROM ({ENTITY_MENTIONS}) WHERE sentiment IS NOT NULL GROUP BY entity
+"""
+
+POSITIVE_ENTITY_FREQUENCY = f"SELECT entity, pos_count AS n_mentions FROM ({ENTITY_COMPARISON}) WHERE pos_count > 0"
+
+NEGATIVE_ENTITY_FREQUENCY = f"SELECT entity, neg_count AS n_mentions FROM ({ENTITY_COMPARISON}) WHERE neg_count > 0"
 
 TOP_ENTITIES_BY_POLARITY = f"""
 SELECT ranking,

@@ -42,7 +42,7 @@ WITH RECURSIVE {HAND_TAGGED}, {pos_tags("gold_tagged")}, {entity_tags("ner")}, {
 {mentions("gold")}, {mentions("ner")}, {mentions("ner_nopos")},
 gold AS (SELECT *, unnest(['ner', 'ner_nopos']) AS model FROM gold_mentions),
 predicted AS (SELECT *, 'ner' AS model FROM ner_mentions UNION ALL SELECT *, 'ner_nopos' FROM ner_nopos_mentions)
-SELECT model, label, count(g.entity) AS n_gold, count(p.entity) AS n_predicted, count(g.entity || p.entity) AS n_correct,
-       2 * n_correct / (n_gold + n_predicted) AS f1
+SELECT model, label, count(g.entity) AS n_gold, count(p.entity) AS n_predicted,
+       count(g.entity || p.entity) AS n_correct, 2 * n_correct / (n_gold + n_predicted) AS f1
 FROM gold g FULL JOIN predicted p USING (model, review_id, begin_idx, end_idx, label) GROUP BY model, label
 """

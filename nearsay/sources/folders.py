@@ -18,8 +18,9 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def size(self) -> int:
-        """The bytes of all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
+        """The bytes of all files at or below the path, which may be a glob."""
+        matches = self._files.globStatus(self._path) or []
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""

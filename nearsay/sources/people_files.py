@@ -10,6 +10,11 @@ FIELDS = ["id", "x", "y", "name", "age", "email"]
 FLAGGED_FIELDS = [*FIELDS, "handshake"]
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each raw ``line`` of the files, with its ``file_name``."""
+    return spark.read.text(path).selectExpr("_metadata.file_path AS file_name", "value AS line")
+
+
 def parse_people(lines: DataFrame, flagged: bool | Column = False) -> DataFrame:
     """Add the seven fields of each ``line`` and its ``problem``, which is null for a good line.
 
@@ -36,7 +41,7 @@ def with_numeric_age(people: DataFrame) -> DataFrame:
 
 def read_people(spark: SparkSession, path: str, flagged: bool = False, strict: bool = True) -> DataFrame:
     """Read people files into a typed table. A bad line fails the read, or is skipped if not ``strict``."""
-    parsed = parse_people(spark.read.text(path).toDF("line"), flagged)
+    parsed = parse_people(read_lines(spark, path), flagged)
     otherwise = "raise_error(concat(problem, ': ', line))" if strict else "false"
     good = parsed.where(f"if(problem IS NULL, true, {otherwise})")
     return with_numeric_age(good.select(*(FLAGGED_FIELDS if flagged else FIELDS)))

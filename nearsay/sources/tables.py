@@ -55,8 +55,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_arrivals(spark, f"{data_dir}/{{{name}.parquet}}", name)
 
 
-def read_for_all_cores(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    """Read a table ahead of costly work. Only one too small to give each core a share is shuffled, by ``key``."""
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, table_path(data_dir, name)).size() < cores * _ROW_GROUP_BYTES
-    return table.repartition(cores, key) if is_small else table
+def use_all_cores(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Ahead of costly work, shuffle rows by ``key`` if their files at ``path`` are too small to occupy all cores."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if Folder(spark, path).size() < cores * _ROW_GROUP_BYTES else rows

@@ -98,19 +98,13 @@ class KeyedTable(ABC):
     def _combine(self, column: str) -> str:
         """The SQL aggregate that gives a key's value from its versions."""
 
-    def has(self, label: str) -> bool:
-        """Whether changes with this label have been merged."""
-        return self._table.has(label)
-
     def read(self) -> DataFrame:
         """The current row of every key."""
         rows = self._table.read()
         return (self._fold(rows) if len(self._table) > 1 else rows).drop("_version")
 
-    def merge(self, changes: DataFrame, label: str) -> None:
+    def merge(self, changes: DataFrame, label: str | None = None) -> None:
         """Update known keys and insert new ones from one row per key; a repeated label is ignored."""
-        if self.has(label):
-            return
         changes = changes.withColumn("_version", F.lit(len(self._table)))
         if len(self._table.live_folders()) < self._fold_after:
             self._table.append(changes, label)

@@ -1,5 +1,7 @@
 """Results that follow arriving reviews. None has a watermark: a review counts however late it is."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,15 +22,14 @@ _ANNOTATIONS = "review_id bigint, sentiment_result string, entities_result strin
 def track_score_stats(reviews: DataFrame, output: str) -> LiveTable:
     """Keep the statistics per score of the well-scored reviews in ``score_stats``."""
     changes = stats.score_stats(stats.qualifying_reviews(reviews))
-    table = UpsertTable(reviews.sparkSession, f"{output}/score_stats", changes.schema, ["score"])
-    return LiveTable(changes, table.merge, table.read, output, "update")
+    return _upserted(changes, ["score"], output, "score_stats")
 
 
 def track_user_category_stats(reviews: DataFrame, books: DataFrame, output: str) -> LiveTable:
     """Join arriving reviews with the fixed ``books``, and upsert the groups that change into ``totals``."""
     changes = stats.user_category_totals(stats.qualifying_reviews(reviews), books)
-    table = UpsertTable(reviews.sparkSession, f"{output}/totals", changes.schema, ["user_id", "categories"])
-    return LiveTable(changes, table.merge, lambda: stats.user_category_means(table.read()), output, "update")
+    totals = _upserted(changes, ["user_id", "categories"], output, "totals")
+    return replace(totals, read=lambda: stats.user_category_means(totals.read()))
 
 
 def track_monthly_sentiment(reviews: DataFrame, sentiment_weights: DataFrame, output: str) -> LiveTable:
@@ -53,6 +54,12 @@ def annotate_arrivals(reviews: DataFrame, models: Models, output: str) -> LiveTa
     return LiveTable(to_documents(reviews, "review_id"), append_annotations, table.read, output)
 
 
+def _upserted(aggregate: DataFrame, keys: list[str], output: str, name: str) -> LiveTable:
+    """Upsert the groups that each batch changes. A repeated batch does no harm, and must run to rebuild its state."""
+    table = UpsertTable(aggregate.sparkSession, f"{output}/{name}", aggregate.schema, keys)
+    return LiveTable(aggregate, lambda changes, _: table.merge(changes), table.read, output, "update")
+
+
 def _spread(documents: DataFrame) -> DataFrame:
     """A batch is often a few files, whose texts would otherwise keep only a few cores busy."""
     return documents.repartition(SHUFFLE_PARTITIONS.of(documents), "doc_id")

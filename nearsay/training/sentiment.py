@@ -20,7 +20,8 @@ _TERM = r"(?:(?:not|never|no|hardly|\p{L}++(?<=n)['’]t) ++)?\p{L}++"
 def examples_from_scores(documents: DataFrame) -> DataFrame:
     """The documents that have words and a high or low ``score``, which becomes their ``label``."""
     label = F.when(F.col("score") >= HIGH_SCORE, POSITIVE).when(F.col("score") <= LOW_SCORE, NEGATIVE)
-    return documents.where(label.isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", label.alias("label"))
+    usable = documents.where(label.isNotNull() & F.col("text").rlike(r"\p{L}"))
+    return usable.select("doc_id", "text", label.alias("label"))
 
 
 def examples_from_sentences(tagged_sentences: DataFrame) -> DataFrame:

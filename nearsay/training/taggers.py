@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nearsay.functions.numbers import fixed_point
 from nearsay.operators.joins import lookup_join
-from nearsay.operators.text.entities import mention_table
+from nearsay.operators.text.entities import mention_table, with_mentions
 from nearsay.operators.text.features import Tagger, with_features
 from nearsay.operators.text.scoring import START
 from nearsay.operators.text.segments import SENTENCE_KEY, by_sentence
@@ -37,7 +37,8 @@ def fit_tagger(documents: DataFrame, tagger: Tagger, smoothing: float = 0.3) ->
     features = F.col("features")
     if tagger.sequence:
         features = F.array_append(features, F.concat(F.lit("from="), _previous_tag()))
-    pairs = with_features(sentences, tagger).select(F.explode(features).alias("feature"), F.expr("label[tok_idx] AS tag"))
+    tokens = with_features(sentences, tagger)
+    pairs = tokens.select(F.explode(features).alias("feature"), F.expr("label[tok_idx] AS tag"))
     counts = materialize(pairs.groupBy("feature", "tag").count())
 
     per_tag = counts.where("feature = 'bias'")
@@ -67,12 +68,11 @@ def evaluate_taggers(
 ) -> DataFrame:
     """Per ``model`` and entity type: mentions in the layer ``label``, predicted ones, those in both, and ``f1``."""
     models = [tagger.model for tagger in taggers]
-    own_layers = [tagger._replace(layer=tagger.model) for tagger in taggers]
-    tagged = with_tags(documents.withColumnRenamed("label", "gold"), own_layers, tag_weights, word_vectors)
+    chunkers = [tagger._replace(layer=tagger.model, chunked=True) for tagger in taggers]
+    tagged = with_tags(with_mentions(documents, "label", "gold"), chunkers, tag_weights, word_vectors)
     sources = ["gold", *models]
-    layers = tagged.unpivot(["doc_id", "tokens"], sources, "source", "tags")
     mentions = (
-        mention_table(layers, "tags", keep=("source",))
+        mention_table(tagged.unpivot("doc_id", sources, "source", "mentions"), keep=("source",))
         .groupBy(*SENTENCE_KEY, "begin_idx", "end_idx", "label")
         .agg(*(F.bool_or(F.col("source") == source).alias(source) for source in sources))
     )

@@ -1,13 +1,14 @@
-"""Building small tables and comparing results."""
+"""Building small tables, comparing results, and plain Python versions of what several tests need."""
 
 import math
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from nearsay.sources.tables import SCHEMAS
+from nearsay.sources.tables import SCHEMAS, table_path
 
 
 def frame(spark, schema, values):
@@ -28,17 +29,34 @@ def ordered(values):
 
 def assert_rows(result, expected):
     """Compare regardless of order, allowing for the rounding of sums of doubles."""
-    found, expected = rows(result), ordered(expected)
-    assert len(found) == len(expected)
-    for left, right in zip(found, expected):
-        assert len(left) == len(right) and all(map(_same, left, right)), (left, right)
+    _assert_same(rows(result), ordered(expected))
+
+
+def groups_of(edges):
+    """Map each node to the set of all nodes that chains of edges join it to."""
+    groups = {}
+    for a, b in edges:
+        merged = groups.get(a, {a}) | groups.get(b, {b})
+        groups.update(dict.fromkeys(merged, merged))
+    return groups
+
+
+def mentions_in(tags):
+    """The first position, last position and type of each mention that a sentence's tags mark."""
+    found = []
+    for index, tag in enumerate(tags):
+        if tag.startswith("I-") and found and found[-1][1:] == (index - 1, tag[2:]):
+            found[-1] = (found[-1][0], index, tag[2:])
+        elif tag.startswith(("B-", "I-")):
+            found.append((index, index, tag[2:]))
+    return found
 
 
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -48,10 +66,16 @@ def sql_rows(sql, data_dir):
 
 def assert_matches_sql(result, sql, data_dir):
     """Compare column names, column types and rows with those of the SQL statement."""
-    expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names
-    assert [_kind(field.type) for field in to_arrow_schema(result.schema)] == list(map(_kind, expected.schema.types))
-    assert_rows(result, _tuples(expected))
+    found, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert found.column_names == expected.column_names
+    kinds = list(map(_kind, expected.schema.types))
+    assert list(map(_kind, found.schema.types)) == kinds
+    if "double" in kinds:
+        _assert_same(ordered(_tuples(found)), ordered(_tuples(expected)))
+    else:
+        keys = [(name, "ascending") for name, kind in zip(found.column_names, kinds) if not kind.startswith("list")]
+        tables = [table.take(pc.sort_indices(table, keys)) for table in (found.cast(expected.schema), expected)]
+        assert tables[0].equals(tables[1])
 
 
 def plan_of(result, capsys):
@@ -61,6 +85,12 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
+def _assert_same(found, expected):
+    assert len(found) == len(expected)
+    for left, right in zip(found, expected):
+        assert len(left) == len(right) and all(map(_same, left, right)), (left, right)
+
+
 def _tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
