@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from nearsay.functions.geometry import CONTACT_RADIUS, position, squared_distance
 from nearsay.operators.joins import lookup_join
+from nearsay.operators.proximity.blocks import Blocks
 from nearsay.operators.proximity.grid import CELL, Grid, located
-from nearsay.operators.proximity.ranges import count_ids_in_range, count_in_range, least_in_range
+from nearsay.operators.proximity.ranges import count_ids_in_range, count_in_range
 from nearsay.scratch import materialize
 from nearsay.settings import SHUFFLE_PARTITIONS
 
@@ -34,15 +35,10 @@ def near_rows(
     people: DataFrame, anchors: DataFrame, radius: float = CONTACT_RADIUS, exclude_self: bool = True
 ) -> DataFrame:
     """The rows of ``people`` that are near at least one anchor, each once."""
-    anchors = anchors.select("id", "x", "y")
     grid = Grid.over(radius, people, anchors)
     if not grid.crowded:
-        spread = grid.spread_anchors(anchors).withColumnsRenamed({name: f"anchor_{name}" for name in CELL})
-        near = F.expr("cell_x = anchor_cell_x AND cell_y = anchor_cell_y") & grid.is_near(exclude_self)
-        return grid.place(people).join(spread, near, "left_semi").drop(*CELL)
-
-    any_anchor = F.when(F.expr(_HAS_OTHER_ID), 0) if exclude_self else F.lit(0)
-    reached = least_in_range(grid, people, anchors, F.lit(0), any_anchor).drop("cost").distinct()
+        return _reached(grid, people, anchors, exclude_self)
+    reached = _reached(grid, people.select("id", "x", "y"), anchors, exclude_self).distinct()
     return lookup_join(people, materialize(reached), ["id", "x", "y"], "left_semi").select(*people.columns)
 
 
@@ -50,7 +46,8 @@ def near_any(
     people: DataFrame, anchors: DataFrame, radius: float = CONTACT_RADIUS, exclude_self: bool = True
 ) -> DataFrame:
     """The distinct ``id`` of everyone near at least one anchor."""
-    return near_rows(people.select("id", "x", "y"), anchors, radius, exclude_self).select("id").distinct()
+    grid = Grid.over(radius, people, anchors)
+    return _reached(grid, people.select("id", "x", "y"), anchors, exclude_self).select("id").distinct()
 
 
 def neighbor_counts(
@@ -130,6 +127,17 @@ def anchor_reach(people: DataFrame, anchors: DataFrame, radius: float = CONTACT_
     )
 
 
+def _reached(grid: Grid, people: DataFrame, anchors: DataFrame, exclude_self: bool) -> DataFrame:
+    """The rows that are near an anchor: each once in the open, and any number of times among crowds."""
+    if grid.crowded:
+        any_anchor = F.when(F.expr(_HAS_OTHER_ID), 0) if exclude_self else F.lit(0)
+        return Blocks(grid, anchors).least(people, F.lit(0), any_anchor).drop("cost")
+    spread = grid.spread_anchors(anchors.select("id", "x", "y"))
+    spread = spread.withColumnsRenamed({name: f"anchor_{name}" for name in CELL})
+    near = F.expr("cell_x = anchor_cell_x AND cell_y = anchor_cell_y") & grid.is_near(exclude_self)
+    return grid.place(located(people)).join(spread, near, "left_semi").drop(*CELL)
+
+
 def _nearest_in_crowds(grid: Grid, people: DataFrame, anchors: DataFrame) -> DataFrame:
     # At one position only the two smallest ids can win: the second when the first is the person's own.
     contenders = (
@@ -140,5 +148,5 @@ def _nearest_in_crowds(grid: Grid, people: DataFrame, anchors: DataFrame) -> Dat
     )
     lower = F.expr("struct(nearest AS squared, min_id AS anchor_id)")
     other = F.expr("struct(farthest AS squared, if(min_id != id, min_id, max_id) AS anchor_id)")
-    costs = least_in_range(grid, people, materialize(contenders), lower, F.when(F.expr(_HAS_OTHER_ID), other))
+    costs = Blocks(grid, contenders).least(people, lower, F.when(F.expr(_HAS_OTHER_ID), other))
     return costs.groupBy("id").agg(F.min("cost").alias("closest"))
