@@ -21,7 +21,7 @@ from nearsay.sources import csv_files
 from nearsay.sources.csv_files import BOOKS, REVIEWS, read_numbered_lines
 from nearsay.sources.people_files import read_lines
 from nearsay.sources.sinks import preview, write_result
-from nearsay.sources.tables import read_arrivals, read_parquet, read_table, use_all_cores
+from nearsay.sources.tables import read_arrivals, read_parquet, read_table, spread_if_small
 from nearsay.streaming import proximity as proximity_streams
 from nearsay.streaming import reviews as review_streams
 from nearsay.streaming.live import LiveTable
@@ -191,7 +191,7 @@ def _documents(spark: SparkSession, path: str, output: str, multiline: bool) ->
         layout = REVIEWS.as_found_at(spark, path)
         records = delivery_jobs.screen_records(read_numbered_lines(spark, path), output, layout, multiline)
         reviews = csv_files.parse_reviews(records, layout).withColumnRenamed("line_id", "review_id")
-    return use_all_cores(to_documents(reviews, "review_id", keep=("score",)), path, "doc_id")
+    return spread_if_small(to_documents(reviews, "review_id", keep=("score",)), path, "doc_id")
 
 
 def _run(table: LiveTable, follow: str | None) -> None:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 # hyphens off the stack.
 SENTENCE = r"[^.!?\n]+[.!?]*"
 TOKEN = r"[\p{L}\p{M}\p{N}]+(?:['’-][\p{L}\p{M}\p{N}]+)*+|[^\p{L}\p{M}\p{N}\p{Z}\t\n\r]"
-WORD = r"\p{L}+"
 
 
 def sentences_of(text: Column, pattern: str = SENTENCE) -> Column:
@@ -23,7 +22,9 @@ def tokens_of(text: Column, pattern: str = TOKEN) -> Column:
 
 def distinct_words(text: Column) -> Column:
     """Each run of letters once, in lower case."""
-    return F.array_distinct(F.transform(tokens_of(text, WORD), F.lower))
+    # Lower-casing comes second because it can turn a letter into a letter and a combining mark.
+    letters = F.lower(F.regexp_replace(text, r"[^\p{L} ]+", " "))
+    return F.array_remove(F.array_distinct(F.split(letters, " ")), "")
 
 
 def is_word(token: Column) -> Column:

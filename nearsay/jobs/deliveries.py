@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.operators import records
-from nearsay.operators.columns import stacked, stacked_by
+from nearsay.operators.frames import stacked, stacked_by
 from nearsay.operators.upsert import upsert
 from nearsay.sources.csv_files import (
     BOOKS,

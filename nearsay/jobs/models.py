@@ -7,7 +7,7 @@ folder can be given to the annotation jobs as their folder of models.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearsay.operators.columns import stacked
+from nearsay.operators.frames import stacked
 from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS, POS, Tagger
 from nearsay.operators.text.segments import token_table
 from nearsay.operators.text.tagging import with_tags
@@ -73,7 +73,10 @@ def train_entity_tagger(tagged_sentences: DataFrame, output: str) -> DataFrame:
 def _train_tagger(documents: DataFrame, tagger: Tagger, output: str) -> DataFrame:
     training, held_out = _split(documents)
     weights = write_result(taggers.fit_tagger(training, tagger), table_path(output, "tag_weights"))
-    tagged = with_tags(held_out, [tagger._replace(layer="predicted")], weights)
+    if weights.isEmpty() and held_out.isEmpty():
+        tagged = held_out.withColumn("predicted", F.lit(None).cast("array<array<string>>"))
+    else:
+        tagged = with_tags(held_out, [tagger._replace(layer="predicted")], weights)
     return token_table(tagged, "label", "predicted").drop("sent_idx")
 
 

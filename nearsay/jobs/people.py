@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.geometry import CONTACT_RADIUS
-from nearsay.operators.columns import stacked, stacked_by
+from nearsay.operators.frames import stacked, stacked_by
 from nearsay.operators.people import FLAG, anchors_of, file_disagreements, flag_listed, flag_random
 from nearsay.operators.proximity.neighbors import near_any, neighbor_counts, proximity_pairs
 from nearsay.sources.people_files import FIELDS, FLAGGED_FIELDS, parse_people, with_numeric_age, write_people

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from nearsay.operators import reviews as stats
-from nearsay.operators.columns import stacked_by
+from nearsay.operators.frames import stacked_by
 from nearsay.operators.reviews import HIGH_SCORE, qualifying_reviews
 from nearsay.scratch import materialize
 from nearsay.sources.csv_files import BOOKS, REVIEWS, Layout, bad_records, body_of, parse_books, parse_reviews

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearsay.operators.frames import over_all_cores
 from nearsay.operators.ranking import cap_rows
 from nearsay.operators.text import reports
 from nearsay.operators.text.annotate import Models, annotate, annotate_sentences, finish
-from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS, MENTIONS, POS
+from nearsay.operators.text.features import ENTITIES_WITHOUT_POS, MENTIONS, POS
 from nearsay.operators.text.reports import by_falling_count
 from nearsay.operators.text.segments import with_tokens
 from nearsay.operators.text.sentiment import with_sentiment
 from nearsay.operators.text.tagging import with_tags
 from nearsay.scratch import materialize
-from nearsay.settings import SHUFFLE_PARTITIONS
 from nearsay.sources.sinks import publish, write_result
 
 
@@ -24,7 +24,7 @@ def report_on_texts(
     The texts are annotated once for all five reports. A ``cap`` limits a trial run to the first documents.
     """
     if cap is not None:
-        documents = cap_rows(documents, cap, "doc_id").repartition(SHUFFLE_PARTITIONS.of(documents), "doc_id")
+        documents = over_all_cores(cap_rows(documents, cap, "doc_id"), "doc_id")
     lists = {
         "sentiment": F.array(F.array_join("sentiment_result", ";")),
         "entities": reports.reportable_entities(),
@@ -54,17 +54,17 @@ def report_on_cleaned_texts(
     lists = {"sentiment": F.array("sentiment_result"), "entity_tags": F.col("ner_result"), "pos": F.col("pos_result")}
     counts = materialize(reports.item_counts(patterned, lists))
     tables = {name: _items(counts, name) for name in ("sentiment", "entity_tags")} | _word_classes(counts)
-    return publish({name: by_falling_count(table, "n") for name, table in tables.items()}, output)
+    return publish({name: by_falling_count(table, "n") for name, table in tables.items()}, output, "n")
 
 
 def store_annotations(documents: DataFrame, models: Models, output: str) -> DataFrame:
     """Annotate every document once into ``annotated``, for any number of reports to read.
 
-    Beside the results, the table holds the layers of sentences, tokens, tags and mentions as
+    Beside the results, the table holds the ``sentences``, ``tokens`` and ``mentions`` as
     columns, which cost nothing to a reader who does not select them.
     """
-    annotated = annotate(documents, models, [POS, ENTITIES, MENTIONS]).withColumn("n_sentences", F.size("sentences"))
-    return write_result(annotated.drop("text", "ner_result"), f"{output}/annotated")
+    annotated = annotate(documents, models).withColumn("n_sentences", F.size("sentences"))
+    return write_result(annotated.drop("text", "pos"), f"{output}/annotated")
 
 
 def count_entities(documents: DataFrame, models: Models, output: str) -> DataFrame:

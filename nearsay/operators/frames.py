@@ -1,4 +1,4 @@
-"""Projections shared by the operators."""
+"""Small reshapings of DataFrames that the operators share."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -41,6 +41,11 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.select("*", F.explode(F.array(value)).alias(name))
 
 
+def over_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that cause far more work than their size suggests, which adaptive execution cannot know."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def share_of_total(count: str) -> Column:
     """Each row's part of the column's sum, or null if that is 0. Only for reports of a few rows."""
     return F.try_divide(F.col(count), F.sum(count).over(Window.partitionBy()))

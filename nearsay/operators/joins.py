@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from nearsay.operators.columns import stacked
+from nearsay.operators.frames import stacked
 from nearsay.scratch import materialize
 from nearsay.settings import BROADCAST_BYTES, ROWS_PER_TASK, SHUFFLE_PARTITIONS
 

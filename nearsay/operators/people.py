@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.geometry import CONTACT_RADIUS, has_position, position
-from nearsay.operators.columns import stacked
+from nearsay.operators.frames import stacked
 from nearsay.operators.joins import lookup_join
 from nearsay.operators.proximity.neighbors import near_rows
 

@@ -10,6 +10,9 @@ from nearsay.settings import ROWS_PER_TASK
 
 _QUANTILE_ACCURACY = 10_000
 
+# Sketches are merged in two steps, so that no task receives one from each of a million others.
+_MERGE_GROUPS = 1024
+
 
 def top_k(frame: DataFrame, by: str, ties: str, k: int = 20, per: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the greatest ``by``, overall or ``per`` group, with their ``rank`` from 1.
@@ -32,10 +35,13 @@ def frequent_values(frame: DataFrame, column: str, min_share: float, per: Sequen
     """
     # The sketch errs by at most 3.5 / tracked of the rows, and 2 / min_share values include all that can pass.
     tracked, candidates = math.ceil(14 / min_share), math.ceil(2 / min_share)
-    sketched = frame.groupBy(*per).agg(
-        F.expr(f"approx_top_k({column}, {candidates}, {tracked}) AS found"), F.count(column).alias("total")
+    merged = (
+        frame.groupBy(*per, F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"), F.count(column).alias("total"))
+        .groupBy(*per)
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
     )
-    values = sketched.select(*per, "total", F.inline("found").alias(column, "n"))
+    values = merged.selectExpr(*per, "total", f"inline(approx_top_k_estimate(sketch, {candidates})) AS ({column}, n)")
     return values.where(F.isnotnull(column) & (F.col("n") >= min_share * F.col("total"))).drop("total")
 
 

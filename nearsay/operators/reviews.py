@@ -7,7 +7,7 @@ totals, which add up across deliveries and batches, and a last step that turns t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.operators.columns import share_of_total
+from nearsay.operators.frames import share_of_total
 from nearsay.operators.joins import lookup_join
 from nearsay.operators.ranking import top_k
 
@@ -47,14 +47,19 @@ def score_stats(kept: DataFrame) -> DataFrame:
     return kept.groupBy("score").agg(F.expr("count(*) AS n_reviews"), *lengths)
 
 
-def approx_length_quantiles(kept: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Per ``score``: percentiles of the text length, each within a thousandth of its exact rank."""
-    sketch = F.percentile_approx("text_len", [percentile / 100 for percentile in percentiles], 1000)
-    return (
-        kept.groupBy("score")
-        .agg(F.expr("count(*) AS n_reviews"), sketch.alias("found"))
-        .selectExpr("score", "n_reviews", *(f"found[{i}] AS p{percentile}" for i, percentile in enumerate(percentiles)))
+def length_quantiles(kept: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+    """Per ``score``: the number of reviews, and the least text length that covers each percentage of them.
+
+    Lengths take few values. Their histogram is exact, and unlike a sketch is merged by many tasks.
+    """
+    histogram = kept.groupBy("score", "text_len").count()
+    ranked = histogram.selectExpr(
+        "*",
+        "sum(count) OVER (PARTITION BY score ORDER BY text_len) AS covered",
+        "sum(count) OVER (PARTITION BY score) AS n_reviews",
     )
+    lengths = (F.expr(f"min(text_len) FILTER (WHERE 100 * covered >= {p} * n_reviews) AS p{p}") for p in percentiles)
+    return ranked.groupBy("score", "n_reviews").agg(*lengths)
 
 
 def user_totals(kept: DataFrame) -> DataFrame:

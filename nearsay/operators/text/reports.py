@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from nearsay.operators.columns import share_of_total
+from nearsay.operators.frames import share_of_total
 from nearsay.operators.ranking import top_k
 from nearsay.operators.reviews import HIGH_SCORE, LOW_SCORE, categories_by_title
 from nearsay.operators.text.sentiment import NEGATIVE, POSITIVE

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.text import distinct_words, list_in_order
-from nearsay.operators.columns import other_columns
+from nearsay.operators.frames import other_columns
 from nearsay.operators.joins import collect_if_small, lookup_join
 from nearsay.operators.text.scoring import TokenBatch
 from nearsay.operators.text.segments import SENTENCE_KEY, sentence_table, with_sentences

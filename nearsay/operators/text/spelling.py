@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nearsay.functions.text import is_word
 from nearsay.operators.joins import lookup_join
-from nearsay.scratch import materialize
+from nearsay.scratch import materialize, store
 
 
 def corrections_for(tokens: DataFrame, dictionary: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -43,11 +43,14 @@ def correct_spelling(tokens: DataFrame, dictionary: DataFrame, max_edits: int =
 
 def with_corrections(documents: DataFrame, dictionary: DataFrame, max_edits: int = 1) -> DataFrame:
     """Correct the layer ``tokens``. Only the few tokens that change are gathered again by document."""
-    tokens = documents.select("doc_id", F.explode(F.array_distinct(F.flatten("tokens"))).alias("token"))
+    tokens = documents.selectExpr("doc_id", "explode(flatten(tokens)) AS token").withColumn("word", F.lower("token"))
+    looked_up = lookup_join(tokens, dictionary, ["word"], "left")
+    # As one condition on both sides of the join, the pattern is tried only on what the dictionary lacks.
+    unknown = store(looked_up.where(F.when(F.isnull("freq"), is_word(F.col("token")))).select("doc_id", "token"))
     fixes = (
-        lookup_join(tokens, corrections_for(tokens, dictionary, max_edits), ["token"])
+        lookup_join(unknown, corrections_for(unknown, dictionary, max_edits), ["token"])
         .groupBy("doc_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("token", "correction"))).alias("_fixes"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("token", "correction"))).alias("_fixes"))
     )
 
     def corrected(sentence: Column) -> Column:

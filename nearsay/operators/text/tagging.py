@@ -19,6 +19,7 @@ from nearsay.operators.text.features import POS, Tagger, vector_weights, with_fe
 from nearsay.operators.text.scoring import START, TokenBatch, decode_sentences, dense_model
 from nearsay.operators.text.segments import SENTENCE_KEY, TOKEN_KEY, by_sentence
 from nearsay.scratch import materialize, store
+from nearsay.settings import BROADCAST_BYTES
 
 
 def with_tags(
@@ -43,7 +44,7 @@ def with_tags(
 
 
 def _small_models(steps: Sequence[Tagger], tag_weights: DataFrame, word_vectors: DataFrame | None) -> dict | None:
-    """The dense form of each model, unless together they exceed the broadcast limit."""
+    """The dense form of each model, unless they exceed the broadcast limit as tables or in that form."""
     tables = [tag_weights.where(F.col("model").isin([step.model for step in steps]))]
     if word_vectors is not None and any(step.sequence for step in steps):
         tables.append(word_vectors.selectExpr("word", "transform(vector, value -> value > 0) AS positive"))
@@ -51,11 +52,15 @@ def _small_models(steps: Sequence[Tagger], tag_weights: DataFrame, word_vectors:
     if collected is None:
         return None
     weights, *signs = collected
-    models = {}
+    models, room = {}, BROADCAST_BYTES.of(tag_weights)
     for step in steps:
         own = weights.filter(pc.equal(weights["model"], step.model))
         tags = _sorted_tags(step, own["tag"].unique().to_pylist())
-        models[step.model] = dense_model(own, tags, signs[0] if signs and step.sequence else None)
+        own_signs = signs if step.sequence else []
+        room -= 8 * len(tags) * (len(own["feature"].unique()) + sum(map(len, own_signs)))
+        if room < 0:
+            return None
+        models[step.model] = dense_model(own, tags, *own_signs)
     return models
 
 

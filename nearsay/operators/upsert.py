@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.operators.columns import other_columns
+from nearsay.operators.frames import other_columns
 from nearsay.operators.joins import lookup_join
 from nearsay.scratch import materialize
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearsay.jobs import deliveries as jobs
 from nearsay.jobs.reviews import summarise_reviews
-from nearsay.operators.columns import stacked_by
+from nearsay.operators.frames import stacked_by
 from nearsay.scratch import scratch_folder
 from nearsay.sources.tables import read_table
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearsay.operators.text.annotate import Models
 from nearsay.operators.text.segments import to_documents
-from nearsay.sources.tables import read_table, table_path, use_all_cores
+from nearsay.sources.tables import read_table, spread_if_small, table_path
 
 
 def review_documents(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
@@ -28,4 +28,4 @@ def by_review(result: DataFrame) -> DataFrame:
 
 
 def _spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name), key)
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name), key)

@@ -30,7 +30,7 @@ def review_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per score, the median and upper quantiles of the text length, which a few long texts don't distort."""
-    return stats.approx_length_quantiles(_kept(spark, data_dir))
+    return stats.length_quantiles(_kept(spark, data_dir))
 
 
 def review_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearsay.jobs import text as jobs
-from nearsay.operators.columns import stacked_by
+from nearsay.operators.frames import stacked_by
 from nearsay.operators.ranking import frequent_values
 from nearsay.operators.reviews import HIGH_SCORE, LOW_SCORE
 from nearsay.operators.text import reports

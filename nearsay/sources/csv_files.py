@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nearsay.functions.csv import field_value, raw_fields, record_problem
 from nearsay.functions.numbers import decimal_number, whole_number
-from nearsay.operators.columns import other_columns, with_costly_column
+from nearsay.operators.frames import other_columns, with_costly_column
 from nearsay.operators.joins import lookup_join
 from nearsay.scratch import materialize
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearsay.functions.numbers import decimal_number, whole_number
-from nearsay.operators.columns import with_costly_column
+from nearsay.operators.frames import with_costly_column
 
 FIELDS = ["id", "x", "y", "name", "age", "email"]
 FLAGGED_FIELDS = [*FIELDS, "handshake"]

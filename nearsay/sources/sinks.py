@@ -32,9 +32,9 @@ class BadLinesError(ValueError):
 
 
 def read_result(
-    spark: SparkSession, paths: str | list[str], schema: StructType | str, file_format: str = "parquet"
+    spark: SparkSession, paths: str | list[str], schema: StructType | str | None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read what :func:`write_result` wrote, with a declared schema."""
+    """Read what :func:`write_result` wrote."""
     return spark.read.load(paths, file_format, schema, **FORMAT_OPTIONS[file_format])
 
 
@@ -58,10 +58,13 @@ def quarantine(bad_lines: DataFrame, path: str, strict: bool = False) -> None:
         _log.warning(message)
 
 
-def publish(reports: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
-    """Write each report to a folder of its name under ``output``, print it, and return the stored tables."""
+def publish(reports: Mapping[str, DataFrame], output: str, largest: str | None = None) -> dict[str, DataFrame]:
+    """Write each report to a folder of its name under ``output``, and return the stored tables.
+
+    Some rows of each are printed: those with the ``largest`` values of a column if one is named.
+    """
     stored = {name: write_result(report, f"{output}/{name}") for name, report in reports.items()}
-    preview(stored)
+    preview({name: table.orderBy(F.desc(largest)) if largest else table for name, table in stored.items()})
     return stored
 
 

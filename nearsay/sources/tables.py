@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearsay.operators.frames import over_all_cores
 from nearsay.sources.folders import Folder
 
 # The usual size of a Parquet row group, which is the least that one task can read.
@@ -55,8 +56,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_arrivals(spark, f"{data_dir}/{{{name}.parquet}}", name)
 
 
-def use_all_cores(rows: DataFrame, path: str, key: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
     """Ahead of costly work, shuffle rows by ``key`` if their files at ``path`` are too small to occupy all cores."""
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if Folder(spark, path).size() < cores * _ROW_GROUP_BYTES else rows
+    is_small = Folder(spark, path).size() < spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES
+    return over_all_cores(rows, key) if is_small else rows

@@ -5,11 +5,11 @@ that stops before its marker leaves the table as it was, and a change whose labe
 marker is skipped, so retries count nothing twice. A table has one writer at a time.
 """
 
+import hashlib
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +20,22 @@ from nearsay.sources.sinks import read_result, write_result
 
 
 class _Commit(NamedTuple):
-    """The parts of a marker's file name."""
+    """The parts of a marker's file name. Folders are numbered, so markers sort in the order of their changes."""
 
-    number: str
-    kind: str
     folder: str
-    label: str
+    kind: str
+    label_digest: str
 
 
 class VersionedTable:
-    """The rows of the latest ``replace`` together with those of every ``append`` since."""
+    """The rows of the latest ``replace`` together with those of every ``append`` since.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"):
+    ``table.replace(table.read())`` compacts many appends. Only an empty table needs its ``schema``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, file_format: str = "parquet"
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
@@ -42,10 +46,6 @@ class VersionedTable:
         """The number of changes made so far."""
         return len(self._commits())
 
-    def has(self, label: str) -> bool:
-        """Whether a change with this label has taken effect."""
-        return quote(label, safe="") in {commit.label for commit in self._commits()}
-
     def live_folders(self) -> list[str]:
         """The subfolders that hold the current rows. The table's owner may delete all other data."""
         folders = []
@@ -71,15 +71,15 @@ class VersionedTable:
         self._commit(rows, "replace", label)
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".", 3)) for name in self._markers.names()]
+        return [_Commit(*name.split(".")) for name in self._markers.names()]
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        if label and self.has(label):
-            return
-        number = f"{len(self):010d}"
-        folder = f"v{number}-{uuid.uuid4().hex[:12]}"
-        write_result(rows, f"{self._path}/{folder}", self._format)
-        self._markers.touch(".".join(_Commit(number, kind, folder, quote(label or folder, safe=""))))
+        commits = self._commits()
+        folder = f"v{len(commits):010d}-{uuid.uuid4().hex[:12]}"
+        digest = hashlib.sha256((label or folder).encode()).hexdigest()
+        if all(commit.label_digest != digest for commit in commits):
+            write_result(rows, f"{self._path}/{folder}", self._format)
+            self._markers.touch(".".join(_Commit(folder, kind, digest)))
 
 
 class KeyedTable(ABC):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearsay.functions.numbers import is_finite
-from nearsay.operators.columns import with_costly_column
+from nearsay.operators.frames import with_costly_column
 from nearsay.operators.text.vectors import DIMENSIONS
 
 

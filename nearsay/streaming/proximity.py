@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.geometry import CONTACT_RADIUS
-from nearsay.operators.columns import stacked_by
-from nearsay.operators.proximity.grid import as_points, located
+from nearsay.operators.frames import stacked_by
+from nearsay.operators.proximity.grid import Grid, as_points, located
 from nearsay.operators.proximity.neighbors import near_any, neighbor_counts
+from nearsay.scratch import materialize
 from nearsay.sources.versioned import TotalsTable, VersionedTable
 from nearsay.streaming.live import LiveTable
 
@@ -45,11 +46,12 @@ def track_neighbor_counts(
         return neighbor_counts(persons.where("side = 'person'"), anchors.where("side = 'anchor'"), radius)
 
     def count_new_pairs(new: DataFrame, label: str) -> None:
-        added = between(new, new)
         if len(positions):
-            earlier = positions.read()
-            added = added.union(between(new, earlier)).union(between(earlier, new))
-            added = added.groupBy("anchor_id").agg(F.sum("n_neighbors").alias("n_neighbors"))
+            earlier = materialize(Grid(radius).around(positions.read(), new))
+            parts = between(new, new.union(earlier)).union(between(earlier, new))
+            added = parts.groupBy("anchor_id").agg(F.sum("n_neighbors").alias("n_neighbors"))
+        else:
+            added = between(new, new)
         # In this order, a repeated batch never finds its own rows among the earlier ones and counts them.
         counts.merge(added, label)
         positions.append(new, label)

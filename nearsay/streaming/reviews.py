@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearsay.operators import reviews as stats
+from nearsay.operators.frames import over_all_cores
 from nearsay.operators.text.annotate import Models, annotate, results_as_strings
 from nearsay.operators.text.reports import sentiment_counts
 from nearsay.operators.text.segments import to_documents
 from nearsay.operators.text.sentiment import document_sentiment
-from nearsay.settings import SHUFFLE_PARTITIONS
 from nearsay.sources.versioned import TotalsTable, UpsertTable, VersionedTable
 from nearsay.streaming.live import LiveTable
 
@@ -62,4 +62,4 @@ def _upserted(aggregate: DataFrame, keys: list[str], output: str, name: str) ->
 
 def _spread(documents: DataFrame) -> DataFrame:
     """A batch is often a few files, whose texts would otherwise keep only a few cores busy."""
-    return documents.repartition(SHUFFLE_PARTITIONS.of(documents), "doc_id")
+    return over_all_cores(documents, "doc_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nearsay.functions.numbers import fixed_point
 from nearsay.functions.text import distinct_words, tokens_of
-from nearsay.operators.columns import other_columns
+from nearsay.operators.frames import other_columns
 from nearsay.operators.reviews import HIGH_SCORE, LOW_SCORE
 from nearsay.operators.text.sentiment import NEGATIVE, POLARITIES, POSITIVE, weigh
 from nearsay.scratch import materialize

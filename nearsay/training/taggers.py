@@ -32,6 +32,7 @@ def fit_tagger(documents: DataFrame, tagger: Tagger, smoothing: float = 0.3) ->
 
     A feature's tag distribution is smoothed towards the overall one. Up to a constant per feature,
     its log ratio to that is zero for every pair never seen, which keeps the table sparse.
+    Word vectors get no weights: their components are too alike to count as independent evidence.
     """
     sentences = by_sentence(documents, "tokens", "label", *(["pos"] if tagger.uses_pos else []))
     features = F.col("features")

@@ -3,7 +3,7 @@
 import pytest
 
 from nearsay.cli import main
-from nearsay.operators.columns import stacked_by
+from nearsay.operators.frames import stacked_by
 from nearsay.plans import deliveries_sql, proximity_sql, reviews_sql
 from nearsay.sources.tables import table_path
 from tests.helpers import assert_matches_sql, rows, sql_rows

@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from nearsay.operators.columns import select_as
 from nearsay.operators.components import connected_components
+from nearsay.operators.frames import select_as
 from nearsay.operators.joins import collect_if_small, fits_broadcast, lookup_join, salted_join
 from nearsay.operators.ranking import cap_rows, frequent_values, top_k
 from nearsay.operators.upsert import upsert
