@@ -1,5 +1,7 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can write to."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -7,19 +9,17 @@ class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries."""
-        if not self._files.exists(self._path):
-            return []
-        # Fetched as one string, since a call to the JVM per entry would be slow for a large folder.
-        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        listing = self._jvm.org.apache.hadoop.util.StringUtils.join("\r\n", self._jvm.java.util.Arrays.asList(paths))
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+    def count(self, pattern: str = "*") -> int:
+        """The number of entries whose name matches the glob ``pattern``."""
+        return len(self._matching(pattern))
+
+    def names_from_last(self) -> Iterator[str]:
+        """The names of the entries in descending order, each fetched only when it is asked for."""
+        return (entry.getPath().getName() for entry in reversed(self._matching("*")))
 
     def size(self) -> int:
         """The bytes of all files at or below the path, which may be a glob."""
@@ -28,13 +28,16 @@ class Folder:
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
-        self._files.create(self._hadoop.Path(self._path, name), False).close()
+        self._files.create(self._new_path(self._path, name), False).close()
 
     def make_temporary(self, name: str) -> str:
         """Create a subfolder that is removed when the application ends, failing if it exists."""
-        child = self._hadoop.Path(self._path, name)
+        child = self._new_path(self._path, name)
         if self._files.exists(child):
             raise FileExistsError(child.toString())
         self._files.mkdirs(child)
         self._files.deleteOnExit(child)
         return child.toString()
+
+    def _matching(self, pattern: str):
+        return self._files.globStatus(self._new_path(self._path, pattern)) or []

@@ -1,15 +1,15 @@
 """Tables that change over time, kept as plain files that are written once and never altered.
 
-Every change goes to a new subfolder and takes effect when an empty marker file names it. A run
-that stops before its marker leaves the table as it was, and a change whose label already has a
-marker is skipped, so retries count nothing twice. A table has one writer at a time.
+Every change goes to a new, numbered subfolder, and takes effect with the empty marker file
+``_commits/<subfolder>.<append or replace>.<digest of its label>``. A run that stops before its
+marker leaves the table as it was, and a change whose label already has a marker is skipped, so
+retries count nothing twice. A table has one writer at a time.
 """
 
 import hashlib
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +19,6 @@ from nearsay.sources.folders import Folder
 from nearsay.sources.sinks import read_result, write_result
 
 
-class _Commit(NamedTuple):
-    """The parts of a marker's file name. Folders are numbered, so markers sort in the order of their changes."""
-
-    folder: str
-    kind: str
-    label_digest: str
-
-
 class VersionedTable:
     """The rows of the latest ``replace`` together with those of every ``append`` since.
 
@@ -44,15 +36,16 @@ class VersionedTable:
 
     def __len__(self) -> int:
         """The number of changes made so far."""
-        return len(self._commits())
+        return self._markers.count()
 
     def live_folders(self) -> list[str]:
-        """The subfolders that hold the current rows. The table's owner may delete all other data."""
+        """The subfolders that hold the current rows. The table's owner may delete the other numbered ones."""
         folders = []
-        for commit in self._commits():
-            if commit.kind == "replace":
-                folders.clear()
-            folders.append(f"{self._path}/{commit.folder}")
+        for marker in self._markers.names_from_last():
+            folder, kind, _ = marker.split(".")
+            folders.append(f"{self._path}/{folder}")
+            if kind == "replace":
+                break
         return folders
 
     def read(self) -> DataFrame:
@@ -70,16 +63,12 @@ class VersionedTable:
         """Make ``rows`` the whole table, unless a change with this label has been made."""
         self._commit(rows, "replace", label)
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".")) for name in self._markers.names()]
-
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        commits = self._commits()
-        folder = f"v{len(commits):010d}-{uuid.uuid4().hex[:12]}"
+        folder = f"v{len(self):010d}-{uuid.uuid4().hex[:12]}"
         digest = hashlib.sha256((label or folder).encode()).hexdigest()
-        if all(commit.label_digest != digest for commit in commits):
+        if not self._markers.count(f"*.{digest}"):
             write_result(rows, f"{self._path}/{folder}", self._format)
-            self._markers.touch(".".join(_Commit(folder, kind, digest)))
+            self._markers.touch(f"{folder}.{kind}.{digest}")
 
 
 class KeyedTable(ABC):
