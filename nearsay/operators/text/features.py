@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.text import shape_of
-from nearsay.operators.joins import lookup_join
 from nearsay.operators.text.scoring import END, START
 
 
@@ -23,12 +22,6 @@ class Tagger(NamedTuple):
     uses_pos: bool = False
     chunked: bool = False
 
-    @property
-    def feature_kinds(self) -> list[str]:
-        """What the names of its features begin with."""
-        kinds = ["bias", "word=", "suf2=", "suf3=", "prev=", "next=", "shape="]
-        return kinds + ["midcap", "vec=", "from="] * self.sequence + ["pos="] * self.uses_pos
-
 
 POS = Tagger("pos", "pos")
 ENTITIES = Tagger("ner", "ner", sequence=True, uses_pos=True)
@@ -36,41 +29,42 @@ ENTITIES_WITHOUT_POS = Tagger("ner_nopos", "ner", sequence=True)
 MENTIONS = ENTITIES._replace(layer="mentions", chunked=True)
 
 
-def with_features(sentences: DataFrame, tagger: Tagger) -> DataFrame:
-    """Turn rows of ``tokens`` into one row per ``tok_idx`` and ``token``, with its array of ``features``.
+def feature_table(sentences: DataFrame, tagger: Tagger) -> DataFrame:
+    """Turn rows of ``tokens`` into one row per ``tok_idx`` and ``feature``, other than those of word vectors.
 
-    Left out are those of the word's vector (see :func:`vector_weights`) and of the previous tag.
+    The previous tag is taken from the list ``label``, and the part of speech from the list ``pos``.
     """
     token, index = F.col("token"), F.col("tok_idx")
-
-    def neighbor(offset: int, beyond: str) -> Column:
-        return F.coalesce(F.lower(F.get("tokens", index + offset)), F.lit(beyond))
-
     values = {
         "bias": F.lit(""),
         "word=": F.lower(token),
         "suf2=": F.right(F.lower(token), F.lit(2)),
         "suf3=": F.right(F.lower(token), F.lit(3)),
-        "prev=": neighbor(-1, START),
-        "next=": neighbor(1, END),
+        "prev=": F.coalesce(F.lower(F.get("tokens", index - 1)), F.lit(START)),
+        "next=": F.coalesce(F.lower(F.get("tokens", index + 1)), F.lit(END)),
         "shape=": shape_of(token),
-        "midcap": F.when((index > 0) & (shape_of(token) == "cap"), ""),
-        "pos=": F.get("pos", index),
     }
-    features = [F.concat(F.lit(kind), value) for kind, value in values.items() if kind in tagger.feature_kinds]
+    if tagger.sequence:
+        values["midcap"] = F.when((index > 0) & (shape_of(token) == "cap"), "")
+        values["from="] = previous_label()
+    if tagger.uses_pos:
+        values["pos="] = F.get("pos", index)
+    features = F.array(*(F.concat(F.lit(kind), value) for kind, value in values.items()))
     tokens = sentences.select("*", F.posexplode("tokens").alias("tok_idx", "token"))
-    return tokens.withColumn("features", F.array_compact(F.array(*features)))
-
-
-def vector_weights(weights: DataFrame, word_vectors: DataFrame) -> DataFrame:
-    """What the positive components of each word's vector weigh together, as further ``word=`` weights."""
-    components = (
-        word_vectors.select("word", F.posexplode("vector").alias("component", "value"))
-        .where("value > 0")
-        .selectExpr("word", "concat('vec=', component) AS feature")
-    )
-    return (
-        lookup_join(components, weights.where("startswith(feature, 'vec=')"), ["feature"])
-        .groupBy(F.expr("concat('word=', word) AS feature"), "tag")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    return tokens.withColumn("feature", F.explode(features)).dropna(subset="feature")
+
+
+def previous_label() -> Column:
+    """The tag in the sentence's list ``label`` that precedes ``tok_idx``."""
+    return F.coalesce(F.get("label", F.col("tok_idx") - 1), F.lit(START))
+
+
+def lookup_key(feature: Column) -> Column:
+    """The word or ending that a feature names, or the empty string for the few that any token may have."""
+    return F.regexp_extract(feature, r"(?s)\A(?:word|suf2|suf3|prev|next)=(.*)", 1)
+
+
+def lookup_keys(token: Column) -> Column:
+    """The :func:`lookup_key` of every feature that a token can give itself or a neighbour."""
+    word = F.lower(token)
+    return F.array(word, F.right(word, F.lit(2)), F.right(word, F.lit(3)), *map(F.lit, ("", START, END)))

@@ -1,4 +1,4 @@
-"""Arithmetic on the Arrow batches of one task, for models small enough to broadcast.
+"""Arithmetic on the Arrow batches of one task.
 
 Spark has no best-path search, and its generated code for a sum per tag grows too large for the JVM
 to compile. Weights are integers, so no score depends on the order of its terms.
@@ -24,22 +24,38 @@ _SHAPES = {"Lu": "cap", "Ll": "lower", "Lt": "lower", "Lm": "lower", "Lo": "lowe
 _RUN_TOKENS = 8192
 
 
-def dense_model(weights: pa.Table, tags: list[str], signs: pa.Table | None = None) -> dict:
-    """Lay out ``feature``, ``tag`` and ``weight`` as a matrix whose last row, of zeros, serves unknown features.
+def dense_models(specs: list[dict], weights: pa.Table, signs: pa.Table | None = None) -> list[dict]:
+    """Add to each spec its weights as a ``matrix`` by feature and tag, whose last row serves unknown features.
 
     ``signs`` says per ``word`` which components of its vector are ``positive``. Their weights depend
     on the word alone, so they are added to the word's own.
     """
-    words = [] if signs is None else [f"word={word}" for word in _strings(signs["word"])]
-    features = _strings(weights["feature"])
-    rows = {feature: row for row, feature in enumerate(dict.fromkeys(words + features))}
-    matrix = np.zeros((len(rows) + 1, len(tags)), np.int64)
-    matrix[[rows[feature] for feature in features], pc.index_in(weights["tag"], pa.array(tags))] = weights["weight"]
-    if words:
-        positive = pc.list_flatten(signs["positive"]).to_numpy().reshape(len(words), -1)
-        matrix[: len(words)] += positive @ matrix[[rows.get(f"vec={i}", -1) for i in range(positive.shape[1])]]
-    # A token's score has fewer than 16 terms, so small weights can be added at half the width.
-    return {"tags": tags, "rows": rows, "matrix": matrix.astype(np.int32) if abs(matrix).max() < 2**27 else matrix}
+    models = []
+    for spec in specs:
+        own = weights.filter(pc.equal(weights["model"], spec["model"]))
+        features, columns = _strings(own["feature"]), pc.index_in(own["tag"], pa.array(spec["tags"]))
+        words = [f"word={word}" for word in _strings(signs["word"])] if signs and spec["sequence"] else []
+        rows = {feature: row for row, feature in enumerate(dict.fromkeys(words + features))}
+        matrix = np.zeros((len(rows) + 1, len(spec["tags"])), np.int64)
+        matrix[[rows[feature] for feature in features], columns] = own["weight"]
+        if words:
+            positive = pc.list_flatten(signs["positive"]).to_numpy().reshape(len(words), -1)
+            matrix[: len(words)] += positive @ matrix[[rows.get(f"vec={i}", -1) for i in range(positive.shape[1])]]
+        # A token's score has fewer than 16 terms, so small weights can be added at half the width.
+        models.append(spec | {"rows": rows, "matrix": matrix.astype(np.int32) if abs(matrix).max() < 2**27 else matrix})
+    return models
+
+
+def tag_layers(models: list[dict], wanted: list[dict], tokens: pa.Array, pos: pa.Array | None = None) -> dict:
+    """Apply the models in order, and return each ``wanted`` layer of tags or mentions by its name."""
+    batch = TokenBatch(tokens)
+    tags = {} if pos is None else {"pos": pos.flatten().flatten().dictionary_encode()}
+    for model in models:
+        tags[model["model"]] = batch.tag(model, tags["pos"] if model["uses_pos"] else None)
+    return {
+        tagger["layer"]: (batch.as_mentions if tagger["chunked"] else batch.as_layer)(tags[tagger["model"]])
+        for tagger in wanted
+    }
 
 
 class TokenBatch:
@@ -52,16 +68,16 @@ class TokenBatch:
         encoded = self._sentences.flatten().dictionary_encode()
         self._distinct, self._codes = encoded.dictionary, encoded.indices.to_numpy()
 
-    def tag(self, model: dict, sequence: bool, pos: pa.DictionaryArray | None = None) -> pa.DictionaryArray:
-        """Each token's best tag, on its own or within its sentence's best ``sequence`` of tags."""
-        terms = self._terms(model, sequence, pos)
+    def tag(self, model: dict, pos: pa.DictionaryArray | None = None) -> pa.DictionaryArray:
+        """Each token's best tag, on its own or within its sentence's best sequence of tags."""
+        terms = self._terms(model, pos)
         transitions = _weights(model, "from=", [*model["tags"], START])
         best = np.empty(len(self._codes), np.int32)
         for places, lengths in _runs(self._lengths):
             scores = np.zeros((len(places), len(model["tags"])), model["matrix"].dtype)
             for table, rows in terms:
                 scores += table.take(rows[places], axis=0)
-            best[places] = best_paths(scores, lengths, transitions) if sequence else scores.argmax(axis=1)
+            best[places] = best_paths(scores, lengths, transitions) if model["sequence"] else scores.argmax(axis=1)
         return pa.DictionaryArray.from_arrays(best, model["tags"])
 
     def as_layer(self, tags: pa.DictionaryArray) -> pa.ListArray:
@@ -101,7 +117,7 @@ class TokenBatch:
         sums = pa.array(totals, mask=np.bincount(passage[codes >= 0], minlength=len(totals)) == 0)
         return _like(self._layer, sums) if per_sentence else pa.ListArray.from_arrays(np.arange(len(sums) + 1), sums)
 
-    def _terms(self, model: dict, sequence: bool, pos: pa.DictionaryArray | None) -> list[tuple[np.ndarray, ...]]:
+    def _terms(self, model: dict, pos: pa.DictionaryArray | None) -> list[tuple[np.ndarray, ...]]:
         """Tables of weights, each with the row that every token takes from it."""
         tokens = _strings(self._distinct)
         words = [token.lower() for token in tokens]
@@ -115,7 +131,7 @@ class TokenBatch:
             (_weights(model, "prev=", [*words, START]), np.where(first, -1, np.roll(self._codes, 1))),
             (_weights(model, "next=", [*words, END]), np.where(np.roll(first, -1), -1, np.roll(self._codes, -1))),
         ]
-        if sequence:
+        if model["sequence"]:
             midcap = np.array([shape == "cap" for shape in shapes], np.int8)[self._codes] * ~first
             terms.append((_weights(model, "", ["midcap"]) * np.int8([[0], [1]]), midcap))
         if pos is not None:
@@ -141,15 +157,6 @@ def best_paths(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray)
     return path
 
 
-def decode_sentences(sentences: pa.ListArray, tags: list[str], transitions: np.ndarray) -> pa.ListArray:
-    """The best tags for sentences that hold, for each token, its score for each of the ``tags``."""
-    scores = sentences.flatten().flatten().to_numpy().reshape(-1, len(tags))
-    best = np.empty(len(scores), np.int32)
-    for places, lengths in _runs(sentences.value_lengths().to_numpy()):
-        best[places] = best_paths(scores[places], lengths, transitions)
-    return _like(sentences, pa.array(tags).take(best))
-
-
 def _weights(model: dict, prefix: str, values: list[str]) -> np.ndarray:
     row_of = model["rows"].get
     return model["matrix"].take(np.array([row_of(prefix + value, -1) for value in values], np.intp), axis=0)

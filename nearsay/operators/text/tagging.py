@@ -1,25 +1,25 @@
 """Part-of-speech and entity tags from a table of ``model``, ``feature``, ``tag`` and ``weight``.
 
-A token's score for a tag is the sum of its features' weights. Models that prove small are broadcast
-and applied in a single pass. Larger ones are joined to the tokens' features, with the same result.
+A token's score for a tag is the sum of its features' weights. Models that prove small are
+broadcast, and the documents stay where they are. Otherwise the documents are dealt into bundles of
+limited size, and a join brings each bundle just the weights that its words need.
 """
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from nearsay.functions.text import list_in_order, mentions_of
+from nearsay.operators.frames import stacked
 from nearsay.operators.joins import collect_if_small, lookup_join
 from nearsay.operators.text.entities import MENTION
-from nearsay.operators.text.features import POS, Tagger, vector_weights, with_features
-from nearsay.operators.text.scoring import START, TokenBatch, decode_sentences, dense_model
-from nearsay.operators.text.segments import SENTENCE_KEY, TOKEN_KEY, by_sentence
+from nearsay.operators.text.features import POS, Tagger, lookup_key, lookup_keys
+from nearsay.operators.text.scoring import dense_models, tag_layers
 from nearsay.scratch import materialize, store
-from nearsay.settings import BROADCAST_BYTES
+from nearsay.settings import BROADCAST_BYTES, ROWS_PER_TASK
 
 
 def with_tags(
@@ -31,116 +31,77 @@ def with_tags(
     one, and otherwise from the model ``pos``.
     """
     documents = documents.drop(*(tagger.layer for tagger in taggers))
-    lacks_pos = any(tagger.uses_pos for tagger in taggers) and "pos" not in documents.columns
-    steps = list({tagger.model: tagger for tagger in [POS] * lacks_pos + list(taggers)}.values())
-
-    models = _small_models(steps, tag_weights, word_vectors)
-    if models is not None:
-        return _tag_in_tasks(documents, taggers, steps, models)
-    tagged = documents
-    for step in steps:
-        tagged = _tag_by_joins(store(tagged), step, tag_weights, word_vectors)
-    return tagged.select(*documents.columns, *map(_layer_from_joins, taggers))
-
-
-def _small_models(steps: Sequence[Tagger], tag_weights: DataFrame, word_vectors: DataFrame | None) -> dict | None:
-    """The dense form of each model, unless they exceed the broadcast limit as tables or in that form."""
-    tables = [tag_weights.where(F.col("model").isin([step.model for step in steps]))]
-    if word_vectors is not None and any(step.sequence for step in steps):
+    needs_pos, has_pos = any(tagger.uses_pos for tagger in taggers), "pos" in documents.columns
+    inputs = ["tokens", "pos"] if needs_pos and has_pos else ["tokens"]
+    # Tasks get dictionaries, since executors need not have this package to import a class from.
+    wanted = [tagger._asdict() for tagger in taggers]
+    steps = {step["model"]: step for step in ([POS._asdict(), *wanted] if needs_pos and not has_pos else wanted)}
+
+    tables = [tag_weights.where(F.col("model").isin(list(steps)))]
+    if word_vectors is not None and any(tagger.sequence for tagger in taggers):
         tables.append(word_vectors.selectExpr("word", "transform(vector, value -> value > 0) AS positive"))
+    models = _models_if_small(steps, tables)
+    if models is None:
+        return _tag_in_bundles(store(documents), inputs, wanted, steps, tables)
+    return _tag_in_place(documents, inputs, wanted, models)
+
+
+def _models_if_small(steps: dict, tables: list[DataFrame]) -> list[dict] | None:
+    """The dense form of the models, unless they exceed the broadcast limit as tables or in that form."""
     collected = collect_if_small(*tables)
     if collected is None:
         return None
     weights, *signs = collected
-    models, room = {}, BROADCAST_BYTES.of(tag_weights)
-    for step in steps:
-        own = weights.filter(pc.equal(weights["model"], step.model))
-        tags = _sorted_tags(step, own["tag"].unique().to_pylist())
-        own_signs = signs if step.sequence else []
-        room -= 8 * len(tags) * (len(own["feature"].unique()) + sum(map(len, own_signs)))
-        if room < 0:
-            return None
-        models[step.model] = dense_model(own, tags, *own_signs)
-    return models
-
-
-def _tag_in_tasks(documents: DataFrame, taggers: Sequence[Tagger], steps: Sequence[Tagger], models: dict) -> DataFrame:
+    sizes = weights.group_by("model").aggregate([("tag", "distinct"), ("feature", "count_distinct")]).to_pylist()
+    cells = sum(len(size["tag_distinct"]) * (size["feature_count_distinct"] + sum(map(len, signs))) for size in sizes)
+    if 4 * cells > BROADCAST_BYTES.of(tables[0]):
+        return None
+    return dense_models(_with_tag_sets(steps, {size["model"]: size["tag_distinct"] for size in sizes}), *collected)
+
+
+def _tag_in_place(documents: DataFrame, inputs: list[str], wanted: list[dict], models: list[dict]) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(models)
-    given = ["pos"] if "pos" in documents.columns and any(step.uses_pos for step in steps) else []
-    # The tasks get plain tuples, since executors need not have this package to import a class from.
-    work = [(step.model, step.sequence, step.uses_pos) for step in steps]
-    wanted = [(tagger.layer, tagger.model, tagger.chunked) for tagger in taggers]
-    fields = [f"{tagger.layer} array<array<{MENTION if tagger.chunked else 'string'}>>" for tagger in taggers]
-
-    @F.arrow_udf(", ".join(fields))
-    def tag(tokens: pa.Array, *pos: pa.Array) -> pa.Array:
-        batch = TokenBatch(tokens)
-        tags = {"pos": layer.flatten().flatten().dictionary_encode() for layer in pos}
-        for model, sequence, uses_pos in work:
-            tags[model] = batch.tag(shared.value[model], sequence, tags["pos"] if uses_pos else None)
-        layers = {
-            layer: batch.as_mentions(tags[model]) if chunked else batch.as_layer(tags[model])
-            for layer, model, chunked in wanted
-        }
-        return pa.record_batch(layers).to_struct_array()
+
+    @F.arrow_udf(_layer_types(wanted))
+    def tag(*layers: pa.Array) -> pa.Array:
+        return pa.record_batch(tag_layers(shared.value, wanted, *layers)).to_struct_array()
 
     # Declared non-deterministic only so that the optimizer never copies the call into a filter.
-    tagged = documents.withColumn("_layers", tag.asNondeterministic()("tokens", *given))
+    tagged = documents.withColumn("_layers", tag.asNondeterministic()(*inputs))
     return tagged.select(*documents.columns, "_layers.*")
 
 
-def _tag_by_joins(
-    documents: DataFrame, step: Tagger, tag_weights: DataFrame, word_vectors: DataFrame | None
+def _tag_in_bundles(
+    documents: DataFrame, inputs: list[str], wanted: list[dict], steps: dict, tables: list[DataFrame]
 ) -> DataFrame:
-    """Add the layer ``_<model>`` by joining each token's features to the weights."""
-    weights = tag_weights.where(F.col("model") == step.model).select("feature", "tag", "weight")
-    tags = _sorted_tags(step, weights.agg(F.collect_set("tag")).first()[0])
-    best_tags = _best_sequence(weights, tags) if step.sequence else _best_each(tags)
-    if step.sequence and word_vectors is not None:
-        weights = materialize(weights.unionByName(vector_weights(weights, word_vectors)))
-
-    layers = ["tokens", "pos"] if step.uses_pos else ["tokens"]
-    sentences = by_sentence(documents.withColumnRenamed(f"_{POS.model}", "pos"), *layers)
-    features = with_features(sentences, step).select(*TOKEN_KEY, F.explode_outer("features").alias("feature"))
-    scores = F.array(*(F.sum(F.when(F.col("tag") == tag, F.col("weight")).otherwise(0)) for tag in tags))
-    scored = lookup_join(features, weights, ["feature"], "left").groupBy(*TOKEN_KEY).agg(scores.alias("scores"))
-    layer = (
-        scored.unionByName(sentences.where("size(tokens) = 0").select(*SENTENCE_KEY), allowMissingColumns=True)
-        .groupBy(*SENTENCE_KEY)
-        .agg(list_in_order("tok_idx", F.col("scores")).alias("scores"))
-        .select(*SENTENCE_KEY, best_tags.alias("tags"))
-        .groupBy("doc_id")
-        .agg(list_in_order("sent_idx", F.col("tags")).alias("_tags"))
-    )
-    tagged = documents.join(layer, "doc_id", "left")
-    return tagged.withColumn(f"_{step.model}", F.coalesce("_tags", F.array())).drop("_tags")
-
-
-def _layer_from_joins(tagger: Tagger) -> Column:
-    tags = F.col(f"_{tagger.model}")
-    return (F.zip_with("tokens", tags, mentions_of) if tagger.chunked else tags).alias(tagger.layer)
-
-
-def _best_each(tags: list[str]) -> Column:
-    """The first highest-scoring tag of each token in a sentence's ``scores``."""
-    return F.transform("scores", lambda own: F.lit(tags)[F.array_position(own, F.array_max(own)) - 1])
-
-
-def _best_sequence(weights: DataFrame, tags: list[str]) -> Column:
-    """The best path through a sentence's ``scores``. Only the weights between tags go to the tasks."""
-    origins = [f"from={tag}" for tag in [*tags, START]]
-    transitions = np.zeros((len(origins), len(tags)), np.int64)
-    for origin, tag, weight in weights.where(F.col("feature").isin(origins)).collect():
-        transitions[origins.index(origin), tags.index(tag)] = weight
-
-    @F.arrow_udf("array<string>")
-    def best_sequence(scores: pa.Array) -> pa.Array:
-        return decode_sentences(scores, tags, transitions)
-
-    return best_sequence.asNondeterministic()("scores")
-
-
-def _sorted_tags(tagger: Tagger, tags: list[str]) -> list[str]:
-    if not tags:
-        raise ValueError(f"the tag weights hold no model {tagger.model!r}")
-    return sorted(tags)
+    specs = _with_tag_sets(steps, dict(tables[0].groupBy("model").agg(F.collect_set("tag")).collect()))
+    (size,) = documents.selectExpr("coalesce(sum(size(flatten(tokens)) + 1), 1)").first()
+    n_bundles = math.ceil(size / ROWS_PER_TASK.of(documents))
+    bundled = documents.selectExpr("*", f"pmod(xxhash64(doc_id), {n_bundles}) AS _bundle")
+
+    tokens = bundled.selectExpr("_bundle", "explode(flatten(tokens)) AS token").distinct()
+    needs = materialize(tokens.select("_bundle", F.explode(lookup_keys(F.col("token"))).alias("key")).distinct())
+    keyed = [tables[0].withColumn("key", lookup_key(F.col("feature")))]
+    keyed += [signs.withColumn("key", F.col("word")) for signs in tables[1:]]
+    excerpts = lookup_join(needs, stacked(keyed), ["key"])
+    table_columns = [table.columns for table in tables]
+
+    def tag(bundle: pa.Table, excerpt: pa.Table) -> pa.Table:
+        models = dense_models(specs, *(excerpt.select(columns).drop_null() for columns in table_columns))
+        layers = tag_layers(models, wanted, *(bundle[name].combine_chunks() for name in inputs))
+        return pa.table(dict(zip(bundle.column_names, bundle.columns)) | layers)
+
+    paired = bundled.groupBy("_bundle").cogroup(excerpts.groupBy("_bundle"))
+    return paired.applyInArrow(tag, StructType([*bundled.schema, *_layer_types(wanted)])).drop("_bundle")
+
+
+def _with_tag_sets(steps: dict, tag_sets: dict[str, list[str]]) -> list[dict]:
+    """Give each step the sorted ``tags`` of its model."""
+    if missing := steps.keys() - tag_sets.keys():
+        raise ValueError(f"the tag weights hold no model {min(missing)!r}")
+    return [step | {"tags": sorted(tag_sets[model])} for model, step in steps.items()]
+
+
+def _layer_types(wanted: list[dict]) -> StructType:
+    fields = (f"{tagger['layer']} array<array<{MENTION if tagger['chunked'] else 'string'}>>" for tagger in wanted)
+    return StructType.fromDDL(", ".join(fields))

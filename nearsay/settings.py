@@ -19,7 +19,7 @@ class Setting:
 # Largest table or model that is copied to every executor.
 BROADCAST_BYTES = Setting("spark.nearsay.broadcastBytes", 128 << 20)
 
-# Rows that one task should handle for a single join key, or for one piece of a graph.
+# Rows that one task should handle at once: of a join key, of a graph, or of a bundle of tokens.
 ROWS_PER_TASK = Setting("spark.nearsay.rowsPerTask", 500_000)
 
 # Points in a grid cell above which the cell is summarised instead of compared point by point.

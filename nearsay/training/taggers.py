@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.numbers import fixed_point
 from nearsay.operators.joins import lookup_join
 from nearsay.operators.text.entities import mention_table, with_mentions
-from nearsay.operators.text.features import Tagger, with_features
+from nearsay.operators.text.features import Tagger, feature_table, previous_label
 from nearsay.operators.text.scoring import START
 from nearsay.operators.text.segments import SENTENCE_KEY, by_sentence
 from nearsay.operators.text.tagging import with_tags
@@ -35,12 +35,8 @@ def fit_tagger(documents: DataFrame, tagger: Tagger, smoothing: float = 0.3) ->
     Word vectors get no weights: their components are too alike to count as independent evidence.
     """
     sentences = by_sentence(documents, "tokens", "label", *(["pos"] if tagger.uses_pos else []))
-    features = F.col("features")
-    if tagger.sequence:
-        features = F.array_append(features, F.concat(F.lit("from="), _previous_tag()))
-    tokens = with_features(sentences, tagger)
-    pairs = tokens.select(F.explode(features).alias("feature"), F.expr("label[tok_idx] AS tag"))
-    counts = materialize(pairs.groupBy("feature", "tag").count())
+    pairs = feature_table(sentences, tagger).groupBy("feature", F.expr("label[tok_idx] AS tag"))
+    counts = materialize(pairs.count())
 
     per_tag = counts.where("feature = 'bias'")
     priors = per_tag.select("tag", (F.col("count") / per_tag.agg(F.sum("count")).scalar()).alias("prior"))
@@ -54,7 +50,7 @@ def fit_tagger(documents: DataFrame, tagger: Tagger, smoothing: float = 0.3) ->
 def fit_transitions(documents: DataFrame) -> DataFrame:
     """For every ``prev_tag`` and ``tag`` of the layer ``label``: their count ``n`` and add-one log probability."""
     tags = by_sentence(documents, "label").select("label", F.posexplode("label").alias("tok_idx", "tag"))
-    seen = materialize(tags.groupBy(_previous_tag().alias("prev_tag"), "tag").agg(F.expr("count(*) AS n")))
+    seen = materialize(tags.groupBy(previous_label().alias("prev_tag"), "tag").agg(F.expr("count(*) AS n")))
     possible = (
         seen.agg(F.collect_set("tag").alias("tags"))
         .select("tags", F.explode(F.array_append("tags", START)).alias("prev_tag"))
@@ -88,7 +84,3 @@ def evaluate_taggers(
         )
         .selectExpr("*", "2 * n_correct / (n_gold + n_predicted) AS f1")
     )
-
-
-def _previous_tag() -> Column:
-    return F.coalesce(F.get("label", F.col("tok_idx") - 1), F.lit(START))

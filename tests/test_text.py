@@ -17,13 +17,13 @@ from nearsay.functions.text import SENTENCE, TOKEN
 from nearsay.operators.text import segments, sentiment
 from nearsay.operators.text.annotate import Models, annotate, annotate_sentences, finish, results_as_strings
 from nearsay.operators.text.entities import mention_table, with_mentions
-from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS, MENTIONS, POS
-from nearsay.operators.text.scoring import TokenBatch
+from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS, MENTIONS, POS, feature_table
+from nearsay.operators.text.scoring import tag_layers
 from nearsay.operators.text.spelling import correct_spelling, with_corrections
 from nearsay.operators.text.stages import annotation_stages
 from nearsay.operators.text.tagging import with_tags
 from nearsay.operators.text.vectors import embed_tokens, missing_words
-from nearsay.settings import BROADCAST_BYTES
+from nearsay.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from nearsay.sources.tables import SCHEMAS
 from tests.helpers import assert_rows, frame, mentions_in, rows
 
@@ -126,6 +126,7 @@ def models(spark):
 def either_way(request, configure):
     if request.param == "joined":
         configure(BROADCAST_BYTES, 0)
+        configure(ROWS_PER_TASK, 20)
 
 
 def test_sentences_and_tokens(documents):
@@ -179,13 +180,27 @@ def test_sentence_annotations_equal_an_exhaustive_search(documents, models, eith
     assert_rows(results_as_strings(annotate_sentences(documents, models)), expected)
 
 
+def test_training_counts_the_features_that_tagging_looks_up(documents):
+    sentences = segments.by_sentence(segments.with_tokens(documents), "tokens")
+    table = feature_table(sentences.selectExpr("*", "tokens AS pos", "tokens AS label"), ENTITIES)
+    expected = [
+        (key, number, index, name)
+        for key, text in enumerate(TEXTS)
+        for number, tokens in enumerate(tokens_in(text))
+        for index, before in enumerate(["<s>", *tokens][:-1])
+        for name in [*features_of(tokens, index, "ner", tokens), f"from={before}"]
+        if not name.startswith("vec=")
+    ]
+    assert_rows(table.select(*segments.TOKEN_KEY, "feature"), expected)
+
+
 def test_huge_weights_give_the_same_tags_as_small_ones(documents, models):
     scaled = models._replace(tag_weights=models.tag_weights.withColumn("weight", models.tag_weights.weight * 10**12))
     assert results_of(annotate(documents, scaled)) == results_of(annotate(documents, models))
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""], ["\t"]])
-def test_documents_without_any_token_keep_their_rows(spark, models, texts):
+def test_documents_without_any_token_keep_their_rows(spark, models, texts, either_way):
     annotated = results_as_strings(annotate(documents_of(spark, texts), models))
     assert rows(annotated) == [(key, "", "", "") for key in range(len(texts))]
 
@@ -265,5 +280,5 @@ def test_finishing_can_drop_the_layers(documents, models):
 
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     load = "import pickle, sys; sys.modules['nearsay'] = None; pickle.load(sys.stdin.buffer)"
-    shipped = cloudpickle.dumps(TokenBatch, pickle.HIGHEST_PROTOCOL)
+    shipped = cloudpickle.dumps(tag_layers, pickle.HIGHEST_PROTOCOL)
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
