@@ -13,7 +13,8 @@ from nearsay.jobs import people as people_jobs
 from nearsay.jobs import reviews as review_jobs
 from nearsay.jobs import text as text_jobs
 from nearsay.operators.reviews import HIGH_SCORE
-from nearsay.operators.text.segments import to_documents
+from nearsay.operators.text.network import EntityNetwork
+from nearsay.operators.text.segments import to_documents, with_tokens
 from nearsay.operators.text.vectors import DIMENSIONS
 from nearsay.plans.catalog import named_queries
 from nearsay.plans.inputs import read_models
@@ -139,6 +140,18 @@ def fit_models(spark, reviews: str, sentences: str, output: str):
     model_jobs.fit_taggers(read_parquet(spark, sentences, "tagged_sentences"), output)
 
 
+def fit_network(spark, sentences: str, models: str, output: str):
+    """Train a neural entity tagger on hand-tagged sentences and the word vectors of a folder of models."""
+    inputs = read_parquet(spark, sentences, "tagged_sentences"), read_table(spark, models, "word_vectors")
+    model_jobs.fit_entity_network(*inputs, output)
+
+
+def tag_with_network(spark, reviews: str, network: str, output: str, multiline: bool = False):
+    """Give every review token its entity tag from a stored neural network."""
+    documents = with_tokens(_documents(spark, reviews, output, multiline))
+    write_result(EntityNetwork.load(spark, network).tag(documents), f"{output}/tokens")
+
+
 def stream_alerts(spark, people: str, connected: str, output: str, follow: str | None = None):
     """Raise one alert per arriving person who is near someone in a fixed table of connected people."""
     inputs = read_arrivals(spark, people, "people"), read_parquet(spark, connected, "connected_people")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nearsay.operators.frames import stacked
 from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS, POS, Tagger
+from nearsay.operators.text.network import EntityNetwork
 from nearsay.operators.text.segments import token_table
 from nearsay.operators.text.tagging import with_tags
 from nearsay.operators.text.vectors import DIMENSIONS
@@ -17,6 +18,7 @@ from nearsay.sources.tables import table_path
 from nearsay.sources.word_vectors import read_word_vectors
 from nearsay.training import sentiment, taggers
 from nearsay.training.dictionary import fit_dictionary
+from nearsay.training.network import fit_network
 
 HOLD_OUT_EVERY = 5
 
@@ -52,6 +54,13 @@ def fit_taggers(tagged_sentences: DataFrame, output: str) -> DataFrame:
     return write_result(stacked(taggers.fit_tagger(*lesson) for lesson in lessons), table_path(output, "tag_weights"))
 
 
+def fit_entity_network(tagged_sentences: DataFrame, word_vectors: DataFrame, output: str) -> EntityNetwork:
+    """Train the entity network on every usable sentence, store it as ``entity_network``, and return the stored one."""
+    documents = taggers.labelled_documents(tagged_sentences, label="entity_tags")
+    fit_network(documents, word_vectors).save(f"{output}/entity_network")
+    return EntityNetwork.load(documents.sparkSession, f"{output}/entity_network")
+
+
 def train_sentiment(examples: DataFrame, output: str, min_chi2: float = sentiment.SIGNIFICANT) -> DataFrame:
     """Train the table ``sentiment_terms``, and return its ``predicted`` label for each held-out example."""
     training, held_out = _split(examples)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearsay.jobs.models import fit_entity_network
 from nearsay.jobs.text import store_annotations
 from nearsay.operators.ranking import cap_rows
 from nearsay.operators.text import segments, sentiment
@@ -88,6 +89,13 @@ def entity_tags_without_pos(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tagged_tokens(spark, data_dir, ENTITIES_WITHOUT_POS)
 
 
+def neural_entity_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token with its entity tag from a neural network, which is first trained on the hand-tagged sentences."""
+    lessons, vectors = tagged_sentences(spark, data_dir), read_table(spark, data_dir, "word_vectors")
+    network = fit_entity_network(lessons, vectors, scratch_folder(spark, "models"))
+    return by_review(network.tag(_tokenized(spark, data_dir)))
+
+
 def entity_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole mentions that the entity tags of the hand-labelled sentences mark."""
     documents = labelled_documents(tagged_sentences(spark, data_dir), ner="entity_tags")

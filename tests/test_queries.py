@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from nearsay.jobs.models import fit_entity_network
 from nearsay.plans import (
     deliveries,
     deliveries_sql,
@@ -23,6 +24,8 @@ from nearsay.plans import (
     training_sql,
 )
 from nearsay.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from nearsay.sources.tables import read_table
+from nearsay.training.taggers import labelled_documents
 from tests.helpers import assert_matches_sql, mentions_in, plan_of, rows, sql_rows
 
 STATED_IN_SQL = {
@@ -192,15 +195,32 @@ def test_the_trained_pos_tagger_is_right_on_held_out_tokens(spark, data_dir):
     assert sum(label == predicted for *_, label, predicted in tokens) / len(tokens) >= 0.96
 
 
-def test_the_trained_entity_tagger_finds_held_out_mentions(spark, data_dir):
+def mention_f1(tokens):
+    """F1 over mentions, from ordered rows that begin with their sentence and end with a gold and a predicted tag."""
     sentences = {}
-    for sentence, _, _, *tags in rows(training.entity_tagger_training(spark, data_dir)):
-        sentences.setdefault(sentence, []).append(tags)
+    for row in tokens:
+        sentences.setdefault(row[0], []).append(row)
     gold, predicted = (
-        {(key, *mention) for key, tags in sentences.items() for mention in mentions_in([pair[side] for pair in tags])}
-        for side in (0, 1)
+        {(key, *mention) for key, own in sentences.items() for mention in mentions_in([row[side] for row in own])}
+        for side in (-2, -1)
     )
-    assert 2 * len(gold & predicted) / (len(gold) + len(predicted)) >= 0.9
+    return 2 * len(gold & predicted) / (len(gold) + len(predicted))
+
+
+def test_the_trained_entity_tagger_finds_held_out_mentions(spark, data_dir):
+    assert mention_f1(rows(training.entity_tagger_training(spark, data_dir))) >= 0.9
+
+
+def test_the_stored_network_finds_held_out_mentions(spark, data_dir, output):
+    sentences, vectors = (read_table(spark, data_dir, name) for name in ("tagged_sentences", "word_vectors"))
+    network = fit_entity_network(sentences.where("sentence_id % 5 != 0"), vectors, output)
+    held_out = labelled_documents(sentences.where("sentence_id % 5 = 0"), gold="entity_tags")
+    assert mention_f1(rows(network.tag(held_out, "gold"))) >= 0.9
+
+
+def test_the_network_tags_every_review_token_once(spark, small_data_dir):
+    tagged = text.neural_entity_tags(spark, small_data_dir).where("ner RLIKE '^(O|[BI]-[A-Z]+)$'")
+    assert_matches_sql(tagged.drop("ner"), text_sql.REVIEW_TOKENS, small_data_dir)
 
 
 @pytest.mark.parametrize(
