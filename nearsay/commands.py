@@ -26,7 +26,7 @@ from nearsay.sources.tables import read_arrivals, read_parquet, read_table, spre
 from nearsay.streaming import proximity as proximity_streams
 from nearsay.streaming import reviews as review_streams
 from nearsay.streaming.live import LiveTable
-from nearsay.training.sentiment import examples_from_scores
+from nearsay.training.sentiment import SIGNIFICANT, examples_from_scores, examples_from_sentences
 
 
 def pairs(spark, people: str, connected: str, output: str, radius: float = CONTACT_RADIUS, strict: bool = False):
@@ -127,6 +127,23 @@ def annotate(spark, reviews: str, models: str, output: str, multiline: bool = Fa
     text_jobs.store_annotations(_documents(spark, reviews, output, multiline), read_models(spark, models), output)
 
 
+def count_entities(spark, reviews: str, models: str, output: str, multiline: bool = False):
+    """Count the mentions of every named entity under each review sentiment."""
+    text_jobs.count_entities(_documents(spark, reviews, output, multiline), read_models(spark, models), output)
+
+
+def count_word_classes(spark, reviews: str, models: str, output: str, multiline: bool = False):
+    """Count the tokens of every word class in positive and in negative reviews."""
+    tables = (read_table(spark, models, name) for name in ("sentiment_weights", "tag_weights"))
+    text_jobs.count_word_classes(_documents(spark, reviews, output, multiline), *tables, output)
+
+
+def count_entity_tags(spark, reviews: str, models: str, output: str, multiline: bool = False):
+    """Count the tokens and the reviews that carry each entity tag."""
+    tables = (read_table(spark, models, name) for name in ("tag_weights", "word_vectors"))
+    text_jobs.count_entity_tags(_documents(spark, reviews, output, multiline), *tables, output)
+
+
 def load_vectors(spark, files: str, output: str, dimensions: int = DIMENSIONS):
     """Load word vectors from their plain text form into a model table."""
     model_jobs.load_word_vectors(spark, files, output, dimensions)
@@ -137,7 +154,24 @@ def fit_models(spark, reviews: str, sentences: str, output: str):
     documents = _documents(spark, reviews, output, multiline=False)
     model_jobs.fit_spelling_dictionary(documents, output)
     model_jobs.fit_sentiment_weights(examples_from_scores(documents), output)
-    model_jobs.fit_taggers(read_parquet(spark, sentences, "tagged_sentences"), output)
+    tagged = read_parquet(spark, sentences, "tagged_sentences")
+    model_jobs.fit_taggers(tagged, output)
+    model_jobs.fit_entity_transitions(tagged, output)
+
+
+def train_sentiment(spark, examples: str, output: str, sentences: bool = False, min_chi2: float = SIGNIFICANT):
+    """Train a classifier on reviews and their stars, or on hand-labelled sentences, and predict every fifth."""
+    if sentences:
+        labelled = examples_from_sentences(read_parquet(spark, examples, "tagged_sentences"))
+    else:
+        labelled = examples_from_scores(_documents(spark, examples, output, multiline=False))
+    write_result(model_jobs.train_sentiment(labelled, output, min_chi2), f"{output}/held_out")
+
+
+def train_tagger(spark, sentences: str, output: str, entities: bool = False):
+    """Train a tagger for parts of speech, or for entities, on hand-tagged sentences, and tag every fifth."""
+    train = model_jobs.train_entity_tagger if entities else model_jobs.train_pos_tagger
+    write_result(train(read_parquet(spark, sentences, "tagged_sentences"), output), f"{output}/held_out")
 
 
 def fit_network(spark, sentences: str, models: str, output: str):

@@ -50,9 +50,9 @@ def polarity_counts(annotated: DataFrame, values: Column, name: str, per: Sequen
     """For each element of ``values``, as ``name``: ``n`` occurrences in all, ``pos_count`` and ``neg_count``."""
     polarities = [has_polarity(annotated, label).alias(label) for label in POLARITY_COUNTS]
     documents = annotated.select(*per, *polarities, values.alias("values"))
-    occurrences = documents.withColumn(name, F.explode_outer("values"))
+    occurrences = documents.withColumn(name, F.explode("values"))
     counts = [F.count_if(label).alias(count) for label, count in POLARITY_COUNTS.items()]
-    return occurrences.dropna(subset=name).groupBy(*per, name).agg(F.expr("count(*) AS n"), *counts)
+    return occurrences.groupBy(*per, name).agg(F.expr("count(*) AS n"), *counts)
 
 
 def item_counts(annotated: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
@@ -117,8 +117,7 @@ def pos_share_by_rating(annotated: DataFrame) -> DataFrame:
     high, low = F.col("score") >= HIGH_SCORE, F.col("score") <= LOW_SCORE
     return (
         annotated.where(high | low)
-        .select("score", F.explode_outer("pos_result").alias("pos"))
-        .where("pos IS NOT NULL")
+        .select("score", F.explode("pos_result").alias("pos"))
         .groupBy("pos")
         .agg(F.count_if(high).alias("n_high"), F.count_if(low).alias("n_low"))
         .withColumns({"share_high": share_of_total("n_high"), "share_low": share_of_total("n_low")})

@@ -1,6 +1,8 @@
 """Spelling correction against a dictionary of unique, lower-case ``word`` and ``freq``.
 
 A token is *unknown* if it consists of letters and its lower-cased form is not in the dictionary.
+It becomes the closest word within ``max_edits`` insertions, deletions or substitutions of a
+character, if there is one. Ties go to the greater ``freq``, and then to the smaller word.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,55 +10,61 @@ from pyspark.sql import functions as F
 
 from nearsay.functions.text import is_word
 from nearsay.operators.joins import lookup_join
+from nearsay.operators.text.segments import token_table
 from nearsay.scratch import materialize, store
 
 
-def corrections_for(tokens: DataFrame, dictionary: DataFrame, max_edits: int = 1) -> DataFrame:
-    """Each distinct unknown ``token`` that is within ``max_edits`` of a dictionary word, with its ``correction``.
-
-    An edit inserts, deletes or substitutes a character. Fewer edits win, then the greater ``freq``,
-    then the smaller word. Two words within n edits become equal by deleting up to n characters from
-    each, so an equi-join on such variants finds every candidate. Both of its sides are distinct
-    words, so however often a word is used, no key of that join is heavy.
-    """
-    longest = dictionary.agg(F.max(F.length("word"))).scalar()
-    # Tested as an aggregate, the pattern runs once per distinct token and not once per occurrence.
-    word = F.when((F.count("*") > 0) & is_word(F.col("token")), F.lower("token"))
-    words = tokens.groupBy("token").agg(word.alias("word"))
-    unknown = words.where(F.length("word") <= longest + max_edits).join(dictionary, "word", "left_anti")
-    known = dictionary.selectExpr("word AS correction", "freq")
-    return materialize(
-        _with_variants(unknown, "word", max_edits)
-        .join(_with_variants(known, "correction", max_edits), "variant")
-        .withColumn("edits", F.levenshtein("word", "correction"))
-        .where(F.col("edits") <= max_edits)
-        .groupBy("token")
-        .agg(F.expr("min(struct(edits, -freq, correction)).correction AS correction"))
-    )
-
-
 def correct_spelling(tokens: DataFrame, dictionary: DataFrame, max_edits: int = 1) -> DataFrame:
     """Add ``corrected`` to a token table: the token's correction if it has one, and otherwise the token."""
-    joined = lookup_join(tokens, corrections_for(tokens, dictionary, max_edits), ["token"], "left")
+    corrections = _corrections(_unknown(tokens.select("token").distinct(), dictionary), dictionary, max_edits)
+    joined = lookup_join(tokens, corrections, ["token"], "left")
     return joined.select(*tokens.columns, F.coalesce("correction", "token").alias("corrected"))
 
 
 def with_corrections(documents: DataFrame, dictionary: DataFrame, max_edits: int = 1) -> DataFrame:
     """Correct the layer ``tokens``. Only the few tokens that change are gathered again by document."""
-    tokens = documents.selectExpr("doc_id", "explode(flatten(tokens)) AS token").withColumn("word", F.lower("token"))
-    looked_up = lookup_join(tokens, dictionary, ["word"], "left")
-    # As one condition on both sides of the join, the pattern is tried only on what the dictionary lacks.
-    unknown = store(looked_up.where(F.when(F.isnull("freq"), is_word(F.col("token")))).select("doc_id", "token"))
-    fixes = (
-        lookup_join(unknown, corrections_for(unknown, dictionary, max_edits), ["token"])
+    unknown = store(_unknown(token_table(documents).drop("tok_idx"), dictionary))
+    corrections = _corrections(unknown.select("token").distinct(), dictionary, max_edits)
+    changes = (
+        lookup_join(unknown, corrections, ["token"])
         .groupBy("doc_id")
-        .agg(F.map_from_entries(F.collect_set(F.struct("token", "correction"))).alias("_fixes"))
+        .agg(
+            F.expr("map_from_entries(collect_set(struct(token, correction))) AS _corrections"),
+            F.expr("collect_set(sent_idx) AS _changed"),
+        )
     )
 
-    def corrected(sentence: Column) -> Column:
-        return F.transform(sentence, lambda token: F.coalesce(F.try_element_at("_fixes", token), token))
+    def corrected(sentence: Column, index: Column) -> Column:
+        replaced = F.transform(sentence, lambda token: F.coalesce(F.try_element_at("_corrections", token), token))
+        return F.when(F.array_contains("_changed", index), replaced).otherwise(sentence)
+
+    joined = documents.join(changes, "doc_id", "left")
+    return joined.withColumn("tokens", F.transform("tokens", corrected)).select(*documents.columns)
 
-    return documents.join(fixes, "doc_id", "left").withColumn("tokens", F.transform("tokens", corrected)).drop("_fixes")
+
+def _unknown(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
+    looked_up = lookup_join(tokens.withColumn("word", F.lower("token")), dictionary, ["word"], "left")
+    # As one condition on both sides of the join, the pattern is tried only on what the dictionary lacks.
+    return looked_up.where(F.when(F.isnull("freq"), is_word(F.col("token")))).select(*tokens.columns)
+
+
+def _corrections(unknown: DataFrame, dictionary: DataFrame, max_edits: int) -> DataFrame:
+    """The ``correction`` of each of the distinct ``unknown`` tokens that has one.
+
+    Two words within n edits become equal by deleting up to n characters from each, so an equi-join
+    on such variants finds every candidate.
+    """
+    longest = dictionary.agg(F.max(F.length("word"))).scalar()
+    words = unknown.withColumn("word", F.lower("token")).where(F.length("word") <= longest + max_edits)
+    known = dictionary.selectExpr("word AS correction", "freq")
+    return materialize(
+        _with_variants(words, "word", max_edits)
+        .join(_with_variants(known, "correction", max_edits), "variant")
+        .withColumn("edits", F.levenshtein("word", "correction"))
+        .where(F.col("edits") <= max_edits)
+        .groupBy("token")
+        .agg(F.expr("min(struct(edits, -freq, correction)).correction AS correction"))
+    )
 
 
 def _with_variants(words: DataFrame, column: str, deletions: int) -> DataFrame:

@@ -1,11 +1,14 @@
 """The command line on real files, which are written out from the test tables."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from nearsay.cli import main
 from nearsay.operators.frames import stacked_by
 from nearsay.plans import deliveries_sql, proximity_sql, reviews_sql
-from nearsay.sources.tables import table_path
+from nearsay.sources.tables import SCHEMAS, table_path
 from tests.helpers import assert_matches_sql, rows, sql_rows
 
 
@@ -45,6 +48,58 @@ def test_commands_on_files_give_what_the_queries_give_on_tables(
     assert_matches_sql(spark.read.parquet(f"{output}/{table}"), sql, small_data_dir)
 
 
+# Commands whose jobs are tested elsewhere, with their inputs and one of the folders that they must fill.
+OTHER_COMMANDS = [
+    ("load-people people={files}/people connected={files}/connected handshake={files}/handshake", "tables"),
+    ("draw-people-files people={people} one-in=2", "connected"),
+    ("flag-connected people={people} connected={connected_people}", "flagged"),
+    ("validate-csv reviews={files}/reviews books={files}/books", "bad_lines"),
+    ("load-reviews reviews={files}/reviews multiline", "reviews"),
+    ("convert-csv files={files}/books", "."),
+    ("merge-books books={files}/books initial={book_details}", "books"),
+    ("export-reviews reviews={book_reviews}", "export"),
+    ("merge-user-stats reviews={book_reviews}", "user_totals"),
+    ("cleaned-review-text reviews={files}/reviews models={data}", "entity_tags"),
+    ("annotate reviews={book_reviews} models={data}", "annotated"),
+    ("train-sentiment examples={tagged_sentences} sentences", "held_out"),
+    ("train-tagger sentences={tagged_sentences} entities", "held_out"),
+    ("stream-alerts people={people}* connected={connected_people}", "alerts"),
+    ("stream-neighbor-counts people={people}* connected={connected_people}*", "counts"),
+    ("stream-score-stats reviews={book_reviews}*", "score_stats"),
+    ("stream-user-category-stats reviews={book_reviews}* books={book_details}", "totals"),
+    ("stream-monthly-sentiment reviews={book_reviews}* models={data}", "months"),
+    ("stream-annotate reviews={book_reviews}* models={data}", "annotated"),
+]
+
+
+@pytest.mark.parametrize(("line", "table"), OTHER_COMMANDS, ids=lambda value: value.split()[0])
+def test_a_command_writes_its_table(spark, files, small_data_dir, output, line, table):
+    paths = {name: table_path(small_data_dir, name) for name in SCHEMAS} | {"files": files, "data": small_data_dir}
+    command, *options = line.split()
+    run(command, *("--" + option.format(**paths) for option in options), output=output)
+    assert list(Path(output, table).rglob("part-*"))
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "count"),
+    [
+        ("count-entities", "entities", "n_mentions"),
+        ("count-word-classes", "word_classes/sentiment=positive", "n_tokens"),
+        ("count-entity-tags", "entity_tags", "n_tokens"),
+    ],
+)
+def test_frequency_reports_are_written_by_falling_count(spark, small_data_dir, output, command, table, count):
+    run(command, reviews=table_path(small_data_dir, "book_reviews"), models=small_data_dir, output=output)
+    counts = [n for part in sorted(Path(output, table).glob("part-*")) for n in pq.read_table(part)[count].to_pylist()]
+    assert len(counts) > 5 and counts == sorted(counts, reverse=True)
+
+
+def test_a_stored_network_tags_csv_files(spark, files, small_data_dir, tmp_path, output):
+    run("fit-network", sentences=table_path(small_data_dir, "tagged_sentences"), models=small_data_dir, output=tmp_path)
+    run("tag-with-network", reviews=files / "reviews", network=tmp_path / "entity_network", output=output)
+    assert ("B-PER",) in rows(spark.read.parquet(f"{output}/tokens").select("ner").distinct())
+
+
 def test_a_strict_run_stops_and_says_where_the_bad_lines_are(spark, tmp_path, output):
     (tmp_path / "flagged.txt").write_text("1,0,0,Ann,30,ann@example.com,yes\n2,0\n")
     with pytest.raises(SystemExit, match="1 unreadable"):

@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from nearsay.jobs import deliveries
+from nearsay.jobs import people as people_jobs
 from nearsay.jobs.reviews import export_reviews
 from nearsay.operators import records
 from nearsay.sources import csv_files
 from nearsay.sources.csv_files import Layout
-from nearsay.sources.people_files import parse_people, read_people, write_people
+from nearsay.sources.people_files import parse_people, read_lines, read_people, write_people
 from nearsay.sources.sinks import write_result
 from nearsay.sources.tables import SCHEMAS
 from nearsay.sources.word_vectors import read_word_vectors, write_word_vectors
@@ -169,6 +170,15 @@ def test_people_files_read_back_and_a_bad_line_stops_a_strict_read(spark, output
         read_people(spark, output).collect()
 
 
+def test_the_three_drawn_files_agree_and_another_row_order_draws_the_same(spark, output):
+    people = spark.range(300).selectExpr("id % 200 AS person_id", "1D x", "2D y", "'n' name", "NULL age", "'e' email")
+    drawn = people_jobs.draw_people_files(people, f"{output}/first")
+    assert rows(drawn) == rows(people_jobs.draw_people_files(people.repartition(3), f"{output}/second"))
+    files = [read_lines(spark, f"{output}/first/{kind}") for kind in people_jobs.KINDS]
+    assert [lines.count() for lines in files] == [300, drawn.where("handshake = 'yes'").count(), 300]
+    assert people_jobs.check_people_files(*files, output).isEmpty()
+
+
 def test_word_vectors_read_back_whatever_the_word(spark, output):
     vectors = [(word, [1e-30, -2.5, 3e30]) for word in ['"', ",", "42", "Two  words", " ", "", "книга", "a\nb"]]
     table = frame(spark, SCHEMAS["word_vectors"], vectors)

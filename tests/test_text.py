@@ -14,10 +14,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer
 
 from nearsay.functions.text import SENTENCE, TOKEN
+from nearsay.jobs.text import store_annotations
 from nearsay.operators.text import segments, sentiment
 from nearsay.operators.text.annotate import Models, annotate, annotate_sentences, finish, results_as_strings
 from nearsay.operators.text.entities import mention_table, with_mentions
 from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS, MENTIONS, POS, feature_table
+from nearsay.operators.text.reports import entity_comparison, pos_frequency
 from nearsay.operators.text.scoring import tag_layers
 from nearsay.operators.text.spelling import correct_spelling, with_corrections
 from nearsay.operators.text.stages import annotation_stages
@@ -273,6 +275,12 @@ def test_the_stages_annotate_inside_an_ml_pipeline(documents, models):
     assert sorted(fitted.stages[-1].vocabulary) == TAGS["pos"]
 
 
+def test_the_stored_annotations_serve_reports_and_give_back_their_layers(documents, models, output):
+    fresh, stored = annotate(documents, models), store_annotations(documents, models, output)
+    for view in (segments.sentence_table, segments.token_table, mention_table, entity_comparison, pos_frequency):
+        assert rows(view(stored)) == rows(view(fresh)) != []
+
+
 def test_finishing_can_drop_the_layers(documents, models):
     tagged = with_tags(segments.with_tokens(documents), [POS], models.tag_weights)
     assert finish(tagged, keep_layers=False).columns == ["doc_id", "text", "pos_result"]
