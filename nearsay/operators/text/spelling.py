@@ -5,6 +5,8 @@ It becomes the closest word within ``max_edits`` insertions, deletions or substi
 character, if there is one. Ties go to the greater ``freq``, and then to the smaller word.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,23 +25,29 @@ def correct_spelling(tokens: DataFrame, dictionary: DataFrame, max_edits: int =
 
 def with_corrections(documents: DataFrame, dictionary: DataFrame, max_edits: int = 1) -> DataFrame:
     """Correct the layer ``tokens``. Only the few tokens that change are gathered again by document."""
-    unknown = store(_unknown(token_table(documents).drop("tok_idx"), dictionary))
+    unknown = store(_unknown(token_table(documents), dictionary))
     corrections = _corrections(unknown.select("token").distinct(), dictionary, max_edits)
-    changes = (
+    patches = (
         lookup_join(unknown, corrections, ["token"])
+        .repartition("doc_id")
+        .groupBy("doc_id", "sent_idx")
+        .agg(F.expr("map_from_entries(collect_list(struct(tok_idx, correction))) AS by_token"))
         .groupBy("doc_id")
-        .agg(
-            F.expr("map_from_entries(collect_set(struct(token, correction))) AS _corrections"),
-            F.expr("collect_set(sent_idx) AS _changed"),
-        )
+        .agg(F.expr("map_from_entries(collect_list(struct(sent_idx, by_token))) AS _patches"))
     )
 
-    def corrected(sentence: Column, index: Column) -> Column:
-        replaced = F.transform(sentence, lambda token: F.coalesce(F.try_element_at("_corrections", token), token))
-        return F.when(F.array_contains("_changed", index), replaced).otherwise(sentence)
+    def corrected(sentence: Column, by_token: Column) -> Column:
+        return _patched(sentence, by_token, lambda token, correction: F.coalesce(correction, token))
+
+    joined = documents.join(patches, "doc_id", "left")
+    return joined.withColumn("tokens", _patched(F.col("tokens"), F.col("_patches"), corrected)).drop("_patches")
+
 
-    joined = documents.join(changes, "doc_id", "left")
-    return joined.withColumn("tokens", F.transform("tokens", corrected)).select(*documents.columns)
+def _patched(values: Column, patches: Column, apply: Callable[[Column, Column], Column]) -> Column:
+    """Combine an array with a map of patches by position. Looking each one up would scan the map every time."""
+    numbered = F.map_from_arrays(F.sequence(F.lit(0), F.size(values) - 1), values)
+    merged = F.map_zip_with(numbered, patches, lambda _, value, patch: apply(value, patch))
+    return F.when(patches.isNull(), values).otherwise(F.sort_array(F.map_entries(merged))["value"])
 
 
 def _unknown(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
