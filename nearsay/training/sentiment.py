@@ -53,8 +53,9 @@ def fit_classifier(examples: DataFrame, min_chi2: float = SIGNIFICANT) -> DataFr
 
     Both classes weigh the same however rare one is: there is no prior, and the smoothing is added
     to their rates, where add-one smoothing would tilt every rare term towards the smaller class.
+    Copies of an example count once, so that a much repeated text does not become the model.
     """
-    counts, positives, negatives = _class_counts(examples, _terms())
+    counts, positives, negatives = _class_counts(examples.select("text", "label").distinct(), _terms())
     smoothing = 1 / max(positives + negatives, 1)
     ratio = (F.col("n_pos") / max(positives, 1) + smoothing) / (F.col("n_neg") / max(negatives, 1) + smoothing)
     return counts.where(F.col("chi2") >= min_chi2).select("word", fixed_point(F.log(ratio)).alias("weight"))

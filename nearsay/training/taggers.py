@@ -35,7 +35,9 @@ def fit_tagger(documents: DataFrame, tagger: Tagger, smoothing: float = 0.3) ->
     Word vectors get no weights: their components are too alike to count as independent evidence.
     """
     sentences = by_sentence(documents, "tokens", "label", *(["pos"] if tagger.uses_pos else []))
-    pairs = feature_table(sentences, tagger).groupBy("feature", F.expr("label[tok_idx] AS tag"))
+    # Copies count once, so that a much repeated sentence does not set the tags' overall distribution.
+    distinct = sentences.drop(*SENTENCE_KEY).distinct()
+    pairs = feature_table(distinct, tagger).groupBy("feature", F.expr("label[tok_idx] AS tag"))
     counts = materialize(pairs.count())
 
     per_tag = counts.where("feature = 'bias'")

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from nearsay.jobs import models as jobs
+from nearsay.operators.text.features import POS
 from nearsay.sources.tables import SCHEMAS, read_table
 from nearsay.training import sentiment, taggers
 from tests.helpers import assert_rows, frame, rows
@@ -53,6 +54,16 @@ def test_the_classifier_tells_a_negated_word_apart_and_always_predicts(spark):
     assert predicted == ["positive", "negative", "positive", "positive"]
 
 
+def test_copies_of_an_example_change_neither_classifier_nor_tagger(spark):
+    texts = [("a fine book", "positive"), ("a dull book", "negative")]
+    once, often = (sentiment.fit_classifier(examples(spark, texts + texts[:1] * copies), 0) for copies in (0, 50))
+    assert rows(once) == rows(often)
+    lists = [(["see", "Ada"], ["VB", "NNP"], None), (["a", "book"], ["DT", "NN"], None)]
+    tables = (taggers.labelled_documents(sentences(spark, lists + lists[:1] * n), label="pos_tags") for n in (0, 50))
+    once, often = (taggers.fit_tagger(table, POS) for table in tables)
+    assert rows(once) == rows(often)
+
+
 def test_only_telling_words_reach_the_model_table(spark, output):
     labelled = examples(spark, [("the fine Fine", "positive"), ("the dull", "negative")] * 4)
     statistics = jobs.fit_sentiment_weights(labelled, output)
