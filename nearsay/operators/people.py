@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nearsay.functions.geometry import CONTACT_RADIUS, has_position, position
 from nearsay.operators.frames import stacked
 from nearsay.operators.joins import lookup_join
-from nearsay.operators.proximity.neighbors import near_rows
+from nearsay.operators.proximity.neighbors import near_any, near_rows
 
 FLAG = "handshake"
 
@@ -44,10 +44,9 @@ def anchors_of(flagged: DataFrame, flag: str = FLAG, value: str = "yes") -> Data
 
 def out_of_reach(people: DataFrame, anchors: DataFrame, radius: float = CONTACT_RADIUS) -> DataFrame:
     """The ids that no other anchor is near, with ``has_position`` and ``is_connected`` to explain why."""
-    people = people.select("id", "x", "y")
     facts = [
         people.select("id", F.coalesce(has_position(*position()), F.lit(False)).alias("has_position")),
-        near_rows(people, anchors, radius).selectExpr("id", "true AS near"),
+        near_any(people, anchors, radius).selectExpr("id", "true AS near"),
         anchors.selectExpr("id", "true AS connected"),
     ]
     return (

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.geometry import CONTACT_RADIUS, position, squared_distance
+from nearsay.operators.frames import stacked
 from nearsay.operators.joins import lookup_join
 from nearsay.operators.proximity.blocks import Blocks
-from nearsay.operators.proximity.grid import CELL, Grid, located
-from nearsay.operators.proximity.ranges import count_ids_in_range, count_in_range
+from nearsay.operators.proximity.grid import CELL, POINT, Grid, located
+from nearsay.operators.proximity.ranges import count_ids_in_range, rows_in_range
+from nearsay.operators.proximity.regions import CrowdMap, Region
 from nearsay.scratch import materialize
 from nearsay.settings import SHUFFLE_PARTITIONS
 
@@ -28,42 +30,51 @@ def proximity_pairs(
 
     Pairs are directed, and repeated rows repeat their pairs.
     """
-    return Grid.over(radius, people, anchors).pairs(people, anchors, exclude_self)
+    return stacked(grid.pairs(*sides, exclude_self) for grid, *sides in _regions(people, anchors, radius))
 
 
 def near_rows(
     people: DataFrame, anchors: DataFrame, radius: float = CONTACT_RADIUS, exclude_self: bool = True
 ) -> DataFrame:
     """The rows of ``people`` that are near at least one anchor, each once."""
-    grid = Grid.over(radius, people, anchors)
-    if not grid.crowded:
-        return _reached(grid, people, anchors, exclude_self)
-    reached = _reached(grid, people.select("id", "x", "y"), anchors, exclude_self).distinct()
-    return lookup_join(people, materialize(reached), ["id", "x", "y"], "left_semi").select(*people.columns)
+    parts = []
+    for region in _regions(people, anchors.select(POINT), radius):
+        if region.grid.crowded:
+            places = _reached(region._replace(probes=region.probes.select(POINT)), exclude_self).distinct()
+            parts.append(lookup_join(region.probes, materialize(places), POINT, "left_semi"))
+        else:
+            parts.append(_reached(region, exclude_self))
+    return stacked(parts).select(*people.columns)
 
 
 def near_any(
     people: DataFrame, anchors: DataFrame, radius: float = CONTACT_RADIUS, exclude_self: bool = True
 ) -> DataFrame:
     """The distinct ``id`` of everyone near at least one anchor."""
-    grid = Grid.over(radius, people, anchors)
-    return _reached(grid, people.select("id", "x", "y"), anchors, exclude_self).select("id").distinct()
+    regions = _regions(people.select(POINT), anchors.select(POINT), radius)
+    return stacked(_reached(region, exclude_self) for region in regions).select("id").distinct()
 
 
 def neighbor_counts(
     people: DataFrame, anchors: DataFrame, radius: float = CONTACT_RADIUS, exclude_self: bool = True
 ) -> DataFrame:
     """``anchor_id`` and ``n_neighbors``, its number of pairs. Anchors without any are left out."""
-    counts = count_in_range(Grid.over(radius, people, anchors), anchors, people, exclude_self=exclude_self)
-    return counts.selectExpr("id AS anchor_id", "n AS n_neighbors")
+    return neighbor_counts_by_radius(people, anchors, [radius], exclude_self).drop("radius")
 
 
-def neighbor_counts_by_radius(people: DataFrame, anchors: DataFrame, radii: Sequence[float]) -> DataFrame:
+def neighbor_counts_by_radius(
+    people: DataFrame, anchors: DataFrame, radii: Sequence[float], exclude_self: bool = True
+) -> DataFrame:
     """:func:`neighbor_counts` per ``radius``, from a single join at the widest one."""
     if min(radii) < 0:
-        raise ValueError(f"radii must not be negative, got {radii}")
-    counts = count_in_range(Grid.over(max(radii), people, anchors), anchors, people, radii)
-    return counts.selectExpr("id AS anchor_id", "radius", "n AS n_neighbors")
+        raise ValueError(f"a radius must not be negative, got {radii}")
+    regions = _regions(anchors.select(POINT), people.select(POINT), max(radii))
+    return (
+        stacked(rows_in_range(region, radii, exclude_self=exclude_self) for region in regions)
+        .groupBy(F.col("id").alias("anchor_id"), "radius")
+        .agg(F.expr("sum(n) AS n_neighbors"))
+        .where("n_neighbors > 0")
+    )
 
 
 def approx_neighbor_counts(people: DataFrame, anchors: DataFrame, radius: float, tolerance: float = 0.05) -> DataFrame:
@@ -80,7 +91,7 @@ def approx_neighbor_counts(people: DataFrame, anchors: DataFrame, radius: float,
         "id AS anchor_id", *(f"rint({axis} / {pitch!r}D) * {pitch!r}D AS {axis}" for axis in "xy")
     )
     grid = Grid(radius)
-    distinct = anchors.repartition(SHUFFLE_PARTITIONS.of(anchors), "id", "x", "y").groupBy("id", "x", "y").count()
+    distinct = anchors.repartition(SHUFFLE_PARTITIONS.of(anchors), *POINT).groupBy(POINT).count()
     spread = grid.spread_anchors(distinct)
     in_range = F.when(grid.is_near(exclude_self=False), F.expr("anchor_count * count")).otherwise(0)
 
@@ -101,52 +112,59 @@ def nearest_anchor(people: DataFrame, anchors: DataFrame, radius: float = CONTAC
 
     All rows of an id count together. Ties go to the smaller anchor id.
     """
-    people, anchors = people.select("id", "x", "y"), anchors.select("id", "x", "y")
-    grid = Grid.over(radius, people, anchors)
-    if grid.crowded:
-        summary = _nearest_in_crowds(grid, people, anchors).join(count_ids_in_range(grid, people, anchors), "id")
-    else:
-        summary = (
-            grid.pairs(people, anchors)
-            .groupBy("id", "anchor_id")
-            .agg(F.min(squared_distance(*position(), *position("anchor_"))).alias("squared"))
-            .groupBy("id")
-            .agg(F.expr("min(struct(squared, anchor_id)) AS closest"), F.expr("count(*) AS n"))
-        )
+    regions = _regions(people.select(POINT), anchors.select(POINT), radius, whole_ids=True)
+    summary = stacked((_nearest_by_block if region.grid.crowded else _nearest_by_pair)(region) for region in regions)
     return summary.selectExpr("id", "closest.anchor_id", "sqrt(closest.squared) AS distance", "n AS n_anchors")
 
 
 def anchor_reach(people: DataFrame, anchors: DataFrame, radius: float = CONTACT_RADIUS) -> DataFrame:
     """Per ``anchor_id``: ``n_people`` different ids in range, ``n_not_connected`` of them no anchor's."""
-    anchor_ids = anchors.selectExpr("id", "true AS listed").distinct()
-    marked = lookup_join(people.select("id", "x", "y"), anchor_ids, ["id"], "left")
-    marked = marked.selectExpr("id", "x", "y", "listed IS NOT NULL AS connected")
-    counts = count_ids_in_range(Grid.over(radius, people, anchors), anchors, marked, by=["connected"])
-    return counts.groupBy(F.col("id").alias("anchor_id")).agg(
-        F.expr("sum(n) AS n_people"), F.expr("sum(if(connected, 0, n)) AS n_not_connected")
+    anchor_ids = materialize(anchors.selectExpr("id", "true AS listed").distinct())
+    counts = []
+    for region in _regions(anchors.select(POINT), people.select(POINT), radius, whole_ids=True):
+        marked = lookup_join(region.points, anchor_ids, ["id"], "left").withColumn("connected", F.isnotnull("listed"))
+        counts.append(count_ids_in_range(region._replace(points=marked), by=["connected"]))
+    return (
+        stacked(counts)
+        .groupBy(F.col("id").alias("anchor_id"))
+        .agg(F.expr("sum(n) AS n_people"), F.expr("sum(if(connected, 0, n)) AS n_not_connected"))
     )
 
 
-def _reached(grid: Grid, people: DataFrame, anchors: DataFrame, exclude_self: bool) -> DataFrame:
+def _regions(probes: DataFrame, points: DataFrame, radius: float, whole_ids: bool = False) -> list[Region]:
+    return CrowdMap(radius, probes, points).regions(probes, points, whole_ids)
+
+
+def _reached(region: Region, exclude_self: bool) -> DataFrame:
     """The rows that are near an anchor: each once in the open, and any number of times among crowds."""
+    grid, people, anchors = region
     if grid.crowded:
         any_anchor = F.when(F.expr(_HAS_OTHER_ID), 0) if exclude_self else F.lit(0)
         return Blocks(grid, anchors).least(people, F.lit(0), any_anchor).drop("cost")
-    spread = grid.spread_anchors(anchors.select("id", "x", "y"))
-    spread = spread.withColumnsRenamed({name: f"anchor_{name}" for name in CELL})
+    spread = grid.spread_anchors(anchors).withColumnsRenamed({name: f"anchor_{name}" for name in CELL})
     near = F.expr("cell_x = anchor_cell_x AND cell_y = anchor_cell_y") & grid.is_near(exclude_self)
     return grid.place(located(people)).join(spread, near, "left_semi").drop(*CELL)
 
 
-def _nearest_in_crowds(grid: Grid, people: DataFrame, anchors: DataFrame) -> DataFrame:
+def _nearest_by_pair(region: Region) -> DataFrame:
+    return (
+        region.grid.pairs(region.probes, region.points)
+        .groupBy("id", "anchor_id")
+        .agg(F.min(squared_distance(*position(), *position("anchor_"))).alias("squared"))
+        .groupBy("id")
+        .agg(F.expr("min(struct(squared, anchor_id)) AS closest"), F.expr("count(*) AS n"))
+    )
+
+
+def _nearest_by_block(region: Region) -> DataFrame:
     # At one position only the two smallest ids can win: the second when the first is the person's own.
     contenders = (
-        located(anchors)
+        located(region.points)
         .distinct()
         .selectExpr("*", "row_number() OVER (PARTITION BY x, y ORDER BY id) AS place")
         .where("place <= 2")
     )
     lower = F.expr("struct(nearest AS squared, min_id AS anchor_id)")
     other = F.expr("struct(farthest AS squared, if(min_id != id, min_id, max_id) AS anchor_id)")
-    costs = Blocks(grid, contenders).least(people, lower, F.when(F.expr(_HAS_OTHER_ID), other))
-    return costs.groupBy("id").agg(F.min("cost").alias("closest"))
+    costs = Blocks(region.grid, contenders).least(region.probes, lower, F.when(F.expr(_HAS_OTHER_ID), other))
+    return costs.groupBy("id").agg(F.min("cost").alias("closest")).join(count_ids_in_range(region), "id")

@@ -25,4 +25,7 @@ ROWS_PER_TASK = Setting("spark.nearsay.rowsPerTask", 500_000)
 # Points in a grid cell above which the cell is summarised instead of compared point by point.
 CROWD_SIZE = Setting("spark.nearsay.crowdSize", 1024)
 
+# Percentage of all points in crowded cells up to which it pays to treat those cells apart from the rest.
+CROWD_PERCENT = Setting("spark.nearsay.crowdPercent", 10)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

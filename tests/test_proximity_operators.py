@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from nearsay.operators import people as population
 from nearsay.operators.proximity import contacts, neighbors
-from nearsay.settings import CROWD_SIZE, ROWS_PER_TASK
+from nearsay.settings import CROWD_PERCENT, CROWD_SIZE, ROWS_PER_TASK
 from tests.helpers import assert_rows, frame, groups_of, rows
 
 POINTS = "id bigint, x double, y double"
@@ -69,9 +69,10 @@ PAIRS = near_pairs(PEOPLE, ANCHORS)
 ANCHOR_IDS = {anchor[0] for anchor in ANCHORS}
 
 
-@pytest.fixture(params=["open", "crowded"])
+@pytest.fixture(params=["open", "crowded", "crowds apart"])
 def town(request, spark, configure):
-    if request.param == "crowded":
+    if request.param != "open":
+        configure(CROWD_PERCENT, 100 if request.param == "crowds apart" else 0)
         configure(CROWD_SIZE, 8)
         configure(ROWS_PER_TASK, 200)
     return frame(spark, POINTS, PEOPLE), frame(spark, POINTS, ANCHORS)
