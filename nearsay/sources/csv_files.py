@@ -4,6 +4,7 @@ Jobs that account for every line work on tables of ``file_name``, ``line_no`` (f
 ``line_id`` (from 1 over the whole delivery) and the raw ``line``.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,7 +15,10 @@ from nearsay.functions.csv import field_value, raw_fields, record_problem
 from nearsay.functions.numbers import decimal_number, whole_number
 from nearsay.operators.frames import other_columns, with_costly_column
 from nearsay.operators.joins import lookup_join
-from nearsay.scratch import materialize
+from nearsay.scratch import materialize, store
+from nearsay.sources.sinks import BadLinesError
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -29,8 +33,14 @@ class Layout:
         return record_problem(F.col("line"), len(self.header))
 
     def as_found_at(self, spark: SparkSession, path: str) -> "Layout":
-        """The layout of files that have the same columns in another order or among others."""
-        return replace(self, header=read_raw_csv(spark, path).columns)
+        """The layout of files that share a header with these columns in another order or among others."""
+        header = read_raw_csv(spark, path).columns
+        missing = [name for name in self.columns if name not in header]
+        if len(missing) == len(self.columns):
+            raise BadLinesError(f"the header at {path} has none of the columns {missing}")
+        if missing:
+            _log.warning("the header at %s lacks the columns %s, which will be null", path, missing)
+        return replace(self, header=header)
 
 
 # The header fields of the two exports, in file order, with the column names used for them here.
@@ -62,7 +72,7 @@ def read_raw_csv(spark: SparkSession, path: str, escape: str = '"', multiline: b
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as a table of numbered lines. Large files are still read in parallel splits.
 
-    A first pass counts the lines of each split, and only those counts are put in order.
+    The lines of each split are counted, and only those counts are put in order.
     """
     split = ["file_name", "split_start"]
     lines = spark.read.text(path).selectExpr(
@@ -71,6 +81,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS tick",
         "value AS line",
     )
+    # Splits depend on the number of executors, so a second scan might cut the files differently.
+    lines = store(lines)
     sizes = lines.groupBy(*split).agg(F.expr("count(*) AS n"), F.expr("max(tick) AS last_tick"))
     offsets = sizes.selectExpr(
         *split,

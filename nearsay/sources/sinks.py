@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,9 +49,7 @@ def write_result(
 
 def quarantine(bad_lines: DataFrame, path: str, strict: bool = False) -> None:
     """Write the lines that a job cannot read. If there are any, warn, or stop a ``strict`` run."""
-    seen = Observation()
-    bad_lines.observe(seen, F.expr("count(*) AS lines")).write.parquet(path)
-    if count := seen.get.get("lines"):
+    if count := write_result(bad_lines, path).count():
         message = f"{count} unreadable lines are listed in {path}"
         if strict:
             raise BadLinesError(message)

@@ -12,7 +12,7 @@ from nearsay.operators import records
 from nearsay.sources import csv_files
 from nearsay.sources.csv_files import Layout
 from nearsay.sources.people_files import parse_people, read_lines, read_people, write_people
-from nearsay.sources.sinks import write_result
+from nearsay.sources.sinks import BadLinesError, write_result
 from nearsay.sources.tables import SCHEMAS
 from nearsay.sources.word_vectors import read_word_vectors, write_word_vectors
 from tests.helpers import assert_rows, frame, rows
@@ -102,18 +102,27 @@ def test_files_without_header_or_without_records_are_summarised(spark):
     assert rows(summary) == [("empty", True, 0, 0, 0, 0), ("headless", False, 3, 1, 1, 1), ("other", False, 0, 0, 0, 0)]
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+def test_lines_are_numbered_across_splits_even_if_those_change_before_the_lines_are_read(spark, tmp_path):
     for name in ("a.csv", "b c.csv"):
         (tmp_path / name).write_text("".join(f"{name} {number}\r\n" for number in range(1, 401)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        lines = rows(csv_files.read_numbered_lines(spark, str(tmp_path)).where("line_no > 1").drop("file_name"))
+        table = csv_files.read_numbered_lines(spark, str(tmp_path))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    lines = rows(table.where("line_no > 1").drop("file_name"))
     files = enumerate(("a.csv", "b c.csv"))
     assert lines == [(400 * i + number, number, f"{name} {number}") for i, name in files for number in range(2, 401)]
 
 
+def test_a_header_is_refused_without_any_known_column_and_reported_without_some(spark, tmp_path, caplog):
+    (tmp_path / "other.csv").write_text("B,C\n")
+    assert PAIR.as_found_at(spark, str(tmp_path)).header == ["B", "C"]
+    assert "['A']" in caplog.text
+    with pytest.raises(BadLinesError, match="header"):
+        csv_files.BOOKS.as_found_at(spark, str(tmp_path))
+
+
 def test_the_lenient_readers_undouble_quotes_and_can_span_lines(spark, tmp_path):
     path = tmp_path / "reviews.csv"
     path.write_text('review/score,review/text\n4.0,"He said ""wow"", twice"\n5,""\n3,"two\nlines"\n')
