@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.numbers import fixed_point
+from nearsay.operators.frames import over_all_cores
 from nearsay.operators.joins import lookup_join
 from nearsay.operators.text.entities import mention_table, with_mentions
 from nearsay.operators.text.features import Tagger, feature_table, previous_label
@@ -36,7 +37,7 @@ def fit_tagger(documents: DataFrame, tagger: Tagger, smoothing: float = 0.3) ->
     """
     sentences = by_sentence(documents, "tokens", "label", *(["pos"] if tagger.uses_pos else []))
     # Copies count once, so that a much repeated sentence does not set the tags' overall distribution.
-    distinct = sentences.drop(*SENTENCE_KEY).distinct()
+    distinct = over_all_cores(sentences.drop(*SENTENCE_KEY).distinct(), "tokens", "label")
     pairs = feature_table(distinct, tagger).groupBy("feature", F.expr("label[tok_idx] AS tag"))
     counts = materialize(pairs.count())
 
