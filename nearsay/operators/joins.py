@@ -37,9 +37,6 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """Join without shuffling ``facts`` if ``lookup`` proves small, and with salted keys if not."""
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    if facts.isStreaming:
-        # The keys of a stream cannot be counted ahead, but its batch size bounds the rows of any key.
-        return facts.join(lookup, list(on), how)
     return salted_join(facts, lookup, on, how)
 
 

@@ -1,7 +1,5 @@
 """Results that follow arriving reviews. None has a watermark: a review counts however late it is."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +13,9 @@ from nearsay.operators.text.sentiment import document_sentiment
 from nearsay.sources.versioned import TotalsTable, UpsertTable, VersionedTable
 from nearsay.streaming.live import LiveTable
 
+_USER_CATEGORY_TOTALS = (
+    "user_id string, categories string, n_reviews bigint, score_sum double, n_prices bigint, price_sum double"
+)
 _MONTHS = "month date, n_positive bigint, n_negative bigint, n_unlabelled bigint"
 _ANNOTATIONS = "review_id bigint, sentiment_result string, entities_result string, pos_result string"
 
@@ -22,14 +23,24 @@ _ANNOTATIONS = "review_id bigint, sentiment_result string, entities_result strin
 def track_score_stats(reviews: DataFrame, output: str) -> LiveTable:
     """Keep the statistics per score of the well-scored reviews in ``score_stats``."""
     changes = stats.score_stats(stats.qualifying_reviews(reviews))
-    return _upserted(changes, ["score"], output, "score_stats")
+    table = UpsertTable(reviews.sparkSession, f"{output}/score_stats", changes.schema, ["score"])
+    # A repeated batch is not skipped: upserting it again does no harm, and it must run to rebuild its state.
+    return LiveTable(changes, lambda changed, _: table.merge(changed), table.read, output, "update")
 
 
 def track_user_category_stats(reviews: DataFrame, books: DataFrame, output: str) -> LiveTable:
-    """Join arriving reviews with the fixed ``books``, and upsert the groups that change into ``totals``."""
-    changes = stats.user_category_totals(stats.qualifying_reviews(reviews), books)
-    totals = _upserted(changes, ["user_id", "categories"], output, "totals")
-    return replace(totals, read=lambda: stats.user_category_means(totals.read()))
+    """Join arriving reviews with the fixed ``books``, and merge the groups that they change into ``totals``.
+
+    Each batch is joined as a table of its own, so that a title with most of its reviews can be salted.
+    """
+    schema = StructType.fromDDL(_USER_CATEGORY_TOTALS)
+    table = TotalsTable(reviews.sparkSession, f"{output}/totals", schema, ["user_id", "categories"])
+
+    def add_totals(kept: DataFrame, label: str) -> None:
+        table.merge(stats.user_category_totals(kept, books), label)
+
+    arriving = stats.qualifying_reviews(reviews).select("title", "user_id", "score", "price")
+    return LiveTable(arriving, add_totals, lambda: stats.user_category_means(table.read()), output)
 
 
 def track_monthly_sentiment(reviews: DataFrame, sentiment_weights: DataFrame, output: str) -> LiveTable:
@@ -54,12 +65,6 @@ def annotate_arrivals(reviews: DataFrame, models: Models, output: str) -> LiveTa
     return LiveTable(to_documents(reviews, "review_id"), append_annotations, table.read, output)
 
 
-def _upserted(aggregate: DataFrame, keys: list[str], output: str, name: str) -> LiveTable:
-    """Upsert the groups that each batch changes. A repeated batch does no harm, and must run to rebuild its state."""
-    table = UpsertTable(aggregate.sparkSession, f"{output}/{name}", aggregate.schema, keys)
-    return LiveTable(aggregate, lambda changes, _: table.merge(changes), table.read, output, "update")
-
-
 def _spread(documents: DataFrame) -> DataFrame:
     """A batch is often a few files, whose texts would otherwise keep only a few cores busy."""
     return over_all_cores(documents, "doc_id")
