@@ -1,5 +1,7 @@
 """Jobs on deliveries of review and book CSV files. Inputs named ``*lines`` are tables of numbered lines."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +68,9 @@ def merge_books(lines: DataFrame, output: str, initial: DataFrame | None = None,
     """Merge delivered books by title into the stored table ``books``, which starts as ``initial``.
 
     A title's last line wins. Until the merge is complete, readers see the table as it was before.
+    Each run lists the lines that it cannot read in a folder of its own under ``quarantine``.
     """
+    quarantine(bad_records(body_of(lines), layout), f"{output}/quarantine/{uuid.uuid4().hex}")
     books = VersionedTable(lines.sparkSession, f"{output}/books", f"{SCHEMAS['book_details']}, change string")
     if initial is not None and not len(books):
         books.replace(initial.withColumn("change", F.lit("kept")))

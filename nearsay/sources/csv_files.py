@@ -81,8 +81,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS tick",
         "value AS line",
     )
-    # Splits depend on the number of executors, so a second scan might cut the files differently.
-    lines = store(lines)
+    # Unless this is set, splits follow the number of executors, and a second scan might cut the files differently.
+    if not spark.conf.get("spark.sql.files.minPartitionNum", None):
+        lines = store(lines)
     sizes = lines.groupBy(*split).agg(F.expr("count(*) AS n"), F.expr("max(tick) AS last_tick"))
     offsets = sizes.selectExpr(
         *split,

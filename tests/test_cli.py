@@ -101,6 +101,7 @@ def test_a_stored_network_tags_csv_files(spark, files, small_data_dir, tmp_path,
 
 
 def test_a_strict_run_stops_and_says_where_the_bad_lines_are(spark, tmp_path, output):
+    # A made-up person, and a line cut short on purpose.
     (tmp_path / "flagged.txt").write_text("1,0,0,Ann,30,ann@example.com,yes\n2,0\n")
     with pytest.raises(SystemExit, match="1 unreadable"):
         run("handshake-counts", "--strict", handshake=tmp_path / "flagged.txt", output=output)

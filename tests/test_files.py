@@ -9,6 +9,7 @@ from nearsay.jobs import deliveries
 from nearsay.jobs import people as people_jobs
 from nearsay.jobs.reviews import export_reviews
 from nearsay.operators import records
+from nearsay.settings import Setting
 from nearsay.sources import csv_files
 from nearsay.sources.csv_files import Layout
 from nearsay.sources.people_files import parse_people, read_lines, read_people, write_people
@@ -115,6 +116,16 @@ def test_lines_are_numbered_across_splits_even_if_those_change_before_the_lines_
     assert lines == [(400 * i + number, number, f"{name} {number}") for i, name in files for number in range(2, 401)]
 
 
+def test_lines_are_numbered_without_a_copy_if_the_splits_are_fixed(spark, tmp_path, configure):
+    (tmp_path / "a.csv").write_text("".join(f"{number}\n" for number in range(1, 1001)))
+    configure(Setting("spark.sql.files.minPartitionNum", 0), 4)
+    configure(Setting("spark.sql.files.maxPartitionBytes", 0), 500)
+    table = csv_files.read_numbered_lines(spark, str(tmp_path))
+    assert [name.rpartition("/")[2] for name in table.inputFiles()] == ["a.csv"]
+    sevens = table.where("line LIKE '%7'").select("line_id", "line_no", "line")
+    assert rows(sevens) == [(number, number, str(number)) for number in range(7, 1001, 10)]
+
+
 def test_a_header_is_refused_without_any_known_column_and_reported_without_some(spark, tmp_path, caplog):
     (tmp_path / "other.csv").write_text("B,C\n")
     assert PAIR.as_found_at(spark, str(tmp_path)).header == ["B", "C"]
@@ -150,11 +161,12 @@ def test_a_result_reads_back_and_is_never_overwritten(spark, output, file_format
 
 def test_merging_the_same_books_again_changes_no_book(spark, output):
     stored = frame(spark, SCHEMAS["book_details"], [("A", "x", None, None), ("B", "y", None, None)])
-    lines = numbered(spark, books=[",".join(csv_files.BOOKS.header), "A,old,1,c", "A,new,,", "C,z,2,d", ",z,3,e"])
+    lines = numbered(spark, books=[",".join(csv_files.BOOKS.header), "A,old,1,c", "A,new,,", "C,z,2,d", ",z,3,e", "B"])
     first, second = (rows(deliveries.merge_books(lines, output, stored)) for _ in range(2))
     books = [("A", "new", None, None), ("B", "y", None, None), ("C", "z", "2", "d")]
     assert [row[-1] for row in first] == ["updated", "kept", "inserted"]
     assert [row[:-1] for row in first] == [row[:-1] for row in second] == books
+    assert rows(spark.read.parquet(f"{output}/quarantine/*").select("line")) == [("B",), ("B",)]
 
 
 @pytest.mark.parametrize(
