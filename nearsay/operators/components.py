@@ -35,6 +35,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup_join(roots, components, ["root"]).select("id", "component", "size")
 
 
+def local_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task: for nodes numbered from 0, the smallest one that the edges ``a``-``b`` connect each to."""
+    root = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(higher := root[root], root):
+            root = higher
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    return root
+
+
 def _roots(edges: DataFrame) -> DataFrame:
     """Map each node ``id`` to a ``root`` that it shares with exactly the nodes of its component."""
     per_task = ROWS_PER_TASK.of(edges)
@@ -88,12 +100,4 @@ def _contract(edges: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks)
     nodes = ends.dictionary.take(by_rank)
     a, b = np.argsort(by_rank)[codes].reshape(2, -1)
-
-    root = np.arange(len(nodes))
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(higher := root[root], root):
-            root = higher
-        a, b = root[a], root[b]
-        a, b = a[a != b], b[a != b]
-    return pa.record_batch([nodes, nodes.take(root)], ["id", "root"])
+    return pa.record_batch([nodes, nodes.take(local_roots(len(nodes), a, b))], ["id", "root"])

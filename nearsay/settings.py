@@ -16,8 +16,8 @@ class Setting:
         return int(frame.sparkSession.conf.get(self.key, str(self.default)))
 
 
-# Largest table or model that is copied to every executor.
-BROADCAST_BYTES = Setting("spark.nearsay.broadcastBytes", 128 << 20)
+# Largest table or model that is copied to every executor. Building the copy takes several times as much memory.
+BROADCAST_BYTES = Setting("spark.nearsay.broadcastBytes", 32 << 20)
 
 # Rows that one task should handle at once: of a join key, of a graph, or of a bundle of tokens.
 ROWS_PER_TASK = Setting("spark.nearsay.rowsPerTask", 500_000)
