@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from nearsay.scratch import store
 
 # Working memory is some tens of times this, or of the largest row.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def with_computed(

@@ -2,7 +2,6 @@
 
 import os
 import unicodedata
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models
 
-# Per worker process; an entry takes about 150 bytes.
-_CACHED_WORDS = 600_000
-_CACHED_WORD_CHARS = 40
+from nearsay.llm.word_cache import WordCache, string_buffers
 
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
 
 # Each of these ends the pre-token before it: a space after anything but white space, the others after a letter.
 _SPACE, _AFTER_LETTER = ord(" "), b",.\n"
@@ -52,7 +49,8 @@ class Encoder:
         self._shared = spark.sparkContext.broadcast((tokenizer, {}, _token_strings(tokenizer, self.n_ids)))
 
         plain = all(not (t.lstrip or t.rstrip or t.single_word or set(t.content) & set(" ,.\n")) for t in added)
-        separable = self.encode(pa.array([_PROBE]))[0].as_py() == self.encode_whole(_PROBE).ids
+        in_parts, _ = self._encode_words(self._cut(pa.array([_PROBE]))[0].to_pylist())
+        separable = in_parts.tolist() == self.encode_whole(_PROBE).ids
         if not (isinstance(tokenizer.model, models.BPE) and plain and separable):
             raise ValueError(f"{path} is not a BPE tokenizer whose words can be encoded apart")
 
@@ -62,10 +60,13 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, as the library gives them."""
+        worker = self._shared.value[1]
+        if "cache" not in worker:
+            worker["cache"] = WordCache(self.n_ids)
         words, first_words = self._cut(texts)
-        words = words.dictionary_encode()
-        offsets, ids = _buffers(self._packed_ids(words.dictionary).take(words.indices))
-        return pa.ListArray.from_arrays(offsets[first_words] // 4, ids.view(np.int32))
+        ids, counts = worker["cache"].encode(words, self._encode_words)
+        offsets = np.append(0, np.cumsum(counts))[first_words]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included. Null and unknown ids are passed over."""
@@ -81,11 +82,11 @@ class Encoder:
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut the texts where no token can span the cut. Also returns the index of each text's first word."""
-        offsets, data = _buffers(texts)
+        offsets, data = string_buffers(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[2:] == _SPACE) + 2
         endings = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
-        is_cut[spaces[(data[spaces - 1] > _SPACE) & ~np.isin(endings, self._space_endings)]] = True
+        is_cut[spaces[(data[spaces - 1] > _SPACE) & ~np.isin(endings, self._space_endings, kind="table")]] = True
         after_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
         is_cut[1:-1] |= after_letter & np.logical_or.reduce([data[1:] == byte for byte in _AFTER_LETTER])
         is_cut[offsets] = True
@@ -93,31 +94,15 @@ class Encoder:
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return words, np.searchsorted(cuts, offsets)
 
-    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each word, as the bytes of 32-bit integers."""
-        tokenizer, cache, _ = self._shared.value
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(cache.get, words))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            indexes = missing[first : first + _WORDS_PER_CALL]
-            encoding = tokenizer.encode([words[i] for i in indexes], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(indexes) + 1))).tolist()
-            for index, start, end in zip(indexes, bounds, bounds[1:]):
-                packed[index] = ids[start:end]
-        cache.update((words[index], packed[index]) for index in missing if len(words[index]) <= _CACHED_WORD_CHARS)
-        if len(cache) > _CACHED_WORDS:
-            # Frequent words turn up early, so the latest entries are the least useful.
-            for word in list(islice(cache, _CACHED_WORDS * 3 // 4, None)):
-                del cache[word]
-        return pa.array(packed, pa.binary())
-
-
-def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets, from 0, and the bytes of a string or binary array."""
-    offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]
-    return offsets - offsets[0], np.frombuffer(values.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids for all words in a row, and how many each has."""
+        tokenizer, ids, counts = self._shared.value[0], [], np.zeros(len(words), np.int64)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            counts[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+        return np.array(ids, np.int64), counts
 
 
 def _space_endings() -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.llm.batches import unused_name, with_computed
-from nearsay.llm.words import Pieces, split_lines, split_words
+from nearsay.llm.words import Pieces, hash_rows, split_lines, split_words
 from nearsay.scratch import store
 
 MIN_WORDS = 20
@@ -183,14 +183,14 @@ def _count_repeated(words: Pieces) -> np.ndarray:
     n_windows = len(words.codes) - REPEAT_WINDOW + 1
     if n_windows < 2:
         return np.zeros(words.n_texts, np.int64)
-    owners = words.owners[:n_windows]
-    # A window that runs into the next text is made unlike any other.
-    scope = np.where(owners == words.owners[REPEAT_WINDOW - 1 :], owners, -1 - np.arange(n_windows))
-    windows = np.empty((n_windows, REPEAT_WINDOW + 1), np.int32)
-    windows[:, 0], windows[:, 1:] = scope, sliding_window_view(words.codes, REPEAT_WINDOW)
-    keys = pa.Array.from_buffers(pa.binary(windows.strides[0]), n_windows, [None, pa.py_buffer(windows)])
-    kinds = keys.dictionary_encode().indices.to_numpy()
-    recurs, covered = np.bincount(kinds)[kinds] > 1, np.zeros(len(words.codes), bool)
-    for offset in range(REPEAT_WINDOW):
-        covered[offset : offset + n_windows] |= recurs
+    windows, owners = sliding_window_view(words.codes.view(np.uint32), REPEAT_WINDOW), words.owners[:n_windows]
+    hashes = hash_rows(windows) + owners
+    in_order, is_suspect = np.sort(hashes), np.zeros(8 * n_windows, bool)
+    is_suspect[in_order[1:][in_order[1:] == in_order[:-1]] % len(is_suspect)] = True
+    # Hashes only narrow the search. The suspects are compared word by word.
+    starts = np.flatnonzero(is_suspect[hashes % len(is_suspect)] & (owners == words.owners[REPEAT_WINDOW - 1 :]))
+    exact = np.column_stack([owners[starts].astype(np.uint32), windows[starts]]).tobytes()
+    keys = pa.Array.from_buffers(pa.binary(4 * REPEAT_WINDOW + 4), len(starts), [None, pa.py_buffer(exact)])
+    kinds, covered = keys.dictionary_encode().indices.to_numpy(), np.zeros(len(words.codes), bool)
+    covered[starts[np.bincount(kinds)[kinds] > 1, None] + np.arange(REPEAT_WINDOW)] = True
     return words.count(covered)

@@ -10,10 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from nearsay.llm.words import split_words
-
-# 2 ** 64 divided by the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+from nearsay.llm.words import hash_rows, split_words
 
 _SHINGLES_AT_ONCE = 512
 
@@ -26,11 +23,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
     distinct = words.distinct.view(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[words.codes]
-    windows = _hash_rows(sliding_window_view(np.pad(hashes, (0, width)), width))
+    windows = hash_rows(sliding_window_view(np.pad(hashes, (0, width)), width))
     sets, start = [], 0
     for n_words in words.count().tolist():
         if 0 < n_words < width:
-            found = _hash_rows(hashes[None, start : start + n_words])
+            found = hash_rows(hashes[None, start : start + n_words])
         else:
             found = np.sort(windows[start : start + max(n_words - width + 1, 0)])
         sets.append(np.append(found[:1], found[1:][found[1:] != found[:-1]]))
@@ -48,9 +45,13 @@ class CirculantMinHash:
 
     bands: int
     band_rows: int
-    universe: int = 1 << 22
+    universe_bits: int = 22
     seed: int = 0
 
+    @property
+    def universe(self) -> int:
+        return 1 << self.universe_bits
+
     @classmethod
     def for_similarity(cls, similarity: float, miss_rate: float, band_rows: int = 6) -> "CirculantMinHash":
         """With enough bands that at most ``miss_rate`` of the pairs of just this similarity share none."""
@@ -58,8 +59,7 @@ class CirculantMinHash:
         return cls(math.ceil(math.log(miss_rate) / math.log(band_misses)), band_rows)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
-        scatter, shifts = self._permutations
-        places = scatter[shingles % self.universe]
+        places, shifts = self.permute(shingles.astype(np.uint32) & self.universe - 1, 0), self._shifts
         least = np.full(shifts.shape[1], self.universe, np.uint32)
         for first in range(0, len(places), _SHINGLES_AT_ONCE):
             np.minimum(least, shifts[places[first : first + _SHINGLES_AT_ONCE]].min(axis=0), out=least)
@@ -69,33 +69,23 @@ class CirculantMinHash:
         """For each set, one hash per band, of the band's number and its coordinates."""
         bands = np.array([self.signature(shingles) for shingles in sets], np.uint64).reshape(-1, self.band_rows)
         numbers = np.tile(np.arange(self.bands, dtype=np.uint64), len(sets))
-        return _hash_rows(np.column_stack([numbers, bands])).reshape(len(sets), self.bands)
+        return hash_rows(np.column_stack([numbers, bands])).reshape(len(sets), self.bands)
+
+    @cached_property
+    def _shifts(self) -> np.ndarray:
+        """Row i holds the values of the second permutation from place i onwards."""
+        second, length = self.permute(np.arange(self.universe, dtype=np.uint32), 1), self.bands * self.band_rows
+        return sliding_window_view(np.pad(second, (0, length), "wrap"), length)
 
     @cached_property
-    def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
-        random = np.random.default_rng(self.seed)
-        scatter, shifted = (_permutation(self.universe, random) for _ in range(2))
-        length = self.bands * self.band_rows
-        return scatter, sliding_window_view(np.pad(shifted, (0, length), "wrap"), length)
-
-
-def _permutation(size: int, random: np.random.Generator) -> np.ndarray:
-    """A pseudo-random order of the numbers below a power of two, from steps that can each be undone."""
-    if size < 4 or size & (size - 1):
-        raise ValueError("the universe must be a power of two, and at least 4")
-    values = np.arange(size, dtype=np.uint32)
-    for factor, offset in random.integers(size, size=(4, 2), dtype=np.uint32):
-        values *= factor | 1
-        values += offset
-        values &= size - 1
-        values ^= values >> size.bit_length() // 2
-    return values
-
-
-def _hash_rows(rows: np.ndarray) -> np.ndarray:
-    hashes = np.full(len(rows), rows.shape[1], np.uint64)
-    for column in rows.T:
-        hashes ^= column
-        hashes *= _MULTIPLIER
-        hashes ^= hashes >> 32
-    return hashes.view(np.int64)
+    def _steps(self) -> list:
+        return np.random.default_rng(self.seed).integers(self.universe, size=(2, 4, 2)).tolist()
+
+    def permute(self, places: np.ndarray, which: int) -> np.ndarray:
+        """Apply pseudo-random permutation 0 or 1 in place, by steps that can each be undone."""
+        for factor, offset in self._steps[which]:
+            places *= factor | 1
+            places += offset
+            places &= self.universe - 1
+            places ^= places >> (self.universe_bits + 1) // 2
+        return places

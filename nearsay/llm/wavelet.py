@@ -4,6 +4,8 @@ Plane 0 holds the highest bit of every value. Each later plane holds the next bi
 bit before. Rank and select on the planes then lead from a position to its value and back.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _WORD_BITS = 64
@@ -12,6 +14,9 @@ _WORD_BITS = 64
 _BLOCK_WORDS = 8
 _BLOCK_BITS = _BLOCK_WORDS * _WORD_BITS
 
+# Values are sorted in stretches that fit the processor's cache.
+_STRETCH = 1 << 14
+
 
 class BitPlane:
     """A bit vector with rank and select. ``ranks`` holds the number of ones before each block."""
@@ -28,8 +33,15 @@ class BitPlane:
         ones = np.bitwise_count(blocks).sum(axis=1)
         return cls(blocks, (np.cumsum(ones) - ones).astype("<u4"), len(bits))
 
-    def bits(self) -> np.ndarray:
-        return np.unpackbits(self.blocks.view(np.uint8), count=self.length, bitorder="little").view(bool)
+    def moves(self) -> Iterator[tuple[int, np.ndarray, slice]]:
+        """The stable sort by this plane in parts: a start, offsets from it, and where their values go."""
+        bits = np.unpackbits(self.blocks.view(np.uint8), count=self.length, bitorder="little").view(bool)
+        ends = [0, self.zeros]
+        for start in range(0, self.length, _STRETCH):
+            ones = bits[start : start + _STRETCH]
+            for bit, (offsets,) in enumerate([(~ones).nonzero(), ones.nonzero()]):
+                yield start, offsets, slice(ends[bit], ends[bit] + len(offsets))
+                ends[bit] += len(offsets)
 
     def at(self, positions: np.ndarray) -> np.ndarray:
         return self.blocks.view(np.uint8).ravel()[positions >> 3] >> (positions & 7) & 1
@@ -67,9 +79,10 @@ class WaveletMatrix:
     def of(cls, values: np.ndarray, n_bits: int) -> "WaveletMatrix":
         planes, values = [], values.astype(_unsigned(n_bits))
         for shift in reversed(range(n_bits)):
-            bits = (values & (1 << shift)).astype(bool)
-            planes.append(BitPlane.of(bits))
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
+            planes.append(BitPlane.of(values & 1 << shift != 0))
+            above, values = values, np.empty_like(values)
+            for start, offsets, below in planes[-1].moves():
+                above[start:].take(offsets, out=values[below], mode="clip")
         return cls(planes)
 
     @classmethod
@@ -87,9 +100,10 @@ class WaveletMatrix:
         """The whole sequence, by undoing the sorts from the last plane up."""
         values = np.zeros(self._length, _unsigned(len(self._planes)))
         for shift, plane in enumerate(reversed(self._planes)):
-            bits, above = plane.bits(), np.empty_like(values)
-            above[np.flatnonzero(~bits)] = values[: plane.zeros]
-            above[np.flatnonzero(bits)] = values[plane.zeros :] | 1 << shift
+            values[plane.zeros :] |= 1 << shift
+            above = np.empty_like(values)
+            for start, offsets, below in plane.moves():
+                above[start:][offsets] = values[below]
             values = above
         return values
 

@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# 2 ** 64 divided by the golden ratio.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Pieces(NamedTuple):
     """The words or lines of several texts, in order. Equal pieces have equal codes."""
@@ -39,6 +42,16 @@ def split_lines(texts: pa.Array) -> Pieces:
     return _pieces(parts, pc.match_substring_regex(parts.flatten(), WORD))
 
 
+def hash_rows(rows: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of unsigned numbers, such as the words of a window."""
+    hashes = np.full(len(rows), rows.shape[1], np.uint64)
+    for column in rows.T:
+        hashes ^= column
+        hashes *= _MULTIPLIER
+        hashes ^= hashes >> 32
+    return hashes.view(np.int64)
+
+
 def _pieces(parts: pa.ListArray, wanted: pa.Array) -> Pieces:
     encoded = parts.flatten().filter(wanted).dictionary_encode()
     owners = pc.list_parent_indices(parts).filter(wanted)
