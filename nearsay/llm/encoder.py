@@ -1,7 +1,9 @@
 """A BPE tokenizer for use in tasks, which spares the library the words that it has seen before."""
 
 import os
+import re
 import unicodedata
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +13,14 @@ from tokenizers import Tokenizer, models
 
 from nearsay.llm.word_cache import WordCache, string_buffers
 
-_WORDS_PER_CALL = 256
+# A word of Latin-1 letters is a single pre-token, which can go to the BPE model directly at a third of the cost.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_CHARACTERS = " " + "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
 
 # Each of these ends the pre-token before it: a space after anything but white space, the others after a letter.
 _SPACE, _AFTER_LETTER = ord(" "), b",.\n"
 
-_PROBE = "It's  a test,\nwith 12 345 numbers... and  Ünïcode! \n\n end.\n"
+_PROBE = "It's  a test,\nwith 12 345 numbers... and  Ünïcode! \n\n end.\n" + _PLAIN_CHARACTERS * 2
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -45,6 +49,7 @@ class Encoder:
         # How far before the end of a text a cut can move a pre-token boundary: a special string or a contraction.
         self.lookahead = max((len(token.content) for token in added), default=0) + 4
         self._space_endings = _space_endings()
+        self._spellings = {ord(character): _as_model_input(tokenizer, character) for character in _PLAIN_CHARACTERS}
         # A worker keeps a broadcast between tasks, and with it the words that it has encoded.
         self._shared = spark.sparkContext.broadcast((tokenizer, {}, _token_strings(tokenizer, self.n_ids)))
 
@@ -96,13 +101,20 @@ class Encoder:
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The library's ids for all words in a row, and how many each has."""
-        tokenizer, ids, counts = self._shared.value[0], [], np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-        return np.array(ids, np.int64), counts
+        tokenize = self._shared.value[0].model.tokenize
+        ids = [
+            [token.id for token in tokenize(word.translate(self._spellings))]
+            if _PLAIN_WORD.fullmatch(word)
+            else self.encode_whole(word).ids
+            for word in words
+        ]
+        return np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64)
+
+
+def _as_model_input(tokenizer: Tokenizer, text: str) -> str:
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else [(text, None)]
+    return "".join(part for part, _ in parts)
 
 
 def _space_endings() -> np.ndarray:
