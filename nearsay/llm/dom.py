@@ -96,6 +96,10 @@ class _Parser(HTMLParser):
         """Line numbers are of no use here, and cost a pass over the text."""
         return end
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Like a browser, read ``<![`` as the start of a comment. The base class raises an error on most of them."""
+        return self.parse_bogus_comment(start, report)
+
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_hidden:
             self._pieces.append(data)

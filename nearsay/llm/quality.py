@@ -34,7 +34,7 @@ STOP_WORDS = """
 
 SIGNALS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words",
-    "n_stop_words", "n_plain_words", "n_upper_words", "n_letterless_words", "n_letters", "n_sentence_ends",
+    "n_stop_words", "n_plain_words", "n_upper_words", "n_letterless_words", "n_letters", "n_sentence_ends", "n_stutters",
 )
 
 _PLAIN_WORD = r"""^[("'“‘«¿¡]?\pL[\pL\pM'’-]*[)"'”’»]?[.,;:!?]?[)"'”’»]?$"""
@@ -65,6 +65,7 @@ RULES = {
     "word_length": Rule(bad="{word_chars} NOT BETWEEN 3 * {n_words} AND 10 * {n_words}"),
     "letterless_words": Rule(bad="{n_letterless_words} > 0.2 * {n_words}"),
     "shouting": Rule(bad="{n_upper_words} > 0.4 * {n_words}"),
+    "stutter": Rule(bad="{n_stutters} > 0.25 * {n_words}"),
     "repeated_lines": Rule(bad="{n_dup_lines} > 0.3 * {n_lines}"),
     "repeated_passages": Rule(bad="{n_repeat_words} > 0.2 * {n_words}"),
     "vocabulary": Rule(bad="{n_distinct_words} < 2 * sqrt({n_words})"),
@@ -155,6 +156,9 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     words, lines = split_words(texts), split_lines(texts)
     distinct = words.distinct
     letters = pc.utf8_length(pc.replace_substring_regex(distinct, r"[^\pL\pM]+", ""))
+    # A word that merely repeats the one before it is no sign of prose.
+    fresh = np.diff(words.owners << 32 | words.codes, prepend=-1) != 0
+    prose = words._replace(codes=words.codes[fresh], owners=words.owners[fresh])
     values = {
         "n_words": words.count(),
         "word_chars": words.total(pc.utf8_length(distinct)),
@@ -163,12 +167,13 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         "n_repeat_words": _count_repeated(words),
         "n_lines": lines.count(),
         "n_distinct_words": _count_distinct(words),
-        "n_stop_words": words.total(pc.is_in(distinct, pa.array(STOP_WORDS))),
-        "n_plain_words": words.total(pc.match_substring_regex(distinct, _PLAIN_WORD)),
+        "n_stop_words": prose.total(pc.is_in(distinct, pa.array(STOP_WORDS))),
+        "n_plain_words": prose.total(pc.match_substring_regex(distinct, _PLAIN_WORD)),
         "n_upper_words": words.total(pc.utf8_is_upper(distinct)),
         "n_letterless_words": words.total(pc.equal(letters, 0)),
         "n_letters": words.total(letters),
-        "n_sentence_ends": words.total(pc.match_substring_regex(distinct, _SENTENCE_END)),
+        "n_sentence_ends": prose.total(pc.match_substring_regex(distinct, _SENTENCE_END)),
+        "n_stutters": words.count(~fresh),
     }
     return pa.StructArray.from_arrays([values[signal] for signal in SIGNALS], SIGNALS)
 
