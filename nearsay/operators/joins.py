@@ -1,14 +1,15 @@
 """Equi-joins that stay balanced when a single key holds much of the data."""
 
+import re
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from nearsay.operators.frames import stacked
-from nearsay.scratch import materialize
+from nearsay.scratch import materialize, store
 from nearsay.settings import BROADCAST_BYTES, ROWS_PER_TASK, SHUFFLE_PARTITIONS
 
 # Bounds the list of split keys, which is broadcast. A key that misses the list is joined unsplit,
@@ -20,12 +21,19 @@ _ROW_OVERHEAD_BYTES = 32
 
 _NARROW_BYTES = {"boolean": 1, "integer": 4, "float": 4}
 
+# Steps of a logical plan that cost more to repeat than their result costs to keep.
+_COSTLY_STEP = re.compile(r"^[ :+-]*(?:Aggregate|Join|Window|\w*(?:Arrow|Pandas|Python)\w*) ", re.MULTILINE)
+
+# A table that is looked up again and again, as by every batch of a stream, is measured once.
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def fits_broadcast(*frames: DataFrame) -> bool:
     """Measure the frames together against the broadcast limit. File sizes would understate repetitive data."""
-    sizes = stacked(frame.selectExpr(f"{_row_bytes(frame.schema)} AS bytes") for frame in frames)
-    ((total,),) = sizes.selectExpr("coalesce(sum(bytes), 0)").collect()
-    return total <= BROADCAST_BYTES.of(sizes)
+    for frame in frames:
+        if frame not in _measured:
+            ((_measured[frame],),) = frame.selectExpr(f"coalesce(sum({_row_bytes(frame.schema)}), 0)").collect()
+    return sum(_measured[frame] for frame in frames) <= BROADCAST_BYTES.of(frames[0])
 
 
 def collect_if_small(*frames: DataFrame) -> list[pa.Table] | None:
@@ -34,10 +42,14 @@ def collect_if_small(*frames: DataFrame) -> list[pa.Table] | None:
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join without shuffling ``facts`` if ``lookup`` proves small, and with salted keys if not."""
+    """Join without shuffling ``facts`` if ``lookup`` proves small, and with salted keys if not.
+
+    Choosing takes a pass of its own over a side, so a costly one is computed once and kept.
+    """
+    lookup = materialize(lookup) if _is_costly(lookup) else lookup
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how)
+    return salted_join(store(facts) if _is_costly(facts) else facts, lookup, on, how)
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,6 +68,10 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return dealt.join(copied, keys, how).drop("_left_part", "_right_part")
 
 
+def _is_costly(frame: DataFrame) -> bool:
+    return bool(_COSTLY_STEP.search(frame._jdf.queryExecution().optimizedPlan().treeString()))
+
+
 def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], split_right: bool) -> DataFrame:
     """The heaviest keys, with the number of parts into which each side deals their rows."""
     sides = left.selectExpr(*on, "1D AS _l", "0D AS _r").unionByName(right.selectExpr(*on, "0D AS _l", "1D AS _r"))

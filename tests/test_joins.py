@@ -35,6 +35,20 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, configur
     assert sum(sizes) == 30_000 and max(sizes) < 7_500
 
 
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_the_costly_sides_of_a_lookup_are_computed_once(spark, configure, limit):
+    configure(BROADCAST_BYTES, limit)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    facts, lookup = (spark.range(0, size, 1, 1).mapInArrow(counted, "id bigint") for size in (100, 10))
+    assert len(lookup_join(facts, lookup, ["id"]).collect()) == 10 and seen.value == 110
+
+
 def test_only_tables_within_the_limit_are_broadcast_or_collected(spark, configure):
     configure(BROADCAST_BYTES, 10_000)
     repetitive = spark.range(20).selectExpr("array(struct(repeat('x', 400))) AS nested")
