@@ -201,3 +201,19 @@ def test_a_pile_is_counted_without_listing_its_billions_of_pairs(spark):
     people = spark.range(200_000).selectExpr("id", "1D AS x", "1D AS y")
     counts = neighbors.neighbor_counts(people, people.where("id < 50000"))
     assert rows(counts.groupBy("n_neighbors").count()) == [(199_999, 50_000)]
+
+
+def test_ids_that_stand_in_several_piles_are_counted_once(spark, configure):
+    configure(CROWD_SIZE, 8)
+    draw, piles = random.Random(3), [(5.0 * step, 0.0) for step in range(6)]
+    people = [(key, *pile) for key in range(80) for pile in draw.sample(piles, draw.randint(1, 3))]
+    people += [(key, draw.uniform(-5, 30), 3.0) for key in range(70, 85)]
+    anchors = draw.sample(people, 90)
+    met = Counter(person for person, _ in {(person[0], anchor[0]) for person, anchor in near_pairs(people, anchors)})
+    nearest = neighbors.nearest_anchor(frame(spark, POINTS, people), frame(spark, POINTS, anchors))
+    assert_rows(nearest.select("id", "n_anchors"), met.items())
+
+
+def test_a_million_ids_in_two_piles_are_counted_without_listing_pairs(spark):
+    people = spark.range(10**6).selectExpr("id", "inline(array(struct(1D, 1D), struct(-3D, -2D))) AS (x, y)")
+    assert rows(neighbors.anchor_reach(people, people.where("id % 10 = 0")).groupBy("n_people").count()) == [(999_999, 10**5)]
