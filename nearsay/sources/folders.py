@@ -1,7 +1,5 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can write to."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 
@@ -17,9 +15,9 @@ class Folder:
         """The number of entries whose name matches the glob ``pattern``."""
         return len(self._matching(pattern))
 
-    def names_from_last(self) -> Iterator[str]:
-        """The names of the entries in descending order, each fetched only when it is asked for."""
-        return (entry.getPath().getName() for entry in reversed(self._matching("*")))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The last parts of the paths that match the glob ``pattern``."""
+        return [entry.getPath().getName() for entry in self._matching(pattern)]
 
     def size(self) -> int:
         """The bytes of all files at or below the path, which may be a glob."""
@@ -30,6 +28,12 @@ class Folder:
         """Create an empty file, failing if it exists."""
         self._files.create(self._new_path(self._path, name), False).close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not yet in use."""
+        source, target = (self._new_path(self._path, child) for child in (name, new_name))
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"cannot rename {source.toString()} to {target.toString()}")
+
     def make_temporary(self, name: str) -> str:
         """Create a subfolder that is removed when the application ends, failing if it exists."""
         child = self._new_path(self._path, name)

@@ -1,14 +1,16 @@
 """Tables that change over time, kept as plain files that are written once and never altered.
 
-Every change goes to a new, numbered subfolder, and takes effect with the empty marker file
-``_commits/<subfolder>.<append or replace>.<digest of its label>``. A run that stops before its
-marker leaves the table as it was, and a change whose label already has a marker is skipped, so
-retries count nothing twice. A table has one writer at a time.
+Change n goes to a new subfolder, and takes effect with the empty marker file ``_commits/<n>/<subfolder>.<first>``.
+It stands in for the changes from ``first`` on: for itself if it appends, for all if it replaces. A run that stops
+before its marker leaves the table as it was, and a change whose label has taken effect is skipped, so retries
+count nothing twice. Markers are looked up and never listed. A table has one writer at a time.
 """
 
 import hashlib
+import logging
 import uuid
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,57 +20,84 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from nearsay.sources.folders import Folder
 from nearsay.sources.sinks import read_result, write_result
 
+_log = logging.getLogger(__name__)
 
-class VersionedTable:
-    """The rows of the latest ``replace`` together with those of every ``append`` since.
 
-    ``table.replace(table.read())`` compacts many appends. Only an empty table needs its ``schema``.
-    """
+class VersionedTable:
+    """The rows of the latest ``replace`` and of every ``append`` since. Only an empty table needs its ``schema``."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None, file_format: str = "parquet"
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._format = file_format
-        self._markers = Folder(spark, f"{path}/_commits")
+        self._folder = Folder(spark, path)
 
     def __len__(self) -> int:
         """The number of changes made so far."""
-        return self._markers.count()
+        beyond = 1
+        while self._marker(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, beyond - 1, key=lambda number: not self._marker(number))
 
     def live_folders(self) -> list[str]:
         """The subfolders that hold the current rows. The table's owner may delete the other numbered ones."""
-        folders = []
-        for marker in self._markers.names_from_last():
-            folder, kind, _ = marker.split(".")
-            folders.append(f"{self._path}/{folder}")
-            if kind == "replace":
-                break
-        return folders
+        return [path for path, _ in self._live()]
 
     def read(self) -> DataFrame:
         """The current rows, unaffected by later changes."""
         folders = self.live_folders()
         if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return read_result(self._spark, folders, self._schema, self._format)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add ``rows``, unless a change with this label has been made."""
-        self._commit(rows, "append", label)
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the whole table, unless a change with this label has been made."""
-        self._commit(rows, "replace", label)
-
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        folder = f"v{len(self):010d}-{uuid.uuid4().hex[:12]}"
-        digest = hashlib.sha256((label or folder).encode()).hexdigest()
-        if not self._markers.count(f"*.{digest}"):
-            write_result(rows, f"{self._path}/{folder}", self._format)
-            self._markers.touch(f"{folder}.{kind}.{digest}")
+        return read_result(self._spark, folders, self._schema)
+
+    def append(self, rows: DataFrame, label: str | None = None, checksum: int = 0) -> None:
+        """Add ``rows``, unless a change with this label has been made. It must then have had this ``checksum``."""
+        self._commit(rows, len(self), label, checksum)
+
+    def replace(self, rows: DataFrame, label: str | None = None, checksum: int = 0) -> None:
+        """Make ``rows`` the whole table, on the same terms as :meth:`append`."""
+        self._commit(rows, 0, label, checksum)
+
+    def compact(self, *order: str, fan_in: int = 8) -> None:
+        """Merge the latest subfolders into one, sorted by ``order``, once ``fan_in`` of them are of about one size.
+
+        Called after every append, it keeps both the live subfolders and the rewrites of a row logarithmic.
+        """
+        live = self._live()
+        spans = [len(changes) for _, changes in live]
+        ripe = [count for count in range(fan_in, len(live) + 1) if sum(spans[:count]) >= fan_in * spans[count - 1]]
+        if ripe:
+            merged = live[: ripe[-1]]
+            rows = read_result(self._spark, [path for path, _ in merged], self._schema)
+            self._commit(rows.orderBy(*order), merged[-1][1].start)
+
+    def _marker(self, number: int) -> str | None:
+        return next(iter(self._folder.names(f"_commits/{number}/*")), None)
+
+    def _live(self) -> list[tuple[str, range]]:
+        """From the latest back, each live subfolder with the changes that it stands for."""
+        live, end = [], len(self)
+        while end:
+            folder, first = self._marker(end - 1).split(".")
+            live.append((f"{self._path}/{folder}", range(int(first), end)))
+            end = int(first)
+        return live
+
+    def _commit(self, rows: DataFrame, first: int, label: str | None = None, checksum: int = 0) -> None:
+        number = len(self)
+        folder = f"v{number:010d}-{uuid.uuid4().hex[:12]}"
+        attempts = f"_labels/{hashlib.sha256((label or folder).encode()).hexdigest()}"
+        for attempt in self._folder.names(f"{attempts}/*"):
+            its_number, its_folder, its_checksum = attempt.split(".")
+            if (self._marker(int(its_number)) or "").startswith(its_folder):
+                if int(its_checksum) != checksum:
+                    raise ValueError(f"{self._path} has taken in other rows as {label!r}; give these a new name")
+                _log.warning("%s has taken in %r before, and skips it", self._path, label)
+                return
+        write_result(rows, f"{self._path}/{folder}")
+        if label:
+            self._folder.touch(f"{attempts}/{number}.{folder}.{checksum}")
+        self._folder.touch(f"_commits/{number}/{folder}.{first}")
 
 
 class KeyedTable(ABC):
@@ -92,13 +121,13 @@ class KeyedTable(ABC):
         rows = self._table.read()
         return (self._fold(rows) if len(self._table) > 1 else rows).drop("_version")
 
-    def merge(self, changes: DataFrame, label: str | None = None) -> None:
+    def merge(self, changes: DataFrame, label: str | None = None, checksum: int = 0) -> None:
         """Update known keys and insert new ones from one row per key; a repeated label is ignored."""
         changes = changes.withColumn("_version", F.lit(len(self._table)))
         if len(self._table.live_folders()) < self._fold_after:
-            self._table.append(changes, label)
+            self._table.append(changes, label, checksum)
         else:
-            self._table.replace(self._fold(self._table.read().unionByName(changes)), label)
+            self._table.replace(self._fold(self._table.read().unionByName(changes)), label, checksum)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in {*self._keys, "_version"}]

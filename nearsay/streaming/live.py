@@ -1,11 +1,14 @@
 """A result table together with the stream that keeps it current."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from nearsay.sources.folders import Folder
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -13,12 +16,14 @@ class LiveTable:
 
     Progress is kept in ``<output>/progress``. After a stop, Spark offers an unfinished batch again
     with the same rows and the same label, which the table recognises if it has taken them in.
+    Labels mean something only beside that progress, so the ``tables`` under ``output`` are tied to it.
     """
 
     stream: DataFrame
     apply: Callable[[DataFrame, str], None]
     read: Callable[[], DataFrame]
     output: str
+    tables: Sequence[str]
     mode: str = "append"
 
     def catch_up(self) -> DataFrame:
@@ -30,6 +35,22 @@ class LiveTable:
         """Keep taking in arrivals until the returned query is stopped."""
         return self._start(processingTime=interval)
 
+    def _claim_tables(self) -> None:
+        """Mark the progress and its tables with one id, and refuse to go on if one has outlived the other."""
+        folder = Folder(self.stream.sparkSession, self.output)
+        (identity,) = folder.names("progress/_stream/*") or [uuid.uuid4().hex]
+        for table in self.tables:
+            is_own = folder.names(f"{table}/_stream/*") == [identity]
+            if not is_own and (folder.count(f"{table}/*") or folder.count("progress/offsets/*")):
+                raise ValueError(
+                    f"{self.output}/{table} does not belong to the progress in {self.output}/progress; "
+                    "restore both, or start over in a new output folder"
+                )
+        for name in ("progress", *self.tables):
+            if not folder.count(f"{name}/_stream/*"):
+                folder.touch(f"{name}/_stream/{identity}")
+
     def _start(self, **trigger) -> StreamingQuery:
+        self._claim_tables()
         writer = self.stream.writeStream.outputMode(self.mode).option("checkpointLocation", f"{self.output}/progress")
         return writer.foreachBatch(lambda rows, number: self.apply(rows, f"batch-{number}")).trigger(**trigger).start()

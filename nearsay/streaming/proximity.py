@@ -1,13 +1,18 @@
-"""Proximity results that follow arriving positions. Each batch uses the crowd-proof batch operators."""
+"""Proximity results that follow arriving positions. Each batch uses the crowd-proof batch operators.
+
+Stored positions are kept in order of their tile, so that a batch reads only the files near its own rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.geometry import CONTACT_RADIUS
 from nearsay.operators.frames import stacked_by
+from nearsay.operators.joins import lookup_join
 from nearsay.operators.proximity.grid import Grid, as_points, located
 from nearsay.operators.proximity.neighbors import near_any, neighbor_counts
-from nearsay.scratch import materialize
+from nearsay.operators.proximity.tiles import in_tiles_around, with_tile
+from nearsay.scratch import materialize, store
 from nearsay.sources.versioned import TotalsTable, VersionedTable
 from nearsay.streaming.live import LiveTable
 
@@ -17,13 +22,18 @@ def alert_near_connected(
 ) -> LiveTable:
     """Append to ``alerts``, once, each arriving person who is near someone in the fixed table ``connected``."""
     alerts = VersionedTable(people.sparkSession, f"{output}/alerts", people.select("person_id").schema)
-    anchors = as_points(connected, "person_id")
+    grid = Grid(radius)
+    anchors = store(with_tile(grid, as_points(connected, "person_id")).orderBy("tile", "id"))
 
     def raise_alerts(arrivals: DataFrame, label: str) -> None:
-        near = near_any(arrivals, anchors, radius).toDF("person_id")
-        alerts.append(near.join(alerts.read(), "person_id", "left_anti"), label)
+        near = near_any(arrivals, in_tiles_around(grid, anchors, arrivals), radius).toDF("person_id")
+        if len(alerts):
+            near = materialize(near)
+            near = near.join(lookup_join(alerts.read(), near, ["person_id"], "left_semi"), "person_id", "left_anti")
+        alerts.append(near, label)
+        alerts.compact("person_id")
 
-    return LiveTable(as_points(people, "person_id"), raise_alerts, alerts.read, output)
+    return LiveTable(as_points(people, "person_id"), raise_alerts, alerts.read, output, ["alerts"])
 
 
 def track_neighbor_counts(
@@ -35,10 +45,10 @@ def track_neighbor_counts(
     positions are therefore kept in ``positions``: as a table, a crowd is spread over many tasks,
     where the state of a stream-stream join would hold it under one key.
     """
-    spark = people.sparkSession
+    spark, grid = people.sparkSession, Grid(radius)
     sides = {"person": people, "anchor": connected}
     stream = stacked_by("side", {side: located(as_points(rows, "person_id")) for side, rows in sides.items()})
-    positions = VersionedTable(spark, f"{output}/positions", stream.schema)
+    positions = VersionedTable(spark, f"{output}/positions", with_tile(grid, stream).schema)
     schema = stream.selectExpr("id AS anchor_id", "0L AS n_neighbors").schema
     counts = TotalsTable(spark, f"{output}/counts", schema, ["anchor_id"])
 
@@ -47,13 +57,14 @@ def track_neighbor_counts(
 
     def count_new_pairs(new: DataFrame, label: str) -> None:
         if len(positions):
-            earlier = materialize(Grid(radius).around(positions.read(), new))
+            earlier = materialize(grid.around(in_tiles_around(grid, positions.read(), new), new))
             parts = between(new, new.union(earlier)).union(between(earlier, new))
             added = parts.groupBy("anchor_id").agg(F.sum("n_neighbors").alias("n_neighbors"))
         else:
             added = between(new, new)
         # In this order, a repeated batch never finds its own rows among the earlier ones and counts them.
         counts.merge(added, label)
-        positions.append(new, label)
+        positions.append(with_tile(grid, new).sortWithinPartitions("tile"), label)
+        positions.compact("tile", "id")
 
-    return LiveTable(stream, count_new_pairs, counts.read, output)
+    return LiveTable(stream, count_new_pairs, counts.read, output, ["counts", "positions"])

@@ -25,7 +25,7 @@ def track_score_stats(reviews: DataFrame, output: str) -> LiveTable:
     changes = stats.score_stats(stats.qualifying_reviews(reviews))
     table = UpsertTable(reviews.sparkSession, f"{output}/score_stats", changes.schema, ["score"])
     # A repeated batch is not skipped: upserting it again does no harm, and it must run to rebuild its state.
-    return LiveTable(changes, lambda changed, _: table.merge(changed), table.read, output, "update")
+    return LiveTable(changes, lambda changed, _: table.merge(changed), table.read, output, ["score_stats"], "update")
 
 
 def track_user_category_stats(reviews: DataFrame, books: DataFrame, output: str) -> LiveTable:
@@ -40,7 +40,7 @@ def track_user_category_stats(reviews: DataFrame, books: DataFrame, output: str)
         table.merge(stats.user_category_totals(kept, books), label)
 
     arriving = stats.qualifying_reviews(reviews).select("title", "user_id", "score", "price")
-    return LiveTable(arriving, add_totals, lambda: stats.user_category_means(table.read()), output)
+    return LiveTable(arriving, add_totals, lambda: stats.user_category_means(table.read()), output, ["totals"])
 
 
 def track_monthly_sentiment(reviews: DataFrame, sentiment_weights: DataFrame, output: str) -> LiveTable:
@@ -51,7 +51,7 @@ def track_monthly_sentiment(reviews: DataFrame, sentiment_weights: DataFrame, ou
         table.merge(sentiment_counts(document_sentiment(_spread(documents), sentiment_weights), "month"), label)
 
     dated = reviews.withColumn("month", F.trunc(F.to_date("reviewed_at"), "month"))
-    return LiveTable(to_documents(dated, "review_id", keep=("month",)), add_counts, table.read, output)
+    return LiveTable(to_documents(dated, "review_id", keep=("month",)), add_counts, table.read, output, ["months"])
 
 
 def annotate_arrivals(reviews: DataFrame, models: Models, output: str) -> LiveTable:
@@ -62,9 +62,10 @@ def annotate_arrivals(reviews: DataFrame, models: Models, output: str) -> LiveTa
         strings = results_as_strings(annotate(_spread(documents), models))
         table.append(strings.withColumnRenamed("doc_id", "review_id"), label)
 
-    return LiveTable(to_documents(reviews, "review_id"), append_annotations, table.read, output)
+    return LiveTable(to_documents(reviews, "review_id"), append_annotations, table.read, output, ["annotated"])
 
 
 def _spread(documents: DataFrame) -> DataFrame:
     """A batch is often a few files, whose texts would otherwise keep only a few cores busy."""
-    return over_all_cores(documents, "doc_id")
+    is_small = documents.rdd.getNumPartitions() < documents.sparkSession.sparkContext.defaultParallelism
+    return over_all_cores(documents, "doc_id") if is_small else documents

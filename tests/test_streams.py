@@ -1,16 +1,21 @@
 """Stored tables and streams over several batches, with stops at the worst moments."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
 from nearsay.jobs.reviews import merge_user_stats
+from nearsay.operators.proximity.grid import Grid
+from nearsay.operators.proximity.tiles import in_tiles_around, with_tile
 from nearsay.plans import proximity_sql, reviews_sql, streams_sql
 from nearsay.plans.inputs import read_models
+from nearsay.scratch import store
 from nearsay.sources.folders import Folder
 from nearsay.sources.tables import read_arrivals, read_table
 from nearsay.sources.versioned import TotalsTable, UpsertTable, VersionedTable
 from nearsay.streaming import proximity, reviews
-from tests.helpers import assert_matches_sql, frame, rows
+from tests.helpers import assert_matches_sql, frame, plan_of, rows
 
 PARTS = 3
 
@@ -74,9 +79,11 @@ def stop_at_commit(patch, taking_effect):
     touch = Folder.touch
 
     def failing(folder, name):
-        if taking_effect:
+        is_commit = name.startswith("_commits/")
+        if taking_effect or not is_commit:
             touch(folder, name)
-        raise OSError("stopped on purpose")
+        if is_commit:
+            raise OSError("stopped on purpose")
 
     patch.setattr(Folder, "touch", failing)
 
@@ -95,6 +102,45 @@ def test_a_stream_loses_and_repeats_nothing_across_stops(spark, small_data_dir,
     assert_matches_sql(result, FINAL_STATES[start], small_data_dir)
 
 
+@pytest.mark.parametrize("lost", ["progress", "totals"])
+def test_a_stream_refuses_to_go_on_without_its_progress_or_its_table(spark, small_data_dir, tmp_path, output, lost):
+    inbox = Inbox(spark, small_data_dir, tmp_path)
+    live = user_category_stats(inbox, output)
+    inbox.deliver(0)
+    live.catch_up()
+    Path(output, lost).rename(tmp_path / "elsewhere")
+    with pytest.raises(ValueError, match="does not belong"):
+        live.catch_up()
+
+
+def test_a_batch_reads_only_the_tiles_that_it_reaches(spark, capsys):
+    grid, points = Grid(6.0), spark.range(-50, 50).selectExpr("id", "id * 1000D - 2 AS x", "-1D AS y")
+    batch = frame(spark, "id bigint, x double, y double", [(99, 1.0, 1.0), (98, None, 0.0)])
+    tiled = store(with_tile(grid, points))
+    nearby = in_tiles_around(grid, tiled, batch)
+    assert "PushedFilters: [In(tile" in plan_of(nearby, capsys) and rows(nearby) == [(0, -2.0, -1.0)]
+    assert in_tiles_around(grid, tiled, batch.limit(0)).isEmpty()
+
+
+def test_compaction_keeps_few_folders_and_remembers_every_label(spark, output):
+    table = VersionedTable(spark, output, "id bigint")
+    for number in range(50):
+        table.append(spark.range(number, number + 1, 1, 1), f"batch-{number}")
+        table.compact("id")
+        assert len(table.live_folders()) <= 12
+    table.append(spark.range(1), "batch-0")
+    assert rows(table.read()) == [(number,) for number in range(50)]
+
+
+def test_a_repeated_delivery_is_logged_and_another_under_its_name_is_refused(spark, small_data_dir, output, caplog):
+    table = read_table(spark, small_data_dir, "book_reviews")
+    for _ in range(2):
+        merge_user_stats(table.where("review_id % 2 = 0"), output, "inbox")
+    assert "'inbox' before" in caplog.text
+    with pytest.raises(ValueError, match="new name"):
+        merge_user_stats(table, output, "inbox")
+
+
 def test_a_followed_stream_can_be_read_while_it_runs(spark, small_data_dir, tmp_path, output):
     inbox = Inbox(spark, small_data_dir, tmp_path)
     live = score_stats(inbox, output)
