@@ -38,16 +38,6 @@ def normalized(token: Column, lowercase: bool = False) -> Column:
     return F.lower(letters) if lowercase else letters
 
 
-def shape_of(token: Column) -> Column:
-    """``cap``, ``lower``, ``digit`` or ``punct``, by the first character."""
-    return (
-        F.when(token.rlike(r"\A\p{Lu}"), "cap")
-        .when(token.rlike(r"\A\p{L}"), "lower")
-        .when(token.rlike(r"\A\p{Nd}"), "digit")
-        .otherwise("punct")
-    )
-
-
 def mentions_of(tokens: Column, tags: Column) -> Column:
     """The mentions in one sentence, as structs of ``begin_idx``, ``end_idx``, ``label`` and ``entity``.
 

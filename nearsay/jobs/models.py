@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearsay.operators.frames import stacked
+from nearsay.operators.text.entities import with_mentions
 from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS, POS, Tagger
 from nearsay.operators.text.network import EntityNetwork
 from nearsay.operators.text.segments import token_table
@@ -46,12 +47,13 @@ def fit_entity_transitions(tagged_sentences: DataFrame, output: str) -> DataFram
     return write_result(taggers.fit_transitions(documents), table_path(output, "transitions"))
 
 
-def fit_taggers(tagged_sentences: DataFrame, output: str) -> DataFrame:
+def fit_taggers(tagged_sentences: DataFrame, output: str, word_vectors: DataFrame | None = None) -> DataFrame:
     """Write all three taggers, fitted to every usable sentence, as the table ``tag_weights``."""
     word_classes = taggers.labelled_documents(tagged_sentences, label="pos_tags")
     entities = taggers.labelled_documents(tagged_sentences, label="entity_tags", pos="pos_tags")
     lessons = [(word_classes, POS), (entities, ENTITIES), (entities, ENTITIES_WITHOUT_POS)]
-    return write_result(stacked(taggers.fit_tagger(*lesson) for lesson in lessons), table_path(output, "tag_weights"))
+    weights = stacked(taggers.fit_tagger(*lesson, word_vectors) for lesson in lessons)
+    return write_result(weights, table_path(output, "tag_weights"))
 
 
 def fit_entity_network(tagged_sentences: DataFrame, word_vectors: DataFrame, output: str) -> EntityNetwork:
@@ -79,6 +81,14 @@ def train_entity_tagger(tagged_sentences: DataFrame, output: str) -> DataFrame:
     return _train_tagger(documents, ENTITIES, output)
 
 
+def train_entity_network(tagged_sentences: DataFrame, word_vectors: DataFrame, output: str) -> DataFrame:
+    """Train and store ``entity_network``, and return how well it finds the held-out mentions of each type."""
+    training, held_out = _split(taggers.labelled_documents(tagged_sentences, label="entity_tags"))
+    network = fit_network(training, word_vectors)
+    network.save(f"{output}/entity_network")
+    return taggers.score_mentions(with_mentions(network.with_tags(held_out), "ner", "network"), ["network"])
+
+
 def _train_tagger(documents: DataFrame, tagger: Tagger, output: str) -> DataFrame:
     training, held_out = _split(documents)
     weights = write_result(taggers.fit_tagger(training, tagger), table_path(output, "tag_weights"))

@@ -2,11 +2,11 @@
 
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.functions.text import shape_of
-from nearsay.operators.text.scoring import END, START
+from nearsay.operators.text.scoring import END, START, shapes_of
 
 
 class Tagger(NamedTuple):
@@ -34,6 +34,11 @@ def feature_table(sentences: DataFrame, tagger: Tagger) -> DataFrame:
 
     The previous tag is taken from the list ``label``, and the part of speech from the list ``pos``.
     """
+
+    @F.arrow_udf("array<string>")
+    def shapes(tokens: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(tokens.offsets, pa.array(shapes_of(tokens.values), pa.string()))
+
     token, index = F.col("token"), F.col("tok_idx")
     values = {
         "bias": F.lit(""),
@@ -42,15 +47,16 @@ def feature_table(sentences: DataFrame, tagger: Tagger) -> DataFrame:
         "suf3=": F.right(F.lower(token), F.lit(3)),
         "prev=": F.coalesce(F.lower(F.get("tokens", index - 1)), F.lit(START)),
         "next=": F.coalesce(F.lower(F.get("tokens", index + 1)), F.lit(END)),
-        "shape=": shape_of(token),
+        "shape=": F.get("shapes", index),
     }
     if tagger.sequence:
-        values["midcap"] = F.when((index > 0) & (shape_of(token) == "cap"), "")
+        values["midcap"] = F.when((index > 0) & (F.get("shapes", index) == "cap"), "")
         values["from="] = previous_label()
     if tagger.uses_pos:
         values["pos="] = F.get("pos", index)
     features = F.array(*(F.concat(F.lit(kind), value) for kind, value in values.items()))
-    tokens = sentences.select("*", F.posexplode("tokens").alias("tok_idx", "token"))
+    shaped = sentences.withColumn("shapes", shapes("tokens"))
+    tokens = shaped.select("*", F.posexplode("tokens").alias("tok_idx", "token"))
     return tokens.withColumn("feature", F.explode(features)).dropna(subset="feature")
 
 

@@ -1,63 +1,127 @@
-"""Entity tags from a feed-forward neural network over each token and its two neighbours."""
+"""Entity tags from a feed-forward neural network over each token and its two neighbours.
 
+The network sees the vectors of those three words and of the token's ending, each with a few flags. Vectors know
+nothing of case, and for a name that has none, only its ending hints at its type.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearsay.operators.text.segments import TOKEN_KEY, by_sentence
-from nearsay.operators.text.vectors import embed_tokens
+from nearsay.operators.joins import collect_if_small, lookup_join
+from nearsay.operators.text.scoring import like_layer
+from nearsay.operators.text.segments import token_table
+from nearsay.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
-# Word vectors are cut down to this many principal components before the network sees them.
-COMPONENTS = 16
+# A word's ending stands among the vectors behind a space, which keeps it apart from all tokens.
+_ENDING_CHARS = 3
+WORD_AND_ENDING = f"array(word, concat(' ', right(word, {_ENDING_CHARS})))"
 
-# SQL for the entry of a word's ending among the vectors; the space keeps it apart from all tokens.
-ENDING = "concat(' ', right({}, 3))"
+_PLACES, _FLAGS = 4, 4
+_TOKENS_AT_ONCE = 8192
 
-# The network looks up the vector of each of these, and is told these facts about it. Vectors know
-# nothing of case, and for a name that has none, only its ending hints at its type.
-_LOOKUPS = ["get(tokens, tok_idx - 1)", "get(tokens, tok_idx + 1)", ENDING.format("token"), "token"]
-_FLAGS = ["token IS NULL", "known", r"token RLIKE r'\A\p{Lu}'", "token = upper(token)"]
 
-N_INPUTS = len(_LOOKUPS) * (COMPONENTS + len(_FLAGS))
+def n_inputs(components: int) -> int:
+    """The width of the first layer, for vectors of this length."""
+    return _PLACES * (components + _FLAGS)
 
 
 @dataclass(frozen=True)
 class EntityNetwork:
-    """A trained ``classifier`` with the shortened word ``vectors`` that it was trained on."""
+    """The shortened word ``vectors``, the ``tags``, and the ``layers`` and ``weights`` as Spark ML lays them out."""
 
     vectors: DataFrame
-    classifier: PipelineModel
+    tags: list[str]
+    layers: list[int]
+    weights: list[float]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "EntityNetwork":
         """Read what :meth:`save` wrote."""
-        return cls(spark.read.parquet(f"{path}/vectors"), PipelineModel.load(f"{path}/classifier"))
+        return cls(spark.read.parquet(f"{path}/vectors"), *spark.read.parquet(f"{path}/perceptron").first())
 
     def save(self, path: str) -> None:
         """Write the network to a new folder."""
         self.vectors.write.parquet(f"{path}/vectors")
-        self.classifier.save(f"{path}/classifier")
+        perceptron = pa.table({"tags": [self.tags], "layers": [self.layers], "weights": [self.weights]})
+        self.vectors.sparkSession.createDataFrame(perceptron).write.parquet(f"{path}/perceptron")
+
+    def with_tags(self, documents: DataFrame) -> DataFrame:
+        """Add the layer ``ner`` for the layer ``tokens``."""
+        tags, steps, rest = pa.array(self.tags), [], np.array(self.weights)
+        for width, next_width in zip(self.layers, self.layers[1:]):
+            matrix, bias, rest = np.split(rest, [width * next_width, (width + 1) * next_width])
+            steps.append((matrix.reshape(width, next_width), bias))
+
+        def best_tags(values: np.ndarray) -> pa.Array:
+            for matrix, bias in steps[:-1]:
+                values = (1 + np.tanh((values @ matrix + bias) / 2)) / 2
+            return tags.take((values @ steps[-1][0] + steps[-1][1]).argmax(axis=1))
+
+        return with_outputs(documents, self.vectors, self.layers[0] // _PLACES - _FLAGS, "ner", "string", best_tags)
 
     def tag(self, documents: DataFrame, *layers: str) -> DataFrame:
         """The token table of the documents and their further ``layers``, with each token's tag as ``ner``."""
-        tagged = self.classifier.transform(network_inputs(documents, self.vectors, *layers))
-        return tagged.select(*TOKEN_KEY, "token", *layers, "ner")
-
-
-def network_inputs(documents: DataFrame, vectors: DataFrame, *layers: str) -> DataFrame:
-    """The token table of the documents, with the network's inputs as the vector ``features``."""
-    positions = by_sentence(documents, "tokens", *layers).selectExpr("*", "posexplode(tokens) AS (tok_idx, token)")
-    window = F.array(*map(F.expr, _LOOKUPS))
-    values = [F.expr(f"{layer}[tok_idx] AS {layer}") for layer in layers]
-    rows = positions.select(*TOKEN_KEY, *values, window.alias("window"))
-
-    flags = F.array(*(F.expr(f"float(({flag}) IS TRUE)") for flag in _FLAGS))
-    parts = [f"inputs_{place}" for place in range(len(_LOOKUPS))]
-    # The token itself is looked up last, which leaves it in its column.
-    for place, part in enumerate(parts):
-        embedded = embed_tokens(rows.withColumn("token", F.col("window")[place]), vectors, dimensions=COMPONENTS)
-        rows = embedded.withColumn(part, F.concat("vector", flags)).drop("known", "vector")
-    return rows.select(*TOKEN_KEY, "token", *layers, array_to_vector(F.concat(*parts)).alias("features"))
+        return token_table(self.with_tags(documents), *layers, "ner")
+
+
+def with_outputs(
+    documents: DataFrame,
+    vectors: DataFrame,
+    components: int,
+    layer: str,
+    data_type: str,
+    output: Callable[[np.ndarray], pa.Array],
+) -> DataFrame:
+    """Add a ``layer`` with the ``output`` for each token's row of inputs.
+
+    Vectors that prove small are broadcast. Otherwise one join brings each document those of its own words.
+    """
+    words, collected = F.transform(F.flatten("tokens"), lambda token: F.lower(token)), collect_if_small(vectors)
+    shared = documents.sparkSession.sparkContext.broadcast(collected)
+    if collected is None:
+        wanted = documents.select("doc_id", F.explode(F.array_distinct(words)).alias("word"))
+        found = lookup_join(wanted.selectExpr("doc_id", f"explode({WORD_AND_ENDING}) AS word"), vectors, ["word"])
+        excerpts = found.groupBy("doc_id").agg(F.collect_list(F.struct("word", "vector")).alias("_vectors"))
+        documents = documents.join(excerpts, "doc_id", "left")
+
+    @F.arrow_udf(f"array<array<{data_type}>>")
+    def compute(*columns: pa.Array) -> pa.Array:
+        tokens, lowered, *own = columns
+        (table,) = shared.value or [pa.Table.from_struct_array(excerpt.flatten()) for excerpt in own]
+        return like_layer(tokens, pa.concat_arrays(map(output, _inputs(tokens, lowered.flatten(), table, components))))
+
+    arguments = ["tokens", words] if collected else ["tokens", words, "_vectors"]
+    # Declared non-deterministic only so that the optimizer never copies the call into a filter.
+    return documents.withColumn(layer, compute.asNondeterministic()(*arguments)).drop("_vectors")
+
+
+def _inputs(layer: pa.ListArray, lowered: pa.Array, table: pa.Table, components: int) -> Iterator[np.ndarray]:
+    """The rows of inputs of a layer's tokens, some at a time. Each distinct token is looked up once."""
+    tokens = layer.flatten().flatten().dictionary_encode()
+    codes, examples = tokens.indices.to_numpy(), np.empty(len(tokens.dictionary), np.int64)
+    examples[codes] = np.arange(len(codes))
+    words = lowered.take(examples)
+    endings = pc.binary_join_element_wise("", pc.utf8_slice_codeunits(words, -_ENDING_CHARS), " ")
+    vectors = np.pad(pc.list_flatten(table["vector"]).to_numpy().reshape(-1, components), ((0, 1), (0, 0)))
+
+    def described(keys: pa.Array, forms: pa.Array) -> np.ndarray:
+        """One row per key, and a last one for the void beyond the sentence."""
+        rows = pc.index_in(keys, table["word"]).fill_null(-1).to_numpy()
+        cases = pc.match_substring_regex(forms, r"^\p{Lu}"), pc.equal(forms, pc.utf8_upper(forms))
+        values = np.pad(np.column_stack([vectors[rows], rows >= 0, *cases]), ((0, 1), (0, 1)))
+        values[-1, -1] = 1
+        return values
+
+    of_word, of_ending = described(words, tokens.dictionary), described(endings, endings)
+    is_first = np.diff(pc.list_parent_indices(layer.flatten()).to_numpy(), prepend=-1) != 0
+    before, after = np.where(is_first, -1, np.roll(codes, 1)), np.where(np.roll(is_first, -1), -1, np.roll(codes, -1))
+    for some in np.array_split(np.arange(len(codes)), len(codes) // _TOKENS_AT_ONCE + 1):
+        yield np.hstack([of_word[before[some]], of_word[after[some]], of_ending[codes[some]], of_word[codes[some]]])

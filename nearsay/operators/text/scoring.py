@@ -58,6 +58,24 @@ def tag_layers(models: list[dict], wanted: list[dict], tokens: pa.Array, pos: pa
     }
 
 
+def shapes_of(tokens: pa.Array) -> list[str]:
+    """``cap``, ``lower``, ``digit`` or ``punct`` for each token, by its first character."""
+    return [_SHAPES.get(token and unicodedata.category(token[0]), "punct") for token in _strings(tokens)]
+
+
+def total_weights(layer: pa.ListArray, weights: dict[str, int]) -> pa.ListArray:
+    """For each list of words in a layer, the sum of their weights; null for an empty list."""
+    lengths, words = layer.flatten().value_lengths().to_numpy(), layer.flatten().flatten().dictionary_encode()
+    each = np.array([weights.get(word) or 0 for word in _strings(words.dictionary)], np.int64)
+    running, ends = np.append(0, np.cumsum(each[words.indices.to_numpy()])), np.cumsum(lengths)
+    return _like(layer, pa.array(running[ends] - running[ends - lengths], mask=lengths == 0))
+
+
+def like_layer(layer: pa.ListArray, values: pa.Array) -> pa.ListArray:
+    """Nest one value per token by sentence and document, as the layer is."""
+    return _like(layer, _like(layer.flatten(), values))
+
+
 class TokenBatch:
     """A layer of tokens. Whatever depends on a token's text is worked out once per distinct token."""
 
@@ -82,7 +100,7 @@ class TokenBatch:
 
     def as_layer(self, tags: pa.DictionaryArray) -> pa.ListArray:
         """One tag per token, nested by sentence and document."""
-        return _like(self._layer, _like(self._sentences, tags.dictionary_decode()))
+        return like_layer(self._layer, tags.dictionary_decode())
 
     def as_mentions(self, tags: pa.DictionaryArray) -> pa.ListArray:
         """What ``functions.text.mentions_of`` makes of these tags, without sending all of them back for it."""
@@ -101,27 +119,11 @@ class TokenBatch:
         offsets = np.searchsorted(self._sentence[first], np.arange(len(self._lengths) + 1))
         return _like(self._layer, pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array()))
 
-    def evidence(self, weights: dict[str, int], per_sentence: bool) -> pa.ListArray:
-        """The total weight of the distinct words of each sentence or whole document; null if there are none."""
-        runs = pc.split_pattern_regex(self._distinct, r"\PL+")
-        words = pa.array([run.lower() or None for run in _strings(runs.flatten())], pa.string()).dictionary_encode()
-        # The last weight, of 0, is for the empty runs around whatever is no letter.
-        weight = np.array([*(weights.get(word, 0) for word in _strings(words.dictionary)), 0], np.int64)
-        found = _like(runs, words.indices.fill_null(-1)).take(self._codes)
-        codes, passage = found.flatten().to_numpy(), np.repeat(self._sentence, found.value_lengths())
-        if not per_sentence:
-            passage = _owners(self._layer.value_lengths().to_numpy())[passage]
-        totals = np.zeros(len(self._sentences if per_sentence else self._layer), np.int64)
-        holder, held = np.divmod(pc.unique((passage * len(weight) + codes)[weight[codes] != 0]).to_numpy(), len(weight))
-        np.add.at(totals, holder, weight[held])
-        sums = pa.array(totals, mask=np.bincount(passage[codes >= 0], minlength=len(totals)) == 0)
-        return _like(self._layer, sums) if per_sentence else pa.ListArray.from_arrays(np.arange(len(sums) + 1), sums)
-
     def _terms(self, model: dict, pos: pa.DictionaryArray | None) -> list[tuple[np.ndarray, ...]]:
         """Tables of weights, each with the row that every token takes from it."""
         tokens = _strings(self._distinct)
         words = [token.lower() for token in tokens]
-        shapes = [_SHAPES.get(token and unicodedata.category(token[0]), "punct") for token in tokens]
+        shapes = shapes_of(self._distinct)
         own = _weights(model, "", ["bias"]) + _weights(model, "word=", words) + _weights(model, "shape=", shapes)
         for size in (2, 3):
             own += _weights(model, f"suf{size}=", [word[-size:] for word in words])

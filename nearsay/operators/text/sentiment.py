@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nearsay.functions.text import distinct_words, list_in_order
 from nearsay.operators.frames import other_columns
 from nearsay.operators.joins import collect_if_small, lookup_join
-from nearsay.operators.text.scoring import TokenBatch
+from nearsay.operators.text.scoring import total_weights
 from nearsay.operators.text.segments import SENTENCE_KEY, sentence_table, with_sentences
 
 POSITIVE, NEGATIVE = "positive", "negative"
@@ -52,30 +52,31 @@ def with_sentiment(documents: DataFrame, weights: DataFrame, per_sentence: bool
     """From the layer ``tokens``, add ``sentiment_result``: the label of the document, or those of its sentences.
 
     A small model is applied in the tasks, so that the documents and their layers need not be
-    shuffled to meet their labels.
+    shuffled to meet their labels. Either way it is Spark that finds and lower-cases the words.
     """
+    passages = F.col("tokens") if per_sentence else F.array(F.flatten("tokens"))
+    words = F.transform(passages, lambda passage: distinct_words(F.array_join(passage, " ")))
     collected = collect_if_small(weights.select("word", "weight"))
     if collected is None:
-        weighed = _evidence_by_joins(documents, weights, per_sentence)
+        weighed = _evidence_by_joins(documents, words, weights)
     else:
-        weighed = _evidence_in_tasks(documents, *collected, per_sentence)
+        weighed = _evidence_in_tasks(documents, words, *collected)
     labels = F.array_compact(F.transform("_evidence", label_of))
     return weighed.withColumn("sentiment_result", F.coalesce(labels, F.array())).drop("_evidence")
 
 
-def _evidence_in_tasks(documents: DataFrame, weights: pa.Table, per_sentence: bool) -> DataFrame:
+def _evidence_in_tasks(documents: DataFrame, words: Column, weights: pa.Table) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(dict(zip(*weights.to_pydict().values())))
 
     @F.arrow_udf("array<bigint>")
-    def evidence(tokens: pa.Array) -> pa.Array:
-        return TokenBatch(tokens).evidence(shared.value, per_sentence)
+    def evidence(layer: pa.Array) -> pa.Array:
+        return total_weights(layer, shared.value)
 
-    return documents.withColumn("_evidence", evidence("tokens"))
+    return documents.withColumn("_evidence", evidence(words))
 
 
-def _evidence_by_joins(documents: DataFrame, weights: DataFrame, per_sentence: bool) -> DataFrame:
-    lists = F.col("tokens") if per_sentence else F.array(F.flatten("tokens"))
-    passages = documents.select("doc_id", F.posexplode_outer(lists).alias("position", "passage"))
-    weighed = weigh(passages, ["doc_id", "position"], distinct_words(F.array_join("passage", " ")), weights)
+def _evidence_by_joins(documents: DataFrame, words: Column, weights: DataFrame) -> DataFrame:
+    passages = documents.select("doc_id", F.posexplode_outer(words).alias("position", "words"))
+    weighed = weigh(passages, ["doc_id", "position"], F.col("words"), weights)
     evidence = weighed.groupBy("doc_id").agg(list_in_order("position", F.col("evidence")).alias("_evidence"))
     return documents.join(evidence, "doc_id", "left")

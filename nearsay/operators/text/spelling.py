@@ -7,13 +7,15 @@ character, if there is one. Ties go to the greater ``freq``, and then to the sma
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.text import is_word
-from nearsay.operators.joins import lookup_join
+from nearsay.operators.joins import collect_if_small, lookup_join
+from nearsay.operators.text.scoring import like_layer
 from nearsay.operators.text.segments import token_table
-from nearsay.scratch import materialize, store
+from nearsay.scratch import materialize
 
 
 def correct_spelling(tokens: DataFrame, dictionary: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -24,11 +26,33 @@ def correct_spelling(tokens: DataFrame, dictionary: DataFrame, max_edits: int =
 
 
 def with_corrections(documents: DataFrame, dictionary: DataFrame, max_edits: int = 1) -> DataFrame:
-    """Correct the layer ``tokens``. Only the few tokens that change are gathered again by document."""
-    unknown = store(_unknown(token_table(documents), dictionary))
-    corrections = _corrections(unknown.select("token").distinct(), dictionary, max_edits)
+    """Correct the layer ``tokens``. Each distinct token is looked up once.
+
+    If the corrections prove small, they are applied where the documents are, and no text is shuffled.
+    """
+    tokens = documents.select(F.explode(F.flatten("tokens")).alias("token")).distinct()
+    corrections = _corrections(_unknown(tokens, dictionary), dictionary, max_edits)
+    collected = collect_if_small(corrections)
+    return _correct_by_joins(documents, corrections) if collected is None else _correct_in_tasks(documents, *collected)
+
+
+def _correct_in_tasks(documents: DataFrame, corrections: pa.Table) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(dict(zip(*corrections.to_pydict().values())))
+
+    @F.arrow_udf("array<array<string>>")
+    def correct(layer: pa.Array) -> pa.Array:
+        tokens = layer.flatten().flatten().dictionary_encode()
+        distinct = tokens.dictionary.to_numpy(zero_copy_only=False)
+        return like_layer(layer, pa.array(map(shared.value.get, distinct, distinct), pa.string()).take(tokens.indices))
+
+    # Declared non-deterministic only so that the optimizer never copies the call into the steps that follow.
+    return documents.withColumn("tokens", correct.asNondeterministic()("tokens"))
+
+
+def _correct_by_joins(documents: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Only the few tokens that change are gathered again by document."""
     patches = (
-        lookup_join(unknown, corrections, ["token"])
+        lookup_join(token_table(documents), corrections, ["token"])
         .repartition("doc_id")
         .groupBy("doc_id", "sent_idx")
         .agg(F.expr("map_from_entries(collect_list(struct(tok_idx, correction))) AS by_token"))

@@ -10,6 +10,7 @@ from nearsay.operators.text import segments, sentiment
 from nearsay.operators.text.annotate import annotate, annotate_sentences, results_as_strings
 from nearsay.operators.text.entities import mention_table, with_mentions
 from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS, MENTIONS, POS, Tagger
+from nearsay.operators.text.network import EntityNetwork
 from nearsay.operators.text.reports import is_reportable
 from nearsay.operators.text.segments import token_table
 from nearsay.operators.text.spelling import correct_spelling
@@ -17,6 +18,7 @@ from nearsay.operators.text.tagging import with_tags
 from nearsay.operators.text.vectors import embed_tokens, missing_words
 from nearsay.plans.inputs import by_review, read_models, review_documents, tagged_sentences
 from nearsay.scratch import scratch_folder
+from nearsay.sources.folders import Folder
 from nearsay.sources.tables import read_table
 from nearsay.training.taggers import labelled_documents
 
@@ -90,9 +92,15 @@ def entity_tags_without_pos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neural_entity_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every token with its entity tag from a neural network, which is first trained on the hand-tagged sentences."""
-    lessons, vectors = tagged_sentences(spark, data_dir), read_table(spark, data_dir, "word_vectors")
-    network = fit_entity_network(lessons, vectors, scratch_folder(spark, "models"))
+    """Every token with its entity tag from the neural network ``entity_network`` in the folder.
+
+    Only if there is none is one first trained on the hand-tagged sentences.
+    """
+    if Folder(spark, data_dir).count("entity_network"):
+        network = EntityNetwork.load(spark, f"{data_dir}/entity_network")
+    else:
+        lessons, vectors = tagged_sentences(spark, data_dir), read_table(spark, data_dir, "word_vectors")
+        network = fit_entity_network(lessons, vectors, scratch_folder(spark, "models"))
     return by_review(network.tag(_tokenized(spark, data_dir)))
 
 

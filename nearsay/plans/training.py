@@ -50,6 +50,12 @@ def entity_tagger_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_sentence(jobs.train_entity_tagger(tagged_sentences(spark, data_dir), scratch_folder(spark, "models")))
 
 
+def entity_network_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a newly trained neural entity tagger finds the held-out mentions of each type."""
+    inputs = tagged_sentences(spark, data_dir), read_table(spark, data_dir, "word_vectors")
+    return jobs.train_entity_network(*inputs, scratch_folder(spark, "models"))
+
+
 def entity_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well both pretrained entity taggers find the hand-tagged mentions of each type."""
     documents = labelled_documents(tagged_sentences(spark, data_dir), label="entity_tags")

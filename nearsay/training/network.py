@@ -1,40 +1,55 @@
 """Training the entity network with Spark ML."""
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import PCA, IndexToString
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.operators.text.network import COMPONENTS, ENDING, N_INPUTS, EntityNetwork, network_inputs
+from nearsay.operators.text.network import WORD_AND_ENDING, EntityNetwork, n_inputs, with_outputs
+from nearsay.operators.text.segments import token_table
 from nearsay.scratch import materialize
+from nearsay.training.taggers import without_copies
 
 
 def fit_network(
-    documents: DataFrame, word_vectors: DataFrame, hidden_units: int = 16, iterations: int = 40, seed: int = 1
+    documents: DataFrame,
+    word_vectors: DataFrame,
+    components: int = 16,
+    hidden_units: int = 16,
+    iterations: int = 40,
+    seed: int = 1,
 ) -> EntityNetwork:
-    """Train a network with one hidden layer on the layer ``label``; each iteration is one pass over all tokens."""
+    """Train a network with one hidden layer on the layer ``label`` of the distinct documents.
+
+    Word vectors are first cut down to their principal ``components``. Each iteration is one pass over all tokens.
+    """
+    documents = materialize(without_copies(documents, "tokens", "label"))
     labels = documents.select(F.explode(F.flatten("label")).alias("tag"))
     tags = sorted(labels.agg(F.collect_set("tag")).first()[0])
     if not tags:
         raise ValueError("there are no tagged sentences to learn from")
 
-    vectors = _short_vectors(word_vectors)
-    examples = network_inputs(documents, vectors, "label")
-    numbered = examples.withColumn("label", F.array_position(F.lit(tags), F.col("label")) - 1)
-    trainer = MultilayerPerceptronClassifier(layers=[N_INPUTS, hidden_units, len(tags)], maxIter=iterations, seed=seed)
-    # Only the best tag is wanted, and each further output column would cost a vector per token.
-    perceptron = trainer.fit(numbered).setRawPredictionCol("").setProbabilityCol("")
-    naming = IndexToString(inputCol="prediction", outputCol="ner", labels=tags)
-    return EntityNetwork(vectors, PipelineModel([perceptron, naming]))
+    def as_lists(inputs: np.ndarray) -> pa.Array:
+        return pa.FixedSizeListArray.from_arrays(inputs.ravel(), inputs.shape[1]).cast(pa.list_(pa.float32()))
+
+    vectors, layers = _short_vectors(word_vectors, components), [n_inputs(components), hidden_units, len(tags)]
+    described = with_outputs(documents, vectors, components, "inputs", "array<float>", as_lists)
+    examples = token_table(described, "inputs", "label").select(
+        array_to_vector(F.col("inputs")).alias("features"),
+        (F.array_position(F.lit(tags), F.col("label")) - 1).alias("label"),
+    )
+    perceptron = MultilayerPerceptronClassifier(layers=layers, maxIter=iterations, seed=seed).fit(examples)
+    return EntityNetwork(vectors, tags, layers, perceptron.weights.toArray().tolist())
 
 
-def _short_vectors(word_vectors: DataFrame) -> DataFrame:
+def _short_vectors(word_vectors: DataFrame, components: int) -> DataFrame:
     """The principal components of each word's vector, and their means over the words with each ending."""
     full = word_vectors.select("word", array_to_vector(F.col("vector")).alias("full"))
-    projected = PCA(k=COMPONENTS, inputCol="full", outputCol="short").fit(full).transform(full)
-    entries = projected.selectExpr(f"explode(array(word, {ENDING.format('word')})) AS word", "short")
+    projected = PCA(k=components, inputCol="full", outputCol="short").fit(full).transform(full)
+    entries = projected.selectExpr(f"explode({WORD_AND_ENDING}) AS word", "short")
     mean = vector_to_array(Summarizer.mean(F.col("short")), "float32")
     return materialize(entries.groupBy("word").agg(mean.alias("vector")))

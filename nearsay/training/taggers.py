@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.numbers import fixed_point
-from nearsay.operators.frames import over_all_cores
 from nearsay.operators.joins import lookup_join
 from nearsay.operators.text.entities import mention_table, with_mentions
 from nearsay.operators.text.features import Tagger, feature_table, previous_label
@@ -14,6 +13,10 @@ from nearsay.operators.text.scoring import START
 from nearsay.operators.text.segments import SENTENCE_KEY, by_sentence
 from nearsay.operators.text.tagging import with_tags
 from nearsay.scratch import materialize
+from nearsay.settings import SHUFFLE_PARTITIONS
+
+# The components of a vector are far from independent evidence, so each counts for only this much.
+_VECTOR_DISCOUNT = 0.1
 
 
 def labelled_documents(tagged_sentences: DataFrame, **layers: str) -> DataFrame:
@@ -28,16 +31,23 @@ def labelled_documents(tagged_sentences: DataFrame, **layers: str) -> DataFrame:
     return tagged_sentences.where(usable).select(F.col("sentence_id").alias("doc_id"), *nested)
 
 
-def fit_tagger(documents: DataFrame, tagger: Tagger, smoothing: float = 0.3) -> DataFrame:
+def without_copies(examples: DataFrame, *columns: str) -> DataFrame:
+    """One of the rows that agree in ``columns``. They cause much work for their size, so partitions are not merged."""
+    return examples.dropDuplicates(list(columns)).repartition(SHUFFLE_PARTITIONS.of(examples), F.xxhash64(*columns))
+
+
+def fit_tagger(
+    documents: DataFrame, tagger: Tagger, word_vectors: DataFrame | None = None, smoothing: float = 0.3
+) -> DataFrame:
     """Naive Bayes weights for the layer ``label``, as a tag weight table, from one counting pass.
 
     A feature's tag distribution is smoothed towards the overall one. Up to a constant per feature,
     its log ratio to that is zero for every pair never seen, which keeps the table sparse.
-    Word vectors get no weights: their components are too alike to count as independent evidence.
+    Given ``word_vectors``, an entity tagger also weighs their signs, and so knows something of unseen words.
     """
-    sentences = by_sentence(documents, "tokens", "label", *(["pos"] if tagger.uses_pos else []))
+    layers = ["tokens", "label", *(["pos"] if tagger.uses_pos else [])]
     # Copies count once, so that a much repeated sentence does not set the tags' overall distribution.
-    distinct = over_all_cores(sentences.drop(*SENTENCE_KEY).distinct(), "tokens", "label")
+    distinct = without_copies(by_sentence(documents, *layers).select(*layers), *layers)
     pairs = feature_table(distinct, tagger).groupBy("feature", F.expr("label[tok_idx] AS tag"))
     counts = materialize(pairs.count())
 
@@ -45,9 +55,24 @@ def fit_tagger(documents: DataFrame, tagger: Tagger, smoothing: float = 0.3) ->
     priors = per_tag.select("tag", (F.col("count") / per_tag.agg(F.sum("count")).scalar()).alias("prior"))
     lift = F.log1p(F.col("count") / (smoothing * F.col("prior")))
     weight = fixed_point(F.when(F.col("feature") == "bias", F.log("prior")).otherwise(lift))
-    return lookup_join(counts, priors, ["tag"]).select(
-        F.lit(tagger.model).alias("model"), "feature", "tag", weight.alias("weight")
+    weights = lookup_join(counts, priors, ["tag"]).select("feature", "tag", weight.alias("weight"))
+    if tagger.sequence and word_vectors is not None:
+        weights = weights.union(_sign_weights(counts, word_vectors))
+    return weights.select(F.lit(tagger.model).alias("model"), "*")
+
+
+def _sign_weights(counts: DataFrame, word_vectors: DataFrame) -> DataFrame:
+    """How much likelier each component is to be positive among the distinct words of a tag than among all."""
+    words = counts.where("startswith(feature, 'word=')").selectExpr("substr(feature, 6) AS word", "tag")
+    signs = (
+        lookup_join(words, word_vectors, ["word"])
+        .selectExpr("tag", "posexplode(vector) AS (component, value)")
+        .groupBy("component", "tag")
+        .agg(F.expr("count_if(value > 0) AS above"), F.expr("count_if(value <= 0) AS below"))
     )
+    overall = "(sum(above) OVER (PARTITION BY component) + 1) / (sum(below) OVER (PARTITION BY component) + 1)"
+    lift = F.expr(f"ln((above + 1) / (below + 1)) - ln({overall})")
+    return signs.select(F.expr("concat('vec=', component)"), "tag", fixed_point(_VECTOR_DISCOUNT * lift))
 
 
 def fit_transitions(documents: DataFrame) -> DataFrame:
@@ -67,10 +92,13 @@ def evaluate_taggers(
     documents: DataFrame, taggers: Sequence[Tagger], tag_weights: DataFrame, word_vectors: DataFrame | None = None
 ) -> DataFrame:
     """Per ``model`` and entity type: mentions in the layer ``label``, predicted ones, those in both, and ``f1``."""
-    models = [tagger.model for tagger in taggers]
     chunkers = [tagger._replace(layer=tagger.model, chunked=True) for tagger in taggers]
-    tagged = with_tags(with_mentions(documents, "label", "gold"), chunkers, tag_weights, word_vectors)
-    sources = ["gold", *models]
+    return score_mentions(with_tags(documents, chunkers, tag_weights, word_vectors), [t.model for t in taggers])
+
+
+def score_mentions(documents: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The result of :func:`evaluate_taggers` for documents that have a layer of mentions from each of the models."""
+    tagged, sources = with_mentions(documents, "label", "gold"), ["gold", *models]
     mentions = (
         mention_table(tagged.unpivot("doc_id", sources, "source", "mentions"), keep=("source",))
         .groupBy(*SENTENCE_KEY, "begin_idx", "end_idx", "label")

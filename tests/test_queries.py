@@ -211,11 +211,28 @@ def test_the_trained_entity_tagger_finds_held_out_mentions(spark, data_dir):
     assert mention_f1(rows(training.entity_tagger_training(spark, data_dir))) >= 0.9
 
 
-def test_the_stored_network_finds_held_out_mentions(spark, data_dir, output):
+def test_the_stored_network_finds_held_out_mentions(spark, data_dir, output, configure):
     sentences, vectors = (read_table(spark, data_dir, name) for name in ("tagged_sentences", "word_vectors"))
     network = fit_entity_network(sentences.where("sentence_id % 5 != 0"), vectors, output)
     held_out = labelled_documents(sentences.where("sentence_id % 5 = 0"), gold="entity_tags")
-    assert mention_f1(rows(network.tag(held_out, "gold"))) >= 0.9
+    tagged = rows(network.tag(held_out, "gold"))
+    assert mention_f1(tagged) >= 0.9
+
+    # A folder with a stored network needs neither tagged sentences nor word vectors.
+    read_table(spark, data_dir, "book_reviews").limit(50).write.parquet(f"{output}/book_reviews.parquet")
+    assert ("B-PER",) in rows(text.neural_entity_tags(spark, output).select("ner"))
+    configure(BROADCAST_BYTES, 0)
+    assert rows(network.tag(held_out, "gold")) == tagged
+
+
+def test_the_trained_network_reports_its_held_out_scores(spark, data_dir):
+    scores = training.entity_network_training(spark, data_dir)
+    assert scores.selectExpr("2 * sum(n_correct) / sum(n_gold + n_predicted)").first()[0] >= 0.9
+
+
+def test_a_trial_run_takes_the_first_fifty_thousand_of_more_reviews(spark, output):
+    spark.range(60_000).selectExpr("60000 - id AS review_id", "'x' AS text").write.parquet(f"{output}/book_reviews.parquet")
+    assert rows(text.capped_documents(spark, output).selectExpr("count(*)", "max(doc_id)")) == [(50_000, 50_000)]
 
 
 def test_the_network_tags_every_review_token_once(spark, small_data_dir):

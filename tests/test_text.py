@@ -25,9 +25,9 @@ from nearsay.operators.text.spelling import correct_spelling, with_corrections
 from nearsay.operators.text.stages import annotation_stages
 from nearsay.operators.text.tagging import with_tags
 from nearsay.operators.text.vectors import embed_tokens, missing_words
-from nearsay.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from nearsay.settings import BROADCAST_BYTES, ROWS_PER_TASK, Setting
 from nearsay.sources.tables import SCHEMAS
-from tests.helpers import assert_rows, frame, mentions_in, rows
+from tests.helpers import assert_rows, frame, mentions_in, plan_of, rows
 
 # All texts in this module, with their typos and odd characters, are made up for the tests.
 ODD_TEXTS = [
@@ -260,6 +260,21 @@ def test_spelling_equals_a_search_of_the_whole_dictionary(spark, max_edits, eith
     assert rows(layers) == [(0, [[row[-1] for row in expected]]), (1, [])]
 
 
+def test_corrections_that_fit_are_applied_without_a_shuffle(spark, configure, capsys):
+    configure(Setting("spark.sql.autoBroadcastJoinThreshold", 0), -1)
+    cut = segments.with_tokens(documents_of(spark, ["A god bok"]))
+    corrected = with_corrections(cut, frame(spark, SCHEMAS["spelling_words"], [("good", 1), ("book", 1)]))
+    assert not any(node in plan_of(corrected, capsys) for node in ("Join", "Exchange"))
+    assert corrected.first().tokens == [["A", "good", "book"]]
+
+
+def test_every_way_to_a_sentiment_agrees_on_what_a_letter_is(spark, models, either_way):
+    # Letters so recent that libraries differ on them.
+    documents = documents_of(spark, ["\ua7c0", "\u0870", "\U00031350", "ΟΔΟΣ İ"])
+    expected = sentiment.document_sentiment(documents, models.sentiment_weights).select("doc_id", "sentiment")
+    assert rows(annotate(documents, models).selectExpr("doc_id", "get(sentiment_result, 0)")) == rows(expected)
+
+
 def test_vectors_are_found_in_any_case_and_are_zero_otherwise(spark, models):
     tokens = segments.token_table(segments.with_tokens(documents_of(spark, ["ADA x X", "x"])))
     found = embed_tokens(tokens, models.word_vectors, dimensions=3).select("token", "known", "vector").distinct()

@@ -5,7 +5,8 @@ import math
 import pytest
 
 from nearsay.jobs import models as jobs
-from nearsay.operators.text.features import POS
+from nearsay.operators.text.features import ENTITIES_WITHOUT_POS, POS
+from nearsay.operators.text.tagging import with_tags
 from nearsay.sources.tables import SCHEMAS, read_table
 from nearsay.training import sentiment, taggers
 from tests.helpers import assert_rows, frame, rows
@@ -47,6 +48,17 @@ def test_taggers_handle_unseen_words_and_never_learn_from_held_out_tags(spark, o
     assert rows(read_table(spark, output, "tag_weights").select("tag").distinct()) == [(tag,) for tag in sorted(tags)]
 
 
+def test_word_vectors_decide_the_type_of_an_unseen_name(spark):
+    names = {"Ada": "PER", "Bo": "PER", "Cy": "PER", "Di": "PER", "Rome": "LOC", "Ulm": "LOC", "Oz": "LOC", "Ur": "LOC"}
+    lists = [(["see", name], None, ["O", f"B-{kind}"]) for name, kind in names.items()]
+    documents = taggers.labelled_documents(sentences(spark, lists), label="entity_tags")
+    signs = {"PER": [1.0, -1.0], "LOC": [-1.0, 1.0]}
+    vectors = frame(spark, SCHEMAS["word_vectors"], [(name.lower(), signs[kind]) for name, kind in names.items()])
+    weights = taggers.fit_tagger(documents.where("doc_id % 4 != 0"), ENTITIES_WITHOUT_POS, vectors)
+    tagged = with_tags(documents.where("doc_id % 4 = 0"), [ENTITIES_WITHOUT_POS], weights, vectors)
+    assert rows(tagged.select("doc_id", "ner")) == [(4, [["O", "B-PER"]]), (8, [["O", "B-LOC"]])]
+
+
 def test_the_classifier_tells_a_negated_word_apart_and_always_predicts(spark):
     model = sentiment.fit_classifier(examples(spark, [("Good", "positive")] * 9 + [("isn’t good", "negative")]), 0)
     tests = examples(spark, [("so GOOD", None), ("It ISN’T good.", None), ("unheard of", None), ("42", None)])
