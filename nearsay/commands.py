@@ -12,7 +12,10 @@ from nearsay.jobs import models as model_jobs
 from nearsay.jobs import people as people_jobs
 from nearsay.jobs import reviews as review_jobs
 from nearsay.jobs import text as text_jobs
+from nearsay.jobs.deliveries import read_delivery
 from nearsay.operators.reviews import HIGH_SCORE
+from nearsay.operators.text import annotate as annotation
+from nearsay.operators.text.features import MENTIONS, POS, Tagger
 from nearsay.operators.text.network import EntityNetwork
 from nearsay.operators.text.segments import to_documents, with_tokens
 from nearsay.operators.text.vectors import DIMENSIONS
@@ -20,9 +23,10 @@ from nearsay.plans.catalog import named_queries
 from nearsay.plans.inputs import read_models
 from nearsay.sources import csv_files
 from nearsay.sources.csv_files import BOOKS, REVIEWS, read_numbered_lines
+from nearsay.sources.folders import Folder
 from nearsay.sources.people_files import read_lines
 from nearsay.sources.sinks import preview, write_result
-from nearsay.sources.tables import read_arrivals, read_parquet, read_table, spread_if_small
+from nearsay.sources.tables import read_arrivals, read_parquet, read_table, spread_if_small, table_path
 from nearsay.streaming import proximity as proximity_streams
 from nearsay.streaming import reviews as review_streams
 from nearsay.streaming.live import LiveTable
@@ -68,15 +72,14 @@ def review_statistics(
     spark, reviews: str, books: str, output: str, min_score: float = HIGH_SCORE, strict: bool = False
 ):
     """Summarise review and book CSV files by score, by user, and by user and category."""
-    layouts = REVIEWS.as_found_at(spark, reviews), BOOKS.as_found_at(spark, books)
-    lines = read_numbered_lines(spark, reviews), read_numbered_lines(spark, books)
-    review_jobs.summarise_reviews(*lines, output, *layouts, min_score, strict)
+    lines = read_delivery(spark, reviews, REVIEWS, output, strict), read_delivery(spark, books, BOOKS, output, strict)
+    review_jobs.summarise_reviews(*lines, output, min_score, strict)
 
 
 def load_reviews(spark, reviews: str, output: str, multiline: bool = False, strict: bool = False):
     """Load review CSV files into a typed table, or with records that span lines into a table of strings."""
     load = delivery_jobs.load_multiline_reviews if multiline else delivery_jobs.load_reviews
-    load(read_numbered_lines(spark, reviews), output, REVIEWS.as_found_at(spark, reviews), strict)
+    load(read_delivery(spark, reviews, REVIEWS, output, strict), output, strict=strict)
 
 
 def validate_csv(spark, reviews: str, books: str, output: str):
@@ -97,7 +100,7 @@ def convert_csv(spark, files: str, output: str, schema: str | None = None, multi
 def merge_books(spark, books: str, output: str, initial: str | None = None):
     """Merge book CSV files by title into a stored table, which may start as a copy of another."""
     stored = read_parquet(spark, initial, "book_details") if initial else None
-    delivery_jobs.merge_books(read_numbered_lines(spark, books), output, stored, BOOKS.as_found_at(spark, books))
+    delivery_jobs.merge_books(read_delivery(spark, books, BOOKS, output), output, stored)
 
 
 def export_reviews(spark, reviews: str, output: str, min_score: float = HIGH_SCORE):
@@ -127,15 +130,21 @@ def annotate(spark, reviews: str, models: str, output: str, multiline: bool = Fa
     text_jobs.store_annotations(_documents(spark, reviews, output, multiline), read_models(spark, models), output)
 
 
+def report_annotations(spark, annotated: str, output: str):
+    """From the table that annotate stored, write the reports of review-text, count-entities and count-word-classes."""
+    table = spark.read.parquet(annotated)
+    for report in (text_jobs.report_on_annotations, text_jobs.count_entities, text_jobs.count_word_classes):
+        report(table, output)
+
+
 def count_entities(spark, reviews: str, models: str, output: str, multiline: bool = False):
     """Count the mentions of every named entity under each review sentiment."""
-    text_jobs.count_entities(_documents(spark, reviews, output, multiline), read_models(spark, models), output)
+    text_jobs.count_entities(_annotated(spark, reviews, models, output, multiline, MENTIONS), output)
 
 
 def count_word_classes(spark, reviews: str, models: str, output: str, multiline: bool = False):
     """Count the tokens of every word class in positive and in negative reviews."""
-    tables = (read_table(spark, models, name) for name in ("sentiment_weights", "tag_weights"))
-    text_jobs.count_word_classes(_documents(spark, reviews, output, multiline), *tables, output)
+    text_jobs.count_word_classes(_annotated(spark, reviews, models, output, multiline, POS), output)
 
 
 def count_entity_tags(spark, reviews: str, models: str, output: str, multiline: bool = False):
@@ -149,22 +158,28 @@ def load_vectors(spark, files: str, output: str, dimensions: int = DIMENSIONS):
     model_jobs.load_word_vectors(spark, files, output, dimensions)
 
 
-def fit_models(spark, reviews: str, sentences: str, output: str):
-    """Fit a spelling dictionary and sentiment weights to reviews, and the taggers to hand-tagged sentences."""
-    documents = _documents(spark, reviews, output, multiline=False)
+def fit_models(spark, reviews: str, sentences: str, output: str, multiline: bool = False):
+    """Fit a spelling dictionary and sentiment weights to reviews, and the taggers to hand-tagged sentences.
+
+    The entity taggers use any word vectors that load-vectors has put in the output folder.
+    """
+    documents = _documents(spark, reviews, output, multiline)
     model_jobs.fit_spelling_dictionary(documents, output)
     model_jobs.fit_sentiment_weights(examples_from_scores(documents), output)
     tagged = read_parquet(spark, sentences, "tagged_sentences")
-    model_jobs.fit_taggers(tagged, output)
+    has_vectors = Folder(spark, table_path(output, "word_vectors")).size()
+    model_jobs.fit_taggers(tagged, output, read_table(spark, output, "word_vectors") if has_vectors else None)
     model_jobs.fit_entity_transitions(tagged, output)
 
 
-def train_sentiment(spark, examples: str, output: str, sentences: bool = False, min_chi2: float = SIGNIFICANT):
+def train_sentiment(
+    spark, examples: str, output: str, sentences: bool = False, multiline: bool = False, min_chi2: float = SIGNIFICANT
+):
     """Train a classifier on reviews and their stars, or on hand-labelled sentences, and predict every fifth."""
     if sentences:
         labelled = examples_from_sentences(read_parquet(spark, examples, "tagged_sentences"))
     else:
-        labelled = examples_from_scores(_documents(spark, examples, output, multiline=False))
+        labelled = examples_from_scores(_documents(spark, examples, output, multiline))
     write_result(model_jobs.train_sentiment(labelled, output, min_chi2), f"{output}/held_out")
 
 
@@ -235,12 +250,15 @@ def _documents(spark: SparkSession, path: str, output: str, multiline: bool) ->
     if path.rstrip("/").endswith(".parquet"):
         reviews = read_parquet(spark, path, "book_reviews")
     else:
-        layout = REVIEWS.as_found_at(spark, path)
-        records = delivery_jobs.screen_records(read_numbered_lines(spark, path), output, layout, multiline)
-        reviews = csv_files.parse_reviews(records, layout).withColumnRenamed("line_id", "review_id")
+        records = delivery_jobs.screen_records(read_delivery(spark, path, REVIEWS, output), output, REVIEWS, multiline)
+        reviews = csv_files.parse_reviews(records).withColumnRenamed("line_id", "review_id")
     return spread_if_small(to_documents(reviews, "review_id", keep=("score",)), path, "doc_id")
 
 
+def _annotated(spark: SparkSession, path: str, models: str, output: str, multiline: bool, tagger: Tagger) -> DataFrame:
+    return annotation.annotate(_documents(spark, path, output, multiline), read_models(spark, models), [tagger])
+
+
 def _run(table: LiveTable, follow: str | None) -> None:
     if follow:
         table.follow(follow).awaitTermination()

@@ -12,13 +12,14 @@ _INSIDE = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE}"|(?!")[^,]*+)'
 
 
-def record_problem(record: Column, width: int) -> Column:
+def record_problem(record: Column, width: int | Column) -> Column:
     """Null for a record of exactly ``width`` fields, and otherwise ``wrong_width`` or ``bad_quoting``."""
-    return (
-        F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}+\z"), None)
-        .when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "wrong_width")
-        .otherwise("bad_quoting")
-    )
+    is_well_quoted = record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    if isinstance(width, int):
+        fits = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}+\z")
+    else:
+        fits = is_well_quoted & (F.size(raw_fields(record)) == width)
+    return F.when(fits, None).when(is_well_quoted, "wrong_width").otherwise("bad_quoting")
 
 
 def raw_fields(record: Column) -> Column:
@@ -37,6 +38,16 @@ def has_odd_quotes(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
-def leaves_its_field(line: Column) -> Column:
-    """Whether the line cannot lie wholly within one field, be that quoted or not."""
-    return line.contains(",") & ~line.rlike(rf"\A{_INSIDE}\z")
+def opens_quotes(line: Column) -> Column:
+    """Whether a record that begins with the line is inside a quoted field at the line's end."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_INSIDE}\z')
+
+
+def stays_in_quotes(line: Column) -> Column:
+    """Whether the line can lie wholly within a quoted field."""
+    return line.rlike(rf"\A{_INSIDE}\z")
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether the line can end a quoted field, and with any further fields its record."""
+    return line.rlike(rf'\A{_INSIDE}"(?:,{_FIELD})*+\z')

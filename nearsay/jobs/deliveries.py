@@ -1,8 +1,9 @@
 """Jobs on deliveries of review and book CSV files. Inputs named ``*lines`` are tables of numbered lines."""
 
+import logging
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearsay.operators import records
@@ -15,20 +16,43 @@ from nearsay.sources.csv_files import (
     Layout,
     bad_records,
     body_of,
+    odd_headers,
     parse_books,
     parse_records,
     parse_reviews,
+    read_numbered_lines,
+    with_own_headers,
 )
-from nearsay.sources.sinks import quarantine, write_result
+from nearsay.sources.sinks import BadLinesError, quarantine, write_result
 from nearsay.sources.tables import SCHEMAS
 from nearsay.sources.versioned import VersionedTable
 
+_log = logging.getLogger(__name__)
+
+
+def read_delivery(spark: SparkSession, path: str, layout: Layout, output: str, strict: bool = False) -> DataFrame:
+    """The numbered lines of headed CSV files, each to be read by the header of its own file.
+
+    Files whose header differs from the layout's are listed in a new folder under ``odd_headers``. One that
+    lacks a field, which is then null in that file alone, stops a ``strict`` run.
+    """
+    lines, report = read_numbered_lines(spark, path), f"{output}/odd_headers/{uuid.uuid4().hex}"
+    headers = write_result(odd_headers(lines, layout), report)
+    n_odd, n_lacking = headers.selectExpr("count(*)", "count_if(size(lacks) > 0)").first()
+    if not n_odd:
+        return lines
+    message = f"{n_odd} files with another header, {n_lacking} of them lacking fields, are listed in {report}"
+    if strict and n_lacking:
+        raise BadLinesError(message)
+    _log.warning(message)
+    return with_own_headers(lines, headers)
+
 
 def screen_records(lines: DataFrame, output: str, layout: Layout, multiline: bool, strict: bool = False) -> DataFrame:
     """The records below the headers, after listing those that cannot be parsed in ``quarantine``."""
     candidates, rejected = body_of(lines), []
     if multiline:
-        candidates, *rejected = records.join_lines(candidates, len(layout.header))
+        candidates, *rejected = records.join_lines(candidates, layout.width(lines))
     quarantine(stacked([bad_records(candidates, layout), *rejected]), f"{output}/quarantine", strict)
     return candidates
 

@@ -9,6 +9,7 @@ from nearsay.functions.geometry import CONTACT_RADIUS
 from nearsay.operators.frames import stacked, stacked_by
 from nearsay.operators.people import FLAG, anchors_of, file_disagreements, flag_listed, flag_random
 from nearsay.operators.proximity.neighbors import near_any, neighbor_counts, proximity_pairs
+from nearsay.scratch import store
 from nearsay.sources.people_files import FIELDS, FLAGGED_FIELDS, parse_people, with_numeric_age, write_people
 from nearsay.sources.sinks import quarantine, write_result
 
@@ -93,7 +94,10 @@ def _parse(files: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _good_records(files: Mapping[str, DataFrame], output: str, strict: bool) -> list[DataFrame]:
-    """The good records of each file. Bad lines go to ``bad_lines``, and stop a strict run."""
-    parsed = _parse(files)
+    """The good records of each file. Bad lines go to ``bad_lines``, and stop a strict run.
+
+    The raw lines are read and parsed once. Each later pass reads only the stored columns that it needs.
+    """
+    parsed = store(_parse(files).withColumn("line", F.expr("if(problem IS NULL, NULL, line)")))
     quarantine(parsed.where("problem IS NOT NULL").drop(*FLAGGED_FIELDS), f"{output}/bad_lines", strict)
     return [parsed.where(f"kind = '{kind}' AND problem IS NULL").select(*FLAGGED_FIELDS) for kind in files]

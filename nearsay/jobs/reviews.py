@@ -6,21 +6,15 @@ from nearsay.operators import reviews as stats
 from nearsay.operators.frames import stacked_by
 from nearsay.operators.reviews import HIGH_SCORE, qualifying_reviews
 from nearsay.scratch import materialize
-from nearsay.sources.csv_files import BOOKS, REVIEWS, Layout, bad_records, body_of, parse_books, parse_reviews
-from nearsay.sources.sinks import publish, quarantine
-from nearsay.sources.versioned import TotalsTable, VersionedTable
+from nearsay.sources.csv_files import BOOKS, REVIEWS, bad_records, body_of, parse_books, parse_reviews
+from nearsay.sources.sinks import publish, quarantine, replace_result
+from nearsay.sources.versioned import TotalsTable
 
 EXPORTED_COLUMNS = ["review_id", "title", "price", "user_id", "score", "text"]
 
 
 def summarise_reviews(
-    review_lines: DataFrame,
-    book_lines: DataFrame,
-    output: str,
-    review_layout: Layout = REVIEWS,
-    book_layout: Layout = BOOKS,
-    min_score: float = HIGH_SCORE,
-    strict: bool = False,
+    review_lines: DataFrame, book_lines: DataFrame, output: str, min_score: float = HIGH_SCORE, strict: bool = False
 ) -> dict[str, DataFrame]:
     """Write and print the reports ``score``, ``user`` and ``user_category`` from numbered CSV lines.
 
@@ -28,17 +22,17 @@ def summarise_reviews(
     texts are reduced to lengths before the reports read them.
     """
     failing = {
-        "reviews": bad_records(body_of(review_lines), review_layout),
-        "books": bad_records(body_of(book_lines), book_layout),
+        "reviews": bad_records(body_of(review_lines), REVIEWS),
+        "books": bad_records(body_of(book_lines), BOOKS),
     }
     quarantine(stacked_by("kind", failing), f"{output}/bad_lines", strict)
 
-    kept = qualifying_reviews(parse_reviews(review_lines, review_layout), min_score)
+    kept = qualifying_reviews(parse_reviews(review_lines), min_score)
     kept = materialize(kept.select("title", "price", "user_id", "score", "text_len"))
     reports = {
         "score": stats.score_stats(kept),
         "user": stats.user_stats(kept),
-        "user_category": stats.user_category_stats(kept, parse_books(book_lines, book_layout)),
+        "user_category": stats.user_category_stats(kept, parse_books(book_lines)),
     }
     return publish(reports, output)
 
@@ -46,20 +40,21 @@ def summarise_reviews(
 def export_reviews(reviews: DataFrame, output: str, min_score: float = HIGH_SCORE) -> DataFrame:
     """Write the well-scored reviews to ``export`` as headed CSV files, and return what reading them gives.
 
-    A rerun replaces the export as a whole, by a new version.
+    A rerun replaces the folder's content as a whole.
     """
-    kept = qualifying_reviews(reviews, min_score).select(*EXPORTED_COLUMNS)
-    export = VersionedTable(reviews.sparkSession, f"{output}/export", kept.schema, "csv")
-    export.replace(kept)
-    return export.read()
+    return replace_result(qualifying_reviews(reviews, min_score).select(*EXPORTED_COLUMNS), output, "export", "csv")
 
 
 def merge_user_stats(reviews: DataFrame, output: str, delivery: str) -> DataFrame:
     """Add one delivery to the stored ``user_totals``, and return the per-user report over all so far.
 
-    Earlier deliveries are not read again, and a ``delivery`` name that is already merged changes nothing.
+    Earlier deliveries are not read again. Offering a ``delivery`` once more is logged and changes nothing,
+    while offering other reviews under its name is an error.
     """
-    changes = stats.user_totals(qualifying_reviews(reviews))
+    changes = materialize(stats.user_totals(qualifying_reviews(reviews)))
+    # Sums of doubles depend on their order, so they are no part of the checksum.
+    exact = [name for name, data_type in changes.dtypes if data_type != "double"]
+    (checksum,) = changes.agg(F.bit_xor(F.xxhash64(*exact))).first()
     totals = TotalsTable(reviews.sparkSession, f"{output}/user_totals", changes.schema, ["user_id"])
-    totals.merge(changes, delivery)
+    totals.merge(changes, delivery, checksum or 0)
     return stats.user_means(totals.read())

@@ -7,10 +7,9 @@ from nearsay.operators.frames import over_all_cores
 from nearsay.operators.ranking import cap_rows
 from nearsay.operators.text import reports
 from nearsay.operators.text.annotate import Models, annotate, annotate_sentences, finish
-from nearsay.operators.text.features import ENTITIES_WITHOUT_POS, MENTIONS, POS
+from nearsay.operators.text.features import ENTITIES_WITHOUT_POS
 from nearsay.operators.text.reports import by_falling_count
 from nearsay.operators.text.segments import with_tokens
-from nearsay.operators.text.sentiment import with_sentiment
 from nearsay.operators.text.tagging import with_tags
 from nearsay.scratch import materialize
 from nearsay.sources.sinks import publish, write_result
@@ -25,12 +24,17 @@ def report_on_texts(
     """
     if cap is not None:
         documents = over_all_cores(cap_rows(documents, cap, "doc_id"), "doc_id")
+    return report_on_annotations(annotate(documents, models), output, top)
+
+
+def report_on_annotations(annotated: DataFrame, output: str, top: int = 20) -> dict[str, DataFrame]:
+    """The reports of :func:`report_on_texts`, from documents that are annotated already."""
     lists = {
         "sentiment": F.array(F.array_join("sentiment_result", ";")),
         "entities": reports.reportable_entities(),
         "pos": F.col("pos_result"),
     }
-    counts = materialize(reports.item_counts(annotate(documents, models), lists))
+    counts = materialize(reports.item_counts(annotated, lists))
     entities = counts.where("list = 'entities' AND pos_count + neg_count > 0")
     top_lists = {
         "entities_positive": entities.selectExpr("item", "pos_count AS n", "neg_count AS n_opposite"),
@@ -67,19 +71,16 @@ def store_annotations(documents: DataFrame, models: Models, output: str) -> Data
     return write_result(annotated.drop("text", "pos"), f"{output}/annotated")
 
 
-def count_entities(documents: DataFrame, models: Models, output: str) -> DataFrame:
+def count_entities(annotated: DataFrame, output: str) -> DataFrame:
     """Write the mentions of each entity under each ``sentiment`` to ``entities``, most frequent first."""
-    labelled = annotate(documents, models, [MENTIONS]).withColumn("sentiment_result", F.get("sentiment_result", 0))
+    labelled = annotated.withColumn("sentiment_result", F.get("sentiment_result", 0))
     report = reports.entity_sentiment_frequency(labelled).withColumnRenamed("sentiment_result", "sentiment")
     return write_result(by_falling_count(report, "n_mentions"), f"{output}/entities")
 
 
-def count_word_classes(
-    documents: DataFrame, sentiment_weights: DataFrame, tag_weights: DataFrame, output: str
-) -> DataFrame:
+def count_word_classes(annotated: DataFrame, output: str) -> DataFrame:
     """Write the tokens per word class to ``word_classes``, with a folder per polarity, most frequent first."""
-    tagged = with_tags(with_sentiment(with_tokens(documents), sentiment_weights), [POS], tag_weights)
-    report = reports.pos_frequency(finish(tagged)).orderBy("sentiment", F.desc("n_tokens"), "pos")
+    report = reports.pos_frequency(annotated).orderBy("sentiment", F.desc("n_tokens"), "pos")
     return write_result(report, f"{output}/word_classes", partition_by=["sentiment"])
 
 

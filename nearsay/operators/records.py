@@ -2,48 +2,52 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearsay.functions.csv import field_value, has_odd_quotes, leaves_its_field, raw_fields, record_problem
+from nearsay.functions import csv
+from nearsay.functions.csv import field_value, has_odd_quotes, raw_fields, record_problem
 from nearsay.functions.numbers import decimal_number, whole_number
+from nearsay.operators.frames import other_columns
 from nearsay.operators.joins import lookup_join
 from nearsay.scratch import materialize
 
 # Lines of one file that a task numbers together.
 STRETCH_LINES = 16_384
 
+# A record of several lines becomes one value, and Spark holds none of much more than this.
+_MAX_RECORD_BYTES = 1 << 30
+
 _LINE = ["line_id", "file_name", "line_no", "line"]
 
 # From the narrowest to the widest; each can hold every value of those before it.
 _TYPES = ["int", "bigint", "double", "string"]
 
 
-def join_lines(lines: DataFrame, width: int, stretch_lines: int = STRETCH_LINES) -> tuple[DataFrame, DataFrame]:
+def join_lines(
+    lines: DataFrame, width: int | Column, stretch_lines: int = STRETCH_LINES
+) -> tuple[DataFrame, DataFrame]:
     """Join the lines of each file into records, which end where their number of quotes turns even.
 
-    Returns the records, numbered by their first line and with ``n_lines``, and apart from them the
-    lines, with their ``problem``, of records that never end or cannot have ``width`` fields. Those
-    are never joined, since one stray quote may swallow the rest of a file.
+    Returns the records, with the columns of their first line and ``n_lines``, and apart from them the
+    lines, with their ``problem``, of records that never end or cannot be well-formed with ``width``
+    fields. Those are never joined, since one stray quote may swallow the rest of a file. A record that
+    may be well-formed but is too large for one value stops the job, which names its place.
     """
     placed = materialize(_with_span(lines, stretch_lines))
     spanning, span = placed.where("span IS NOT NULL"), ["file_name", "span"]
-    # Apart from the first and the last line, each one that leaves its field adds a field to the record.
-    too_wide = F.count_if(~F.col("odd") & leaves_its_field(F.col("line"))) >= width
-    problem = F.when(F.count_if("odd") < 2, "unfinished").when(too_wide, "stray_quote")
-    checked = lookup_join(spanning, spanning.groupBy(*span).agg(problem.alias("problem")), span)
+    checked = lookup_join(spanning, spanning.groupBy(*span).agg(_span_problem(width).alias("problem")), span)
 
     joined = (
         checked.where("problem IS NULL")
         .groupBy(*span)
         .agg(
-            F.expr("min_by(line_id, line_no) AS line_id"),
-            F.expr("min(line_no) AS line_no"),
+            *(F.min_by(name, "line_no").alias(name) for name in other_columns(lines, "file_name", "line")),
             F.expr("int(count(*)) AS n_lines"),
             F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line"),
         )
     )
-    single = placed.where("span IS NULL").selectExpr(*_LINE, "1 AS n_lines")
+    single = placed.where("span IS NULL").selectExpr(*lines.columns, "1 AS n_lines")
     rejected = checked.where("problem IS NOT NULL").select(*_LINE, "problem")
     return single.unionByName(joined.drop("span")), rejected
 
@@ -83,6 +87,26 @@ def column_types(records: DataFrame, header: Sequence[str]) -> DataFrame:
     )
 
 
+def _span_problem(width: int | Column) -> Column:
+    """An aggregate over the lines of a record: why it cannot be well-formed, if counts alone can tell."""
+    line, is_inner = F.col("line"), ~F.col("odd")
+    is_first, is_last = F.expr("odd AND unclosed"), F.expr("odd AND NOT unclosed")
+    opens = F.bool_or(is_first & csv.opens_quotes(line))
+    is_quoted_throughout = opens & F.bool_and(F.col("odd") | csv.stays_in_quotes(line))
+    is_never_quoted = ~opens & ~F.bool_or(is_inner & line.contains(',"'))
+    # Each inner line with a comma outside quotes adds a field to the record.
+    added_fields = F.when(is_never_quoted, F.count_if(is_inner & line.contains(","))).otherwise(
+        F.count_if(is_inner & line.contains(",") & ~csv.stays_in_quotes(line))
+    )
+    closes_badly = is_quoted_throughout & ~F.bool_or(is_last & csv.closes_quotes(line))
+    too_large = F.format_string("the record at line %d of %s is too large to hold", F.min("line_no"), "file_name")
+    return (
+        F.when(F.count_if("odd") < 2, "unfinished")
+        .when(closes_badly | (added_fields >= F.max(F.lit(width))), "stray_quote")
+        .when(F.sum(F.octet_length(line) + 1) > _MAX_RECORD_BYTES, F.raise_error(too_large))
+    )
+
+
 def _with_span(lines: DataFrame, stretch_lines: int) -> DataFrame:
     """Number the multi-line records of each file as ``span``, which is null on all other lines.
 
@@ -91,12 +115,13 @@ def _with_span(lines: DataFrame, stretch_lines: int) -> DataFrame:
     """
     stretch = ["file_name", "stretch"]
     odd = has_odd_quotes(F.col("line"))
-    marked = lines.select(*_LINE, F.expr(f"line_no div {stretch_lines} AS stretch"), odd.alias("odd"))
+    marked = lines.select("*", F.expr(f"line_no div {stretch_lines} AS stretch"), odd.alias("odd"))
     totals = marked.groupBy(*stretch).agg(F.expr("count_if(odd) AS n"))
     offsets = totals.selectExpr(*stretch, "sum(n) OVER (PARTITION BY file_name ORDER BY stretch) - n AS earlier")
     so_far = Window.partitionBy(*stretch).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     return (
         lookup_join(marked, materialize(offsets), stretch)
         .withColumn("seen", F.col("earlier") + F.count_if("odd").over(so_far))
-        .selectExpr(*_LINE, "odd", "if(odd OR seen % 2 = 1, (seen - 1) div 2, NULL) AS span")
+        .withColumn("unclosed", F.expr("seen % 2 = 1"))
+        .selectExpr(*lines.columns, "odd", "unclosed", "if(odd OR unclosed, (seen - 1) div 2, NULL) AS span")
     )

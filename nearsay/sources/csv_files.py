@@ -1,12 +1,12 @@
 """The headed review and book CSV files.
 
 Jobs that account for every line work on tables of ``file_name``, ``line_no`` (from 1, the header),
-``line_id`` (from 1 over the whole delivery) and the raw ``line``.
+``line_id`` (from 1 over the whole delivery) and the raw ``line``. Fields are taken by position, unless
+the table says in ``own_header`` that a line's file has a header of its own.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,11 @@ from nearsay.functions.csv import field_value, raw_fields, record_problem
 from nearsay.functions.numbers import decimal_number, whole_number
 from nearsay.operators.frames import other_columns, with_costly_column
 from nearsay.operators.joins import lookup_join
-from nearsay.scratch import materialize, store
-from nearsay.sources.sinks import BadLinesError
+from nearsay.scratch import materialize
 
-_log = logging.getLogger(__name__)
+OWN_HEADER = "own_header"
+
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -28,19 +29,23 @@ class Layout:
     header: Sequence[str]
     columns: Mapping[str, str]
 
-    def problem(self) -> Column:
-        """Why a ``line`` is no well-formed record of this layout, or null if it is one."""
-        return record_problem(F.col("line"), len(self.header))
+    def width(self, lines: DataFrame) -> int | Column:
+        """The number of fields that the header of a line's file has."""
+        declared = len(self.header)
+        return F.coalesce(f"{OWN_HEADER}.width", F.lit(declared)) if OWN_HEADER in lines.columns else declared
+
+    def position(self, lines: DataFrame, name: str) -> int | Column:
+        """Where a line's file has the field ``name``, or -1."""
+        declared = self.header.index(name)
+        own = F.col(f"{OWN_HEADER}.positions")[declared]
+        return F.coalesce(own, F.lit(declared)) if OWN_HEADER in lines.columns else declared
 
-    def as_found_at(self, spark: SparkSession, path: str) -> "Layout":
-        """The layout of files that share a header with these columns in another order or among others."""
-        header = read_raw_csv(spark, path).columns
-        missing = [name for name in self.columns if name not in header]
-        if len(missing) == len(self.columns):
-            raise BadLinesError(f"the header at {path} has none of the columns {missing}")
-        if missing:
-            _log.warning("the header at %s lacks the columns %s, which will be null", path, missing)
-        return replace(self, header=header)
+    def problem(self, lines: DataFrame) -> Column:
+        """Why a ``line`` is no well-formed record of its file, or null if it is one."""
+        usual = record_problem(F.col("line"), len(self.header))
+        if OWN_HEADER not in lines.columns:
+            return usual
+        return F.when(F.isnull(OWN_HEADER), usual).otherwise(record_problem(F.col("line"), self.width(lines)))
 
 
 # The header fields of the two exports, in file order, with the column names used for them here.
@@ -75,15 +80,14 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     The lines of each split are counted, and only those counts are put in order.
     """
     split = ["file_name", "split_start"]
-    lines = spark.read.text(path).selectExpr(
+    lines = _with_fixed_splits(spark).read.text(path).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS tick",
         "value AS line",
     )
-    # Unless this is set, splits follow the number of executors, and a second scan might cut the files differently.
-    if not spark.conf.get("spark.sql.files.minPartitionNum", None):
-        lines = store(lines)
+    # The scan keeps its own settings, and all that follows runs in the caller's session.
+    lines = spark.createDataFrame([], lines.schema).limit(0).union(lines)
     sizes = lines.groupBy(*split).agg(F.expr("count(*) AS n"), F.expr("max(tick) AS last_tick"))
     offsets = sizes.selectExpr(
         *split,
@@ -95,6 +99,29 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def odd_headers(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Each file whose first ``line`` is not the layout's header: how it is read, and the fields it ``lacks``.
+
+    Fields are found by name. If the names that are known all stand in their usual places, the others count
+    as renamed. If none is known, or the line is no record, the file is read by position.
+    """
+    line, usual = F.col("line"), list(range(len(layout.header)))
+    names = F.transform(raw_fields(line), field_value)
+    found = F.array(*(F.array_position(names, name).cast("int") - 1 for name in layout.header))
+    is_in_place = F.forall(F.zip_with(found, F.lit(usual), lambda a, b: (a < 0) | (a == b)), lambda holds: holds)
+    is_usual = is_in_place & ((F.size(names) == len(usual)) | (F.array_max(found) < 0))
+    is_record = record_problem(line, F.size(names)).isNull()
+    own = F.when(is_record & ~is_usual, F.struct(F.size(names).alias("width"), found.alias("positions")))
+    lacks = F.filter(F.lit(list(layout.header)), lambda _, index: F.col(f"{OWN_HEADER}.positions")[index] < 0)
+    odd = lines.where((F.col("line_no") == 1) & (line != ",".join(layout.header)))
+    return odd.select("file_name", "line", own.alias(OWN_HEADER)).withColumn("lacks", lacks)
+
+
+def with_own_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Tell each line how its file is read, given the :func:`odd_headers`."""
+    return lookup_join(lines, headers.select("file_name", OWN_HEADER), ["file_name"], "left")
+
+
 def body_of(lines: DataFrame) -> DataFrame:
     """The lines below the headers."""
     return lines.where("line_no > 1")
@@ -102,15 +129,17 @@ def body_of(lines: DataFrame) -> DataFrame:
 
 def bad_records(records: DataFrame, layout: Layout) -> DataFrame:
     """The rows whose ``line`` is not well-formed, each with its ``problem``."""
-    return records.withColumn("problem", layout.problem()).where("problem IS NOT NULL")
+    return records.withColumn("problem", layout.problem(records)).where("problem IS NOT NULL").drop(OWN_HEADER)
 
 
 def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
     """Replace each well-formed ``line`` by its columns as strings. One that the header lacks is null."""
-    good = with_costly_column(records.where(layout.problem().isNull()), "_raw", raw_fields(F.col("line")))
-    found = {name: field_value(F.col("_raw")[position]) for position, name in enumerate(layout.header)}
-    values = [found.get(name, F.lit(None).cast("string")).alias(column) for name, column in layout.columns.items()]
-    return good.select(*other_columns(records, "line"), *values)
+    good = with_costly_column(records.where(layout.problem(records).isNull()), "_raw", raw_fields(F.col("line")))
+    values = [
+        field_value(F.get("_raw", layout.position(records, name))).alias(column)
+        for name, column in layout.columns.items()
+    ]
+    return good.select(*other_columns(records, "line", OWN_HEADER), *values)
 
 
 def parse_reviews(lines: DataFrame, layout: Layout = REVIEWS) -> DataFrame:
@@ -126,3 +155,13 @@ def parse_reviews(lines: DataFrame, layout: Layout = REVIEWS) -> DataFrame:
 def parse_books(lines: DataFrame, layout: Layout = BOOKS) -> DataFrame:
     """The books on the well-formed lines."""
     return parse_records(body_of(lines), layout)
+
+
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session that always cuts files alike. Otherwise splits follow the number of executors."""
+    fixed = spark.newSession()
+    inherited = fixed.conf.getAll
+    for key, value in ({_MIN_SPLITS: str(spark.sparkContext.defaultParallelism)} | spark.conf.getAll).items():
+        if inherited.get(key) != value:
+            fixed.conf.set(key, value)
+    return fixed

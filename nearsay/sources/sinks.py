@@ -1,12 +1,15 @@
-"""Distributed writers. None replaces an existing folder; ``versioned`` has tables that change."""
+"""Distributed writers. None deletes or overwrites a file; ``versioned`` has tables that change."""
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nearsay.sources.folders import Folder
+
 # Options under which each format reads back exactly what was written. CSV with line breaks in
 # its values cannot be split when read, so its files are kept short.
 FORMAT_OPTIONS = {
@@ -24,6 +27,8 @@ FORMAT_OPTIONS = {
     },
 }
 
+_REPLACEABLE = "_replaceable"
+
 _log = logging.getLogger(__name__)
 
 
@@ -47,6 +52,23 @@ def write_result(
     return stored.select(*frame.columns) if partition_by else stored
 
 
+def replace_result(frame: DataFrame, output: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Make the plain folder ``<output>/<name>`` hold just these rows, and return the stored table.
+
+    They are written elsewhere first, so a failed run changes nothing. Earlier content is kept under
+    ``<output>/_superseded``. A folder that this function did not write is refused.
+    """
+    folder, run = Folder(frame.sparkSession, output), f"_superseded/{name}-{uuid.uuid4().hex}"
+    if folder.count(name) and not folder.count(f"{name}/{_REPLACEABLE}"):
+        raise FileExistsError(f"{output}/{name} exists, and is not an earlier result of this job")
+    write_result(frame, f"{output}/{run}-new", file_format)
+    folder.touch(f"{run}-new/{_REPLACEABLE}")
+    if folder.count(name):
+        folder.rename(name, run)
+    folder.rename(f"{run}-new", name)
+    return read_result(frame.sparkSession, f"{output}/{name}", frame.schema, file_format)
+
+
 def quarantine(bad_lines: DataFrame, path: str, strict: bool = False) -> None:
     """Write the lines that a job cannot read. If there are any, warn, or stop a ``strict`` run."""
     if count := write_result(bad_lines, path).count():

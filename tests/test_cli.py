@@ -7,7 +7,7 @@ import pytest
 
 from nearsay.cli import main
 from nearsay.operators.frames import stacked_by
-from nearsay.plans import deliveries_sql, proximity_sql, reviews_sql
+from nearsay.plans import deliveries_sql, proximity_sql, reviews_sql, text_reports_sql
 from nearsay.sources.tables import SCHEMAS, table_path
 from tests.helpers import assert_matches_sql, rows, sql_rows
 
@@ -60,8 +60,8 @@ OTHER_COMMANDS = [
     ("export-reviews reviews={book_reviews}", "export"),
     ("merge-user-stats reviews={book_reviews}", "user_totals"),
     ("cleaned-review-text reviews={files}/reviews models={data}", "entity_tags"),
-    ("annotate reviews={book_reviews} models={data}", "annotated"),
     ("train-sentiment examples={tagged_sentences} sentences", "held_out"),
+    ("train-sentiment examples={files}/reviews multiline", "held_out"),
     ("train-tagger sentences={tagged_sentences} entities", "held_out"),
     ("stream-alerts people={people}* connected={connected_people}", "alerts"),
     ("stream-neighbor-counts people={people}* connected={connected_people}*", "counts"),
@@ -94,6 +94,14 @@ def test_frequency_reports_are_written_by_falling_count(spark, small_data_dir, o
     assert len(counts) > 5 and counts == sorted(counts, reverse=True)
 
 
+def test_reports_come_from_a_stored_annotated_table(spark, small_data_dir, tmp_path, output):
+    run("annotate", reviews=table_path(small_data_dir, "book_reviews"), models=small_data_dir, output=tmp_path)
+    run("report-annotations", annotated=tmp_path / "annotated", output=output)
+    entities = spark.read.parquet(f"{output}/entities")
+    assert_matches_sql(entities, text_reports_sql.ENTITY_SENTIMENT_FREQUENCY, small_data_dir)
+    assert all(list(Path(output, table).rglob("part-*")) for table in ("sentiment", "pos_positive", "word_classes"))
+
+
 def test_a_stored_network_tags_csv_files(spark, files, small_data_dir, tmp_path, output):
     run("fit-network", sentences=table_path(small_data_dir, "tagged_sentences"), models=small_data_dir, output=tmp_path)
     run("tag-with-network", reviews=files / "reviews", network=tmp_path / "entity_network", output=output)

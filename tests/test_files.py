@@ -7,9 +7,9 @@ from pyspark.errors import PySparkException
 
 from nearsay.jobs import deliveries
 from nearsay.jobs import people as people_jobs
-from nearsay.jobs.reviews import export_reviews
+from nearsay.jobs.reviews import export_reviews, summarise_reviews
 from nearsay.operators import records
-from nearsay.settings import Setting
+from nearsay.settings import CROWD_SIZE, Setting
 from nearsay.sources import csv_files
 from nearsay.sources.csv_files import Layout
 from nearsay.sources.people_files import parse_people, read_lines, read_people, write_people
@@ -90,6 +90,19 @@ def test_lines_between_two_stray_quotes_are_rejected_without_being_joined(spark)
     assert rows(rejected.groupBy("problem").count()) == [("stray_quote", 52)]
 
 
+@pytest.mark.parametrize(("first", "last"), [('5" disk,x', '3" disk,y'), ('a,"cut', 'b,"cut again')])
+def test_a_million_unquoted_lines_between_stray_quotes_are_not_joined(spark, first, last):
+    line = f"CASE id WHEN 0 THEN '{first}' WHEN 999999 THEN '{last}' ELSE 'a,b' END AS line"
+    joined, rejected = records.join_lines(spark.range(10**6).selectExpr("id line_id", "'f' file_name", "id line_no", line), 2)
+    assert joined.isEmpty() and rows(rejected.groupBy("problem").count()) == [("stray_quote", 10**6)]
+
+
+def test_a_record_too_large_to_hold_is_named(spark, monkeypatch):
+    monkeypatch.setattr(records, "_MAX_RECORD_BYTES", 100)
+    with pytest.raises(PySparkException, match="line 2 of only"):
+        records.join_lines(numbered(spark, only=["a,b", 'a,"long', *["text"] * 50, 'end"']), 2)
+
+
 def test_a_single_misfit_decides_a_column_type(spark):
     lines = ['1," +2 ",3,4,,7', "2147483647,2147483648,9223372036854775808,1e999,,1d", '-0,,.5,4,"",7', "too,short"]
     types = records.column_types(numbered(spark, only=lines), list("abcdef"))
@@ -116,9 +129,8 @@ def test_lines_are_numbered_across_splits_even_if_those_change_before_the_lines_
     assert lines == [(400 * i + number, number, f"{name} {number}") for i, name in files for number in range(2, 401)]
 
 
-def test_lines_are_numbered_without_a_copy_if_the_splits_are_fixed(spark, tmp_path, configure):
+def test_lines_are_numbered_without_a_copy(spark, tmp_path, configure):
     (tmp_path / "a.csv").write_text("".join(f"{number}\n" for number in range(1, 1001)))
-    configure(Setting("spark.sql.files.minPartitionNum", 0), 4)
     configure(Setting("spark.sql.files.maxPartitionBytes", 0), 500)
     table = csv_files.read_numbered_lines(spark, str(tmp_path))
     assert [name.rpartition("/")[2] for name in table.inputFiles()] == ["a.csv"]
@@ -126,12 +138,65 @@ def test_lines_are_numbered_without_a_copy_if_the_splits_are_fixed(spark, tmp_pa
     assert rows(sevens) == [(number, number, str(number)) for number in range(7, 1001, 10)]
 
 
-def test_a_header_is_refused_without_any_known_column_and_reported_without_some(spark, tmp_path, caplog):
-    (tmp_path / "other.csv").write_text("B,C\n")
-    assert PAIR.as_found_at(spark, str(tmp_path)).header == ["B", "C"]
-    assert "['A']" in caplog.text
-    with pytest.raises(BadLinesError, match="header"):
-        csv_files.BOOKS.as_found_at(spark, str(tmp_path))
+@pytest.mark.parametrize("n_odd_lines", [1, 500])
+def test_each_file_is_read_by_its_own_header_whichever_is_larger(spark, tmp_path, output, n_odd_lines):
+    files = {
+        "renamed": ("A,other", "1,2", ("1", "2"), []),
+        "reordered": ('"B",A', "2,1", ("1", "2"), []),
+        "wider": ("C,A,B", '"3\n3",1,2', ("1", "2"), []),
+        "lacking": ("B,C,D", "2,3,4", (None, "2"), ["A"]),
+        "headless": ("0,0", "1,2", ("1", "2"), []),
+    }
+    (tmp_path / "usual.csv").write_text("A,B\n" + "1,2\n" * 30)
+    for name, (header, line, _, _) in files.items():
+        (tmp_path / f"{name}.csv").write_text(f"{header}\n" + f"{line}\n" * n_odd_lines)
+    lines, stem = deliveries.read_delivery(spark, f"{tmp_path}/*.csv", PAIR, output), "regexp_extract(file_name, '([a-z]+).csv')"
+    loaded = deliveries.load_multiline_reviews(lines, output, PAIR).selectExpr(f"{stem} AS name", "a", "b")
+    expected = [("usual", "1", "2", 30), *((name, *fields, n_odd_lines) for name, (_, _, fields, _) in files.items())]
+    assert_rows(loaded.groupBy(loaded.columns).count(), expected)
+    reported = spark.read.parquet(f"{output}/odd_headers/*").selectExpr(stem, "line", "lacks")
+    assert_rows(reported, [(name, header, lacks) for name, (header, _, _, lacks) in files.items()])
+    with pytest.raises(BadLinesError, match="1 of them lacking"):
+        deliveries.read_delivery(spark, f"{tmp_path}/*.csv", PAIR, output, strict=True)
+
+
+def test_every_job_lists_exactly_the_csv_lines_that_it_cannot_read(spark, output):
+    bad = {"T,1": "wrong_width", '"T"x,1,u,5,1,a': "bad_quoting", 'T,1,u,5,1,"cut': "bad_quoting"}
+    reviews = numbered(spark, only=[",".join(csv_files.REVIEWS.header), "T,1,u,5,1,fine", *bad])
+    books = numbered(spark, only=[",".join(csv_files.BOOKS.header), "T,a,1,c", "short"])
+    deliveries.load_reviews(reviews, f"{output}/typed")
+    deliveries.load_multiline_reviews(reviews, f"{output}/joined")
+    deliveries.validate_files(reviews, books, f"{output}/checked")
+    summarise_reviews(reviews, books, f"{output}/summed")
+    expected = {"typed/quarantine": bad, "joined/quarantine": bad | {'T,1,u,5,1,"cut': "unfinished"}}
+    expected |= dict.fromkeys(["checked/bad_lines", "summed/bad_lines"], bad | {"short": "wrong_width"})
+    for folder, problems in expected.items():
+        assert_rows(spark.read.parquet(f"{output}/{folder}").select("line", "problem"), problems.items())
+
+
+def test_the_people_loader_lists_exactly_the_lines_that_it_cannot_read(spark, output):
+    lines = frame(spark, "line string", [("1,2,3,n,4,e",), ("2,x,3,n,4,e,no",), ("3,2,3,n,4,e,no",)])
+    people_jobs.load_people_files(lines, lines, lines, output)
+    expected = [(kind, "2,x,3,n,4,e,no", "bad_coordinate") for kind in people_jobs.KINDS]
+    assert_rows(spark.read.parquet(f"{output}/quarantine"), [*expected, ("handshake", "1,2,3,n,4,e", "too_few_fields")])
+
+
+@pytest.mark.parametrize("pile", [0, 60])
+@pytest.mark.parametrize(
+    ("job", "n_files"), [(people_jobs.list_pairs, 2), (people_jobs.list_near_connected, 2), (people_jobs.count_handshakes, 1)]
+)
+def test_a_proximity_job_reads_its_lines_once(spark, configure, output, job, n_files, pile):
+    configure(CROWD_SIZE, 20)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    lines = spark.range(0, 1000, 1, 1).selectExpr(f"concat_ws(',', id, if(id < {pile}, 0, 5 * id), '0,n,4,e,yes') AS line")
+    assert not job(*[lines.mapInArrow(counted, "line string")] * n_files, output).isEmpty()
+    assert seen.value == 1000 * n_files
 
 
 def test_the_lenient_readers_undouble_quotes_and_can_span_lines(spark, tmp_path):
@@ -149,6 +214,15 @@ def test_an_export_keeps_every_value_and_a_rerun_replaces_it(spark, output):
     assert rows(export_reviews(frame(spark, schema, reviews), output)) == reviews
     again = export_reviews(frame(spark, schema, [(1, " ", None, "", 5.0, "x")]), output)
     assert rows(again) == [(1, " ", None, None, 5.0, "x")]
+    for recursive in (False, True):
+        plain = spark.read.csv(f"{output}/export", header=True, recursiveFileLookup=recursive)
+        assert rows(plain) == [("1", " ", None, None, "5.0", "x")]
+
+
+def test_an_export_refuses_a_folder_that_it_did_not_write(spark, tmp_path):
+    (tmp_path / "export").mkdir()
+    with pytest.raises(FileExistsError, match="earlier result"):
+        export_reviews(frame(spark, SCHEMAS["book_reviews"], []), str(tmp_path))
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
