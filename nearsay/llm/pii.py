@@ -118,6 +118,21 @@ FURTHER = (
     Recognizer(
         "ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _is_social_security_number, 0.4, "security social ssn"
     ),
+    # A base match that runs on into a neighbouring number fails as a whole. These two find the number within it.
+    Recognizer(
+        "adjoining_card",
+        r"(?<!\w)(?:[0-9]{14,19}|[0-9]{4}(?:-[0-9]{4}){3})(?!\w)",
+        partial(_is_card, 14, 19),
+        0.7,
+        _CARD_CUES,
+    ),
+    Recognizer(
+        "adjoining_phone",
+        r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?!\w)",
+        partial(_has_digits, 10, 15),
+        0.6,
+        _PHONE_CUES,
+    ),
     Recognizer("short_card", r"[0-9](?:[ -]?[0-9])++", partial(_is_card, 12, 13), 0.3, _CARD_CUES),
     Recognizer(
         "local_phone",

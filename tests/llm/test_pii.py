@@ -53,6 +53,8 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
         ("call (030) 555 0199 today", [("local_phone", "(030) 555 0199")]),
         ("call about order 030 555 0199", []),
         ("phone +1 (974) 555-0136", [("phone", "+1 (974) 555-0136")]),
+        ("10.0.0.1 4111111111111111", [("ip", "10.0.0.1"), ("adjoining_card", "4111111111111111")]),
+        ("+1 (974) 555-0136 192.168.0.1", [("adjoining_phone", "+1 (974) 555-0136"), ("ip", "192.168.0.1")]),
         ("visa 4222222222222", [("short_card", "4222222222222")]),
         ("seen 4222222222222 times", []),
         ("from 2001:db8::8a2e:370:7334 at 12:30:45 in std::map", [("ipv6", "2001:db8::8a2e:370:7334")]),
@@ -94,8 +96,8 @@ def test_empty_tables_stay_empty(spark):
 def test_personal_data_query(spark, data_dir):
     expected = []
     for doc_id, text in table_rows(data_dir, "documents", "doc_id", "text"):
-        spans = plain_spans(text)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        spans, found = plain_spans(text), pii.spans_in(text or "")
+        base, every = (",".join("{}:{}:{}".format(*span) for span in some) for some in (spans, found))
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN]
-        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        expected.append((doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), every))
     assert_rows(queries.personal_data(spark, data_dir), expected)
