@@ -35,17 +35,17 @@ def write_token_shards(
 ) -> "TokenShards":
     """Write the ids of each whole ``text``, and ``end_id`` after them, to the new folder ``path``.
 
-    Documents go in ascending order of ``doc_id``, null last, and ties in the order of their texts. Repeated rows
+    Documents go in ascending order of ``doc_id``, null last, and ties by a hash of their texts. Repeated rows
     are all written, and other columns are ignored. A null or empty text is the end id alone. A shard ends with
     the document that fills it, so none is split, however long. An empty table gives no shards.
     """
     if end_id < 0 or shard_tokens < 1:
         raise ValueError("the end id must not be negative, and a shard must hold an id")
     encoder = Encoder(documents.sparkSession, tokenizer_file)
-    rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-    # The start of the text splits a frequent id over several ranges, and agrees with the order within them.
-    ranged = rows.repartitionByRange(F.asc_nulls_last("doc_id"), F.substring("text", 1, 16))
-    ordered = ranged.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
+    rows = documents.selectExpr("bigint(doc_id)", "text", "xxhash64(text) AS tie", "spark_partition_id() AS origin")
+    # Equal rows may come in any order, so their origin can split even a flood of them over several ranges.
+    order = [F.asc_nulls_last("doc_id"), "tie", "origin"]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     shards = ordered.mapInArrow(partial(_build_shards, encoder, end_id, shard_tokens), SHARD_SCHEMA)
     shards.write.options(**_FILE_OPTIONS).parquet(path)
     return TokenShards(documents.sparkSession, path)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import xxhash
 
 from nearsay.llm import queries
 from nearsay.llm.encoder import tokenizer_path
@@ -15,10 +16,14 @@ from tests.helpers import assert_rows, frame
 from tests.llm.samples import documents, library, library_ids, odd_rows, table_rows
 
 
+def spark_hash(text):
+    return 42 if text is None else int.from_bytes(xxhash.xxh64_digest(text.encode(), seed=42), "big", signed=True)
+
+
 def laid_out(rows):
     """Each document's id, start and token ids, in the order of the files."""
     tokenizer, start = library(BYTE_TOKENIZER), 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0], (row[1] or "").encode())):
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0], spark_hash(row[1]))):
         ids = np.array([*library_ids(tokenizer, text), 0], "<u4")
         yield doc_id, start, ids
         start += len(ids)
