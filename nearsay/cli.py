@@ -3,20 +3,20 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from types import ModuleType
 from typing import get_args
 
-import nearsay
 from nearsay import commands
 from nearsay.plans.catalog import public_functions
 from nearsay.session import build_session
 from nearsay.sources.sinks import BadLinesError
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A subcommand for each command, with an option for each of its parameters but the session."""
-    parser = argparse.ArgumentParser(prog="nearsay", description=nearsay.__doc__)
+def build_parser(module: ModuleType = commands) -> argparse.ArgumentParser:
+    """A subcommand for each command of the module, with an option for each of its parameters but the session."""
+    parser = argparse.ArgumentParser(prog=module.__package__, description=module.__doc__)
     choices = parser.add_subparsers(required=True, metavar="command")
-    for name, command in public_functions(commands).items():
+    for name, command in public_functions(module).items():
         subparser = choices.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
@@ -24,9 +24,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, module: ModuleType = commands) -> None:
     """Run the command that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(module).parse_args(arguments))
     command = options.pop("command")
     try:
         command(build_session(f"nearsay {command.__name__}"), **options)

@@ -22,7 +22,7 @@ from nearsay.operators.text.vectors import DIMENSIONS
 from nearsay.plans.catalog import named_queries
 from nearsay.plans.inputs import read_models
 from nearsay.sources import csv_files
-from nearsay.sources.csv_files import BOOKS, REVIEWS, read_numbered_lines
+from nearsay.sources.csv_files import BOOKS, REVIEWS
 from nearsay.sources.folders import Folder
 from nearsay.sources.people_files import read_lines
 from nearsay.sources.sinks import preview, write_result
@@ -72,8 +72,7 @@ def review_statistics(
     spark, reviews: str, books: str, output: str, min_score: float = HIGH_SCORE, strict: bool = False
 ):
     """Summarise review and book CSV files by score, by user, and by user and category."""
-    lines = read_delivery(spark, reviews, REVIEWS, output, strict), read_delivery(spark, books, BOOKS, output, strict)
-    review_jobs.summarise_reviews(*lines, output, min_score, strict)
+    review_jobs.summarise_reviews(*_deliveries(spark, reviews, books, output, strict), output, min_score, strict)
 
 
 def load_reviews(spark, reviews: str, output: str, multiline: bool = False, strict: bool = False):
@@ -84,12 +83,12 @@ def load_reviews(spark, reviews: str, output: str, multiline: bool = False, stri
 
 def validate_csv(spark, reviews: str, books: str, output: str):
     """Check the header and every line of each review and book CSV file."""
-    delivery_jobs.validate_files(read_numbered_lines(spark, reviews), read_numbered_lines(spark, books), output)
+    delivery_jobs.validate_files(*_deliveries(spark, reviews, books, output), output)
 
 
 def infer_types(spark, reviews: str, books: str, output: str):
     """Find the type of each column of the review and book CSV files."""
-    delivery_jobs.infer_column_types(read_numbered_lines(spark, reviews), read_numbered_lines(spark, books), output)
+    delivery_jobs.infer_column_types(*_deliveries(spark, reviews, books, output), output)
 
 
 def convert_csv(spark, files: str, output: str, schema: str | None = None, multiline: bool = False):
@@ -245,6 +244,10 @@ def query(spark, name: str, data: str, output: str | None = None, file_format: s
     preview({name: write_result(result, output, file_format) if output else result})
 
 
+def _deliveries(spark: SparkSession, reviews: str, books: str, output: str, strict: bool = False) -> list[DataFrame]:
+    return [read_delivery(spark, reviews, REVIEWS, output, strict), read_delivery(spark, books, BOOKS, output, strict)]
+
+
 def _documents(spark: SparkSession, path: str, output: str, multiline: bool) -> DataFrame:
     """The reviews of a Parquet table if the path ends like one, and otherwise those of headed CSV files."""
     if path.rstrip("/").endswith(".parquet"):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearsay.operators import records
-from nearsay.operators.frames import stacked, stacked_by
+from nearsay.operators.frames import other_columns, stacked, stacked_by
 from nearsay.operators.upsert import upsert
 from nearsay.sources.csv_files import (
     BOOKS,
@@ -52,7 +52,7 @@ def screen_records(lines: DataFrame, output: str, layout: Layout, multiline: boo
     """The records below the headers, after listing those that cannot be parsed in ``quarantine``."""
     candidates, rejected = body_of(lines), []
     if multiline:
-        candidates, *rejected = records.join_lines(candidates, layout.width(lines))
+        candidates, *rejected = records.join_lines(candidates, F.size(layout.names(lines)))
     quarantine(stacked([bad_records(candidates, layout), *rejected]), f"{output}/quarantine", strict)
     return candidates
 
@@ -60,7 +60,7 @@ def screen_records(lines: DataFrame, output: str, layout: Layout, multiline: boo
 def load_reviews(lines: DataFrame, output: str, layout: Layout = REVIEWS, strict: bool = False) -> DataFrame:
     """Load one review per line into the typed table ``reviews``, and set the rest aside in ``quarantine``."""
     reviews = parse_reviews(screen_records(lines, output, layout, multiline=False, strict=strict), layout)
-    return write_result(reviews.select("line_id", *layout.columns.values()), f"{output}/reviews")
+    return write_result(reviews.select("line_id", *other_columns(reviews, *lines.columns)), f"{output}/reviews")
 
 
 def load_multiline_reviews(lines: DataFrame, output: str, layout: Layout = REVIEWS, strict: bool = False) -> DataFrame:
@@ -68,8 +68,8 @@ def load_multiline_reviews(lines: DataFrame, output: str, layout: Layout = REVIE
 
     Records that are unfinished or not well-formed go to ``quarantine``.
     """
-    reviews = parse_records(screen_records(lines, output, layout, multiline=True, strict=strict), layout)
-    return write_result(reviews, f"{output}/reviews")
+    joined = screen_records(lines, output, layout, multiline=True, strict=strict)
+    return write_result(parse_records(joined, layout, keep_others=True), f"{output}/reviews")
 
 
 def validate_files(review_lines: DataFrame, book_lines: DataFrame, output: str) -> DataFrame:
@@ -77,14 +77,14 @@ def validate_files(review_lines: DataFrame, book_lines: DataFrame, output: str)
     files = {"reviews": review_lines, "books": book_lines}
     failing = {kind: bad_records(body_of(lines), LAYOUTS[kind]) for kind, lines in files.items()}
     write_result(stacked_by("kind", failing), f"{output}/bad_lines")
-    summaries = {kind: records.file_summary(lines, LAYOUTS[kind].header) for kind, lines in files.items()}
+    summaries = {kind: records.file_summary(lines, LAYOUTS[kind]) for kind, lines in files.items()}
     return write_result(stacked_by("kind", summaries), f"{output}/files")
 
 
 def infer_column_types(review_lines: DataFrame, book_lines: DataFrame, output: str) -> DataFrame:
     """Find the type of each review and book column from all of its values, in ``columns``."""
     files = {"reviews": review_lines, "books": book_lines}
-    types = {kind: records.column_types(body_of(lines), LAYOUTS[kind].header) for kind, lines in files.items()}
+    types = {kind: records.column_types(body_of(lines), LAYOUTS[kind]) for kind, lines in files.items()}
     return write_result(stacked_by("kind", types), f"{output}/columns")
 
 

@@ -1,16 +1,14 @@
 """Work on tables of numbered CSV lines: joining records that span lines, and profiling files."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearsay.functions import csv
-from nearsay.functions.csv import field_value, has_odd_quotes, raw_fields, record_problem
 from nearsay.functions.numbers import decimal_number, whole_number
 from nearsay.operators.frames import other_columns
 from nearsay.operators.joins import lookup_join
 from nearsay.scratch import materialize
+from nearsay.sources.csv_files import Layout
 
 # Lines of one file that a task numbers together.
 STRETCH_LINES = 16_384
@@ -52,10 +50,10 @@ def join_lines(
     return single.unionByName(joined.drop("span")), rejected
 
 
-def file_summary(lines: DataFrame, header: Sequence[str]) -> DataFrame:
-    """Per ``file_name``: whether line 1 is the ``header``, and how many later lines load or fail and why."""
-    problem = F.coalesce(record_problem(F.col("line"), len(header)), F.lit("good"))
-    is_header = (F.col("line_no") == 1) & (F.col("line") == ",".join(header))
+def file_summary(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Per ``file_name``: whether line 1 is the layout's header, and how many later lines load or fail and why."""
+    problem = F.coalesce(layout.problem(lines), F.lit("good"))
+    is_header = (F.col("line_no") == 1) & (F.col("line") == ",".join(layout.header))
     outcome = F.when(F.col("line_no") > 1, problem).when(is_header, "header")
     counts = lines.groupBy("file_name", outcome.alias("outcome")).count()
     return counts.groupBy("file_name").agg(
@@ -68,18 +66,17 @@ def file_summary(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     )
 
 
-def column_types(records: DataFrame, header: Sequence[str]) -> DataFrame:
+def column_types(records: DataFrame, layout: Layout) -> DataFrame:
     """Per field of the well-formed records: the narrowest type that fits all of its values, and their number."""
-    good = records.where(record_problem(F.col("line"), len(header)).isNull())
-    fields = good.select(F.posexplode(raw_fields(F.col("line"))).alias("position", "raw"))
+    good = records.where(layout.problem(records).isNull())
+    fields = good.select("*", F.posexplode(csv.raw_fields(F.col("line"))).alias("position", "raw"))
     value = F.col("value")
     readings = [whole_number(value, "int"), whole_number(value, "bigint"), decimal_number(value), value]
     narrowest = F.coalesce(*(F.when(reading.isNotNull(), rank) for rank, reading in enumerate(readings)))
     return (
-        fields.withColumn("value", field_value(F.col("raw")))
-        .groupBy("position")
+        fields.withColumn("value", csv.field_value(F.col("raw")))
+        .groupBy("position", layout.names(records)[F.col("position")].alias("column_name"))
         .agg(
-            F.lit(list(header))[F.col("position")].alias("column_name"),
             F.lit(_TYPES)[F.coalesce(F.max(narrowest), F.lit(len(_TYPES) - 1))].alias("inferred_type"),
             F.count(value).alias("n_values"),
             F.count_if(value.isNull()).alias("n_null"),
@@ -114,7 +111,7 @@ def _with_span(lines: DataFrame, stretch_lines: int) -> DataFrame:
     file of any size is spread over many tasks.
     """
     stretch = ["file_name", "stretch"]
-    odd = has_odd_quotes(F.col("line"))
+    odd = csv.has_odd_quotes(F.col("line"))
     marked = lines.select("*", F.expr(f"line_no div {stretch_lines} AS stretch"), odd.alias("odd"))
     totals = marked.groupBy(*stretch).agg(F.expr("count_if(odd) AS n"))
     offsets = totals.selectExpr(*stretch, "sum(n) OVER (PARTITION BY file_name ORDER BY stretch) - n AS earlier")

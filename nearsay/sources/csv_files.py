@@ -29,10 +29,10 @@ class Layout:
     header: Sequence[str]
     columns: Mapping[str, str]
 
-    def width(self, lines: DataFrame) -> int | Column:
-        """The number of fields that the header of a line's file has."""
-        declared = len(self.header)
-        return F.coalesce(f"{OWN_HEADER}.width", F.lit(declared)) if OWN_HEADER in lines.columns else declared
+    def names(self, lines: DataFrame) -> Column:
+        """The names of the fields of a line's file."""
+        declared = F.lit(list(self.header))
+        return F.coalesce(f"{OWN_HEADER}.names", declared) if OWN_HEADER in lines.columns else declared
 
     def position(self, lines: DataFrame, name: str) -> int | Column:
         """Where a line's file has the field ``name``, or -1."""
@@ -45,7 +45,7 @@ class Layout:
         usual = record_problem(F.col("line"), len(self.header))
         if OWN_HEADER not in lines.columns:
             return usual
-        return F.when(F.isnull(OWN_HEADER), usual).otherwise(record_problem(F.col("line"), self.width(lines)))
+        return F.when(F.isnull(OWN_HEADER), usual).otherwise(record_problem(F.col("line"), F.size(self.names(lines))))
 
 
 # The header fields of the two exports, in file order, with the column names used for them here.
@@ -111,7 +111,7 @@ def odd_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     is_in_place = F.forall(F.zip_with(found, F.lit(usual), lambda a, b: (a < 0) | (a == b)), lambda holds: holds)
     is_usual = is_in_place & ((F.size(names) == len(usual)) | (F.array_max(found) < 0))
     is_record = record_problem(line, F.size(names)).isNull()
-    own = F.when(is_record & ~is_usual, F.struct(F.size(names).alias("width"), found.alias("positions")))
+    own = F.when(is_record & ~is_usual, F.struct(names.alias("names"), found.alias("positions")))
     lacks = F.filter(F.lit(list(layout.header)), lambda _, index: F.col(f"{OWN_HEADER}.positions")[index] < 0)
     odd = lines.where((F.col("line_no") == 1) & (line != ",".join(layout.header)))
     return odd.select("file_name", "line", own.alias(OWN_HEADER)).withColumn("lacks", lacks)
@@ -132,13 +132,19 @@ def bad_records(records: DataFrame, layout: Layout) -> DataFrame:
     return records.withColumn("problem", layout.problem(records)).where("problem IS NOT NULL").drop(OWN_HEADER)
 
 
-def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
-    """Replace each well-formed ``line`` by its columns as strings. One that the header lacks is null."""
+def parse_records(records: DataFrame, layout: Layout, keep_others: bool = False) -> DataFrame:
+    """Replace each well-formed ``line`` by its columns as strings. One that the header lacks is null.
+
+    With ``keep_others``, and if some file has its own header, ``other_fields`` lists each further name and value.
+    """
     good = with_costly_column(records.where(layout.problem(records).isNull()), "_raw", raw_fields(F.col("line")))
     values = [
         field_value(F.get("_raw", layout.position(records, name))).alias(column)
         for name, column in layout.columns.items()
     ]
+    if keep_others and OWN_HEADER in records.columns:
+        fields = F.arrays_zip(layout.names(records).alias("name"), F.transform("_raw", field_value).alias("value"))
+        values.append(F.filter(fields, lambda field: ~field["name"].isin(*layout.columns)).alias("other_fields"))
     return good.select(*other_columns(records, "line", OWN_HEADER), *values)
 
 
@@ -149,7 +155,7 @@ def parse_reviews(lines: DataFrame, layout: Layout = REVIEWS) -> DataFrame:
         "score": decimal_number(F.col("score")),
         "review_time": whole_number(F.col("review_time"), "bigint", r"\A[+-]?[0-9]{1,18}\z"),
     }
-    return parse_records(body_of(lines), layout).withColumns(numbers)
+    return parse_records(body_of(lines), layout, keep_others=True).withColumns(numbers)
 
 
 def parse_books(lines: DataFrame, layout: Layout = BOOKS) -> DataFrame:

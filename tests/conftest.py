@@ -17,6 +17,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Without its native library, Hadoop starts a process for every file that it writes.
+            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
@@ -27,13 +29,28 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tables_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_dir(tables_dir):
+    return os.path.join(tables_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_data_dir(tables_dir):
+    return os.path.join(tables_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir(tables_dir):
+    """A copy of the tables with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(path := os.path.join(tables_dir, "odd")):
+        pytest.skip("TEST_DATA_DIR holds no folder odd")
+    return path
 
 
 @pytest.fixture

@@ -124,6 +124,17 @@ def test_statistics_find_their_columns_by_header_and_are_printed(spark, tmp_path
     assert "max_text_len" in capsys.readouterr().out
 
 
+def test_further_columns_are_loaded_validated_and_typed(spark, tmp_path, output):
+    (tmp_path / "reviews.csv").write_text("Id,Title,Price,User_id,review/score,review/time,review/text\n7,T,,u,4,1,x\n")
+    (tmp_path / "books.csv").write_text("Title,pages\nT,300\n")
+    run("load-reviews", reviews=tmp_path / "reviews.csv", output=output)
+    for command in ("validate-csv", "infer-types"):
+        run(command, reviews=tmp_path / "reviews.csv", books=tmp_path / "books.csv", output=output)
+    assert rows(spark.read.parquet(f"{output}/reviews")) == [(2, "T", None, "u", 4.0, 1, "x", [("Id", "7")])]
+    assert rows(spark.read.parquet(f"{output}/files").select("header_ok", "n_good")) == [(False, 1)] * 2
+    assert ("books", 1, "pages", "int", 1, 0) in rows(spark.read.parquet(f"{output}/columns"))
+
+
 def test_models_fitted_from_scratch_annotate_csv_files(spark, files, small_data_dir, tmp_path, output):
     models, vectors = tmp_path / "models", tmp_path / "vectors.txt"
     vectors.write_text("the 0.5 -1\nbook 1 2\n")

@@ -93,7 +93,8 @@ def test_lines_between_two_stray_quotes_are_rejected_without_being_joined(spark)
 @pytest.mark.parametrize(("first", "last"), [('5" disk,x', '3" disk,y'), ('a,"cut', 'b,"cut again')])
 def test_a_million_unquoted_lines_between_stray_quotes_are_not_joined(spark, first, last):
     line = f"CASE id WHEN 0 THEN '{first}' WHEN 999999 THEN '{last}' ELSE 'a,b' END AS line"
-    joined, rejected = records.join_lines(spark.range(10**6).selectExpr("id line_id", "'f' file_name", "id line_no", line), 2)
+    lines = spark.range(10**6).selectExpr("id AS line_id", "'f' AS file_name", "id AS line_no", line)
+    joined, rejected = records.join_lines(lines, 2)
     assert joined.isEmpty() and rows(rejected.groupBy("problem").count()) == [("stray_quote", 10**6)]
 
 
@@ -105,14 +106,14 @@ def test_a_record_too_large_to_hold_is_named(spark, monkeypatch):
 
 def test_a_single_misfit_decides_a_column_type(spark):
     lines = ['1," +2 ",3,4,,7', "2147483647,2147483648,9223372036854775808,1e999,,1d", '-0,,.5,4,"",7', "too,short"]
-    types = records.column_types(numbered(spark, only=lines), list("abcdef"))
+    types = records.column_types(numbered(spark, only=lines), Layout(tuple("abcdef"), {}))
     expected = [("int", 3), ("bigint", 2), ("double", 3), ("string", 3), ("string", 0), ("string", 3)]
     assert rows(types) == [(i, "abcdef"[i], name, n, 3 - n) for i, (name, n) in enumerate(expected)]
 
 
 def test_files_without_header_or_without_records_are_summarised(spark):
     lines = numbered(spark, empty=["A,B"], headless=["dropped", "A,B", "", '"x"y,z'], other=["a,b"])
-    summary = records.file_summary(lines.where("line != 'dropped'"), PAIR.header)
+    summary = records.file_summary(lines.where("line != 'dropped'"), PAIR)
     assert rows(summary) == [("empty", True, 0, 0, 0, 0), ("headless", False, 3, 1, 1, 1), ("other", False, 0, 0, 0, 0)]
 
 
@@ -150,7 +151,8 @@ def test_each_file_is_read_by_its_own_header_whichever_is_larger(spark, tmp_path
     (tmp_path / "usual.csv").write_text("A,B\n" + "1,2\n" * 30)
     for name, (header, line, _, _) in files.items():
         (tmp_path / f"{name}.csv").write_text(f"{header}\n" + f"{line}\n" * n_odd_lines)
-    lines, stem = deliveries.read_delivery(spark, f"{tmp_path}/*.csv", PAIR, output), "regexp_extract(file_name, '([a-z]+).csv')"
+    lines = deliveries.read_delivery(spark, f"{tmp_path}/*.csv", PAIR, output)
+    stem = "regexp_extract(file_name, '([a-z]+).csv')"
     loaded = deliveries.load_multiline_reviews(lines, output, PAIR).selectExpr(f"{stem} AS name", "a", "b")
     expected = [("usual", "1", "2", 30), *((name, *fields, n_odd_lines) for name, (_, _, fields, _) in files.items())]
     assert_rows(loaded.groupBy(loaded.columns).count(), expected)
@@ -183,7 +185,8 @@ def test_the_people_loader_lists_exactly_the_lines_that_it_cannot_read(spark, ou
 
 @pytest.mark.parametrize("pile", [0, 60])
 @pytest.mark.parametrize(
-    ("job", "n_files"), [(people_jobs.list_pairs, 2), (people_jobs.list_near_connected, 2), (people_jobs.count_handshakes, 1)]
+    ("job", "n_files"),
+    [(people_jobs.list_pairs, 2), (people_jobs.list_near_connected, 2), (people_jobs.count_handshakes, 1)],
 )
 def test_a_proximity_job_reads_its_lines_once(spark, configure, output, job, n_files, pile):
     configure(CROWD_SIZE, 20)
@@ -194,7 +197,8 @@ def test_a_proximity_job_reads_its_lines_once(spark, configure, output, job, n_f
             seen.add(batch.num_rows)
             yield batch
 
-    lines = spark.range(0, 1000, 1, 1).selectExpr(f"concat_ws(',', id, if(id < {pile}, 0, 5 * id), '0,n,4,e,yes') AS line")
+    line = f"concat_ws(',', id, if(id < {pile}, 0, 5 * id), '0,n,4,e,yes') AS line"
+    lines = spark.range(0, 1000, 1, 1).selectExpr(line)
     assert not job(*[lines.mapInArrow(counted, "line string")] * n_files, output).isEmpty()
     assert seen.value == 1000 * n_files
 

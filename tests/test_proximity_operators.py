@@ -216,4 +216,5 @@ def test_ids_that_stand_in_several_piles_are_counted_once(spark, configure):
 
 def test_a_million_ids_in_two_piles_are_counted_without_listing_pairs(spark):
     people = spark.range(10**6).selectExpr("id", "inline(array(struct(1D, 1D), struct(-3D, -2D))) AS (x, y)")
-    assert rows(neighbors.anchor_reach(people, people.where("id % 10 = 0")).groupBy("n_people").count()) == [(999_999, 10**5)]
+    reach = neighbors.anchor_reach(people, people.where("id % 10 = 0"))
+    assert rows(reach.groupBy("n_people").count()) == [(999_999, 10**5)]

@@ -128,6 +128,23 @@ def test_query_matches_sql_when_nothing_may_be_broadcast(spark, small_data_dir,
     assert_matches_sql(query(spark, small_data_dir), STATED_IN_SQL[query], small_data_dir)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        proximity.handshake_counts_job,
+        proximity.nearest_connected,
+        proximity.contact_hops,
+        deliveries.review_statistics_job,
+        deliveries.review_text_multiline_load,
+        reviews.qualifying_reviews_csv_export,
+        text_reports.sentiment_distribution,
+        text.spelling_corrections,
+    ],
+)
+def test_query_matches_sql_on_odd_tables(spark, odd_data_dir, query):
+    assert_matches_sql(query(spark, odd_data_dir), STATED_IN_SQL[query], odd_data_dir)
+
+
 def test_wide_counts_lie_between_the_exact_counts_at_nearby_radii(spark, data_dir):
     bounds = sql_rows(proximity_sql.WIDE_NEIGHBOR_BOUNDS, data_dir)
     estimates = dict(rows(proximity.approx_wide_neighbor_counts(spark, data_dir)))
@@ -231,7 +248,8 @@ def test_the_trained_network_reports_its_held_out_scores(spark, data_dir):
 
 
 def test_a_trial_run_takes_the_first_fifty_thousand_of_more_reviews(spark, output):
-    spark.range(60_000).selectExpr("60000 - id AS review_id", "'x' AS text").write.parquet(f"{output}/book_reviews.parquet")
+    table = spark.range(60_000).selectExpr("60000 - id AS review_id", "'x' AS text")
+    table.write.parquet(f"{output}/book_reviews.parquet")
     assert rows(text.capped_documents(spark, output).selectExpr("count(*)", "max(doc_id)")) == [(50_000, 50_000)]
 
 
