@@ -45,7 +45,8 @@ def encode_texts(
     row, leaves = unused_name(documents, "row"), unused_name(documents, "leaves")
     short, long = split_by_length(documents, leaf_chars, row)
     halves = long.select(row, "text").mapInArrow(partial(_leaves, leaf_chars), "row bigint, leaf bigint, text string")
-    encoded = with_computed(halves.repartition("row", "leaf"), ["text"], "ids array<int>", lambda t: [encoder.encode(t)])
+    dealt = halves.repartition("row", "leaf")
+    encoded = with_computed(dealt, ["text"], "ids array<int>", lambda texts: [encoder.encode(texts)])
     in_order = F.sort_array(F.collect_list(F.struct("leaf", "text", "ids")))
     trees = long.join(encoded.groupBy("row").agg(in_order).toDF(row, leaves), row).drop(row)
     joined = with_computed(trees, [leaves], schema, lambda t: results(_roots(encoder, reach_chars, t)), False)
@@ -96,7 +97,8 @@ def _concatenate(encoder: Encoder, left: _Part, right: _Part, reach: int) -> _Pa
     while True:
         tail = left.text[_past_marks(left.text, len(left.text) - reach, -1) :]
         head = right.text[: _past_marks(right.text, reach, 1)]
-        window, tail_ids, head_ids = (np.array(encoder.encode_whole(t).ids, np.int32) for t in (tail + head, tail, head))
+        encodings = map(encoder.encode_whole, (tail + head, tail, head))
+        window, tail_ids, head_ids = (np.array(encoding.ids, np.int32) for encoding in encodings)
         # The right side is the mirror image of the left one.
         on_left = _agreement(left.ids, tail_ids, window, encoder.lookahead, tail == left.text)
         on_right = _agreement(right.ids[::-1], head_ids[::-1], window[::-1], encoder.lookahead, head == right.text)

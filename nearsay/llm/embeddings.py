@@ -33,6 +33,7 @@ _NO_CLIQUE = -1
 _BUCKET = ["dimensions", "table", "key"]
 _TILE = [*_BUCKET, "left_block", "right_block"]
 
+_CODES = "codes binary, factors array<float>, keys array<bigint>"
 _FLAGS = "tile string, slot int, node bigint, partners binary"
 _LINKS = "node bigint, other bigint, n_links bigint"
 
@@ -69,7 +70,7 @@ def near_duplicate_vectors(embeddings: DataFrame, closeness: Closeness = Closene
     Repeated rows link with each other. ``kept`` says that the row's id is its component's; a null id is larger
     than any other. Further columns are ignored, and no rows give none.
     """
-    vectors = embeddings.select("vec_id", F.col("embedding").cast("array<double>"))
+    vectors = embeddings.select("vec_id", "embedding")
     rows = store(with_computed(vectors, ["embedding"], "digest binary", lambda values: [_digests(values)]))
     key_bits = max(round(math.log2(max(rows.count(), 1) / closeness.bucket_size)), 0)
     search = _Search(closeness, key_positions(key_bits, closeness.cosine, closeness.miss_rate, closeness.seed))
@@ -80,8 +81,7 @@ def near_duplicate_vectors(embeddings: DataFrame, closeness: Closeness = Closene
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
         .selectExpr("*", "size(embedding) AS dimensions", "monotonically_increasing_id() AS node")
     )
-    coded = with_computed(distinct, ["embedding"], "codes binary, factors array<float>, keys array<bigint>", search.code)
-    nodes = _with_cliques(store(coded), closeness)
+    nodes = _with_cliques(store(with_computed(distinct, ["embedding"], _CODES, search.code)), closeness)
 
     flagged = _tiles(nodes, closeness).groupBy(*_TILE).applyInArrow(lambda key, tile: search.flag(key, tile), _FLAGS)
     fetched = lookup_join(store(flagged), nodes.select("node", "copies", "embedding"), ["node"])
@@ -115,6 +115,8 @@ def _with_cliques(nodes: DataFrame, closeness: Closeness) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(axis, mean))).mean AS centre"))
     )
     centres = [np.array(row.centre) for row in sorted(means.collect(), key=lambda row: (-row["count"], row.key))]
+    if not centres:
+        return nodes.withColumn("clique", F.lit(_NO_CLIQUE))
     # A hair above the cosine of half the angle, so that rounding cannot admit a pair that is below the threshold.
     least = math.sqrt((1 + closeness.cosine) / 2) + 1e-9
 
@@ -222,7 +224,8 @@ class _Search:
             cosines = vectors[partners] @ vectors[slot] / (norms[partners] * norms[slot])
             is_link[slot, partners] = cosines >= self.closeness.cosine
         n_links, roots = (is_link | is_link.T) @ copies, local_roots(len(tile), *np.nonzero(is_link))
-        return pa.table({"node": tile["node"], "other": tile["node"].take(roots), "n_links": n_links}).filter(n_links > 0)
+        links = pa.table({"node": tile["node"], "other": tile["node"].take(roots), "n_links": n_links})
+        return links.filter(n_links > 0)
 
     def _quantizer(self, dimensions: int) -> Quantizer:
         return self.quantizers.setdefault(dimensions, Quantizer(dimensions, self.closeness.seed))
@@ -240,6 +243,7 @@ def _usable_vectors(values: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarr
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Each vector times a power of two, which is exact, so that its squares neither overflow nor vanish."""
+    vectors = vectors.astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 

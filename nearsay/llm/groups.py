@@ -17,8 +17,9 @@ def with_first_of_group(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Replace the ``first`` of each ``node`` by the smallest one in its component. A node in none keeps its own."""
     placed = nodes.join(components, "node", "left")
     firsts = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("smallest"))
+    keyed = placed.withColumn("component", F.coalesce("component", "node"))
     return (
-        lookup_join(placed.withColumn("component", F.coalesce("component", "node")), store(firsts), ["component"], "left")
+        lookup_join(keyed, firsts, ["component"], "left")
         .withColumn("first", F.coalesce("smallest", "first"))
         .drop("component", "smallest")
     )

@@ -34,7 +34,8 @@ STOP_WORDS = """
 
 SIGNALS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words",
-    "n_stop_words", "n_plain_words", "n_upper_words", "n_letterless_words", "n_letters", "n_sentence_ends", "n_stutters",
+    "n_stop_words", "n_plain_words", "n_upper_words", "n_letterless_words", "n_letters", "n_sentence_ends",
+    "n_stutters",
 )
 
 _PLAIN_WORD = r"""^[("'“‘«¿¡]?\pL[\pL\pM'’-]*[)"'”’»]?[.,;:!?]?[)"'”’»]?$"""

@@ -66,7 +66,7 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMo
 
 
 def label_by_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Each ``url`` with whether the rules have it ``blocked``, or null: the labels at hand where there are no others."""
+    """Each ``url`` with whether the rules have it ``blocked``, or null: labels for want of any others."""
     return pages.select("url", (_longest_rule(rules)["verdict"] == "block").alias("blocked"))
 
 

@@ -19,8 +19,9 @@ AWKWARD = ["a.b", "with space"]
 
 # Characters and strings at which tokenizers change their minds.
 TRICKY = [
-    *"ab e'srtl.,!1 \n\t", "  ", "'ll", "é", "É", "e\u0301", "\u0323", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\x00",
-    "İ", "Σ", "ß", "漢", "\u1100\u1161", "😀", "<|endoftext|>", "<|startoftext|>", "<|end", " the", "tion",
+    *"ab e'srtl.,!1 \n\t", "  ", "'ll", "é", "É", "e\u0301", "\u0323", "\u00a0", "\u2003", "\u3000", "\x85",
+    "\x1c", "\x00", "×", "İ", "Σ", "ß", "漢", "\u1100\u1161", "😀", "<|endoftext|>", "<|startoftext|>",
+    "<|end", " the", "tion",
 ]
 tricky_texts = st.lists(st.sampled_from(TRICKY), max_size=300).map("".join)
 
@@ -44,8 +45,8 @@ def odd_texts():
     rng = random.Random(1)
     return [
         None, "", " ", " \n\t\r\x0b\x0c ", "one", "one", prose(400, 1), prose(400, 1), "a" * 3000, " " * 1500 + "x",
-        "".join(rng.choices("abcdefgh", k=2500)), "".join(rng.choices(TRICKY, k=1500)), "漢字かな" * 400, "1234567890" * 150,
-        "<|endoftext|>" * 120, "a" + "\u0301" * 900 + "\u0323 end", "😀" * 700,
+        "".join(rng.choices("abcdefgh", k=2500)), "".join(rng.choices(TRICKY, k=1500)), "漢字かな" * 400,
+        "1234567890" * 150, "<|endoftext|>" * 120, "a" + "\u0301" * 900 + "\u0323 end", "😀" * 700,
     ]
 
 

@@ -28,7 +28,8 @@ def best_matching(a, b):
     return max(firsts + best_matching(a[1:], b[1:]), best_matching(a[1:], b), best_matching(a, b[1:]))
 
 
-trees = st.recursive(st.just(LEAF), lambda t: st.builds(Node.of, st.sampled_from("pq"), st.lists(t, min_size=1, max_size=4)))
+labels = st.sampled_from("pq")
+trees = st.recursive(st.just(LEAF), lambda t: st.builds(Node.of, labels, st.lists(t, min_size=1, max_size=4)))
 
 
 @settings(max_examples=200, deadline=None)
@@ -57,11 +58,11 @@ def test_blocks_of_careless_markup(page, expected):
     assert [block.text for block in parse_page(page).blocks if not block.is_furniture] == expected
 
 
-markup = st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <svg> </svg> <td> <tr> <br/> <![ <!-- --> < &# x y".split())
+MARKUP = "<p> </p> <div> </div> <a> </a> <li> <svg> </svg> <td> <tr> <br/> <![ <!-- --> < &# x y".split()
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(markup, max_size=40).map("".join))
+@given(st.lists(st.sampled_from(MARKUP), max_size=40).map("".join))
 def test_any_markup_gives_a_leaf_for_every_block(page):
     tree, blocks = parse_page(page)
     assert tree.n_leaves == len(blocks)
@@ -72,11 +73,12 @@ def unmarked_page(number):
     content = [prose(6, number), *(prose(30, 100 * number + part) for part in range(1 + number % 4))]
     links = "".join(f"<div><a href=x>{prose(4, 1000 * number + link)}</a></div>" for link in range(3))
     body = f"<h2>{content[0]}</h2><div>Filed by the desk</div>" + "".join(f"<p>{text}" for text in content[1:])
-    return f"<div>Welcome to the Gazette</div><div>{body}</div><section>{links}</section><p>All rights reserved", content
+    return f"<div>Welcome to the Gazette</div><div>{body}</div><section>{links}</section><p>Rights reserved", content
 
 
 def article_page(*content):
-    return f"<div>{prose(5, len(content[0]))}</div><article>{''.join(f'<p>{text}' for text in content)}</article>", content
+    body = "".join(f"<p>{text}" for text in content)
+    return f"<div>{prose(5, len(content[0]))}</div><article>{body}</article>", content
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])

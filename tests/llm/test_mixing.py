@@ -80,9 +80,9 @@ def test_quotas_follow_the_highest_quotients(mix, planned):
 def test_the_mixed_documents_hold_the_planned_words_however_they_are_partitioned(spark, planned):
     table = documents(spark, corpus()[::-1], SCHEMA).repartition(3)
     mixed, found, expected = mix_documents(table, RECIPE), Counter(), Counter()
-    copies = mixed.collect()
+    copies, originals = mixed.collect(), corpus()
     for row in copies:
-        assert any((row.doc_id, row.source) == (doc_id, source) and row.text in text for doc_id, source, text in corpus())
+        assert any([row.doc_id, row.source] == key and row.text in text for *key, text in originals)
         found[row.doc_id, row.source] += len(words_of(row.text))
     for row in planned:
         expected[row.doc_id, row.source] += row.taken

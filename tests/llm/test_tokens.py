@@ -14,7 +14,16 @@ from nearsay.llm import bpe, queries, token_counts
 from nearsay.llm.encoder import Encoder, tokenizer_path
 from nearsay.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tests.helpers import assert_rows, frame, ordered
-from tests.llm.samples import TRICKY, assert_carried, documents, library, library_ids, odd_rows, table_rows, tricky_texts
+from tests.llm.samples import (
+    TRICKY,
+    assert_carried,
+    documents,
+    library,
+    library_ids,
+    odd_rows,
+    table_rows,
+    tricky_texts,
+)
 
 BOTH = [BYTE_TOKENIZER, WORD_TOKENIZER]
 
@@ -81,8 +90,8 @@ def test_counts_of_odd_rows_with_overlaps_that_must_widen(spark):
 
 @pytest.mark.parametrize("name", BOTH)
 def test_round_trip_of_odd_rows_through_deep_trees(spark, name):
-    rows, tokenizer = odd_rows(), library(name)
-    encoded = bpe.encode_texts(documents(spark, rows), tokenizer_path(name), True, leaf_chars=150, reach_chars=8).collect()
+    rows, tokenizer, path = odd_rows(), library(name), tokenizer_path(name)
+    encoded = bpe.encode_texts(documents(spark, rows), path, decoded=True, leaf_chars=150, reach_chars=8).collect()
     assert ordered((row.doc_id, row.text) for row in encoded) == ordered(rows)
     for row in encoded:
         assert row.ids == library_ids(tokenizer, row.text)
@@ -92,7 +101,7 @@ def test_round_trip_of_odd_rows_through_deep_trees(spark, name):
 
 def test_decoding_passes_over_null_and_unknown_ids(spark):
     ids = library_ids(library(BYTE_TOKENIZER), "two words")
-    table = frame(spark, "n int, ids array<int>", [(0, None), (1, []), (2, [None, ids[0], -1, 10**6, ids[1]]), (3, ids)])
+    table = frame(spark, "n int, ids array<int>", enumerate([None, [], [None, ids[0], -1, 10**6, ids[1]], ids]))
     decoded = bpe.decode_ids(table.coalesce(1), tokenizer_path(BYTE_TOKENIZER))
     assert_rows(decoded.drop("ids"), [(0, ""), (1, ""), (2, "two words"), (3, "two words")])
 
