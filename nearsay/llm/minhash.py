@@ -126,5 +126,7 @@ def _components(pairs: DataFrame, crowd: DataFrame, sets: DataFrame, percent: in
     rare = rare_shingles(crowd, percent)
     tried = store(pairs.union(pairs_with_hubs(rare, percent)).distinct())
     components = components_of(confirmed(tried, sets, percent))
-    further = confirmed(store(pairs_across_components(rare, components, percent)), sets, percent)
-    return components if further.isEmpty() else components_of(components.union(further))
+    untried = store(pairs_across_components(rare, components, percent))
+    if untried.isEmpty() or (further := confirmed(untried, sets, percent)).isEmpty():
+        return components
+    return components_of(components.union(further))

@@ -14,9 +14,16 @@ from nearsay.scratch import store
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``node``, ``other`` whose whole sets have a Jaccard similarity of ``percent`` or more."""
-    others = sets.selectExpr("node AS other", "size AS other_size", "shingles AS other_shingles")
-    both = lookup_join(lookup_join(pairs, sets, ["node"]), others, ["other"])
+    """Those of the pairs ``node``, ``other`` whose whole sets have a Jaccard similarity of ``percent`` or more.
+
+    Sets grow with the corpus, so they are never broadcast. Each join shuffles just those that its side names.
+    """
+
+    def sets_of(side: str) -> DataFrame:
+        return lookup_join(sets, pairs.selectExpr(f"{side} AS node"), ["node"], "left_semi")
+
+    others = sets_of("other").selectExpr("node AS other", "size AS other_size", "shingles AS other_shingles")
+    both = salted_join(pairs.join(sets_of("node").hint("merge"), "node"), others, ["other"])
     shared = "size(array_intersect(shingles, other_shingles))"
     return store(both.where(_is_enough(shared, "other_size", percent)).select("node", "other"))
 
