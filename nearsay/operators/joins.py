@@ -52,15 +52,16 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return salted_join(store(facts) if _is_costly(facts) else facts, lookup, on, how)
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", cost: int = 1) -> DataFrame:
     """An inner, left, semi or anti join that spreads each heavy key over several tasks.
 
     Each side deals the rows of a heavy key into parts, and every part meets every part of the
     other side once. Weight includes the rows a key *produces*, which adaptive execution cannot see.
+    ``cost`` says how many ordinary rows one of those is worth.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a {how} join")
-    hot = materialize(_hot_keys(left, right, on, split_right=how == "inner"))
+    hot = materialize(_hot_keys(left, right, on, cost, split_right=how == "inner"))
     keys = [*on, "_left_part", "_right_part"]
     dealt = _deal(left, hot, on, "_left", "_right").repartition(SHUFFLE_PARTITIONS.of(left), *keys)
     # Without the hint, adaptive execution may broadcast a side and gather the parts in one task again.
@@ -72,11 +73,11 @@ def _is_costly(frame: DataFrame) -> bool:
     return bool(_COSTLY_STEP.search(frame._jdf.queryExecution().optimizedPlan().treeString()))
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], split_right: bool) -> DataFrame:
+def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], cost: int, split_right: bool) -> DataFrame:
     """The heaviest keys, with the number of parts into which each side deals their rows."""
     sides = left.selectExpr(*on, "1D AS _l", "0D AS _r").unionByName(right.selectExpr(*on, "0D AS _l", "1D AS _r"))
     counts = sides.groupBy(*on).agg(F.expr("greatest(sum(_l), 1) AS _l"), F.expr("greatest(sum(_r), 1) AS _r"))
-    tasks = f"least(ceil(_l * _r / {ROWS_PER_TASK.of(left)}), {4 * SHUFFLE_PARTITIONS.of(left)})"
+    tasks = f"least(ceil(_l * _r * {cost} / {ROWS_PER_TASK.of(left)}), {4 * SHUFFLE_PARTITIONS.of(left)})"
     # Parts in proportion to the sides' sizes copy the fewest rows.
     right_parts = f"least(greatest(floor(sqrt({tasks} * _r / _l)), 1), {tasks})" if split_right else "1L"
     return (
