@@ -11,7 +11,7 @@ from nearsay.operators.text import reports
 from nearsay.operators.text.annotate import annotate, finish
 from nearsay.operators.text.features import MENTIONS, POS
 from nearsay.operators.text.segments import with_tokens
-from nearsay.operators.text.sentiment import NEGATIVE, POSITIVE, document_sentiment
+from nearsay.operators.text.sentiment import NEGATIVE, POSITIVE, document_sentiment, with_sentiment
 from nearsay.operators.text.tagging import with_tags
 from nearsay.plans.inputs import by_review, read_models, review_documents
 from nearsay.scratch import scratch_folder
@@ -49,8 +49,7 @@ def category_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_sentiment_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mentions of each named entity under each review sentiment."""
-    documents, models = review_documents(spark, data_dir), read_models(spark, data_dir)
-    return jobs.count_entities(documents, models, scratch_folder(spark, "entities"))
+    return jobs.count_entities(_with_entities(spark, data_dir), scratch_folder(spark, "entities"))
 
 
 def positive_entity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +89,9 @@ def approx_frequent_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pos_frequency_by_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word classes used in positive and in negative reviews."""
-    models = (read_table(spark, data_dir, name) for name in ("sentiment_weights", "tag_weights"))
-    return jobs.count_word_classes(review_documents(spark, data_dir), *models, scratch_folder(spark, "word-classes"))
+    weights, tag_weights = (read_table(spark, data_dir, name) for name in ("sentiment_weights", "tag_weights"))
+    tagged = with_tags(with_sentiment(with_tokens(review_documents(spark, data_dir)), weights), [POS], tag_weights)
+    return jobs.count_word_classes(finish(tagged), scratch_folder(spark, "word-classes"))
 
 
 def pos_share_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
