@@ -141,10 +141,11 @@ def _digit_percent(text: Column) -> Column:
 
 def _entropy(text: Column) -> Column:
     """Bits per character. All characters beyond ASCII count as one, which bounds the passes over the text."""
-    plain = F.regexp_replace(text, r"[^\x00-\x7F]", "\x7f")
 
-    def add_bits(total: Column, character: Column) -> Column:
-        share = 1 - F.length(F.replace(plain, character)) / F.length(plain)
-        return total - share * F.log2(share)
+    def bits(plain: Column) -> Column:
+        characters = F.array_remove(F.array_distinct(F.split(plain, "")), "")
+        shares = F.transform(characters, lambda one: 1 - F.octet_length(F.replace(plain, one)) / F.octet_length(plain))
+        return F.aggregate(shares, F.lit(0.0), lambda total, share: total - share * F.log2(share))
 
-    return F.aggregate(F.array_distinct(F.regexp_extract_all(plain, F.lit("(?s)."), 0)), F.lit(0.0), add_bits)
+    # Passing the text through a one-element array evaluates it once for all of its uses.
+    return F.transform(F.array(F.regexp_replace(text, r"[^\x00-\x7F]", "\x7f")), bits)[0]
