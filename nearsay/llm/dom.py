@@ -42,6 +42,9 @@ _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 # Deeper elements are flattened into their ancestor, as browsers do.
 _MAX_DEPTH = 128
 
+# Far beyond the last code point. With thousands of digits, it would make the parser fail.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{32,};?")
+
 UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
 
 
@@ -73,7 +76,8 @@ class _Element(NamedTuple):
 def parse_page(html: str) -> Page:
     """Parse any text, forgiving unclosed and stray tags. White space in a block becomes single spaces."""
     parser = _Parser()
-    parser.feed(html)
+    # The empty comment ends any unfinished tag or comment, whose end the parser would seek again and again.
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html) + "<!---->")
     parser.close()
     return parser.finish()
 

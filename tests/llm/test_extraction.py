@@ -52,6 +52,8 @@ def test_matchings_are_as_large_as_possible_and_keep_the_order(a, b):
         ("<form><main><div class=has-sidebar>a</div><form>b</form></main></form>", ["a"]),
         ("<header>a</header><article><header>b</header><footer>c</footer></article>", ["b"]),
         pytest.param("<div>" * 5000 + "a<script>b</script>" + "</div>" * 5000 + "c", ["a", "c"], id="deep"),
+        pytest.param("a &#" + "1" * 5000 + ";" + "<b " * 100_000, ["a \ufffd"], id="unfinished"),
+        pytest.param("a" + "<!-- >" * 100_000, ["a"], id="unclosed comments"),
     ],
 )
 def test_blocks_of_careless_markup(page, expected):
