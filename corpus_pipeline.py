@@ -1,8 +1,8 @@
 """From raw documents to a tokenised training mix: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 
 Each stage is a function of ``(spark, docs, sf_dir)``. It works on all that the stage before it kept, and all but
-the last return the columns of ``documents``. Null texts are dropped with the poor ones, a null source is mixed
-like any other, of repeated rows one stays, further columns are carried along, and no rows give none.
+the last return the columns of ``documents``. Every stage reads whole texts, carries further columns along whatever
+their names, accepts nulls in any column, and gives no rows for none.
 """
 
 import argparse
@@ -23,27 +23,39 @@ from nearsay.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive, or more likely bad than good by the rules' votes."""
+    """Drop the documents that are too short, too repetitive, or more likely bad than good by the rules' votes.
+
+    Null and empty texts are too short. Repeated rows share one verdict.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by sharing 80% of their five-word shingles."""
+    """Keep one document of each group that is linked by sharing 80% of their five-word shingles.
+
+    The smallest id stays, and of repeated rows one. Texts without words are like no other, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks of its kind. Texts without any stay as they are."""
+    """Replace personal data by marks of its kind. Every row stays; a text without any, or null, is unchanged."""
     return _remeasured(redact_personal_data(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out documents until each source has its weight: one row for each time a document is taken."""
+    """Repeat and thin out documents until each source has its weight: one row for each time a document is taken.
+
+    A null source is mixed like any other, repeated rows are separate documents, and texts without words go.
+    """
     return _remeasured(mix_documents(docs, TRAINING_MIX))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids``, their number, and the text ``decoded`` from them."""
+    """Replace each text by its token ``ids``, their number, and the text ``decoded`` from them.
+
+    Every row stays, a null or empty text has no ids, and columns named like the new ones are replaced.
+    """
     encoded = encode_texts(docs, tokenizer_path(WORD_TOKENIZER), decoded=True)
     return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("bigint"))
 
