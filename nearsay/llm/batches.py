@@ -13,6 +13,18 @@ from nearsay.scratch import store
 # Working memory is some tens of times this, or of the largest row.
 _SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(frame: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches of a few megabytes, which become the session's setting unless it has one.
+
+    Each task holds several copies of a batch outside the heap, and Spark's default is sized for narrow rows.
+    """
+    if frame.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        frame.sparkSession.conf.set(_BATCH_BYTES, 3 * _SLICE_BYTES)
+    return frame.mapInArrow(function, schema)
+
 
 def with_computed(
     frame: DataFrame, inputs: Sequence[str], schema: str, compute: Callable[..., Sequence], keep_inputs: bool = True
@@ -38,7 +50,7 @@ def with_computed(
                 yield pa.record_batch(columns, _by_position(columns))
 
     output = StructType([StructField(name, field.dataType) for name, field in zip(_by_position(fields), fields)])
-    return frame.toDF(*_by_position(names)).mapInArrow(extend, output).toDF(*(field.name for field in fields))
+    return map_batches(frame.toDF(*_by_position(names)), extend, output).toDF(*(field.name for field in fields))
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.llm.batches import readable, split_by_length, unused_name, with_computed
+from nearsay.llm.batches import map_batches, readable, split_by_length, unused_name, with_computed
 from nearsay.llm.encoder import Encoder, is_mark
 
 
@@ -44,7 +44,7 @@ def encode_texts(
 
     row, leaves = unused_name(documents, "row"), unused_name(documents, "leaves")
     short, long = split_by_length(documents, leaf_chars, row)
-    halves = long.select(row, "text").mapInArrow(partial(_leaves, leaf_chars), "row bigint, leaf bigint, text string")
+    halves = map_batches(long.select(row, "text"), partial(_leaves, leaf_chars), "row bigint, leaf bigint, text string")
     dealt = halves.repartition("row", "leaf")
     encoded = with_computed(dealt, ["text"], "ids array<int>", lambda texts: [encoder.encode(texts)])
     in_order = F.sort_array(F.collect_list(F.struct("leaf", "text", "ids")))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearsay.llm.batches import readable, split_by_length, unused_name, with_computed
+from nearsay.llm.batches import map_batches, readable, split_by_length, unused_name, with_computed
 from nearsay.llm.encoder import Encoder, is_mark
 from nearsay.operators.frames import stacked
 from nearsay.scratch import store
@@ -53,7 +53,7 @@ def count_tokens(
 
 def _spliced_totals(texts: DataFrame, encoder: Encoder, step: int, overlap: int) -> DataFrame:
     """Per ``row``: whether all neighbouring chunks are ``aligned``, and if so its ``n_tokens``."""
-    chunks = texts.mapInArrow(partial(_chunks, step, overlap), "row bigint, chunk bigint, text string")
+    chunks = map_batches(texts, partial(_chunks, step, overlap), "row bigint, chunk bigint, text string")
     summarise = partial(_summaries, encoder, step, overlap)
     summaries = with_computed(chunks.repartition("row", "chunk"), ["text"], _CHUNK_SUMMARY, summarise, False)
     return (

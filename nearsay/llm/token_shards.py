@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearsay.llm.batches import readable, slices
+from nearsay.llm.batches import map_batches, readable, slices
 from nearsay.llm.encoder import Encoder
 from nearsay.llm.totals import with_totals_before
 from nearsay.llm.wavelet import WaveletMatrix
@@ -46,7 +46,7 @@ def write_token_shards(
     # Equal rows may come in any order, so their origin can split even a flood of them over several ranges.
     order = [F.asc_nulls_last("doc_id"), "tie", "origin"]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    shards = ordered.mapInArrow(partial(_build_shards, encoder, end_id, shard_tokens), SHARD_SCHEMA)
+    shards = map_batches(ordered, partial(_build_shards, encoder, end_id, shard_tokens), SHARD_SCHEMA)
     shards.write.options(**_FILE_OPTIONS).parquet(path)
     return TokenShards(documents.sparkSession, path)
 
@@ -64,17 +64,17 @@ class TokenShards:
 
     def documents(self) -> DataFrame:
         """Each ``doc_id`` with its ``start``, ``n_tokens`` and ``ids`` as little-endian unsigned 32-bit integers."""
-        return self._placed().mapInArrow(_read_documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+        return map_batches(self._placed(), _read_documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """Each ``token_id`` with ``n``, its number of occurrences, from two ranks per plane and shard."""
         matrices = self._files.select("length", "planes", "ranks")
-        counts = matrices.mapInArrow(partial(_count, sorted(set(token_ids))), "token_id bigint, n bigint")
+        counts = map_batches(matrices, partial(_count, sorted(set(token_ids))), "token_id bigint, n bigint")
         return counts.groupBy("token_id").agg(F.sum("n").alias("n"))
 
     def occurrences(self, token_id: int) -> DataFrame:
         """Every ``position`` of the id, with its ``doc_id`` and its ``offset`` in that document."""
-        return self._placed().mapInArrow(partial(_locate, token_id), "position bigint, doc_id bigint, offset bigint")
+        return map_batches(self._placed(), partial(_locate, token_id), "position bigint, doc_id bigint, offset bigint")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token_id`` at each distinct ``position`` that lies within the corpus."""
@@ -87,7 +87,7 @@ class TokenShards:
             .agg(F.collect_list("position").alias("positions"))
         )
         matrices = lookup_join(self._files.drop("doc_ids", "doc_ends"), store(per_shard), ["shard"])
-        return matrices.mapInArrow(_access, "position bigint, token_id bigint")
+        return map_batches(matrices, _access, "position bigint, token_id bigint")
 
     def _placed(self) -> DataFrame:
         return lookup_join(self._files, self.extents.drop("length"), ["shard"])
