@@ -96,8 +96,9 @@ def _deal(rows: DataFrame, hot: DataFrame, on: Sequence[str], side: str, other:
     """Put each row in one part of its own side, and copy it for every part of the other side."""
     same_key = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in on))
     columns = [f"`{name}`" for name in rows.columns]
+    hashable = [column for column, (_, kind) in zip(columns, rows.dtypes) if not re.search("map<|variant", kind)]
     # The partition number separates identical rows. Unlike a random number, it survives a retry.
-    salt = f"xxhash64(spark_partition_id(), {', '.join(columns)})"
+    salt = f"xxhash64(spark_partition_id(), {', '.join(hashable)})"
     return rows.join(F.broadcast(hot), same_key, "left").selectExpr(
         *columns,
         f"pmod({salt}, coalesce({side}_parts, 1)) AS {side}_part",

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from nearsay.operators import people as population
 from nearsay.operators.proximity import contacts, neighbors
+from nearsay.operators.proximity.grid import Grid
 from nearsay.settings import CROWD_PERCENT, CROWD_SIZE, ROWS_PER_TASK
 from tests.helpers import assert_rows, frame, groups_of, rows
 
@@ -91,6 +92,11 @@ def test_edge_cases(spark):
     assert rows(neighbors.near_any(people, anchors.limit(0))) == []
 
 
+def test_huge_coordinates_do_not_pile_up_in_one_cell(spark):
+    points = spark.range(-250, 250).selectExpr("id", "signum(id) * pow(10, 20 + abs(id)) AS x", "1e300 AS y")
+    assert Grid(6.0).count_by_cell(points).count() == 500
+
+
 def test_a_pair_that_is_near_only_by_rounding_is_kept(spark):
     points = frame(spark, POINTS, [(1, 6.0, 0.0), (2, -1e-17, 0.0)])
     assert rows(neighbors.near_any(points, points)) == [(1,), (2,)]
