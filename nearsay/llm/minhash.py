@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nearsay.llm.batches import unused_name, with_computed
 from nearsay.llm.groups import components_of, with_first_of_group
-from nearsay.llm.set_links import confirmed, pairs_across_components, pairs_with_hubs, rare_shingles
+from nearsay.llm.set_links import confirmed, pairs_with_hubs, pairs_with_outsiders, rare_shingles, unsettled_shingles
 from nearsay.llm.shingles import CirculantMinHash, shingle_sets
 from nearsay.operators.joins import lookup_join
 from nearsay.scratch import store
@@ -22,6 +22,8 @@ from nearsay.scratch import store
 # The most nodes that a bucket may hold for its pairs to be listed.
 _SMALL_BUCKET = 6
 
+_FIRST_PARTNERS, _PARTNER_GROWTH = 64, 16
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -122,11 +124,20 @@ def _sets_of(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
 
 
 def _components(pairs: DataFrame, crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Link what the hubs can, and then try every possible pair that is still apart."""
-    rare = rare_shingles(crowd, percent)
+    """Link what the hubs can, and then try ever more partners until no possible pair is both apart and untried.
+
+    A loose crowd grows together after a few partners each, which spares nearly all of its pairs.
+    """
+    rare, partners = rare_shingles(crowd, percent), _FIRST_PARTNERS
     tried = store(pairs.union(pairs_with_hubs(rare, percent)).distinct())
     components = components_of(confirmed(tried, sets, percent))
-    untried = store(pairs_across_components(rare, components, percent))
-    if untried.isEmpty() or (further := confirmed(untried, sets, percent)).isEmpty():
-        return components
-    return components_of(components.union(further))
+    while True:
+        unsettled = unsettled_shingles(rare, components)
+        (most_outsiders,) = unsettled.selectExpr("coalesce(max(n_outsiders), 0)").first()
+        if most_outsiders:
+            tried = store(pairs_with_outsiders(unsettled, sets, percent, partners))
+            if not (tried.isEmpty() or (links := confirmed(tried, sets, percent)).isEmpty()):
+                components = components_of(components.union(links))
+        if most_outsiders <= partners:
+            return components
+        partners *= _PARTNER_GROWTH

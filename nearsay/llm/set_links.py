@@ -3,7 +3,9 @@
 Crowds of sets, such as all documents that quote one passage, are searched with a prefix filter (Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection", 2008). With shingles ordered from rare to frequent, two
 sets can have no more in common than what is left of either from their first common shingle on. So similar sets
-meet at one of their rarest shingles, and a passage that all of them share brings none together.
+meet at one of their rarest shingles, and a passage that all of them share brings none together. Sets that
+still meet are compared by a kilobit each, the parities of their shingles' slots, which differ in no more bits than
+the sets do in shingles. Only pairs that pass both exact filters become rows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from nearsay.operators.joins import lookup_join, salted_join
 from nearsay.scratch import store
 
+_PARITY_WORDS = 16
+
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``node``, ``other`` whose whole sets have a Jaccard similarity of ``percent`` or more.
@@ -54,10 +58,10 @@ def pairs_with_hubs(rare: DataFrame, percent: int) -> DataFrame:
     return possible.selectExpr("node", "hub.node AS other").where("node != other")
 
 
-def pairs_across_components(rare: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """All pairs that the filter leaves possible, and that the links so far do not connect.
+def unsettled_shingles(rare: DataFrame, components: DataFrame) -> DataFrame:
+    """The rare shingles at which several components meet.
 
-    At each shingle, the sets of its largest component are never paired among themselves.
+    Each has its ``largest`` component there, and ``n_outsiders``, the number of its sets in the others.
     """
     placed = rare.drop("hub").join(components, "node", "left")
     placed = store(placed.withColumn("component", F.coalesce("component", "node")))
@@ -65,21 +69,41 @@ def pairs_across_components(rare: DataFrame, components: DataFrame, percent: int
         placed.groupBy("shingle", "component")
         .count()
         .groupBy("shingle")
-        .agg(F.expr("max_by(component, struct(count, component)) AS largest"), F.count("*").alias("n_components"))
-        .where("n_components > 1")
-    )
-    unsettled = store(lookup_join(placed, store(mixed), ["shingle"]))
-    outsiders = unsettled.where("component != largest").selectExpr(
-        "shingle", "node AS other", "size AS other_size", "rest AS other_rest", "component AS other_component"
+        .agg(
+            F.expr("max_by(component, struct(count, component)) AS largest"),
+            F.expr("sum(count) - max(count) AS n_outsiders"),
+        )
     )
+    return store(lookup_join(placed, mixed.where("n_outsiders > 0"), ["shingle"]))
+
+
+def pairs_with_outsiders(unsettled: DataFrame, sets: DataFrame, percent: int, partners: int) -> DataFrame:
+    """Each set with about ``partners`` of the outsiders at each shingle, or with all if there are no more.
+
+    Only pairs that the filters leave possible, and that no links connect yet, are returned.
+    """
+    n_lots = f"shiftleft(1L, int(greatest(ceil(log2(n_outsiders / {partners})), 0)))"
+    described = unsettled.join(_parities(lookup_join(sets, unsettled.select("node"), ["node"], "left_semi")), "node")
+    dealt = store(described.withColumn("lot", F.expr(f"pmod(xxhash64(node, {partners}), {n_lots})")))
+    renamed = (f"{name} AS other_{name}" for name in ("size", "rest", "component", "parity"))
+    outsiders = dealt.where("component != largest").selectExpr("shingle", "lot", "node AS other", *renamed)
+    differing = " + ".join(f"bit_count(parity[{word}] ^ other_parity[{word}])" for word in range(_PARITY_WORDS))
+    most_shared = f"least(rest, other_rest, (size + other_size - ({differing})) div 2)"
     return (
-        salted_join(unsettled, outsiders, ["shingle"])
-        .where(f"component != other_component AND {_is_enough('least(rest, other_rest)', 'other_size', percent)}")
+        salted_join(dealt, outsiders, ["shingle", "lot"], cost=_PARITY_WORDS)
+        .where(f"component != other_component AND {_is_enough(most_shared, 'other_size', percent)}")
         .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
         .distinct()
     )
 
 
+def _parities(sets: DataFrame) -> DataFrame:
+    slots = sets.selectExpr("node", "explode(shingles) AS shingle").withColumn("slot", F.xxhash64("shingle"))
+    word, bit = F.pmod(F.shiftright("slot", 6), F.lit(_PARITY_WORDS)), F.expr("shiftleft(1L, int(slot & 63))")
+    words = (F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(_PARITY_WORDS))
+    return slots.groupBy("node").agg(F.array(*words).alias("parity"))
+
+
 def _is_enough(shared: str, other_size: str, percent: int) -> str:
     """SQL for whether so many ``shared`` shingles are ``percent`` of the union, in whole numbers."""
     return f"{100 + percent}L * {shared} >= {percent} * (size + {other_size})"

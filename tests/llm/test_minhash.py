@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from nearsay.llm import queries, set_links
+from nearsay.llm import minhash, queries, set_links
 from nearsay.llm.groups import components_of
 from nearsay.llm.minhash import Likeness, drop_near_duplicates, near_duplicate_groups
 from nearsay.llm.shingles import CirculantMinHash
@@ -16,10 +16,11 @@ from tests.llm.samples import assert_carried, documents, odd_rows, prose, smalle
 
 
 def brute_force(rows, percent):
-    sets = []
+    sets, numbers = [], {}
     for _, text in rows:
         words = [word.encode().lower() for word in words_of(text)]
-        sets.append({tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))})
+        shingles = (tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words))))
+        sets.append({numbers.setdefault(shingle, len(numbers)) for shingle in shingles})
     pairs = itertools.combinations([index for index, found in enumerate(sets) if found], 2)
     shared = ((a, b, len(sets[a] & sets[b])) for a, b in pairs)
     links = [(a, b) for a, b, n in shared if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
@@ -78,7 +79,20 @@ def test_a_crowd_costs_pairs_in_proportion_to_its_size(spark):
     with_hubs = set_links.pairs_with_hubs(rare, 80).distinct()
     assert with_hubs.count() == len(copies) - 1
     components = components_of(set_links.confirmed(with_hubs, sets, 80))
-    assert set_links.pairs_across_components(rare, components, 80).isEmpty()
+    assert set_links.unsettled_shingles(rare, components).isEmpty()
+
+
+def test_a_loose_crowd_without_a_hub_is_grouped_exactly_from_few_of_its_pairs(spark, monkeypatch):
+    rng, base, n_tried = random.Random(0), prose(200, 10), []
+    rows = [(doc_id, edited(base, 3, rng)) for doc_id in range(1200)]
+
+    def counting(pairs, sets, percent):
+        n_tried.append(pairs.count())
+        return set_links.confirmed(pairs, sets, percent)
+
+    monkeypatch.setattr(minhash, "confirmed", counting)
+    assert_rows(near_duplicate_groups(documents(spark, rows), Likeness(85)), brute_force(rows, 85))
+    assert len(n_tried) > 1 and sum(n_tried) < 100 * len(rows)
 
 
 def test_one_row_of_each_group_stays(spark):
