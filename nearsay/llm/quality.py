@@ -90,8 +90,8 @@ def assess_quality(documents: DataFrame, min_probability: float = 0.5) -> DataFr
     """Per row: ``doc_id``, the :data:`SIGNALS` of its whole ``text``, ``base_failed``, ``p_good`` and ``kept``.
 
     ``base_failed`` marks texts of under 20 words, or with over 30% of their words in 8-word windows that recur.
-    Those are never kept; the others are from ``min_probability`` up. A null or empty text has all signals 0 and
-    fails. Repeated rows each count and each get a row, other columns are ignored, and no rows give none.
+    Those are never kept; the others are from ``min_probability`` up. A null or empty text has all signals 0, gets
+    no votes and fails. Repeated rows each count and each get a row, other columns are ignored, and no rows give none.
     """
     measured = store(with_signals(documents.select("doc_id", "text"), "signals", keep_text=False))
     return measured.select(
@@ -145,7 +145,8 @@ def _log_odds(probability: float) -> float:
 
 def _vote(rule: Rule, signals: str) -> Column:
     fields = {signal: f"{signals}.{signal}" for signal in SIGNALS}
-    return F.expr(f"CASE WHEN {rule.bad} THEN -1 WHEN {rule.good} THEN 1 ELSE 0 END".format(**fields))
+    vote = f"CASE WHEN {signals}.n_words = 0 THEN 0 WHEN {rule.bad} THEN -1 WHEN {rule.good} THEN 1 ELSE 0 END"
+    return F.expr(vote.format(**fields))
 
 
 def _base_failed(signals: str) -> Column:
