@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from nearsay.operators.joins import lookup_join, salted_join
 from nearsay.scratch import store
 
+# A pair is shuffled and compared with all its shingles, so it weighs as much as thousands of ordinary rows.
+_PAIR_COST = 5000
+
 _PARITY_WORDS = 16
 
 
@@ -27,7 +30,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return lookup_join(sets, pairs.selectExpr(f"{side} AS node"), ["node"], "left_semi")
 
     others = sets_of("other").selectExpr("node AS other", "size AS other_size", "shingles AS other_shingles")
-    both = salted_join(pairs.join(sets_of("node").hint("merge"), "node"), others, ["other"])
+    both = salted_join(pairs.join(sets_of("node").hint("merge"), "node"), others, ["other"], cost=_PAIR_COST)
     shared = "size(array_intersect(shingles, other_shingles))"
     return store(both.where(_is_enough(shared, "other_size", percent)).select("node", "other"))
 
