@@ -17,10 +17,9 @@ from nearsay.llm.word_cache import WordCache, string_buffers
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _PLAIN_CHARACTERS = " " + "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
 
-# Each of these ends the pre-token before it: a space after anything but white space, the others after a letter.
-_SPACE, _AFTER_LETTER = ord(" "), b",.\n"
+_SPACE, _NEWLINE = b" \n"
 
-_PROBE = "It's  a test,\nwith 12 345 numbers... and  Ünïcode! \n\n end.\n" + _PLAIN_CHARACTERS * 2
+_PROBE = "It's  a test,\nwith 12 345 numbers... and  Ünïcode! \n\n end.\nÉté, à\nfin\n" + _PLAIN_CHARACTERS * 2
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -86,14 +85,20 @@ class Encoder:
         return pa.array([tokenizer.decode(one.tolist(), skip_special_tokens=False) for one in lists], pa.string())
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut the texts where no token can span the cut. Also returns the index of each text's first word."""
+        """Cut the texts where no token can span the cut. Also returns the index of each text's first word.
+
+        Cuts fall before a space that follows no white space, before a comma, full stop or line break that
+        follows a letter, and between a lone line break and a letter.
+        """
         offsets, data = string_buffers(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[2:] == _SPACE) + 2
         endings = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
         is_cut[spaces[(data[spaces - 1] > _SPACE) & ~np.isin(endings, self._space_endings, kind="table")]] = True
-        after_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
-        is_cut[1:-1] |= after_letter & np.logical_or.reduce([data[1:] == byte for byte in _AFTER_LETTER])
+        is_letter = _is_plain_letter(data)
+        is_cut[1:-1] |= is_letter[:-1] & np.logical_or.reduce([data[1:] == byte for byte in b",.\n"])
+        is_visible = (data[:-2] > _SPACE) & (data[:-2] < 0x7F) | is_letter[:-2]
+        is_cut[2:-1] |= is_visible & (data[1:-1] == _NEWLINE) & is_letter[2:]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -111,6 +116,15 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64)
 
 
+def _is_plain_letter(data: np.ndarray) -> np.ndarray:
+    """Which UTF-8 bytes belong to the letters of plain words. Beyond ASCII, those begin with 0xC3 as × and ÷ do."""
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_pair = (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    is_letter[:-1] |= is_pair
+    is_letter[1:] |= is_pair
+    return is_letter
+
+
 def _as_model_input(tokenizer: Tokenizer, text: str) -> str:
     text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
     parts = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else [(text, None)]
