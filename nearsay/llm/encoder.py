@@ -19,6 +19,9 @@ _PLAIN_CHARACTERS = " " + "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(2
 
 _SPACE, _NEWLINE = b" \n"
 
+# Bounds the working memory for a huge text.
+_WORDS_AT_ONCE = 1 << 16
+
 _PROBE = "It's  a test,\nwith 12 345 numbers... and  Ünïcode! \n\n end.\nÉté, à\nfin\n" + _PLAIN_CHARACTERS * 2
 
 
@@ -68,7 +71,8 @@ class Encoder:
         if "cache" not in worker:
             worker["cache"] = WordCache(self.n_ids)
         words, first_words = self._cut(texts)
-        ids, counts = worker["cache"].encode(words, self._encode_words)
+        stretches = (words.slice(first, _WORDS_AT_ONCE) for first in range(0, len(words) + 1, _WORDS_AT_ONCE))
+        ids, counts = map(np.concatenate, zip(*(worker["cache"].encode(s, self._encode_words) for s in stretches)))
         offsets = np.append(0, np.cumsum(counts))[first_words]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
 
