@@ -20,11 +20,15 @@ def tokens_of(text: Column, pattern: str = TOKEN) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def spaced_words(text: Column) -> Column:
+    """The runs of letters in lower case, with nothing but spaces around them."""
+    # Lower-casing comes second because it can turn a letter into a letter and a combining mark.
+    return F.lower(F.regexp_replace(text, r"[^\p{L} ]+", " "))
+
+
 def distinct_words(text: Column) -> Column:
     """Each run of letters once, in lower case."""
-    # Lower-casing comes second because it can turn a letter into a letter and a combining mark.
-    letters = F.lower(F.regexp_replace(text, r"[^\p{L} ]+", " "))
-    return F.array_remove(F.array_distinct(F.split(letters, " ")), "")
+    return F.array_remove(F.array_distinct(F.split(spaced_words(text), " ")), "")
 
 
 def is_word(token: Column) -> Column:

@@ -63,12 +63,16 @@ def shapes_of(tokens: pa.Array) -> list[str]:
     return [_SHAPES.get(token and unicodedata.category(token[0]), "punct") for token in _strings(tokens)]
 
 
-def total_weights(layer: pa.ListArray, weights: dict[str, int]) -> pa.ListArray:
-    """For each list of words in a layer, the sum of their weights; null for an empty list."""
-    lengths, words = layer.flatten().value_lengths().to_numpy(), layer.flatten().flatten().dictionary_encode()
-    each = np.array([weights.get(word) or 0 for word in _strings(words.dictionary)], np.int64)
-    running, ends = np.append(0, np.cumsum(each[words.indices.to_numpy()])), np.cumsum(lengths)
-    return _like(layer, pa.array(running[ends] - running[ends - lengths], mask=lengths == 0))
+def total_weights(passages: pa.ListArray, weights: dict[str, int]) -> pa.ListArray:
+    """For each passage of words between spaces, the total weight of the distinct ones; null if there are none."""
+    parts = pc.split_pattern(passages.flatten(), " ")
+    encoded, passage = parts.flatten().dictionary_encode(), pc.list_parent_indices(parts).to_numpy()
+    words, codes, totals = _strings(encoded.dictionary), encoded.indices.to_numpy(), np.zeros(len(parts), np.int64)
+    weight = np.array([word and weights.get(word) or 0 for word in words], np.int64)
+    holder, held = np.divmod(pc.unique((passage * len(words) + codes)[weight[codes] != 0]).to_numpy(), len(words))
+    np.add.at(totals, holder, weight[held])
+    is_word = np.array(list(map(bool, words)), bool)[codes]
+    return _like(passages, pa.array(totals, mask=np.bincount(passage[is_word], minlength=len(totals)) == 0))
 
 
 def like_layer(layer: pa.ListArray, values: pa.Array) -> pa.ListArray:

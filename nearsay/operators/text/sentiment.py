@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.functions.text import distinct_words, list_in_order
+from nearsay.functions.text import distinct_words, list_in_order, spaced_words
 from nearsay.operators.frames import other_columns
 from nearsay.operators.joins import collect_if_small, lookup_join
 from nearsay.operators.text.scoring import total_weights
@@ -54,29 +54,29 @@ def with_sentiment(documents: DataFrame, weights: DataFrame, per_sentence: bool
     A small model is applied in the tasks, so that the documents and their layers need not be
     shuffled to meet their labels. Either way it is Spark that finds and lower-cases the words.
     """
-    passages = F.col("tokens") if per_sentence else F.array(F.flatten("tokens"))
-    words = F.transform(passages, lambda passage: distinct_words(F.array_join(passage, " ")))
+    lists = F.col("tokens") if per_sentence else F.array(F.flatten("tokens"))
+    passages = F.transform(lists, lambda tokens: F.array_join(tokens, " "))
     collected = collect_if_small(weights.select("word", "weight"))
     if collected is None:
-        weighed = _evidence_by_joins(documents, words, weights)
+        weighed = _evidence_by_joins(documents, passages, weights)
     else:
-        weighed = _evidence_in_tasks(documents, words, *collected)
+        weighed = _evidence_in_tasks(documents, passages, *collected)
     labels = F.array_compact(F.transform("_evidence", label_of))
     return weighed.withColumn("sentiment_result", F.coalesce(labels, F.array())).drop("_evidence")
 
 
-def _evidence_in_tasks(documents: DataFrame, words: Column, weights: pa.Table) -> DataFrame:
+def _evidence_in_tasks(documents: DataFrame, passages: Column, weights: pa.Table) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(dict(zip(*weights.to_pydict().values())))
 
     @F.arrow_udf("array<bigint>")
-    def evidence(layer: pa.Array) -> pa.Array:
-        return total_weights(layer, shared.value)
+    def evidence(spaced: pa.Array) -> pa.Array:
+        return total_weights(spaced, shared.value)
 
-    return documents.withColumn("_evidence", evidence(words))
+    return documents.withColumn("_evidence", evidence(F.transform(passages, spaced_words)))
 
 
-def _evidence_by_joins(documents: DataFrame, words: Column, weights: DataFrame) -> DataFrame:
-    passages = documents.select("doc_id", F.posexplode_outer(words).alias("position", "words"))
-    weighed = weigh(passages, ["doc_id", "position"], F.col("words"), weights)
+def _evidence_by_joins(documents: DataFrame, passages: Column, weights: DataFrame) -> DataFrame:
+    table = documents.select("doc_id", F.posexplode_outer(passages).alias("position", "passage"))
+    weighed = weigh(table, ["doc_id", "position"], distinct_words(F.col("passage")), weights)
     evidence = weighed.groupBy("doc_id").agg(list_in_order("position", F.col("evidence")).alias("_evidence"))
     return documents.join(evidence, "doc_id", "left")
