@@ -13,20 +13,21 @@ from nearsay.jobs import people as people_jobs
 from nearsay.jobs import reviews as review_jobs
 from nearsay.jobs import text as text_jobs
 from nearsay.jobs.deliveries import read_delivery
+from nearsay.jobs.wide_join import join_all_columns
 from nearsay.operators.reviews import HIGH_SCORE
 from nearsay.operators.text import annotate as annotation
 from nearsay.operators.text.features import MENTIONS, POS, Tagger
 from nearsay.operators.text.network import EntityNetwork
 from nearsay.operators.text.segments import to_documents, with_tokens
+from nearsay.operators.text.tagging import replace_taggers
 from nearsay.operators.text.vectors import DIMENSIONS
 from nearsay.plans.catalog import named_queries
 from nearsay.plans.inputs import read_models
 from nearsay.sources import csv_files
 from nearsay.sources.csv_files import BOOKS, REVIEWS
-from nearsay.sources.folders import Folder
 from nearsay.sources.people_files import read_lines
 from nearsay.sources.sinks import preview, write_result
-from nearsay.sources.tables import read_arrivals, read_parquet, read_table, spread_if_small, table_path
+from nearsay.sources.tables import has_table, read_arrivals, read_parquet, read_table, spread_if_small, table_path
 from nearsay.streaming import proximity as proximity_streams
 from nearsay.streaming import reviews as review_streams
 from nearsay.streaming.live import LiveTable
@@ -91,6 +92,12 @@ def infer_types(spark, reviews: str, books: str, output: str):
     delivery_jobs.infer_column_types(*_deliveries(spark, reviews, books, output), output)
 
 
+def join_csv(spark, reviews: str, books: str, output: str, min_score: float = HIGH_SCORE, strict: bool = False):
+    """Join the well-scored reviews with their books, keeping every column of the CSV files with its inferred type."""
+    lines = (csv_files.read_numbered_lines(spark, path) for path in (reviews, books))
+    join_all_columns(*lines, output, min_score, strict)
+
+
 def convert_csv(spark, files: str, output: str, schema: str | None = None, multiline: bool = False):
     """Turn any headed CSV files into Parquet with Spark's lenient reader, inferring the types if none are given."""
     write_result(csv_files.read_table_csv(spark, files, schema, multiline), output)
@@ -115,25 +122,23 @@ def merge_user_stats(spark, reviews: str, output: str, delivery: str | None = No
 
 def review_text(spark, reviews: str, models: str, output: str, cap: int | None = None, multiline: bool = False):
     """Annotate review texts, and report the sentiment split and the top entities and word classes."""
-    text_jobs.report_on_texts(_documents(spark, reviews, output, multiline), read_models(spark, models), output, cap)
+    text_jobs.report_on_texts(_documents(spark, reviews, output, multiline), _models(spark, models), output, cap)
 
 
 def cleaned_review_text(spark, reviews: str, models: str, output: str, multiline: bool = False):
     """Correct and normalise review texts, and report sentiment patterns, entity tags and word classes."""
     documents, dictionary = _documents(spark, reviews, output, multiline), read_table(spark, models, "spelling_words")
-    text_jobs.report_on_cleaned_texts(documents, read_models(spark, models), dictionary, output)
+    text_jobs.report_on_cleaned_texts(documents, _models(spark, models), dictionary, output)
 
 
 def annotate(spark, reviews: str, models: str, output: str, multiline: bool = False):
     """Store the sentiment, sentences, tokens, tags and mentions of every review."""
-    text_jobs.store_annotations(_documents(spark, reviews, output, multiline), read_models(spark, models), output)
+    text_jobs.store_annotations(_documents(spark, reviews, output, multiline), _models(spark, models), output)
 
 
 def report_annotations(spark, annotated: str, output: str):
-    """From the table that annotate stored, write the reports of review-text, count-entities and count-word-classes."""
-    table = spark.read.parquet(annotated)
-    for report in (text_jobs.report_on_annotations, text_jobs.count_entities, text_jobs.count_word_classes):
-        report(table, output)
+    """Write the whole sentiment, entity and word class reports from the table that annotate stored."""
+    text_jobs.report_on_annotations(spark.read.parquet(annotated), output)
 
 
 def count_entities(spark, reviews: str, models: str, output: str, multiline: bool = False):
@@ -148,7 +153,7 @@ def count_word_classes(spark, reviews: str, models: str, output: str, multiline:
 
 def count_entity_tags(spark, reviews: str, models: str, output: str, multiline: bool = False):
     """Count the tokens and the reviews that carry each entity tag."""
-    tables = (read_table(spark, models, name) for name in ("tag_weights", "word_vectors"))
+    tables = _tag_weights(spark, models), read_table(spark, models, "word_vectors")
     text_jobs.count_entity_tags(_documents(spark, reviews, output, multiline), *tables, output)
 
 
@@ -166,11 +171,17 @@ def fit_models(spark, reviews: str, sentences: str, output: str, multiline: bool
     model_jobs.fit_spelling_dictionary(documents, output)
     model_jobs.fit_sentiment_weights(examples_from_scores(documents), output)
     tagged = read_parquet(spark, sentences, "tagged_sentences")
-    has_vectors = Folder(spark, table_path(output, "word_vectors")).size()
+    has_vectors = has_table(spark, output, "word_vectors")
     model_jobs.fit_taggers(tagged, output, read_table(spark, output, "word_vectors") if has_vectors else None)
     model_jobs.fit_entity_transitions(tagged, output)
 
 
+def fit_entity_weights(spark, sentences: str, models: str, output: str):
+    """Fit both entity taggers anew. In a folder of models, the table written replaces the pretrained ones."""
+    tables = (read_table(spark, models, name) for name in ("tag_weights", "word_vectors"))
+    model_jobs.fit_entity_weights(read_parquet(spark, sentences, "tagged_sentences"), *tables, output)
+
+
 def train_sentiment(
     spark, examples: str, output: str, sentences: bool = False, multiline: bool = False, min_chi2: float = SIGNIFICANT
 ):
@@ -231,7 +242,7 @@ def stream_monthly_sentiment(spark, reviews: str, models: str, output: str, foll
 
 def stream_annotate(spark, reviews: str, models: str, output: str, follow: str | None = None):
     """Annotate each review once, as it arrives."""
-    inputs = read_arrivals(spark, reviews, "book_reviews"), read_models(spark, models)
+    inputs = read_arrivals(spark, reviews, "book_reviews"), _models(spark, models)
     _run(review_streams.annotate_arrivals(*inputs, output), follow)
 
 
@@ -258,8 +269,20 @@ def _documents(spark: SparkSession, path: str, output: str, multiline: bool) ->
     return spread_if_small(to_documents(reviews, "review_id", keep=("score",)), path, "doc_id")
 
 
+def _tag_weights(spark: SparkSession, models: str) -> DataFrame:
+    """The taggers of a folder of models. Any that fit-entity-weights has put there replace the pretrained ones."""
+    pretrained = read_table(spark, models, "tag_weights")
+    if not has_table(spark, models, "entity_weights"):
+        return pretrained
+    return replace_taggers(pretrained, read_parquet(spark, table_path(models, "entity_weights"), "tag_weights"))
+
+
+def _models(spark: SparkSession, models: str) -> annotation.Models:
+    return read_models(spark, models)._replace(tag_weights=_tag_weights(spark, models))
+
+
 def _annotated(spark: SparkSession, path: str, models: str, output: str, multiline: bool, tagger: Tagger) -> DataFrame:
-    return annotation.annotate(_documents(spark, path, output, multiline), read_models(spark, models), [tagger])
+    return annotation.annotate(_documents(spark, path, output, multiline), _models(spark, models), [tagger])
 
 
 def _run(table: LiveTable, follow: str | None) -> None:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 
+# From the narrowest to the widest; each can hold every value of those before it.
+_TYPES = ["int", "bigint", "double", "string"]
+
 
 def is_finite(number: Column) -> Column:
     """False for NaN, which Spark orders above infinity, and for the infinities; null for null."""
@@ -28,3 +31,16 @@ def decimal_number(text: Column) -> Column:
 def whole_number(text: Column, data_type: str, pattern: str = _INTEGER) -> Column:
     """An integer of ``data_type`` from text that matches ``pattern`` and is within the type's range."""
     return F.when(text.rlike(pattern), text.try_cast(data_type))
+
+
+def typed_value(text: Column, data_type: str) -> Column:
+    """The text as an ``int``, ``bigint``, ``double`` or ``string``."""
+    if data_type == "string":
+        return text
+    return decimal_number(text) if data_type == "double" else whole_number(text, data_type)
+
+
+def narrowest_type(text: Column) -> Column:
+    """An aggregate: the first type of :func:`typed_value` that fits all texts, or ``string`` if all are null."""
+    rank = F.coalesce(*(F.when(typed_value(text, name).isNotNull(), rank) for rank, name in enumerate(_TYPES)))
+    return F.lit(_TYPES)[F.coalesce(F.max(rank), F.lit(len(_TYPES) - 1))]

@@ -14,6 +14,7 @@ from nearsay.operators.text.network import EntityNetwork
 from nearsay.operators.text.segments import token_table
 from nearsay.operators.text.tagging import with_tags
 from nearsay.operators.text.vectors import DIMENSIONS
+from nearsay.scratch import store
 from nearsay.sources.sinks import write_result
 from nearsay.sources.tables import table_path
 from nearsay.sources.word_vectors import read_word_vectors
@@ -56,6 +57,20 @@ def fit_taggers(tagged_sentences: DataFrame, output: str, word_vectors: DataFram
     return write_result(weights, table_path(output, "tag_weights"))
 
 
+def fit_entity_weights(
+    tagged_sentences: DataFrame, tag_weights: DataFrame, word_vectors: DataFrame, output: str
+) -> DataFrame:
+    """Write both entity taggers as the table ``entity_weights``, leaving every fifth sentence out to test them on.
+
+    They learn from the word classes that the model ``pos`` of ``tag_weights`` gives, since those are the ones
+    that they will meet. ``replace_taggers`` puts them in the place of the pretrained ones.
+    """
+    training, _ = _split(taggers.labelled_documents(tagged_sentences, label="entity_tags"))
+    lessons = store(with_tags(training, [POS], tag_weights))
+    weights = stacked(taggers.fit_tagger(lessons, tagger, word_vectors) for tagger in (ENTITIES, ENTITIES_WITHOUT_POS))
+    return write_result(weights, table_path(output, "entity_weights"))
+
+
 def fit_entity_network(tagged_sentences: DataFrame, word_vectors: DataFrame, output: str) -> EntityNetwork:
     """Train the entity network on every usable sentence, store it as ``entity_network``, and return the stored one."""
     documents = taggers.labelled_documents(tagged_sentences, label="entity_tags")

@@ -12,7 +12,7 @@ from nearsay.operators.text.reports import by_falling_count
 from nearsay.operators.text.segments import with_tokens
 from nearsay.operators.text.tagging import with_tags
 from nearsay.scratch import materialize
-from nearsay.sources.sinks import publish, write_result
+from nearsay.sources.sinks import preview, publish, write_result
 
 
 def report_on_texts(
@@ -24,17 +24,12 @@ def report_on_texts(
     """
     if cap is not None:
         documents = over_all_cores(cap_rows(documents, cap, "doc_id"), "doc_id")
-    return report_on_annotations(annotate(documents, models), output, top)
-
-
-def report_on_annotations(annotated: DataFrame, output: str, top: int = 20) -> dict[str, DataFrame]:
-    """The reports of :func:`report_on_texts`, from documents that are annotated already."""
     lists = {
         "sentiment": F.array(F.array_join("sentiment_result", ";")),
         "entities": reports.reportable_entities(),
         "pos": F.col("pos_result"),
     }
-    counts = materialize(reports.item_counts(annotated, lists))
+    counts = materialize(reports.item_counts(annotate(documents, models), lists))
     entities = counts.where("list = 'entities' AND pos_count + neg_count > 0")
     top_lists = {
         "entities_positive": entities.selectExpr("item", "pos_count AS n", "neg_count AS n_opposite"),
@@ -71,6 +66,32 @@ def store_annotations(documents: DataFrame, models: Models, output: str) -> Data
     return write_result(annotated.drop("text", "pos"), f"{output}/annotated")
 
 
+def report_on_annotations(annotated: DataFrame, output: str, top: int = 20) -> dict[str, DataFrame]:
+    """Write the whole reports ``sentiment``, ``entities``, ``comparison`` and ``pos`` of stored annotations.
+
+    One pass reads the three result lists, and neither texts nor models. The sentiment counts are printed,
+    and each polarity's ``top`` entities and word classes.
+    """
+    lists = {"documents": F.lit([""]), "entities": reports.reportable_entities(), "pos": F.col("pos_result")}
+    counts = materialize(reports.counts_by_sentiment(annotated, lists))
+    documents, entities, tags = (counts.where(F.col("list") == name).drop("list") for name in lists)
+    tables = {
+        "sentiment": documents.drop("item"),
+        "entities": entities,
+        "comparison": reports.side_by_side(entities),
+        "pos": tags.where(F.col("sentiment").isin(*reports.POLARITY_COUNTS)),
+    }
+    stored = {name: write_result(table, f"{output}/{name}") for name, table in tables.items()}
+    leaders = {
+        f"{name}_{label}": by_falling_count(stored[name].where(F.col("sentiment") == label).drop("sentiment"), "n")
+        for name in ("entities", "pos")
+        for label in reports.POLARITY_COUNTS
+    }
+    preview({"sentiment": by_falling_count(stored["sentiment"], "n")})
+    preview(leaders, top)
+    return stored
+
+
 def count_entities(annotated: DataFrame, output: str) -> DataFrame:
     """Write the mentions of each entity under each ``sentiment`` to ``entities``, most frequent first."""
     labelled = annotated.withColumn("sentiment_result", F.get("sentiment_result", 0))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearsay.functions import csv
-from nearsay.functions.numbers import decimal_number, whole_number
+from nearsay.functions.numbers import narrowest_type
 from nearsay.operators.frames import other_columns
 from nearsay.operators.joins import lookup_join
 from nearsay.scratch import materialize
@@ -18,9 +18,6 @@ _MAX_RECORD_BYTES = 1 << 30
 
 _LINE = ["line_id", "file_name", "line_no", "line"]
 
-# From the narrowest to the widest; each can hold every value of those before it.
-_TYPES = ["int", "bigint", "double", "string"]
-
 
 def join_lines(
     lines: DataFrame, width: int | Column, stretch_lines: int = STRETCH_LINES
@@ -71,13 +68,11 @@ def column_types(records: DataFrame, layout: Layout) -> DataFrame:
     good = records.where(layout.problem(records).isNull())
     fields = good.select("*", F.posexplode(csv.raw_fields(F.col("line"))).alias("position", "raw"))
     value = F.col("value")
-    readings = [whole_number(value, "int"), whole_number(value, "bigint"), decimal_number(value), value]
-    narrowest = F.coalesce(*(F.when(reading.isNotNull(), rank) for rank, reading in enumerate(readings)))
     return (
         fields.withColumn("value", csv.field_value(F.col("raw")))
         .groupBy("position", layout.names(records)[F.col("position")].alias("column_name"))
         .agg(
-            F.lit(_TYPES)[F.coalesce(F.max(narrowest), F.lit(len(_TYPES) - 1))].alias("inferred_type"),
+            narrowest_type(value).alias("inferred_type"),
             F.count(value).alias("n_values"),
             F.count_if(value.isNull()).alias("n_null"),
         )

@@ -62,6 +62,21 @@ def item_counts(annotated: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
     return polarity_counts(rows, F.col("items"), "item", per=["list"])
 
 
+def counts_by_sentiment(annotated: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
+    """``n`` occurrences per ``sentiment``, named ``list`` and ``item``, in one pass. No label counts as ``''``."""
+    named = F.create_map(*(part for name, values in lists.items() for part in (F.lit(name), values)))
+    sentiment = F.array_join("sentiment_result", ";").alias("sentiment")
+    rows = annotated.select(sentiment, F.explode(named).alias("list", "items"))
+    items = rows.select("sentiment", "list", F.explode("items").alias("item"))
+    return items.groupBy("sentiment", "list", "item").agg(F.expr("count(*) AS n"))
+
+
+def side_by_side(counts: DataFrame) -> DataFrame:
+    """From ``n`` per ``sentiment`` and ``item``: ``pos_count`` and ``neg_count`` of each item with a polarity."""
+    sides = [F.expr(f"sum(if(sentiment = '{label}', n, 0)) AS {count}") for label, count in POLARITY_COUNTS.items()]
+    return counts.where(F.col("sentiment").isin(*POLARITY_COUNTS)).groupBy("item").agg(*sides)
+
+
 def entity_frequency(annotated: DataFrame, label: str) -> DataFrame:
     """``n_mentions`` per ``entity`` in the documents of one polarity, the most mentioned first."""
     mentions = with_polarity(annotated, label).select(F.explode(reportable_entities()).alias("entity"))

@@ -46,6 +46,12 @@ def with_tags(
     return _tag_in_place(documents, inputs, wanted, models)
 
 
+def replace_taggers(tag_weights: DataFrame, replacements: DataFrame) -> DataFrame:
+    """The tag weights with each model of ``replacements`` in place of the one of its name."""
+    others = tag_weights.join(replacements.select("model").distinct(), "model", "left_anti")
+    return materialize(others.unionByName(replacements))
+
+
 def _models_if_small(steps: dict, tables: list[DataFrame]) -> list[dict] | None:
     """The dense form of the models, unless they exceed the broadcast limit as tables or in that form."""
     collected = collect_if_small(*tables)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearsay.jobs import deliveries as jobs
 from nearsay.jobs.reviews import summarise_reviews
+from nearsay.jobs.wide_join import join_all_columns
 from nearsay.operators.frames import stacked_by
 from nearsay.scratch import scratch_folder
 from nearsay.sources.tables import read_table
@@ -39,6 +40,11 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.infer_column_types(*_both_kinds(spark, data_dir), scratch_folder(spark, "types"))
 
 
+def csv_all_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-scored reviews joined with their books: every column of both files, typed, as one row per cell."""
+    return join_all_columns(*_both_kinds(spark, data_dir), scratch_folder(spark, "all-columns")).cells()
+
+
 def books_csv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book table after the delivered books are merged into a copy of it by title."""
     stored = read_table(spark, data_dir, "book_details")

@@ -4,6 +4,14 @@ from nearsay.plans.shared_sql import QUALIFIES, decimal_number
 
 _FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'
 
+_VALUES = f"""[nullif(if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), raw), '')
+    FOR raw IN regexp_extract_all(line || ',', '({_FIELD}),', 1)]"""
+
+_WHOLE = "CASE WHEN regexp_full_match(value, ' *[+-]?[0-9]+ *') THEN TRY_CAST(value AS BIGINT) END"
+
+_NARROWEST = """CASE count(value) WHEN 0 THEN 'string' WHEN count(TRY_CAST(whole AS INTEGER)) THEN 'int'
+    WHEN count(whole) THEN 'bigint' WHEN count(number) THEN 'double' ELSE 'string' END"""
+
 _HEADERS = """
 headers(kind, header) AS (
     VALUES ('reviews', 'Title,Price,User_id,review/score,review/time,review/text'),
@@ -15,8 +23,7 @@ def _checked(records: str) -> str:
     return f"""{_HEADERS},
 checked AS (
     SELECT *, string_split(header, ',') AS names,
-           [nullif(if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), raw), '')
-            FOR raw IN regexp_extract_all(line || ',', '({_FIELD}),', 1)] AS f,
+           {_VALUES} AS f,
            CASE WHEN line_no <= 1 THEN NULL
                 WHEN NOT regexp_full_match(line || ',', '(({_FIELD}),)+') THEN 'bad_quoting'
                 WHEN len(f) <> len(names) THEN 'wrong_width' ELSE 'good' END AS outcome
@@ -82,12 +89,8 @@ fields AS (
     SELECT kind, (generate_subscripts(f, 1) - 1)::INTEGER AS position, unnest(names) AS column_name, unnest(f) AS value
     FROM good),
 numbers AS (
-    SELECT *, {decimal_number("value")} AS number,
-           CASE WHEN regexp_full_match(value, ' *[+-]?[0-9]+ *') THEN TRY_CAST(value AS BIGINT) END AS whole
-    FROM fields)
-SELECT kind, position, column_name,
-       CASE count(value) WHEN 0 THEN 'string' WHEN count(TRY_CAST(whole AS INTEGER)) THEN 'int'
-            WHEN count(whole) THEN 'bigint' WHEN count(number) THEN 'double' ELSE 'string' END AS inferred_type,
+    SELECT *, {decimal_number("value")} AS number, {_WHOLE} AS whole FROM fields)
+SELECT kind, position, column_name, {_NARROWEST} AS inferred_type,
        count(value) AS n_values, count(*) - count(value) AS n_null
 FROM numbers GROUP BY kind, position, column_name
 """
@@ -99,3 +102,31 @@ SELECT *, 'kept' AS change FROM book_details ANTI JOIN winners USING (title)
 UNION ALL
 SELECT * EXCLUDE (line_id), if(title IN (SELECT title FROM book_details), 'updated', 'inserted') FROM winners
 """
+
+JOINED_CELLS = f"""
+WITH split AS (
+    SELECT *, {_VALUES} AS f FROM review_csv_lines WHERE regexp_full_match(line || ',', '(({_FIELD}),)+')),
+headed AS (SELECT kind, file_name FROM review_csv_lines WHERE line_no = 1 GROUP BY ALL HAVING count(*) = 1),
+headers AS (
+    SELECT kind, file_name, f AS names FROM split JOIN headed USING (kind, file_name)
+    WHERE line_no = 1 AND len(list_distinct(f)) = len(f)),
+good AS (
+    SELECT kind, line_id, map(names, f) AS fields FROM split JOIN headers USING (kind, file_name)
+    WHERE line_no > 1 AND len(f) = len(names)),
+cells AS (
+    SELECT kind, line_id, column_name, fields[column_name] AS value, {decimal_number("value")} AS number,
+           {_WHOLE} AS whole
+    FROM good JOIN (SELECT DISTINCT kind, unnest(names) AS column_name FROM headers) USING (kind)),
+types AS (SELECT kind, column_name, {_NARROWEST} AS inferred_type FROM cells GROUP BY kind, column_name),
+pairs AS (
+    SELECT r.line_id AS review_line_id, b.line_id AS book_line_id, unnest([r.line_id, b.line_id]) AS line_id
+    FROM good r JOIN good b ON r.fields['Title'] = b.fields['Title']
+    WHERE r.kind = 'reviews' AND b.kind = 'books' AND trim(r.fields['review/text'], ' ') <> ''
+      AND {decimal_number("r.fields['review/score']")} >= 4)
+SELECT review_line_id, book_line_id, kind, column_name, inferred_type,
+       if(inferred_type IN ('int', 'bigint'), whole, NULL) AS int_value,
+       if(inferred_type = 'double', number, NULL) AS double_value,
+       if(inferred_type = 'string', value, NULL) AS text_value
+FROM pairs JOIN cells USING (line_id) JOIN types USING (kind, column_name)
+WHERE kind = 'reviews' OR column_name <> 'Title'
+"""

@@ -31,6 +31,14 @@ def cleaned_review_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked_by("report", jobs.report_on_cleaned_texts(documents, models, dictionary, output))
 
 
+def stored_annotation_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole sentiment, entity and word class reports, made from the stored annotations alone, as one table."""
+    output = scratch_folder(spark, "stored-reports")
+    annotated = jobs.store_annotations(review_documents(spark, data_dir), read_models(spark, data_dir), output)
+    tables = jobs.report_on_annotations(annotated, output)
+    return stacked_by("report", tables).select("report", "sentiment", "item", "n", "pos_count", "neg_count")
+
+
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviews are positive, negative or without sentiment."""
     return by_review(reports.sentiment_distribution(_labelled(spark, data_dir)))

@@ -43,6 +43,19 @@ UNION ALL SELECT 'pos_' || pattern, pos, count(*) FROM pos_tagged JOIN patterns
 WHERE pattern IN ('positive', 'negative') GROUP BY pattern, pos
 """
 
+WHOLE_ANNOTATION_REPORTS = f"""
+WITH RECURSIVE {ANNOTATED},
+labels AS (SELECT review_id, coalesce(sentiment, '') AS sentiment FROM sentiments),
+names AS (SELECT sentiment, entity FROM ner_mentions JOIN labels USING (review_id) WHERE NOT contains(entity, ''''))
+SELECT 'sentiment' AS report, sentiment, NULL::VARCHAR AS item, count(*) AS n,
+       NULL::BIGINT AS pos_count, NULL::BIGINT AS neg_count
+FROM labels GROUP BY sentiment
+UNION ALL SELECT 'entities', sentiment, entity, count(*), NULL, NULL FROM names GROUP BY sentiment, entity
+UNION ALL SELECT 'comparison', NULL, entity, NULL, {_BY_POLARITY} FROM names WHERE sentiment <> '' GROUP BY entity
+UNION ALL SELECT 'pos', sentiment, pos, count(*), NULL, NULL FROM pos_tagged JOIN labels USING (review_id)
+WHERE sentiment <> '' GROUP BY sentiment, pos
+"""
+
 SENTIMENT_DISTRIBUTION = f"""
 WITH {sentiments()}
 SELECT sentiment, count(*) AS n_reviews, n_reviews / (SELECT count(*) FROM book_reviews) AS share

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nearsay.jobs import models as jobs
-from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS
+from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS, POS
 from nearsay.plans.inputs import by_review, review_documents, tagged_sentences
 from nearsay.scratch import scratch_folder
 from nearsay.sources.tables import read_table
 from nearsay.training.sentiment import examples_from_scores, examples_from_sentences
-from nearsay.training.taggers import evaluate_taggers, labelled_documents
+from nearsay.training.taggers import evaluate_taggers, evaluate_tags, labelled_documents
 
 
 def sentiment_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,12 @@ def entity_transitions_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.fit_entity_transitions(read_table(spark, data_dir, "tagged_sentences"), scratch_folder(spark, "models"))
 
 
+def entity_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights for both entity taggers that use the word vectors, and can replace the pretrained ones."""
+    models = (read_table(spark, data_dir, name) for name in ("tag_weights", "word_vectors"))
+    return jobs.fit_entity_weights(tagged_sentences(spark, data_dir), *models, scratch_folder(spark, "models"))
+
+
 def review_sentiment_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out reviews as labelled by a model that has learned from the other reviews' stars."""
     return by_review(jobs.train_sentiment(_rated_reviews(spark, data_dir), scratch_folder(spark, "models")))
@@ -63,6 +69,12 @@ def entity_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_taggers(documents, [ENTITIES, ENTITIES_WITHOUT_POS], *models)
 
 
+def pos_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the pretrained part-of-speech tagger finds each hand-tagged word class."""
+    documents = labelled_documents(tagged_sentences(spark, data_dir), label="pos_tags")
+    return evaluate_tags(documents, POS, read_table(spark, data_dir, "tag_weights")).withColumnRenamed("tag", "pos")
+
+
 def _rated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples_from_scores(review_documents(spark, data_dir, "score"))
 

@@ -46,3 +46,19 @@ SELECT model, label, count(g.entity) AS n_gold, count(p.entity) AS n_predicted,
        count(g.entity || p.entity) AS n_correct, 2 * n_correct / (n_gold + n_predicted) AS f1
 FROM gold g FULL JOIN predicted p USING (model, review_id, begin_idx, end_idx, label) GROUP BY model, label
 """
+
+POS_MODEL_SCORES = f"""
+WITH labelled AS (
+    SELECT sentence_id AS review_id, 0 AS sent_idx, generate_subscripts(tokens, 1) - 1 AS tok_idx,
+           unnest(tokens) AS token, unnest(pos_tags) AS gold
+    FROM tagged_sentences
+    WHERE len(tokens) = len(pos_tags) AND list_count(tokens || pos_tags) = 2 * len(tokens)
+      AND NOT list_contains(tokens, '')),
+{pos_tags("labelled")},
+sides AS (
+    SELECT gold, pos AS predicted, unnest(list_distinct([gold, pos])) AS tag
+    FROM labelled JOIN pos_tagged USING (review_id, tok_idx))
+SELECT tag AS pos, count(*) FILTER (gold = tag) AS n_gold, count(*) FILTER (predicted = tag) AS n_predicted,
+       count(*) FILTER (gold = predicted) AS n_correct, 2 * n_correct / (n_gold + n_predicted) AS f1
+FROM sides GROUP BY tag
+"""

@@ -69,10 +69,10 @@ def replace_result(frame: DataFrame, output: str, name: str, file_format: str =
     return read_result(frame.sparkSession, f"{output}/{name}", frame.schema, file_format)
 
 
-def quarantine(bad_lines: DataFrame, path: str, strict: bool = False) -> None:
+def quarantine(bad_lines: DataFrame, path: str, strict: bool = False, what: str = "unreadable lines") -> None:
     """Write the lines that a job cannot read. If there are any, warn, or stop a ``strict`` run."""
     if count := write_result(bad_lines, path).count():
-        message = f"{count} unreadable lines are listed in {path}"
+        message = f"{count} {what} are listed in {path}"
         if strict:
             raise BadLinesError(message)
         _log.warning(message)

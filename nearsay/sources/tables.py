@@ -46,6 +46,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), name)
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a folder of tables holds the table ``name``."""
+    return Folder(spark, table_path(data_dir, name)).size() > 0
+
+
 def read_arrivals(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the files that appear at ``path`` with the schema of the table ``name``."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -18,6 +18,8 @@ from nearsay.settings import SHUFFLE_PARTITIONS
 # The components of a vector are far from independent evidence, so each counts for only this much.
 _VECTOR_DISCOUNT = 0.1
 
+_F1 = "2 * n_correct / (n_gold + n_predicted) AS f1"
+
 
 def labelled_documents(tagged_sentences: DataFrame, **layers: str) -> DataFrame:
     """Each usable sentence as a document with ``tokens`` and the given layers, such as ``label="pos_tags"``.
@@ -88,6 +90,23 @@ def fit_transitions(documents: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "ln((n + 1) / sum(n + 1) OVER (PARTITION BY prev_tag)) AS weight")
 
 
+def evaluate_tags(documents: DataFrame, tagger: Tagger, tag_weights: DataFrame) -> DataFrame:
+    """Per ``tag``: tokens that have it in the layer ``label``, tokens predicted to, those with both, and ``f1``."""
+    tagged = with_tags(documents, [tagger._replace(layer="predicted")], tag_weights)
+    tokens = tagged.selectExpr("inline(arrays_zip(flatten(label), flatten(predicted))) AS (gold, predicted)")
+    confusions = tokens.groupBy("gold", "predicted").count().withColumn("agree", F.expr("gold = predicted"))
+    return (
+        confusions.unpivot(["count", "agree"], ["gold", "predicted"], "side", "tag")
+        .groupBy("tag")
+        .agg(
+            F.expr("sum(if(side = 'gold', count, 0)) AS n_gold"),
+            F.expr("sum(if(side = 'predicted', count, 0)) AS n_predicted"),
+            F.expr("sum(if(side = 'gold' AND agree, count, 0)) AS n_correct"),
+        )
+        .selectExpr("*", _F1)
+    )
+
+
 def evaluate_taggers(
     documents: DataFrame, taggers: Sequence[Tagger], tag_weights: DataFrame, word_vectors: DataFrame | None = None
 ) -> DataFrame:
@@ -113,5 +132,5 @@ def score_mentions(documents: DataFrame, models: Sequence[str]) -> DataFrame:
             F.expr("count_if(predicted) AS n_predicted"),
             F.expr("count_if(gold AND predicted) AS n_correct"),
         )
-        .selectExpr("*", "2 * n_correct / (n_gold + n_predicted) AS f1")
+        .selectExpr("*", _F1)
     )

@@ -7,9 +7,10 @@ import pytest
 
 from nearsay.cli import main
 from nearsay.operators.frames import stacked_by
+from nearsay.operators.text.annotate import Models
 from nearsay.plans import deliveries_sql, proximity_sql, reviews_sql, text_reports_sql
-from nearsay.sources.tables import SCHEMAS, table_path
-from tests.helpers import assert_matches_sql, rows, sql_rows
+from nearsay.sources.tables import SCHEMAS, read_table, table_path
+from tests.helpers import assert_matches_sql, frame, rows, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -94,12 +95,26 @@ def test_frequency_reports_are_written_by_falling_count(spark, small_data_dir, o
     assert len(counts) > 5 and counts == sorted(counts, reverse=True)
 
 
-def test_reports_come_from_a_stored_annotated_table(spark, small_data_dir, tmp_path, output):
+def test_reports_come_from_a_stored_annotated_table(spark, small_data_dir, tmp_path, output, capsys):
     run("annotate", reviews=table_path(small_data_dir, "book_reviews"), models=small_data_dir, output=tmp_path)
     run("report-annotations", annotated=tmp_path / "annotated", output=output)
-    entities = spark.read.parquet(f"{output}/entities")
-    assert_matches_sql(entities, text_reports_sql.ENTITY_SENTIMENT_FREQUENCY, small_data_dir)
-    assert all(list(Path(output, table).rglob("part-*")) for table in ("sentiment", "pos_positive", "word_classes"))
+    tables = {name: spark.read.parquet(f"{output}/{name}") for name in ("entities", "sentiment", "comparison", "pos")}
+    assert_matches_sql(stacked_by("report", tables), text_reports_sql.WHOLE_ANNOTATION_REPORTS, small_data_dir)
+    printed = capsys.readouterr().out.splitlines()
+    assert {"sentiment", "entities_positive", "entities_negative", "pos_positive", "pos_negative"} <= set(printed)
+
+
+def test_fitted_entity_weights_replace_the_pretrained_ones(spark, small_data_dir, tmp_path, output):
+    for name in Models._fields:
+        read_table(spark, small_data_dir, name).write.parquet(table_path(tmp_path, name))
+    # Made-up labels, with an entity type that the pretrained taggers do not know.
+    lessons = [(key, ["I", "met", name], None, ["O", "O", "B-PET"], None) for key, name in enumerate(["Rex", "Bo"], 1)]
+    frame(spark, SCHEMAS["tagged_sentences"], lessons).write.parquet(f"{tmp_path}/sentences")
+    frame(spark, "review_id bigint, text string", [(1, "I met Fido")]).write.parquet(f"{tmp_path}/reviews.parquet")
+    run("fit-entity-weights", sentences=tmp_path / "sentences", models=tmp_path, output=tmp_path)
+    run("annotate", reviews=tmp_path / "reviews.parquet", models=tmp_path, output=output)
+    mentions = spark.read.parquet(f"{output}/annotated").selectExpr("inline(flatten(mentions))")
+    assert rows(mentions.select("entity", "label")) == [("Fido", "PET")]
 
 
 def test_a_stored_network_tags_csv_files(spark, files, small_data_dir, tmp_path, output):
@@ -135,6 +150,13 @@ def test_further_columns_are_loaded_validated_and_typed(spark, tmp_path, output)
     assert ("books", 1, "pages", "int", 1, 0) in rows(spark.read.parquet(f"{output}/columns"))
 
 
+def test_csv_files_are_joined_with_all_their_columns(spark, tmp_path, output):
+    (tmp_path / "reviews.csv").write_text("Id,Title,review/score,review/text\n7,T,4.5,x\n")
+    (tmp_path / "books.csv").write_text("pages,Title\n300,T\n")
+    run("join-csv", reviews=tmp_path / "reviews.csv", books=tmp_path / "books.csv", output=output)
+    assert rows(spark.read.parquet(f"{output}/joined")) == [(2, 2, 7, "T", 4.5, "x", 300)]
+
+
 def test_models_fitted_from_scratch_annotate_csv_files(spark, files, small_data_dir, tmp_path, output):
     models, vectors = tmp_path / "models", tmp_path / "vectors.txt"
     vectors.write_text("the 0.5 -1\nbook 1 2\n")

@@ -5,8 +5,12 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from nearsay.jobs.models import fit_entity_network
+from nearsay.operators.text.features import ENTITIES, ENTITIES_WITHOUT_POS
+from nearsay.operators.text.segments import token_table
+from nearsay.operators.text.tagging import replace_taggers
 from nearsay.plans import (
     deliveries,
     deliveries_sql,
@@ -25,7 +29,7 @@ from nearsay.plans import (
 )
 from nearsay.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from nearsay.sources.tables import read_table
-from nearsay.training.taggers import labelled_documents
+from nearsay.training.taggers import evaluate_taggers, labelled_documents
 from tests.helpers import assert_matches_sql, mentions_in, plan_of, rows, sql_rows
 
 STATED_IN_SQL = {
@@ -49,6 +53,7 @@ STATED_IN_SQL = {
     deliveries.review_text_multiline_load: deliveries_sql.MULTILINE_REVIEW_TEXTS,
     deliveries.csv_file_validation: deliveries_sql.FILE_VALIDATION,
     deliveries.csv_column_types: deliveries_sql.COLUMN_TYPES,
+    deliveries.csv_all_columns_job: deliveries_sql.JOINED_CELLS,
     deliveries.books_csv_upsert: deliveries_sql.MERGED_BOOKS,
     reviews.qualifying_reviews: reviews_sql.QUALIFYING_REVIEWS,
     reviews.qualifying_reviews_csv_export: reviews_sql.EXPORTED_REVIEWS,
@@ -77,6 +82,7 @@ STATED_IN_SQL = {
     text.annotated_review_strings: text_sql.ANNOTATED_REVIEW_STRINGS,
     text_reports.review_text_job: text_reports_sql.TEXT_REPORTS,
     text_reports.cleaned_review_text_job: text_reports_sql.CLEANED_TEXT_REPORTS,
+    text_reports.stored_annotation_reports_job: text_reports_sql.WHOLE_ANNOTATION_REPORTS,
     text_reports.sentiment_distribution: text_reports_sql.SENTIMENT_DISTRIBUTION,
     text_reports.sentiment_by_score: text_reports_sql.SENTIMENT_BY_SCORE,
     text_reports.category_sentiment: text_reports_sql.CATEGORY_SENTIMENT,
@@ -93,6 +99,7 @@ STATED_IN_SQL = {
     training.spelling_dictionary_fit: training_sql.FREQUENT_WORDS,
     training.entity_transitions_fit: training_sql.ENTITY_TRANSITIONS,
     training.entity_model_evaluation: training_sql.ENTITY_MODEL_SCORES,
+    training.pos_model_evaluation: training_sql.POS_MODEL_SCORES,
     streams.stream_near_connected: proximity_sql.NEAR_PEOPLE,
     streams.stream_neighbor_counts: proximity_sql.NEIGHBOR_COUNTS,
     streams.stream_score_stats: reviews_sql.SCORE_STATS,
@@ -135,10 +142,12 @@ def test_query_matches_sql_when_nothing_may_be_broadcast(spark, small_data_dir,
         proximity.nearest_connected,
         proximity.contact_hops,
         deliveries.review_statistics_job,
+        deliveries.csv_all_columns_job,
         deliveries.review_text_multiline_load,
         reviews.qualifying_reviews_csv_export,
         text_reports.sentiment_distribution,
         text.spelling_corrections,
+        training.pos_model_evaluation,
     ],
 )
 def test_query_matches_sql_on_odd_tables(spark, odd_data_dir, query):
@@ -228,6 +237,26 @@ def test_the_trained_entity_tagger_finds_held_out_mentions(spark, data_dir):
     assert mention_f1(rows(training.entity_tagger_training(spark, data_dir))) >= 0.9
 
 
+def test_fitted_entity_weights_find_held_out_mentions_and_know_types_by_vector(spark, data_dir):
+    fitted, vectors = training.entity_weights_fit(spark, data_dir), read_table(spark, data_dir, "word_vectors")
+    weights = replace_taggers(read_table(spark, data_dir, "tag_weights"), fitted)
+    sentences = read_table(spark, data_dir, "tagged_sentences").where("sentence_id % 5 = 0")
+    held_out = labelled_documents(sentences, label="entity_tags")
+    scores = evaluate_taggers(held_out, [ENTITIES, ENTITIES_WITHOUT_POS], weights, vectors)
+    overall = scores.groupBy("model").agg(F.expr("2 * sum(n_correct) / sum(n_gold + n_predicted) >= 0.9"))
+    assert rows(overall) == [("ner", True), ("ner_nopos", True)]
+
+    by_vector = rows(fitted.where("model = 'ner' AND startswith(feature, 'vec=') AND tag != 'O'").drop("model"))
+    names = token_table(held_out, "label").where("label != 'O'").join(vectors, F.lower("token") == F.col("word"))
+    hits = []
+    for label, vector in names.select("label", "vector").collect():
+        totals = Counter()
+        for feature, tag, weight in by_vector:
+            totals[tag] += weight * (vector[int(feature[4:])] > 0)
+        hits.append(totals.most_common(1)[0][0][2:] == label[2:])
+    assert sum(hits) / len(hits) >= 0.6
+
+
 def test_the_stored_network_finds_held_out_mentions(spark, data_dir, output, configure):
     sentences, vectors = (read_table(spark, data_dir, name) for name in ("tagged_sentences", "word_vectors"))
     network = fit_entity_network(sentences.where("sentence_id % 5 != 0"), vectors, output)

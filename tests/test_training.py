@@ -59,6 +59,26 @@ def test_word_vectors_decide_the_type_of_an_unseen_name(spark):
     assert rows(tagged.select("doc_id", "ner")) == [(4, [["O", "B-PER"]]), (8, [["O", "B-LOC"]])]
 
 
+def test_entity_weights_learn_from_predicted_word_classes_and_not_from_held_out_sentences(spark, output):
+    lessons = [(["see", name], ["HAND", "HAND"], ["O", "B-PER"]) for name in ("Ada", "Bo", "Cy", "Di")]
+    tagged = sentences(spark, [*lessons, (["leak"], None, ["B-LEAK"]), (["Ulm"], None, ["B-LOC"]), *UNUSABLE])
+    pos = frame(spark, SCHEMAS["tag_weights"], [("pos", "bias", "VB", 1), ("pos", "shape=cap", "NNP", 2)])
+    vectors = frame(spark, SCHEMAS["word_vectors"], [("ada", [1.0]), ("ulm", [-1.0])])
+    jobs.fit_entity_weights(tagged, pos, vectors, output)
+    weights = rows(spark.read.parquet(f"{output}/entity_weights.parquet"))
+    assert {tag for _, _, tag, _ in weights} == {"O", "B-PER", "B-LOC"}
+    extras = {(model, feature) for model, feature, *_ in weights if feature.startswith(("pos=", "vec=", "word=leak"))}
+    assert extras == {("ner", "pos=VB"), ("ner", "pos=NNP"), ("ner", "vec=0"), ("ner_nopos", "vec=0")}
+
+
+def test_tags_are_scored_exactly_and_repeated_sentences_count_each_time(spark):
+    tagged = sentences(spark, [(["a", "b", "C"], ["NN", "nn", "NN"], None)] * 2 + UNUSABLE)
+    model = [("pos", "bias", "NN", 1), ("pos", "bias", "VB", 1), ("pos", "shape=cap", "NNP", 2)]
+    documents = taggers.labelled_documents(tagged, label="pos_tags")
+    scores = taggers.evaluate_tags(documents, POS, frame(spark, SCHEMAS["tag_weights"], model))
+    assert_rows(scores, [("NN", 4, 4, 2, 0.5), ("NNP", 0, 2, 0, 0.0), ("nn", 2, 0, 0, 0.0)])
+
+
 def test_the_classifier_tells_a_negated_word_apart_and_always_predicts(spark):
     model = sentiment.fit_classifier(examples(spark, [("Good", "positive")] * 9 + [("isn’t good", "negative")]), 0)
     tests = examples(spark, [("so GOOD", None), ("It ISN’T good.", None), ("unheard of", None), ("42", None)])
