@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nearsay.functions.csv import field_value, raw_fields, record_problem
 from nearsay.functions.numbers import narrowest_type
-from nearsay.operators.frames import with_costly_column
+from nearsay.operators.frames import stacked, with_costly_column
 from nearsay.operators.joins import lookup_join
 from nearsay.scratch import materialize, store
 
@@ -46,9 +46,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
     A usable header is the file's only line 1, and consists of distinct fields of which none is empty.
     """
-    first_lines = lines.groupBy("file_name").agg(
-        F.expr("count_if(line_no = 1) AS n"), F.expr("max(if(line_no = 1, line, NULL)) AS line")
-    )
+    # An aggregate over strings sorts its input, so it gets just the first lines and the names of all files.
+    files = stacked([lines.where("line_no = 1").select("file_name", "line"), lines.select("file_name").distinct()])
+    first_lines = files.groupBy("file_name").agg(F.count("line").alias("n"), F.max("line").alias("line"))
     names = F.transform(raw_fields(F.col("line")), field_value)
     fault = (
         F.when(F.col("n") == 0, "no_header")
