@@ -37,6 +37,9 @@ _CODES = "codes binary, factors array<float>, keys array<bigint>"
 _FLAGS = "tile string, slot int, node bigint, partners binary"
 _LINKS = "node bigint, other bigint, n_links bigint"
 
+# The result of nearly every tile. Spark takes a table without rows and columns for any schema.
+_NOTHING_FLAGGED = pa.table({})
+
 
 @dataclass(frozen=True)
 class Closeness:
@@ -188,7 +191,7 @@ class _Search:
     def flag(self, key: tuple, tile: pa.Table) -> pa.Table:
         """The nodes that may have a link in this tile, each with a bitmap of the slots to recompute it with."""
         dimensions, table, left_block, right_block = (key[index].as_py() for index in (0, 1, 3, 4))
-        codes = np.frombuffer(b"".join(tile["codes"].to_pylist()), np.uint8).reshape(len(tile), 2, -1)
+        codes = np.frombuffer(b"".join(tile["codes"].to_numpy()), np.uint8).reshape(len(tile), 2, -1)
         factors = tile["factors"].combine_chunks().flatten().to_numpy().reshape(-1, 2)
         blocks, cliques = tile["block"].to_numpy(), tile["clique"].to_numpy()
         left, right = np.flatnonzero(blocks == left_block), np.flatnonzero(blocks == right_block)
@@ -198,6 +201,8 @@ class _Search:
         at_left, at_right = np.nonzero(bounds >= self.closeness.cosine)
         a, b = left[at_left], right[at_right]
         is_open = ((a < b) | (left_block != right_block)) & ((cliques[a] != cliques[b]) | (cliques[a] == _NO_CLIQUE))
+        if not is_open.any():
+            return _NOTHING_FLAGGED
         # A pair belongs to the first table in which it shares a bucket, so it is counted once.
         for earlier in keys_of(codes, self.positions[:table]).T:
             is_open &= earlier[a] != earlier[b]
