@@ -4,7 +4,7 @@ import pytest
 
 from nearsay.jobs.wide_join import join_all_columns
 from nearsay.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from nearsay.sources.wide_csv import distinct_names, file_headers, parse_wide
+from nearsay.sources.wide_csv import distinct_names, file_headers, parse_wide, unusual_headers
 from tests.helpers import assert_rows, frame, rows
 
 LINES = "line_id bigint, file_name string, line_no int, line string"
@@ -53,7 +53,7 @@ def test_files_unite_by_exact_name_and_titles_match_as_text(spark, output, confi
 def test_each_unusable_header_has_its_reason_and_a_tie_makes_no_header_usual(spark):
     first_lines = {"x,y": "differs", "y,x": "differs", '"x"y': "bad_quoting", 'x,""': "empty_name", "": "empty_name"}
     lines = [(0, line, 1, line) for line in first_lines] + [(0, "late", 2, "x"), *[(0, "twice", 1, "x,y")] * 2]
-    found = dict(rows(file_headers(frame(spark, LINES, lines)).select("file_name", "problem")))
+    found = dict(rows(unusual_headers(file_headers(frame(spark, LINES, lines))).select("file_name", "problem")))
     assert found == first_lines | {"late": "no_header", "twice": "several_headers"}
 
 
