@@ -7,6 +7,7 @@ one vector's first with another's second is an unbiased estimate of their cosine
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,6 +18,9 @@ MIN_BITS = 256
 
 _ROUNDING = 1e-5
 
+# Vectors whose estimates against a whole other set are held at once.
+_STRIPE = 128
+
 
 @dataclass(frozen=True)
 class Quantizer:
@@ -46,9 +50,32 @@ class Quantizer:
         The error shrinks as the true cosine grows, so the bound also holds for any closer pair.
         """
         estimates = self.restore(*left, 0) @ self.restore(*right, 1).T
-        a, b = (self._variance(factors[:, which]) for which, (_, factors) in enumerate((left, right)))
-        variances = (1 - cosine**2) * (a[:, None] + b) + self.dimensions * np.outer(a, b)
-        return estimates + sigmas * np.sqrt(variances) + _ROUNDING
+        a, b = self._variance(left[1][:, 0]), self._variance(right[1][:, 1])
+        return estimates + self._margin(a[:, None], b, cosine, sigmas)
+
+    def possible_pairs(self, left: tuple, right: tuple | None, cosine: float, sigmas: float) -> Iterator[tuple]:
+        """The places in either set of the pairs whose upper bound reaches ``cosine``, a stripe of ``left`` at a time.
+
+        Without ``right``, each vector is paired with the later ones of ``left``. The widest margin of all rules
+        out nearly every pair, so only a few need their own.
+        """
+        is_one_set, right = right is None, right or left
+        firsts, seconds = self.restore(*left, 0), self.restore(*right, 1)
+        a, b = self._variance(left[1][:, 0]), self._variance(right[1][:, 1])
+        least = cosine - self._margin(a.max(initial=0), b.max(initial=0), cosine, sigmas)
+        for start in range(0, len(firsts), _STRIPE):
+            skipped = start if is_one_set else 0
+            estimates = firsts[start : start + _STRIPE] @ seconds[skipped:].T
+            near = np.flatnonzero(estimates >= least)
+            rows, columns = np.divmod(near, estimates.shape[1]) + np.array([[start], [skipped]])
+            reaches = estimates.take(near) + self._margin(a[rows], b[columns], cosine, sigmas) >= cosine
+            if is_one_set:
+                reaches &= rows < columns
+            yield rows[reaches], columns[reaches]
+
+    def _margin(self, a: np.ndarray, b: np.ndarray, cosine: float, sigmas: float) -> np.ndarray:
+        """What a bound adds to the estimate for restored vectors of variances ``a`` and ``b``."""
+        return sigmas * np.sqrt((1 - cosine**2) * (a + b) + self.dimensions * a * b) + _ROUNDING
 
     def _variance(self, factors: np.ndarray) -> np.ndarray:
         """Of a restored vector, in any one direction at right angles to the true one."""
@@ -81,4 +108,7 @@ def key_positions(key_bits: int, cosine: float, miss_rate: float, seed: int) ->
 def keys_of(codes: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """For each vector, one integer per row of ``positions``."""
     bits = np.unpackbits(codes, axis=2, count=MIN_BITS).reshape(len(codes), 2 * MIN_BITS)
-    return bits[:, positions] @ (1 << np.arange(positions.shape[1]))
+    keys = np.zeros((len(codes), len(positions)), np.int64)
+    for shift, places in enumerate(positions.T):
+        keys |= bits.take(places, axis=1).astype(np.int64) << shift
+    return keys

@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: binary codes decide which pairs are worth an exact cosine.
 
 1. Equal vectors become one node, which gets the codes and factors of :mod:`nearsay.llm.binary_codes`.
-2. Keys drawn from the codes deal the nodes into small buckets, several times over. Only codes are shuffled.
+2. Keys drawn from the codes deal the nodes into buckets, several times over. Only codes are shuffled.
 3. Nodes within half the threshold's angle of a crowded bucket's centre form a clique. They are all linked by the
    triangle inequality, so they are counted without being compared.
 4. In tiles of bounded size, any other pair whose upper confidence bound reaches the threshold is flagged.
@@ -37,7 +37,7 @@ _CODES = "codes binary, factors array<float>, keys array<bigint>"
 _FLAGS = "tile string, slot int, node bigint, partners binary"
 _LINKS = "node bigint, other bigint, n_links bigint"
 
-# The result of nearly every tile. Spark takes a table without rows and columns for any schema.
+# Spark takes a table without rows and columns for any schema.
 _NOTHING_FLAGGED = pa.table({})
 
 
@@ -47,13 +47,14 @@ class Closeness:
 
     A pair right at the threshold shares no bucket with probability ``miss_rate``, and is passed over if its
     estimate falls short by more than ``sigmas`` standard errors. Buckets aim at ``bucket_size`` vectors, and are
-    cut into blocks from four times that.
+    cut into blocks from four times that. Larger buckets cost more estimates, and fewer shuffled copies of each
+    code for the same ``miss_rate``.
     """
 
     cosine: float = 0.95
     miss_rate: float = 1e-4
     sigmas: float = 5.0
-    bucket_size: int = 128
+    bucket_size: int = 1024
     seed: int = 0
 
     def __post_init__(self):
@@ -195,26 +196,24 @@ class _Search:
         factors = tile["factors"].combine_chunks().flatten().to_numpy().reshape(-1, 2)
         blocks, cliques = tile["block"].to_numpy(), tile["clique"].to_numpy()
         left, right = np.flatnonzero(blocks == left_block), np.flatnonzero(blocks == right_block)
-        bounds = self._quantizer(dimensions).upper_bounds(
-            (codes[left], factors[left]), (codes[right], factors[right]), self.closeness.cosine, self.closeness.sigmas
-        )
-        at_left, at_right = np.nonzero(bounds >= self.closeness.cosine)
-        a, b = left[at_left], right[at_right]
-        is_open = ((a < b) | (left_block != right_block)) & ((cliques[a] != cliques[b]) | (cliques[a] == _NO_CLIQUE))
-        if not is_open.any():
+        sides = (codes[left], factors[left]), None if left_block == right_block else (codes[right], factors[right])
+        stripes = self._quantizer(dimensions).possible_pairs(*sides, self.closeness.cosine, self.closeness.sigmas)
+        # A pair is counted once: with its clique, or else in the first table in which it shares a bucket.
+        own_cliques = np.where(cliques == _NO_CLIQUE, _NO_CLIQUE - np.arange(len(tile)), cliques)
+        counted_in = [own_cliques, *keys_of(codes, self.positions[:table]).T]
+        is_open, is_involved = np.zeros((len(tile), len(tile)), bool), np.zeros(len(tile), bool)
+        for at_left, at_right in stripes:
+            a, b = _apart(left[at_left], right[at_right], counted_in)
+            is_open[a, b] = is_involved[a] = is_involved[b] = True
+        involved = np.flatnonzero(is_involved)
+        if not len(involved):
             return _NOTHING_FLAGGED
-        # A pair belongs to the first table in which it shares a bucket, so it is counted once.
-        for earlier in keys_of(codes, self.positions[:table]).T:
-            is_open &= earlier[a] != earlier[b]
-        involved, slots = np.unique(np.stack([a[is_open], b[is_open]]), return_inverse=True)
-        partners = np.zeros((len(involved), len(involved)), bool)
-        partners[tuple(slots.reshape(2, -1))] = True
         return pa.table(
             {
                 "tile": pa.array(["/".join(map(str, key))] * len(involved), pa.string()),
                 "slot": np.arange(len(involved), dtype=np.int32),
                 "node": tile["node"].take(involved),
-                "partners": pa.array(map(np.ndarray.tobytes, np.packbits(partners, axis=1)), pa.binary()),
+                "partners": pa.array([np.packbits(is_open[row, involved]).tobytes() for row in involved], pa.binary()),
             }
         )
 
@@ -223,12 +222,15 @@ class _Search:
         tile = tile.sort_by("slot")
         vectors = _scaled(tile["embedding"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1))
         norms, copies = np.linalg.norm(vectors, axis=1), tile["copies"].to_numpy()
-        is_link = np.zeros((len(tile), len(tile)), bool)
+        n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
         for slot, bitmap in enumerate(tile["partners"].to_pylist()):
             partners = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)))
             cosines = vectors[partners] @ vectors[slot] / (norms[partners] * norms[slot])
-            is_link[slot, partners] = cosines >= self.closeness.cosine
-        n_links, roots = (is_link | is_link.T) @ copies, local_roots(len(tile), *np.nonzero(is_link))
+            linked = partners[cosines >= self.closeness.cosine]
+            n_links[slot] += copies[linked].sum()
+            n_links[linked] += copies[slot]
+            if (roots[linked] != roots[slot]).any():
+                roots[np.isin(roots, roots[linked])] = roots[slot]
         links = pa.table({"node": tile["node"], "other": tile["node"].take(roots), "n_links": n_links})
         return links.filter(n_links > 0)
 
@@ -236,6 +238,16 @@ class _Search:
         return self.quantizers.setdefault(dimensions, Quantizer(dimensions, self.closeness.seed))
 
 
+def _apart(a: np.ndarray, b: np.ndarray, groupings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Those pairs of rows ``a``, ``b`` that none of the groupings gives the same label."""
+    for labels in groupings:
+        if not len(a):
+            break
+        differ = labels[a] != labels[b]
+        a, b = a[differ], b[differ]
+    return a, b
+
+
 def _usable_vectors(values: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length: the rows that hold a finite vector other than zero, and those vectors."""
     lengths = values.value_lengths().fill_null(0).to_numpy()

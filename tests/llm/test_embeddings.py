@@ -48,6 +48,18 @@ def test_estimates_are_unbiased_and_their_bounds_hold(dimensions, cosine):
     assert min(bounds) >= cosine and np.mean(bounds) < cosine + 0.45
 
 
+@pytest.mark.parametrize("n_right", [None, 0, 1, 290])
+def test_possible_pairs_are_those_whose_bound_reaches_the_threshold(n_right):
+    rng, quantizer = np.random.default_rng(0), Quantizer(64)
+    centres = np.tile(unit(rng.standard_normal((10, 64))), (30, 1))
+    left = quantizer.encode(at_cosine(centres, 0.9, rng))
+    right = None if n_right is None else quantizer.encode(at_cosine(centres[:n_right], 0.9, rng))
+    reaches = quantizer.upper_bounds(left, right or left, 0.95, 5) >= 0.95
+    found = [pair for stripe in quantizer.possible_pairs(left, right, 0.95, 5) for pair in zip(*stripe)]
+    assert found == list(zip(*np.nonzero(reaches if right else np.triu(reaches, 1))))
+    assert bool(found) == (n_right != 0)
+
+
 def test_keys_bring_together_the_promised_share_of_pairs_and_few_others():
     rng, quantizer, positions = np.random.default_rng(0), Quantizer(64), key_positions(16, 0.95, 0.01, 0)
     left = unit(rng.standard_normal((3000, 64)))
