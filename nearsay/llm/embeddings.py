@@ -2,7 +2,7 @@
 
 1. Equal vectors become one node, which gets the codes and factors of :mod:`nearsay.llm.binary_codes`.
 2. Keys drawn from the codes deal the nodes into buckets, several times over. Only codes are shuffled.
-3. Nodes within half the threshold's angle of a crowded bucket's centre form a clique. They are all linked by the
+3. Nodes within half the threshold's angle of a crowd's centre form a clique. They are all linked by the
    triangle inequality, so they are counted without being compared.
 4. In tiles of bounded size, any other pair whose upper confidence bound reaches the threshold is flagged.
 5. The vectors of flagged nodes are fetched, and the flagged pairs recomputed. A tile returns a count of links and
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from nearsay.llm.batches import with_computed
 from nearsay.llm.binary_codes import Quantizer, key_positions, keys_of
 from nearsay.llm.groups import components_of, with_first_of_group
-from nearsay.operators.components import local_roots
 from nearsay.operators.joins import lookup_join
 from nearsay.scratch import store
 
@@ -65,6 +64,11 @@ class Closeness:
     def block_size(self) -> int:
         return 4 * self.bucket_size
 
+    @property
+    def crowd_size(self) -> int:
+        """Above this many vectors in a 256th of a bucket, a clique is sought among them."""
+        return math.ceil(self.bucket_size / 4)
+
 
 def near_duplicate_vectors(embeddings: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
     """Per row: ``vec_id``, ``n_links`` to other rows, ``component_id`` (the smallest id they reach) and ``kept``.
@@ -85,10 +89,11 @@ def near_duplicate_vectors(embeddings: DataFrame, closeness: Closeness = Closene
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
         .selectExpr("*", "size(embedding) AS dimensions", "monotonically_increasing_id() AS node")
     )
-    nodes = _with_cliques(store(with_computed(distinct, ["embedding"], _CODES, search.code)), closeness)
+    coded = store(with_computed(distinct, ["embedding"], _CODES, search.code))
+    nodes = _with_cliques(coded, closeness)
 
     flagged = _tiles(nodes, closeness).groupBy(*_TILE).applyInArrow(lambda key, tile: search.flag(key, tile), _FLAGS)
-    fetched = lookup_join(store(flagged), nodes.select("node", "copies", "embedding"), ["node"])
+    fetched = lookup_join(store(flagged), coded.select("node", "copies", "embedding"), ["node"])
     linked = fetched.groupBy("tile").applyInArrow(lambda tile: search.recompute(tile), _LINKS)
     links = store(linked.union(_clique_links(nodes)))
 
@@ -104,9 +109,12 @@ def near_duplicate_vectors(embeddings: DataFrame, closeness: Closeness = Closene
 
 
 def _with_cliques(nodes: DataFrame, closeness: Closeness) -> DataFrame:
-    """Add the number of each node's ``clique``, around the centres of the fullest buckets of the first key."""
-    keyed = nodes.withColumn("key", F.col("keys")[0])
-    sizes = keyed.groupBy("dimensions", "key").count().where(F.col("count") > closeness.block_size)
+    """Replace each node's ``embedding`` by the number of its ``clique``, around the centres of the largest crowds.
+
+    A crowd agrees on its first key and on a further byte of its codes, so hardly any stranger moves its centre.
+    """
+    keyed = nodes.withColumn("key", F.expr("xxhash64(keys[0], substring(codes, 1, 1))"))
+    sizes = keyed.groupBy("dimensions", "key").count().where(F.col("count") > closeness.crowd_size)
     crowded = sizes.orderBy(F.desc("count"), "dimensions", "key").limit(_MAX_CLIQUES)
     scale = "array_max(transform(embedding, x -> abs(x)))"
     means = (
@@ -120,7 +128,7 @@ def _with_cliques(nodes: DataFrame, closeness: Closeness) -> DataFrame:
     )
     centres = [np.array(row.centre) for row in sorted(means.collect(), key=lambda row: (-row["count"], row.key))]
     if not centres:
-        return nodes.withColumn("clique", F.lit(_NO_CLIQUE))
+        return nodes.drop("embedding").withColumn("clique", F.lit(_NO_CLIQUE))
     # A hair above the cosine of half the angle, so that rounding cannot admit a pair that is below the threshold.
     least = math.sqrt((1 + closeness.cosine) / 2) + 1e-9
 
@@ -132,7 +140,7 @@ def _with_cliques(nodes: DataFrame, closeness: Closeness) -> DataFrame:
                     found[rows[units @ centre > least * np.linalg.norm(centre)]] = number
         return [found]
 
-    return store(with_computed(nodes, ["embedding"], "clique int", cliques))
+    return store(with_computed(nodes, ["embedding"], "clique int", cliques, False))
 
 
 def _clique_links(nodes: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ import math
 import numpy as np
 import pytest
 
-from nearsay.llm import queries
+from nearsay.llm import embeddings, queries
 from nearsay.llm.binary_codes import Quantizer, key_positions, keys_of
 from nearsay.llm.embeddings import Closeness, near_duplicate_vectors
+from nearsay.operators.joins import lookup_join
 from tests.helpers import assert_rows
 from tests.llm.samples import documents, smallest_reachable, table_rows
 
@@ -87,6 +88,21 @@ def test_links_match_all_pairs_among_crowds_and_odd_rows(spark):
     assert_rows(found, brute_force(rows))
 
 
+def test_a_tight_crowd_that_fits_a_bucket_is_counted_without_fetching_its_vectors(spark, monkeypatch):
+    rng, n_fetched = np.random.default_rng(2), []
+    apart = unit(rng.standard_normal((400, 64)))
+    rows = list(enumerate([*apart.tolist(), *at_cosine(np.tile(apart[0], (600, 1)), 0.999, rng).tolist()]))
+
+    def counting(facts, lookup, *arguments):
+        if "embedding" in lookup.columns:
+            n_fetched.append(facts.count())
+        return lookup_join(facts, lookup, *arguments)
+
+    monkeypatch.setattr(embeddings, "lookup_join", counting)
+    assert_rows(near_duplicate_vectors(documents(spark, rows, SCHEMA)), brute_force(rows))
+    assert n_fetched == [0]
+
+
 def test_an_empty_table_has_no_links(spark):
     assert near_duplicate_vectors(documents(spark, [], SCHEMA)).collect() == []
 
