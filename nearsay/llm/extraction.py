@@ -1,8 +1,11 @@
 """The main text of web pages, by wrapper induction.
 
-Each host has a few model pages, whose blocks of text are its slots. Every page of the host is aligned with them
-by simple tree matching, and is a witness for each model that it resembles without being a copy of it. A slot is
-template if most witnesses have the model's very text in it, or nothing but links. The slots that vary are content.
+A page's layout is the set of tag paths that lead to its text. The pages of a host form a family, and so do those
+among them that share a path, or a whole layout. Each family has a few model pages, whose blocks of text are its
+slots. Every page is aligned with the models of all its families by simple tree matching, and is a witness for each
+one that it resembles without being a copy of it. A slot is template in a family if most witnesses there have the
+model's very text in it, or nothing but links. The slots that vary are content. Pages that resemble no model of
+their layout draw new ones among themselves, until no page is left.
 
 Adverts and comments vary too, so blocks that the markup names as such are left out as well. A page that marks its
 article or main part contributes only that. On a host with a single page, the markup is all there is to go by.
@@ -17,110 +20,178 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.llm.batches import with_computed
-from nearsay.llm.dom import UNMARKED, Page, parse_page
+from nearsay.llm.batches import numbered, with_computed
+from nearsay.llm.dom import UNMARKED, parse_page
 from nearsay.llm.tree_matching import Node, TreeMatcher
 from nearsay.llm.urls import host_of
+from nearsay.operators.frames import stacked
 from nearsay.operators.joins import lookup_join
 from nearsay.scratch import store
 
-# The skeleton of a model travels with every page of its host, so a huge page is not taken as one.
+# A model's skeleton travels with every page of its family, so a huge page is not taken as one.
 _MAX_MODEL_BYTES = 1 << 20
 
 # Articles share a line by chance more often than pages share a menu, so it takes more to drop one from inside them.
 _MIN_WITNESSES, _MIN_WITNESSES_IN_ARTICLE = 1, 4
 
-# ``fixed`` lists the blocks that look like template. Their ``slot`` tells the model, its leaf and the reason.
+_PARSED = "blocks array<string>, paths array<bigint>, skeleton string"
+
+# ``fixed`` lists the blocks that look like template, each with the model, its leaf and the reason.
 _ALIGNED = """
-    blocks array<string>, is_marked boolean, witnessed array<int>,
-    fixed array<struct<block: int, slot: struct<model: int, leaf: int, is_link: boolean>>>
+    has_model boolean, witnessed array<bigint>,
+    fixed array<struct<block: int, model: bigint, leaf: int, is_link: boolean, in_article: boolean, votes: boolean>>
 """
+_SLOT = ["model", "leaf", "is_link"]
+
 
+class _Skeleton(NamedTuple):
+    """A page without its text. Blocks that the markup leaves out have a length of 0."""
 
-class _Model(NamedTuple):
     tree: Node
     text_hashes: list[int]
     links: list[bool]
+    lengths: list[int]
+    is_marked: bool
 
 
 def extract_main_text(pages: DataFrame, models_per_host: int = 3, template_share: float = 0.7) -> DataFrame:
     """Per row: ``page_id``, ``url``, and as ``text`` the content blocks of the whole ``html``, joined by empty lines.
 
+    A host draws up to ``models_per_host`` models, and so does each family within it.
     A slot is template from ``template_share`` of its witnesses. Null, empty or textless HTML gives an empty text.
     A page whose URL is null or has no host is judged by its markup alone. Repeated rows each get a row, and copies
     do not turn an article into template. Other columns are ignored, and no rows give none.
     """
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    with_models = lookup_join(hosted, _models(hosted, models_per_host), ["host"], "left")
-    aligned = store(with_computed(with_models, ["html", "models"], _ALIGNED, _align_pages, False))
-    template_blocks = "filter(fixed, one -> array_contains(template, one.slot)).block"
+    ranked = hosted.withColumn("rank", F.xxhash64("host", "html")).withColumn("n_bytes", F.octet_length("html"))
+    parsed = numbered(with_computed(ranked, ["html"], _PARSED, _parse_pages, False), "row")
+    dropped = _template_blocks(parsed.where("host != '' AND size(paths) > 0"), models_per_host, template_share)
     return (
-        lookup_join(aligned, _templates(aligned, template_share), ["host"], "left")
-        .withColumn("kept", F.expr(f"array_except(transform(blocks, (text, i) -> i), {template_blocks})"))
+        lookup_join(parsed, dropped, ["row"], "left")
+        .withColumn("kept", F.expr("array_except(transform(blocks, (text, i) -> i), coalesce(template, array()))"))
         .selectExpr("page_id", "url", r"array_join(transform(kept, i -> blocks[i]), '\n\n') AS text")
     )
 
 
-def _models(hosted: DataFrame, per_host: int) -> DataFrame:
-    """Per ``host``, the skeletons of its ``models``: of each of a few lots of its pages, the one of least hash."""
-    eligible = hosted.where(f"host != '' AND octet_length(html) BETWEEN 1 AND {_MAX_MODEL_BYTES}")
-    ranked = eligible.selectExpr("host", "html", "xxhash64(host, html) AS rank")
-    chosen = ranked.groupBy("host", F.pmod("rank", F.lit(per_host))).agg(F.min("rank").alias("rank")).select("rank")
-    html = lookup_join(ranked, store(chosen), ["rank"], "left_semi").dropDuplicates(["host", "rank"])
-    skeletons = with_computed(html, ["html"], "skeleton string", lambda h: [list(map(_skeleton, h.to_pylist()))], False)
-    return store(skeletons.groupBy("host").agg(F.sort_array(F.collect_set("skeleton")).alias("models")))
-
-
-def _templates(aligned: DataFrame, share: float) -> DataFrame:
-    """Per ``host``, the slots that are ``template``. There are no more of them than its models have blocks."""
-    witnesses = aligned.selectExpr("host", "explode(witnessed) AS model").groupBy("host", "model").count()
-    slots = (
-        aligned.selectExpr("host", "is_marked", "witnessed", "explode(fixed.slot) AS slot")
-        .where("array_contains(witnessed, slot.model)")
-        .groupBy("host", "slot")
-        .agg(F.count("*").alias("agreeing"), F.bool_or("is_marked").alias("is_marked"))
-        .withColumn("model", F.col("slot.model"))
-        .join(witnesses, ["host", "model"])
-        .where(f"agreeing >= greatest({share} * count, if(is_marked, {_MIN_WITNESSES_IN_ARTICLE}, {_MIN_WITNESSES}))")
+def _template_blocks(parsed: DataFrame, n_lots: int, share: float) -> DataFrame:
+    """Per ``row`` that has any, the blocks that are ``template``."""
+    families = "concat(array(xxhash64(host), layout), transform(paths, path -> xxhash64(host, 'path', path)))"
+    excess = f"greatest(n_bytes - {_MAX_MODEL_BYTES}, 0)"
+    pages = parsed.withColumn("layout", F.xxhash64("host", "paths")).selectExpr(
+        "row", "rank", "skeleton", "layout", f"{families} AS families", f"{excess} AS excess"
+    )
+    found = []
+    while True:
+        models = _models(pages.where("excess = 0"), n_lots)
+        aligned = _aligned(pages, models)
+        found.append(_agreed_blocks(aligned, models, share))
+        # A model resembles itself, so fewer pages are left each time.
+        left = aligned.where("NOT has_model").select("row")
+        if left.isEmpty():
+            return store(stacked(found).groupBy("row").agg(F.collect_set("block").alias("template")))
+        pages = store(lookup_join(pages, left, ["row"], "left_semi").withColumn("families", F.array("layout")))
+        n_lots *= 2
+
+
+def _models(pages: DataFrame, n_lots: int) -> DataFrame:
+    """Per ``layout`` and ``family`` of it, each ``model``: of a lot of the family's pages, the one of least hash."""
+    lots = pages.groupBy("layout", "families", F.pmod("rank", F.lit(n_lots)).alias("lot"))
+    firsts = lots.agg(F.min(F.struct("excess", "rank")).alias("first"))
+    members = store(firsts.selectExpr("layout", "lot", "first", "explode(families) AS family"))
+    chosen = store(members.groupBy("family", "lot").agg(F.min("first")["rank"].alias("model")).drop("lot"))
+    return store(lookup_join(members.select("layout", "family").distinct(), chosen, ["family"]))
+
+
+def _aligned(pages: DataFrame, models: DataFrame) -> DataFrame:
+    """Per ``row``: its ``layout``, and the columns of ``_ALIGNED``."""
+    skeletons = pages.selectExpr("rank AS model", "skeleton")
+    chosen = lookup_join(skeletons, models.select("model").distinct(), ["model"], "left_semi").distinct()
+    uses = models.groupBy("layout", "model").agg(F.expr("bool_or(family = layout) AS is_own"))
+    by_layout = store(
+        lookup_join(uses, store(chosen), ["model"])
+        .groupBy("layout")
+        .agg(F.collect_list(F.struct("model", "is_own", "skeleton")).alias("models"))
+    )
+    with_models = lookup_join(pages.select("row", "layout", "skeleton"), by_layout, ["layout"])
+    return store(with_computed(with_models, ["skeleton", "models"], _ALIGNED, _align_pages, False))
+
+
+def _agreed_blocks(aligned: DataFrame, models: DataFrame, share: float) -> DataFrame:
+    """Each ``block`` of a ``row`` whose slot is template in one of the page's families."""
+    fixed = aligned.selectExpr("row", "layout", "inline(fixed)")
+    witnesses = (
+        aligned.selectExpr("layout", "explode(witnessed) AS model")
+        .groupBy("layout", "model")
+        .count()
+        .join(models, ["layout", "model"])
+        .groupBy("family", "model")
+        .agg(F.sum("count").alias("count"))
     )
-    return store(slots.groupBy("host").agg(F.collect_list("slot").alias("template")))
+    slots = store(
+        fixed.where("votes")
+        .groupBy("layout", "in_article", *_SLOT)
+        .count()
+        .join(models, ["layout", "model"])
+        .groupBy("family", *_SLOT)
+        .agg(F.sum("count").alias("agreeing"), F.bool_or("in_article").alias("in_article"))
+        .join(witnesses, ["family", "model"])
+        .where(f"agreeing >= greatest({share} * count, if(in_article, {_MIN_WITNESSES_IN_ARTICLE}, {_MIN_WITNESSES}))")
+        .select("family", *_SLOT)
+    )
+    template = store(lookup_join(models, slots, ["family", "model"]).select("layout", *_SLOT).distinct())
+    return lookup_join(fixed, template, ["layout", *_SLOT], "left_semi").select("row", "block")
+
+
+def _parse_pages(html: pa.Array) -> list[tuple]:
+    return list(zip(*map(_parse, html.to_pylist())))
+
 
+def _parse(html: str) -> tuple:
+    """One row of ``_PARSED``."""
+    tree, blocks = parse_page(html)
+    place = max((block.place for block in blocks if not block.is_furniture), default=UNMARKED)
+    lengths = [len(block.text) if block.place == place and not block.is_furniture else 0 for block in blocks]
+    hashes = [xxhash.xxh32_intdigest(block.text.encode()) for block in blocks]
+    skeleton = _Skeleton(tree, hashes, [block.is_link for block in blocks], lengths, place != UNMARKED)
+    texts = [block.text for block, length in zip(blocks, lengths) if length]
+    return texts, sorted(_paths(tree)) if texts else [], json.dumps(skeleton, separators=(",", ":"))
 
-def _skeleton(html: str) -> str:
-    return json.dumps(_as_model(parse_page(html)), separators=(",", ":"))
 
+def _paths(node: Node, above: int = 0) -> set[int]:
+    """A hash of the labels on the way to each leaf."""
+    path = xxhash.xxh64_intdigest(node.label.encode(), above) >> 1
+    return set().union(*(_paths(child, path) for child in set(node.children))) or {path}
 
-def _as_model(page: Page) -> _Model:
-    hashes = [xxhash.xxh32_intdigest(block.text.encode()) for block in page.blocks]
-    return _Model(page.tree, hashes, [block.is_link for block in page.blocks])
 
+def _loaded(skeleton: str) -> _Skeleton:
+    tree, *fields = json.loads(skeleton)
+    return _Skeleton(Node.from_lists(tree), *fields)
 
-def _align_pages(html: pa.Array, skeletons: pa.ListArray) -> list[tuple]:
-    @lru_cache(maxsize=256)
-    def model_of(skeleton: str) -> _Model:
-        tree, *leaves = json.loads(skeleton)
-        return _Model(Node.from_lists(tree), *leaves)
 
-    matcher, rows = TreeMatcher(), zip(html.to_pylist(), skeletons.to_pylist())
-    return list(zip(*(_align(parse_page(page), list(map(model_of, models or [])), matcher) for page, models in rows)))
+def _align_pages(skeletons: pa.Array, model_lists: pa.ListArray) -> list[tuple]:
+    matcher, model_of, rows = TreeMatcher(), lru_cache(maxsize=256)(_loaded), []
+    for skeleton, listed in zip(skeletons.to_pylist(), model_lists.to_pylist()):
+        models = {one["model"]: model_of(one["skeleton"]) for one in listed}
+        rows.append(_align(_loaded(skeleton), models, {one["model"] for one in listed if one["is_own"]}, matcher))
+    return list(zip(*rows))
 
 
-def _align(page: Page, models: list[_Model], matcher: TreeMatcher) -> tuple:
-    """One row of ``_ALIGNED``."""
-    place = max((block.place for block in page.blocks if not block.is_furniture), default=UNMARKED)
-    leaves = [leaf for leaf, block in enumerate(page.blocks) if block.place == place and not block.is_furniture]
-    numbers, texts = {leaf: number for number, leaf in enumerate(leaves)}, [page.blocks[leaf].text for leaf in leaves]
-    own, witnessed, fixed = _as_model(page), [], []
-    for index, model in enumerate(models):
+def _align(page: _Skeleton, models: dict[int, _Skeleton], own: set[int], matcher: TreeMatcher) -> tuple:
+    """One row of ``_ALIGNED``. The ``own`` models are those of the page's layout."""
+    leaves = [leaf for leaf, length in enumerate(page.lengths) if length]
+    numbers, shares, fixed = {leaf: number for number, leaf in enumerate(leaves)}, {}, []
+    for key, model in models.items():
         matching = matcher.match(page.tree, model.tree)
         matched = [(leaf, slot) for leaf, slot in matching.leaves if leaf in numbers]
-        same = [(leaf, slot) for leaf, slot in matched if own.text_hashes[leaf] == model.text_hashes[slot]]
-        links = [(leaf, slot) for leaf, slot in matched if own.links[leaf] and model.links[slot]]
-        fixed += [(numbers[leaf], (index, slot, False)) for leaf, slot in same]
-        fixed += [(numbers[leaf], (index, slot, True)) for leaf, slot in links]
-        # The template may be most of an unmarked page, but not most of an article.
-        copied_share = 1.0 if place == UNMARKED else 0.5
-        is_copy = sum(len(page.blocks[leaf].text) for leaf, _ in same) >= copied_share * sum(map(len, texts))
-        if not is_copy and 2 * matching.size > min(page.tree.size, model.tree.size):
-            witnessed.append(index)
-    return texts, place != UNMARKED, witnessed, fixed
+        same = [(leaf, slot) for leaf, slot in matched if page.text_hashes[leaf] == model.text_hashes[slot]]
+        links = [(leaf, slot) for leaf, slot in matched if page.links[leaf] and model.links[slot]]
+        fixed += [(numbers[leaf], key, slot, False) for leaf, slot in same]
+        fixed += [(numbers[leaf], key, slot, True) for leaf, slot in links]
+        if 2 * matching.size > min(page.tree.size, model.tree.size):
+            shares[key] = sum(page.lengths[leaf] for leaf, _ in same) / sum(page.lengths)
+    # The template may be most of an unmarked page, but not most of an article.
+    witnessed = {key for key, share in shares.items() if share < (0.5 if page.is_marked else 1.0)}
+    # What is most of a page, and missing from another that it resembles, may be an article in two revisions.
+    revised = {key for key, share in shares.items() if share >= 0.5 > min(shares.values())}
+    fixed = [(*one, page.is_marked or one[1] in revised, one[1] in witnessed) for one in fixed]
+    return not own.isdisjoint(shares), sorted(witnessed), fixed

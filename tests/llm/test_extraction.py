@@ -117,3 +117,27 @@ def test_page_query_gives_the_blocks_of_each_article(spark, data_dir):
         text = "\n\n".join(filter(None, blocks))
         expected.append((page_id, url, text, len(text)))
     assert_rows(queries.page_texts(spark, data_dir), expected)
+
+
+def assert_contents(spark, pages):
+    rows = [(number, f"http://{host}.example/{number}", page) for number, (host, page, _) in enumerate(pages)]
+    found = extract_main_text(documents(spark, rows, SCHEMA))
+    assert_rows(found, [(*row[:2], "\n\n".join(content)) for row, (*_, content) in zip(rows, pages)])
+
+
+def test_every_layout_of_a_host_loses_its_template(spark):
+    pages = []
+    for layout, name in enumerate("abcde"):
+        for number in range(2 + layout):
+            text, quotes = prose(40, 10 * layout + number), [prose(9, layout)] * (number == 2)
+            body = f"<p>{text}</p>" + "".join(f"<blockquote>{quote}</blockquote>" for quote in quotes)
+            desk = f"<div class={name}>Desk {name}</div>"
+            pages.append(("apart", f"<div class={name}>{desk}{body}</div>", [text, *quotes]))
+            pages.append(("alike", f"<div>Welcome</div>{desk}{body}<div>Call desk {name}</div>", [text, *quotes]))
+            # These layouts have the same tag paths, in different numbers.
+            lines = "".join(f"<div class={one}>Line {name}</div>" * (20 if one == name else 1) for one in "abcde")
+            pages.append(("counts", f"{lines}<p>{text}", [text]))
+    for revision in range(2):
+        content = [prose(60, 99), f"Revision {revision}"]
+        pages.append(("alike", "<div>Welcome</div><p>{}</p><pre>{}</pre>".format(*content), content))
+    assert_contents(spark, pages)
