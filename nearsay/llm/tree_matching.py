@@ -3,12 +3,12 @@
 It finds the largest mapping between two ordered trees that keeps labels, parents and the order of siblings.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, pairwise
+from math import isqrt
 from typing import NamedTuple
 
-# Lists of siblings that would need a larger table are halved and aligned half by half.
-_MAX_CELLS = 4096
+import numpy as np
 
 _MAX_REMEMBERED = 20_000
 _MAX_REMEMBERED_SIZE = 512
@@ -64,27 +64,70 @@ class TreeMatcher:
         if a == b:
             return Matching(a.size, tuple((leaf, leaf) for leaf in range(a.n_leaves)))
         before_a, before_b = (list(accumulate((c.n_leaves for c in n.children), initial=0)) for n in (a, b))
-        pairs = self._align(a.children, b.children, range(len(a.children)), range(len(b.children)))
+        # No other partner is better than an equal one, so siblings that are equal from the start need no table.
+        pairs = []
+        for i, (x, y) in enumerate(zip(a.children, b.children)):
+            if x != y:
+                break
+            pairs.append((i, i, self.match(x, y)))
+        n = len(pairs)
+        pairs += [(n + i, n + j, inner) for i, j, inner in self._align(a.children[n:], b.children[n:])]
         leaves = ((before_a[i] + x, before_b[j] + y) for i, j, inner in pairs for x, y in inner.leaves)
         return Matching(1 + sum(inner.size for _, _, inner in pairs), tuple(leaves))
 
-    def _align(self, a: Sequence[Node], b: Sequence[Node], rows: range, columns: range) -> list[tuple]:
-        """The best order-keeping pairs among some siblings of either side, with their matchings; early ones on ties."""
-        if len(rows) * len(columns) > _MAX_CELLS and min(len(rows), len(columns)) > 1:
-            row, column = len(rows) // 2, len(columns) // 2
-            return self._align(a, b, rows[:row], columns[:column]) + self._align(a, b, rows[row:], columns[column:])
-        inner = [[self.match(a[i], b[j]) for j in columns] for i in rows]
-        best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-        for i in reversed(range(len(rows))):
-            for j in reversed(range(len(columns))):
-                best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + inner[i][j].size)
-        pairs, i, j = [], 0, 0
-        while best[i][j]:
-            if inner[i][j].size and best[i][j] == best[i + 1][j + 1] + inner[i][j].size:
-                pairs.append((rows[i], columns[j], inner[i][j]))
-                i, j = i + 1, j + 1
-            elif best[i][j] == best[i + 1][j]:
-                i += 1
-            else:
+    def _align(self, a: Sequence[Node], b: Sequence[Node]) -> list[tuple]:
+        """The best order-keeping pairs among the siblings of either side, with their matchings; early ones on ties."""
+        if not a or not b:
+            return []
+        (shapes_a, kinds_a), (shapes_b, kinds_b) = _shapes(a), _shapes(b)
+        sizes, large = np.zeros((len(shapes_a), len(shapes_b)), np.int32), {}
+        for row, x in enumerate(shapes_a):
+            for column, y in enumerate(shapes_b):
+                if x.label == y.label:
+                    inner = self.match(x, y)
+                    sizes[row, column] = inner.size
+                    if x.size + y.size > _MAX_REMEMBERED_SIZE:
+                        large[row, column] = inner
+        pairs, j = [], 0
+        for i, (best, below) in enumerate(pairwise(_best_rows(lambda i: sizes[kinds_a[i]][kinds_b], len(a), len(b)))):
+            while best[j]:
+                kinds = kinds_a[i], kinds_b[j]
+                if sizes[kinds] and best[j] == below[j + 1] + sizes[kinds]:
+                    pairs.append((i, j, large.get(kinds) or self.match(a[i], b[j])))
+                    j += 1
+                    break
+                if best[j] == below[j]:
+                    break
                 j += 1
         return pairs
+
+
+def _shapes(siblings: Sequence[Node]) -> tuple[list[Node], np.ndarray]:
+    """The distinct trees among the siblings, and which of them each one is."""
+    numbers = {}
+    kinds = [numbers.setdefault(sibling, len(numbers)) for sibling in siblings]
+    return list(numbers), np.array(kinds)
+
+
+def _best_rows(gains: Callable[[int], np.ndarray], n_rows: int, n_columns: int) -> Iterator[np.ndarray]:
+    """Rows 0 to ``n_rows`` of the table of the best total of ``gains`` from each row and column onwards.
+
+    A row follows from the one below. Only the row under each band is kept, and the band is computed again when its
+    turn comes, so memory grows with the square root of the rows.
+    """
+
+    def above(below: np.ndarray, i: int) -> np.ndarray:
+        row = below.copy()
+        np.maximum(below[:-1], below[1:] + gains(i), out=row[:-1])
+        return np.maximum.accumulate(row[::-1])[::-1]
+
+    height, last = max(isqrt(n_rows), 64), np.zeros(n_columns + 1, np.int32)
+    row, floors = last, [last]
+    for i in reversed(range(height, n_rows)):
+        row = above(row, i)
+        if i % height == 0:
+            floors.append(row)
+    for top in range(0, n_rows, height):
+        _, *band = accumulate(reversed(range(top, min(top + height, n_rows))), above, initial=floors.pop())
+        yield from reversed(band)
+    yield last

@@ -141,3 +141,21 @@ def test_every_layout_of_a_host_loses_its_template(spark):
         content = [prose(60, 99), f"Revision {revision}"]
         pages.append(("alike", "<div>Welcome</div><p>{}</p><pre>{}</pre>".format(*content), content))
     assert_contents(spark, pages)
+
+
+@pytest.mark.parametrize(("n_constant", "n_in_model", "n_in_page"), [(30, 20, 100), (5, 5, 2000), (30, 3000, 9000)])
+def test_a_long_page_meets_all_constant_blocks_of_a_shorter_model(n_constant, n_in_model, n_in_page):
+    rows = "<div>row</div>" * n_constant
+    page, model = parse_page("<h1>title</h1>" + rows + "<p>a" * n_in_page), parse_page(rows + "<p>b" * n_in_model)
+    matching = TreeMatcher().match(page.tree, model.tree)
+    assert matching == (model.tree.size, tuple((leaf + 1, leaf) for leaf in range(model.tree.n_leaves)))
+
+
+SHAPES = [Node.of(label, [LEAF] * count) for label in "pqr" for count in (1, 2, 5)]
+many_siblings = st.lists(st.sampled_from(SHAPES), min_size=65, max_size=140).map(tuple)
+
+
+@settings(max_examples=10, deadline=None)
+@given(many_siblings, many_siblings)
+def test_matchings_of_many_siblings_are_as_large_as_possible(a, b):
+    assert TreeMatcher().match(Node.of("", a), Node.of("", b)).size == 1 + best_matching(a, b)
