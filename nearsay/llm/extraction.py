@@ -28,8 +28,8 @@ from nearsay.operators.frames import stacked
 from nearsay.operators.joins import lookup_join
 from nearsay.scratch import store
 
-# A model's skeleton travels with every page of its family, so a huge page is not taken as one.
-_MAX_MODEL_BYTES = 1 << 20
+# A model's skeleton travels with every page of its family, so a larger one is taken only for want of a smaller.
+_SMALL_MODEL_BYTES = 1 << 20
 
 # Articles share a line by chance more often than pages share a menu, so it takes more to drop one from inside them.
 _MIN_WITNESSES, _MIN_WITNESSES_IN_ARTICLE = 1, 4
@@ -63,7 +63,7 @@ def extract_main_text(pages: DataFrame, models_per_host: int = 3, template_share
     do not turn an article into template. Other columns are ignored, and no rows give none.
     """
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    ranked = hosted.withColumn("rank", F.xxhash64("host", "html")).withColumn("n_bytes", F.octet_length("html"))
+    ranked = hosted.withColumn("rank", F.xxhash64("host", "html"))
     parsed = numbered(with_computed(ranked, ["html"], _PARSED, _parse_pages, False), "row")
     dropped = _template_blocks(parsed.where("host != '' AND size(paths) > 0"), models_per_host, template_share)
     return (
@@ -76,13 +76,13 @@ def extract_main_text(pages: DataFrame, models_per_host: int = 3, template_share
 def _template_blocks(parsed: DataFrame, n_lots: int, share: float) -> DataFrame:
     """Per ``row`` that has any, the blocks that are ``template``."""
     families = "concat(array(xxhash64(host), layout), transform(paths, path -> xxhash64(host, 'path', path)))"
-    excess = f"greatest(n_bytes - {_MAX_MODEL_BYTES}, 0)"
+    excess = f"greatest(octet_length(skeleton) - {_SMALL_MODEL_BYTES}, 0)"
     pages = parsed.withColumn("layout", F.xxhash64("host", "paths")).selectExpr(
         "row", "rank", "skeleton", "layout", f"{families} AS families", f"{excess} AS excess"
     )
     found = []
     while True:
-        models = _models(pages.where("excess = 0"), n_lots)
+        models = _models(pages, n_lots)
         aligned = _aligned(pages, models)
         found.append(_agreed_blocks(aligned, models, share))
         # A model resembles itself, so fewer pages are left each time.

@@ -159,3 +159,12 @@ many_siblings = st.lists(st.sampled_from(SHAPES), min_size=65, max_size=140).map
 @given(many_siblings, many_siblings)
 def test_matchings_of_many_siblings_are_as_large_as_possible(a, b):
     assert TreeMatcher().match(Node.of("", a), Node.of("", b)).size == 1 + best_matching(a, b)
+
+
+def test_a_host_of_huge_pages_loses_its_template(spark):
+    script = f"<script>{'x' * (1 << 20)}</script>"
+    pages = [("scripts", script + page, content) for page, content in map(unmarked_page, (1, 2))]
+    for number in range(2):
+        lines = [f"Line {number} {line}" for line in range(30_000 + number)]
+        pages.append(("lines", "<div>Welcome</div><p>" + "<p>".join(lines) + "<div>Rights reserved</div>", lines))
+    assert_contents(spark, pages)
