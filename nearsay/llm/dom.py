@@ -1,7 +1,7 @@
 """A web page as a tree of block-level elements, whose leaves are its blocks of text."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -39,7 +39,7 @@ _FURNITURE_WORDS = frozenset(
 # A class such as ``has-sidebar`` or ``tag-social`` describes the content, and does not name the element.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
-# Deeper elements are flattened into their ancestor, as browsers do.
+# Deeper blocks are flattened into their ancestor in the tree, as browsers do. What their markup says still holds.
 _MAX_DEPTH = 128
 
 # Far beyond the last code point. With thousands of digits, it would make the parser fail.
@@ -71,6 +71,7 @@ class _Element(NamedTuple):
     is_hidden: bool = False
     is_furniture: bool = False
     place: int = UNMARKED
+    is_node: bool = False
 
 
 def parse_page(html: str) -> Page:
@@ -83,12 +84,13 @@ def parse_page(html: str) -> Page:
 
 
 class _Parser(HTMLParser):
-    """Keeps a stack of open elements. An inline one shares the ``children`` of the block around it."""
+    """Keeps a stack of open elements. An inline or flattened one shares the ``children`` of the block around it."""
 
     def __init__(self):
         super().__init__()
         self._open = [_Element("", "", [])]
-        self._n_open, self._n_flattened = Counter(), Counter()
+        # Where each tag is open, and where any block or hidden tag is, so that a deep stack is never searched.
+        self._depths, self._bounds = defaultdict(list), []
         self._blocks, self._pieces, self._link_chars = [], [], 0
 
     def finish(self) -> Page:
@@ -107,7 +109,7 @@ class _Parser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_hidden:
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._n_open["a"] else 0
+            self._link_chars += len(data.strip()) if self._depths["a"] else 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
@@ -117,38 +119,38 @@ class _Parser(HTMLParser):
             self.handle_data(" ")
         elif tag in _VOID_TAGS or tag in ("html", "head", "body"):
             return
-        elif len(self._open) > _MAX_DEPTH and (tag not in _HIDDEN_TAGS or self._open[-1].is_hidden):
-            self._n_flattened[tag] += 1
         else:
-            self._open.append(_opened(tag, {name: value or "" for name, value in attrs}, self._open[-1]))
-            self._n_open[tag] += 1
+            parent, attributes = self._open[-1], {name: value or "" for name, value in attrs}
+            element = _opened(tag, attributes, parent)
+            if len(self._bounds) >= _MAX_DEPTH:
+                element = element._replace(children=parent.children, is_node=False)
+            if tag in _BLOCK_TAGS or tag in _HIDDEN_TAGS:
+                self._bounds.append(len(self._open))
+            self._depths[tag].append(len(self._open))
+            self._open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
-        if self._n_flattened[tag]:
-            self._n_flattened[tag] -= 1
-        elif self._n_open[tag]:
-            depth = next(depth for depth in reversed(range(len(self._open))) if self._open[depth].tag == tag)
-            if tag in _BLOCK_TAGS or self._open[depth].is_hidden:
+        if self._depths[tag]:
+            depth = self._depths[tag][-1]
+            if tag in _BLOCK_TAGS or self._open[depth].is_hidden or depth == len(self._open) - 1:
                 self._close_down_to(depth)
             else:
-                del self._open[depth]
-                self._n_open[tag] -= 1
+                # It says nothing that its parent does not, so it can stay on the stack.
+                self._depths[tag].pop()
 
     def _close_implied(self, tag: str) -> None:
-        for depth in reversed(range(1, len(self._open))):
-            open_tag = self._open[depth].tag
-            if open_tag == "p" or open_tag in _IMPLIED_ENDS.get(tag, ()):
-                self._close_down_to(depth)
-            elif open_tag in _BLOCK_TAGS or open_tag in _HIDDEN_TAGS:
-                return
+        while self._bounds and self._open[self._bounds[-1]].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
+            self._close_down_to(self._bounds[-1])
 
     def _close_down_to(self, depth: int) -> None:
         while len(self._open) > depth:
             element = self._open.pop()
-            self._n_open[element.tag] -= 1
-            if element.tag in _BLOCK_TAGS and element.children:
+            for depths in (self._depths[element.tag], self._bounds):
+                if depths and depths[-1] == len(self._open):
+                    depths.pop()
+            if element.is_node and element.children:
                 self._open[-1].children.append(Node.of(element.label, element.children))
 
     def _end_block(self) -> None:
@@ -175,4 +177,4 @@ def _opened(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
     is_main = tag == "main" or role == "main"
     place = max(parent.place, IN_ARTICLE if tag == "article" else IN_MAIN if is_main else UNMARKED)
     label = f"{tag}.{classes[0].rstrip('0123456789')}" if classes else tag
-    return _Element(tag, label, [], is_hidden, not is_main and (parent.is_furniture or bool(marks)), place)
+    return _Element(tag, label, [], is_hidden, not is_main and (parent.is_furniture or bool(marks)), place, True)

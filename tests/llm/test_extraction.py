@@ -168,3 +168,9 @@ def test_a_host_of_huge_pages_loses_its_template(spark):
         lines = [f"Line {number} {line}" for line in range(30_000 + number)]
         pages.append(("lines", "<div>Welcome</div><p>" + "<p>".join(lines) + "<div>Rights reserved</div>", lines))
     assert_contents(spark, pages)
+
+
+@pytest.mark.parametrize("unclosed", ["<div>", "<b>"])
+def test_markup_keeps_its_meaning_at_any_depth(unclosed):
+    page = "<nav>a</nav><div class=ad>b</div><p hidden>c</p><article><p>d<p><a href=x>e</a></article><footer>f</footer>"
+    assert parse_page(unclosed * 20_000 + page * 2000).blocks == parse_page(page).blocks * 2000
