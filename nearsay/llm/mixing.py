@@ -4,7 +4,7 @@ The documents of a source are laid end to end in a seeded order, once for each a
 blocks of equally many words. A source that holds k blocks bids ``target / (2k + 1)`` for the next one, and
 the blocks of the mix go to the highest bids. Consecutive runs of them are the shards, so each shard has whole
 quotas, and the shards up to any point are themselves a fair apportionment. The seed then chooses which blocks
-fill the quotas.
+fill the quotas. A source whose target is too small to win a block gets a short one, of that many words, at the end.
 """
 
 import math
@@ -114,7 +114,7 @@ def _plan(sized: DataFrame, recipe: Recipe) -> Mix:
     sources = store(_with_targets(_sources(sized, recipe), recipe))
     total = round(sources.agg(F.sum("target")).first()[0] or 0)
     block_words = min(recipe.block_words, max(total // recipe.min_blocks, 1))
-    seats = _apportion(sources, recipe, block_words, math.ceil(total / block_words))
+    seats = _apportion(sources, recipe, block_words, total)
 
     order = [F.asc_nulls_last("source"), F.xxhash64(F.lit(recipe.seed), "doc_id", "text_hash"), "doc_id", "row"]
     # Arrays are equal even if they hold null.
@@ -122,7 +122,12 @@ def _plan(sized: DataFrame, recipe: Recipe) -> Mix:
     laid = with_totals_before(sized, order, start=F.col("size")).select("*", key)
     laid = store(lookup_join(laid, sources.select(key, "position", "origin", "source_size", "target"), ["key"]))
 
-    pieces = _cut_by_blocks(laid, recipe, block_words).join(_select(seats, recipe, block_words), ["position", "block"])
+    pieces = (
+        _cut_by_blocks(laid, recipe, block_words)
+        .join(_select(seats, recipe, block_words), ["position", "block"])
+        .withColumn("last", F.expr(f"least(last, block * {block_words} + n_words - at)"))
+        .where("last > first")
+    )
     taken = pieces.groupBy("row").agg(F.expr("sum(last - first) AS taken"))
     columns = ["doc_id", "source", "size", "source_size", "target", "coalesce(taken, 0) AS taken"]
     return Mix(
@@ -159,15 +164,26 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     return sources.withColumn("target", F.least(supply, F.col("weight") * (level or 0.0)))
 
 
-def _apportion(sources: DataFrame, recipe: Recipe, block_words: int, n_blocks: int) -> DataFrame:
-    """The winning bids: each is a ``turn`` of its source, from 0, and belongs to a ``shard``."""
+def _apportion(sources: DataFrame, recipe: Recipe, block_words: int, total: int) -> DataFrame:
+    """The winning bids: each is a ``turn`` of its source, from 0, to give up to ``n_words`` to a ``shard``."""
     last_turn = f"(source_size * {recipe.max_repeats} - 1) div {block_words}"
     bidders = sources.where("target > 0").select("position", "source", "source_size", "target")
     runs = bidders.withColumn("run", F.expr(f"explode(sequence(0L, {last_turn}, {_BIDS_PER_RUN}))"))
     turns = F.expr(f"explode(sequence(run, least(run + {_BIDS_PER_RUN - 1}, {last_turn})))")
     bids = runs.repartition(sources.sparkSession.sparkContext.defaultParallelism).withColumn("turn", turns)
     ranked = with_totals_before(bids.drop("run"), [F.expr("target / (2 * turn + 1)").desc(), "position"], seat=F.lit(1))
-    return ranked.where(F.col("seat") < n_blocks).withColumn("shard", F.expr(f"seat div {recipe.shard_blocks}"))
+    first_bids = ranked.withColumn("n_words", F.round("target").cast("bigint")).where("turn = 0 AND n_words > 0")
+    # Short blocks leave fewer words for whole ones, which may cost further sources their only seat.
+    n_blocks, needed = None, math.ceil(total / block_words)
+    while needed != n_blocks:
+        n_blocks, unseated = needed, first_bids.where(F.col("seat") >= needed)
+        short_words = unseated.agg(F.sum("n_words")).first()[0] or 0
+        needed = math.ceil(max(total - short_words, 0) / block_words)
+    won = ranked.where(F.col("seat") < n_blocks).withColumn("n_words", F.lit(block_words))
+    if short_words:
+        queued = with_totals_before(unseated, ["seat"], ahead=F.lit(1))
+        won = won.unionByName(queued.withColumn("seat", n_blocks + F.col("ahead")).drop("ahead"))
+    return won.withColumn("shard", F.expr(f"seat div {recipe.shard_blocks}"))
 
 
 def _select(seats: DataFrame, recipe: Recipe, block_words: int) -> DataFrame:
@@ -181,7 +197,7 @@ def _select(seats: DataFrame, recipe: Recipe, block_words: int) -> DataFrame:
         .withColumn("first", F.expr(f"repeat * source_size div {block_words}"))
         .withColumn("n", F.expr(f"(repeat + 1) * source_size div {block_words} - first"))
         .withColumn("drawn", F.expr(f"pmod(xxhash64({recipe.seed}, source, repeat), n)"))
-        .selectExpr("position", "shard", "first + (turn - first + drawn) % n AS block")
+        .selectExpr("position", "shard", "n_words", "first + (turn - first + drawn) % n AS block")
     )
 
 

@@ -95,6 +95,19 @@ def test_named_weights_leave_other_sources_out_and_supply_limits_the_mix(spark):
     assert all(row.taken == 3 * row.size * (row.source in ("a", None)) for row in mix.documents.collect())
 
 
+def test_sources_too_small_to_win_a_block_still_meet_their_targets(spark):
+    sizes = [("big", 10_240), ("tiny", 60), ("tiny", 40), *[("rare", 30)] * 100]
+    table = documents(spark, [(n, source, "word " * size) for n, (source, size) in enumerate(sizes)], SCHEMA)
+    mix = plan_mix(table, Recipe({"big": 100, "tiny": 100, "rare": 1}, max_repeats=2, min_blocks=1, shard_blocks=2))
+    taken, targets = Counter(), {}
+    for row in mix.documents.collect():
+        taken[row.source] += row.taken
+        targets[row.source] = round(row.target)
+    assert (taken["tiny"], taken["rare"]) == (targets["tiny"], targets["rare"]) == (200, 130)
+    assert abs(taken["big"] - targets["big"]) <= 1024
+    assert_rows(mix.quotas.where("shard >= 6"), [(6, "big", 1), (6, "tiny", 1), (7, "rare", 1)])
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert plan_mix(documents(spark, [], SCHEMA), RECIPE).documents.collect() == []
 
