@@ -140,12 +140,15 @@ def _digit_percent(text: Column) -> Column:
 
 
 def _entropy(text: Column) -> Column:
-    """Bits per character. All characters beyond ASCII count as one, which bounds the passes over the text."""
+    """Bits per code point, from the lengths of the runs in the sorted text."""
 
-    def bits(plain: Column) -> Column:
-        characters = F.array_remove(F.array_distinct(F.split(plain, "")), "")
-        shares = F.transform(characters, lambda one: 1 - F.octet_length(F.replace(plain, one)) / F.octet_length(plain))
+    def run_ends(characters: Column) -> Column:
+        places = F.sequence(F.lit(1), F.size(characters))
+        return F.filter(places, lambda end: ~F.get(characters, end - 1).eqNullSafe(F.get(characters, end)))
+
+    def bits(ends: Column) -> Column:
+        shares = F.transform(ends, lambda end, i: (end - F.nvl(F.get(ends, i - 1), F.lit(0))) / F.element_at(ends, -1))
         return F.aggregate(shares, F.lit(0.0), lambda total, share: total - share * F.log2(share))
 
-    # Passing the text through a one-element array evaluates it once for all of its uses.
-    return F.transform(F.array(F.regexp_replace(text, r"[^\x00-\x7F]", "\x7f")), bits)[0]
+    # Passing a value through a one-element array evaluates it once for all of its uses.
+    return F.transform(F.transform(F.array(F.sort_array(F.split(text, ""))), run_ends), bits)[0]

@@ -78,6 +78,16 @@ def test_features_of_one_url(spark, model):
     assert row.suffix_1_blocked >= 18 and (row.suffix_2_blocked, row.suffix_2_seen) == (10, 0)
 
 
+def test_entropy_tells_apart_the_characters_of_any_script(spark, model):
+    def level(text):
+        return int(-20 * sum(count / len(text) * math.log2(count / len(text)) for count in Counter(text).values()))
+
+    hosts = ["яяяяяяя.рф", "жщфыцъю.рф", "例子测试.example", "\U0001f600\U0001f601\U0001f601.example"]
+    rows = with_features(frame(spark, "url string", [(f"http://{host}/é",) for host in hosts]), model.suffixes)
+    found = {row.host: (row.host_entropy, row.url_entropy) for row in rows.collect()}
+    assert found == {host: (level(host), level(f"http://{host}/é")) for host in hosts}
+
+
 def test_the_longest_rule_decides_odd_rows(spark, model):
     rows = [*enumerate(ODD_URLS), (None, ODD_URLS[6]), (6, ODD_URLS[6])]
     assert_decisions(judge_urls(documents(spark, rows, SCHEMA), URL_RULES, model).collect(), rows)
