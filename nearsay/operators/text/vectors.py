@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.operators.joins import lookup_join
+from nearsay.operators.frames import with_costly_column
+from nearsay.operators.joins import fits_broadcast, lookup_join
 from nearsay.scratch import materialize
 
 DIMENSIONS = 100
@@ -12,8 +13,16 @@ DIMENSIONS = 100
 def embed_tokens(
     tokens: DataFrame, vectors: DataFrame, case_sensitive: bool = False, dimensions: int = DIMENSIONS
 ) -> DataFrame:
-    """Add to a token table whether each token is ``known``, and its ``vector``, which is otherwise zero."""
-    keyed = tokens.withColumn("word", F.col("token") if case_sensitive else F.lower("token"))
+    """Add to a token table whether each token is ``known``, and its ``vector``, which is otherwise zero.
+
+    Except in a stream, the rows of a token lie together in each partition. A file of the result can then compress
+    the repeats of its vector, which take most of the space.
+    """
+    # A join without a broadcast sorts by word anyway.
+    must_sort = fits_broadcast(vectors) and not tokens.isStreaming
+    ordered = tokens.sortWithinPartitions(F.xxhash64("token")) if must_sort else tokens
+    # Rows are sorted while they are narrow. The optimizer would drop a sort that no generator parts from the join.
+    keyed = with_costly_column(ordered.drop("word"), "word", F.col("token") if case_sensitive else F.lower("token"))
     zeros = F.array_repeat(F.lit(0).cast("float"), dimensions)
     return lookup_join(keyed, vectors, ["word"], "left").select(
         *tokens.columns, F.isnotnull("vector").alias("known"), F.coalesce("vector", zeros).alias("vector")

@@ -19,11 +19,14 @@ from nearsay.operators.text.vectors import embed_tokens, missing_words
 from nearsay.plans.inputs import by_review, read_models, review_documents, tagged_sentences
 from nearsay.scratch import scratch_folder
 from nearsay.sources.folders import Folder
-from nearsay.sources.tables import read_table
+from nearsay.sources.tables import read_table, spread_by_size, table_path
 from nearsay.training.taggers import labelled_documents
 
 TRIAL_DOCUMENTS = 50_000
 
+# So much of the review files holds a few million tokens, which a task can sort without spilling.
+_SORTED_FILE_BYTES = 4 << 20
+
 
 def capped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50,000 reviews, as the documents for a trial run."""
@@ -55,7 +58,9 @@ def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token with its pretrained word vector, whatever its case."""
     vectors = read_table(spark, data_dir, "word_vectors")
-    return by_review(embed_tokens(token_table(_tokenized(spark, data_dir)), vectors))
+    reviews, path = read_table(spark, data_dir, "book_reviews"), table_path(data_dir, "book_reviews")
+    documents = segments.to_documents(spread_by_size(reviews, path, "review_id", _SORTED_FILE_BYTES), "review_id")
+    return by_review(embed_tokens(token_table(segments.with_tokens(documents)), vectors))
 
 
 def vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
