@@ -33,6 +33,15 @@ def n_inputs(components: int) -> int:
     return _PLACES * (components + _FLAGS)
 
 
+def steps_of(layers: list[int], weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The matrix and the bias that lead from each layer to the next."""
+    steps = []
+    for width, next_width in zip(layers, layers[1:]):
+        matrix, bias, weights = np.split(weights, [width * next_width, (width + 1) * next_width])
+        steps.append((matrix.reshape(width, next_width), bias))
+    return steps
+
+
 @dataclass(frozen=True)
 class EntityNetwork:
     """The shortened word ``vectors``, the ``tags``, and the ``layers`` and ``weights`` as Spark ML lays them out."""
@@ -55,10 +64,7 @@ class EntityNetwork:
 
     def with_tags(self, documents: DataFrame) -> DataFrame:
         """Add the layer ``ner`` for the layer ``tokens``."""
-        tags, steps, rest = pa.array(self.tags), [], np.array(self.weights)
-        for width, next_width in zip(self.layers, self.layers[1:]):
-            matrix, bias, rest = np.split(rest, [width * next_width, (width + 1) * next_width])
-            steps.append((matrix.reshape(width, next_width), bias))
+        tags, steps = pa.array(self.tags), steps_of(self.layers, np.array(self.weights))
 
         def best_tags(values: np.ndarray) -> pa.Array:
             for matrix, bias in steps[:-1]:

@@ -1,19 +1,41 @@
-"""Training the entity network with Spark ML."""
+"""Training the entity network.
+
+A *window* is a token with its two neighbours and its label, which is all that the network learns from. Equal windows
+are merged and their weights added. A *block* holds many windows as numbers into one table of their tokens' inputs.
+"""
+
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from nearsay.operators.text.network import WORD_AND_ENDING, EntityNetwork, n_inputs, with_outputs
-from nearsay.operators.text.segments import token_table
+from nearsay.operators.frames import over_all_cores
+from nearsay.operators.text.network import WORD_AND_ENDING, EntityNetwork, n_inputs, steps_of, with_outputs
+from nearsay.operators.text.segments import by_sentence
 from nearsay.scratch import materialize
+from nearsay.shipping import ship_with_tasks
+from nearsay.training.descent import minimize
 from nearsay.training.taggers import without_copies
 
+ship_with_tasks(__name__)
+
+_WINDOW = ("before", "after", "token")
+_BLOCK = "tokens array<array<string>>, codes binary, labels binary, weights binary"
+
+# As in Spark ML's perceptron, the loss is the mean over groups of so many tokens, each partition's last being shorter.
+_GROUP_TOKENS = 128
+
+_BATCHES_PER_BLOCK = 20
+_WINDOWS_AT_ONCE = 2048
+
 
 def fit_network(
     documents: DataFrame,
@@ -25,7 +47,8 @@ def fit_network(
 ) -> EntityNetwork:
     """Train a network with one hidden layer on the layer ``label`` of the distinct documents.
 
-    Word vectors are first cut down to their principal ``components``. Each iteration is one pass over all tokens.
+    Word vectors are first cut down to their principal ``components``. Every token counts in each iteration. Up to
+    rounding, the weights are those that Spark ML's perceptron finds from a row of inputs for every token.
     """
     documents = materialize(without_copies(documents, "tokens", "label"))
     labels = documents.select(F.explode(F.flatten("label")).alias("tag"))
@@ -33,17 +56,18 @@ def fit_network(
     if not tags:
         raise ValueError("there are no tagged sentences to learn from")
 
-    def as_lists(inputs: np.ndarray) -> pa.Array:
-        return pa.FixedSizeListArray.from_arrays(inputs.ravel(), inputs.shape[1]).cast(pa.list_(pa.float32()))
-
     vectors, layers = _short_vectors(word_vectors, components), [n_inputs(components), hidden_units, len(tags)]
-    described = with_outputs(documents, vectors, components, "inputs", "array<float>", as_lists)
-    examples = token_table(described, "inputs", "label").select(
-        array_to_vector(F.col("inputs")).alias("features"),
-        (F.array_position(F.lit(tags), F.col("label")) - 1).alias("label"),
-    )
-    perceptron = MultilayerPerceptronClassifier(layers=layers, maxIter=iterations, seed=seed).fit(examples)
-    return EntityNetwork(vectors, tags, layers, perceptron.weights.toArray().tolist())
+    blocks = _blocks(_windows(documents, tags), vectors, components).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def mean_loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = blocks.map(lambda block: _loss_sums(steps_of(layers, weights), *block)).sum()
+        return sums[1] / sums[0], sums[2:] / sums[0]
+
+    try:
+        weights = minimize(mean_loss, _first_weights(documents.sparkSession, layers, seed), iterations)
+    finally:
+        blocks.unpersist()
+    return EntityNetwork(vectors, tags, layers, weights.tolist())
 
 
 def _short_vectors(word_vectors: DataFrame, components: int) -> DataFrame:
@@ -53,3 +77,101 @@ def _short_vectors(word_vectors: DataFrame, components: int) -> DataFrame:
     entries = projected.selectExpr(f"explode({WORD_AND_ENDING}) AS word", "short")
     mean = vector_to_array(Summarizer.mean(F.col("short")), "float32")
     return materialize(entries.groupBy("word").agg(mean.alias("vector")))
+
+
+def _first_weights(spark: SparkSession, layers: list[int], seed: int) -> np.ndarray:
+    """The random weights of an untrained perceptron."""
+    blank = spark.range(1, numPartitions=1).select("id", array_to_vector(F.lit([0.0] * layers[0])).alias("features"))
+    untrained = MultilayerPerceptronClassifier(labelCol="id", layers=layers, maxIter=0, seed=seed).fit(blank)
+    return untrained.weights.toArray()
+
+
+def _windows(documents: DataFrame, tags: list[str]) -> DataFrame:
+    """Each distinct window of the stored documents, with the ``weight`` of all its tokens in the loss."""
+    sizes = documents.selectExpr("spark_partition_id() AS part", "size(flatten(tokens)) AS n")
+    tokens = (
+        by_sentence(documents, "tokens", "label")
+        .selectExpr("*", "posexplode(tokens) AS (tok_idx, token)")
+        .selectExpr(
+            "get(tokens, tok_idx - 1) AS before",
+            "get(tokens, tok_idx + 1) AS after",
+            "token",
+            "label[tok_idx] AS tag",
+            "spark_partition_id() AS part",
+            "monotonically_increasing_id() % shiftleft(1L, 33) AS place",
+        )
+        .join(F.broadcast(sizes.groupBy("part").agg(F.expr("sum(n) AS n"))), "part")
+    )
+    weight = F.expr(f"sum(1 / least({_GROUP_TOKENS}, n - place + place % {_GROUP_TOKENS})) AS weight")
+    label = (F.array_position(F.lit(tags), F.col("tag")) - 1).cast("int").alias("label")
+    return tokens.groupBy(*_WINDOW, "tag").agg(weight).select(*_WINDOW, label, "weight")
+
+
+def _blocks(windows: DataFrame, vectors: DataFrame, components: int) -> RDD:
+    """The windows in blocks, each as the arguments of :func:`_loss_sums`."""
+
+    def as_bytes(inputs: np.ndarray) -> pa.Array:
+        return pa.array(map(np.ndarray.tobytes, inputs.astype(np.float32)), pa.binary())
+
+    packed = materialize(windows.mapInArrow(_pack, _BLOCK).withColumn("doc_id", F.monotonically_increasing_id()))
+    described = with_outputs(packed, vectors, components, "inputs", "binary", as_bytes)
+    blocks = described.selectExpr("flatten(inputs) AS inputs", "codes", "labels", "weights")
+    return over_all_cores(blocks).rdd.map(_unpack)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block as a document with a sentence for each distinct token. Code -1 is the void beyond a sentence."""
+    while some := list(islice(batches, _BATCHES_PER_BLOCK)):
+        windows = pa.Table.from_batches(some)
+        tokens = pa.concat_arrays([windows[place].combine_chunks() for place in _WINDOW]).dictionary_encode()
+        numbers = {"codes": tokens.indices.fill_null(-1), "labels": windows["label"], "weights": windows["weight"]}
+        block = {name: values.to_numpy().tobytes() for name, values in numbers.items()}
+        yield pa.RecordBatch.from_pylist([{"tokens": [[token] for token in tokens.dictionary.to_pylist()], **block}])
+
+
+def _unpack(block: Row) -> tuple[np.ndarray, ...]:
+    """Inputs of each token's ending and word, with a last row for the void; codes by place; labels; and weights."""
+    inputs = np.frombuffer(b"".join(block.inputs), np.float32).reshape(len(block.inputs), -1)
+    # A token that is alone in its sentence has the void for both neighbours.
+    void, own = np.hsplit(inputs, 2)
+    codes = np.frombuffer(block.codes, np.int32).reshape(len(_WINDOW), -1)
+    return np.vstack([own, void[0]]), codes, np.frombuffer(block.labels, np.int32), np.frombuffer(block.weights)
+
+
+def _loss_sums(
+    steps: list[tuple], inputs: np.ndarray, codes: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """One array of a block's total weight, its weighted cross-entropy, and the gradient of that.
+
+    The first layer is linear in each place of a window, so it is applied once to each distinct token.
+    """
+    (first, first_bias), (second, second_bias) = steps
+    own = inputs.astype(np.float64)
+    _, word = np.hsplit(own, 2)
+    tables, matrices = (word, word, own), np.split(first, [word.shape[1], 2 * word.shape[1]])
+    signals = [table @ matrix for table, matrix in zip(tables, matrices)]
+
+    loss, of_second, of_second_bias = 0, np.zeros_like(second), np.zeros_like(second_bias)
+    hidden_errors = np.empty((len(first_bias), len(labels)))
+    for start in range(0, len(labels), _WINDOWS_AT_ONCE):
+        some = slice(start, start + _WINDOWS_AT_ONCE)
+        total = sum((signal.take(place[some], axis=0) for signal, place in zip(signals, codes)), first_bias)
+        hidden = (1 + np.tanh(total / 2)) / 2
+        scores = second.T @ hidden.T + second_bias[:, None]
+        scores -= scores.max(axis=0)
+        odds, right = np.exp(scores), (labels[some], np.arange(len(hidden)))
+        all_odds = odds.sum(axis=0)
+        loss += weights[some] @ (np.log(all_odds) - scores[right])
+
+        errors = odds * (weights[some] / all_odds)
+        errors[right] -= weights[some]
+        of_second += (errors @ hidden).T
+        of_second_bias += errors.sum(axis=1)
+        hidden_errors[:, some] = (second @ errors) * (hidden * (1 - hidden)).T
+
+    of_first = []
+    for table, place in zip(tables, codes.astype(np.intp) % len(own)):
+        by_token = np.array([np.bincount(place, unit, len(own)) for unit in hidden_errors])
+        of_first.append((by_token @ table).T)
+    parts = weights.sum(), loss, *of_first, hidden_errors.sum(axis=1), of_second, of_second_bias
+    return np.concatenate(parts, axis=None)
